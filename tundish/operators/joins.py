@@ -1,0 +1,112 @@
+"""Joins that spread a hot key over many tasks."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tundish.functions.clock import interval, time_slot
+from tundish.operators.grouping import reduce_by_id
+
+ROWS_PER_SALT = 250_000
+MAX_SALTS = 1 << 16
+MAX_HOT_KEYS = 100_000
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Inner- or left-join ``rows`` to a ``table`` with one row per key, however skewed they are.
+
+    A first pass over the key column finds the keys with more than ``rows_per_salt`` rows. Their
+    rows are dealt over as many salts as they need and their table row is repeated for each salt;
+    other keys join as usual. The broadcast list holds the ``MAX_HOT_KEYS`` largest keys at most, so
+    a key that misses it has a negligible share of the rows. The salt never affects the result.
+
+    The first pass reads ``counted_in``, by default ``rows``. That should be a plain scan.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+    hot = F.broadcast(
+        (rows if counted_in is None else counted_in)
+        .groupBy(F.col(key).alias("_hot"))
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot", salts.alias("_salts"))
+    )
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    # The partition id spreads rows that are exact copies of each other.
+    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(spread, "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0))))
+    salted = rows.join(hot, is_hot, "left").select(*rows.columns, one_salt.alias("_salt"))
+    repeated = table.join(hot, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def nearest_join(
+    rows: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    row_time: str,
+    candidate_time: str,
+    tolerance: timedelta,
+) -> DataFrame:
+    """Give each row the candidate of its key that is nearest in time, before or after it.
+
+    A row without a candidate within ``tolerance`` gets nulls. Equally near candidates are ordered
+    by their other columns, from left to right. Keys and times must not be null.
+
+    No pairs are formed. Both sides are sorted together within slots of one key and one tolerance,
+    and each slot lends its first and last candidate to the slots beside it.
+    """
+    payload = [name for name in candidates.columns if name not in (key, candidate_time)]
+    slot = Window.partitionBy("_slot", key)
+    in_order = slot.orderBy("_at")
+    lent_to = F.array(
+        F.col("_slot"),
+        F.when(F.lag("_at").over(in_order).isNull(), F.col("_slot") - 1),
+        F.when(F.lead("_at").over(in_order).isNull(), F.col("_slot") + 1),
+    )
+    offers = (
+        reduce_by_id(
+            candidates.withColumn("_at", F.col(candidate_time)),
+            [key, "_at"],
+            F.min(F.struct(*payload, candidate_time)).alias("_offer"),
+        )
+        .withColumn("_slot", time_slot("_at", tolerance))
+        .withColumn("_slot", lent_to)
+        .withColumn("_slot", F.explode("_slot"))
+        .where(F.col("_slot").isNotNull())
+    )
+    seekers = rows.withColumns({"_at": F.col(row_time), "_slot": time_slot(row_time, tolerance)})
+
+    is_seeker = F.col("_offer").isNull()
+    neighbours = {
+        side: F.last("_offer", ignorenulls=True).over(
+            slot.orderBy(direction("_at"), is_seeker).rowsBetween(Window.unboundedPreceding, 0)
+        )
+        for side, direction in (("_before", F.asc), ("_after", F.desc))
+    }
+    ranked = []
+    for side in neighbours:
+        distance = F.abs(F.col(side)[candidate_time] - F.col("_at"))
+        choice = F.struct(distance.alias("distance"), F.col(side).alias("offer"))
+        ranked.append(F.when(distance <= interval(tolerance), choice))
+    return (
+        seekers.unionByName(offers, allowMissingColumns=True)
+        .withColumns(neighbours)
+        .where(is_seeker)
+        .withColumn("_offer", F.least(*ranked)["offer"])
+        .select(*rows.columns, "_offer.*")
+    )
