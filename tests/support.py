@@ -33,14 +33,19 @@ def arrow_table(columns: dict[str, str], rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def _typed_frame(spark: SparkSession, columns: dict[str, str], rows: Iterable[dict]) -> DataFrame:
+    schema = ", ".join(map(" ".join, columns.items()))
+    return spark.createDataFrame(arrow_table(columns, rows), schema)
+
+
 def input_frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table; columns that a row does not name are null."""
-    return spark.createDataFrame(arrow_table(INPUT_COLUMNS[table], rows))
+    return _typed_frame(spark, INPUT_COLUMNS[table], rows)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     columns = dict(field.split() for field in schema.split(", "))
-    return spark.createDataFrame(arrow_table(columns, (dict(zip(columns, row)) for row in rows)))
+    return _typed_frame(spark, columns, (dict(zip(columns, row)) for row in rows))
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -120,17 +120,21 @@ def bootstrap_interval(
 
 
 def win_probabilities(assignments: DataFrame, min_arm: int = 20) -> DataFrame:
-    """The chance that each variant has its test's highest true rate, under uniform priors.
-
-    An arm wins at a rate if it has that rate and all others lie below it. That is integrated over
-    a grid of rates which the arms of a test share, so the work is linear in the number of arms.
-    """
-    arms = (
+    """The :func:`chance_of_best` of every named variant with at least ``min_arm`` rows."""
+    return chance_of_best(
         assignments.dropna(subset=["test_name", "variant"])
         .groupBy("test_name", "variant")
         .agg(F.count("*").alias("n_visitors"), F.count_if("converted").alias("n_converted"))
         .where(F.col("n_visitors") >= min_arm)
     )
+
+
+def chance_of_best(arms: DataFrame) -> DataFrame:
+    """Add ``p_best``: the chance that an arm has its test's highest true rate, on uniform priors.
+
+    An arm wins at a rate if it has that rate and all others lie below it. That is integrated over
+    a grid of rates which the arms of a test share, so the work is linear in the number of arms.
+    """
     mass, log_below = F.col("mass"), F.col("log_below")
     below = F.sum(mass).over(Window.partitionBy("test_name", "variant").orderBy("point")) - mass / 2
     others_below = F.sum(log_below).over(Window.partitionBy("test_name", "point")) - log_below

@@ -1,4 +1,4 @@
--- The normal tail is integrated numerically, by Craig's formula.
+-- The normal tail is integrated numerically, by Simpson's rule.
 -- uses: participants, one_row_per_visitor
 WITH segments AS (
     SELECT test_name, dimension, value,
@@ -11,8 +11,8 @@ WITH segments AS (
     HAVING control_n > 0 AND treatment_n > 0
 ), tested AS (
     SELECT *, lift / nullif(sqrt(pooled * (1 - pooled) * (1 / control_n + 1 / treatment_n)), 0) AS z,
-           list_avg(list_transform(range(20000),
-               lambda n: exp(-z * z / 2 / sin((n + 0.5) / 20000 * pi() / 2) ** 2))) AS tail
+           list_sum(list_transform(range(10000), lambda n: exp(-((abs(z) + n / 1000) ** 2) / 2)
+               * if(n = 0, 1, 2 + 2 * (n & 1)))) / 3000 * sqrt(2 / pi()) AS tail
     FROM segments
 ), floored AS (
     SELECT *, if(tail < 1e-12, 1e-12, tail) AS p_value FROM tested

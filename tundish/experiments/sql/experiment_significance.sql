@@ -1,9 +1,9 @@
--- The normal tail is integrated numerically, by Craig's formula.
+-- The normal tail is integrated numerically, by Simpson's rule.
 -- uses: arm_counts
 WITH tested AS (
     SELECT *, sqrt(c * (1 - c) / control_n + t * (1 - t) / treatment_n) AS error,
-           list_avg(list_transform(range(20000),
-               lambda n: exp(-z * z / 2 / sin((n + 0.5) / 20000 * pi() / 2) ** 2))) AS tail
+           list_sum(list_transform(range(10000), lambda n: exp(-((abs(z) + n / 1000) ** 2) / 2)
+               * if(n = 0, 1, 2 + 2 * (n & 1)))) / 3000 * sqrt(2 / pi()) AS tail
     FROM arm_counts
 )
 SELECT test_name, control_n, treatment_n, 100 * (t - c) AS lift_pp,

@@ -92,18 +92,19 @@ def cluster_visitors(hits: DataFrame, k: int = 5, starts: int = 3, seed: int = 4
     clustered with their weights, from several random ``starts``, and the tightest result is kept.
     """
     visitors, n_visitors = materialized_with_count(visitor_activity(hits))
-    if n_visitors == 0:
-        return visitors.withColumn("cluster", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, _ACTIVITY)))
     # Spark draws its starting centres without regard to weight, so heavy points are split up.
     pieces = F.ceil(F.col("count") / max(n_visitors / _PIECES, 1))
-    points = materialized(
+    points, n_distinct = materialized_with_count(
         visitors.groupBy(*_ACTIVITY)
         .count()
         .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
         .sortWithinPartitions(*_ACTIVITY)
-        .select(point.alias("features"), (F.col("count") / pieces).alias("weight"))
+        .withColumns({"features": point, "weight": F.col("count") / pieces}),
+        F.col("piece") == 1,
     )
+    if n_distinct < 2:
+        return visitors.withColumn("cluster", F.lit(0))
     kmeans = partial(KMeans, k=k, weightCol="weight", predictionCol="cluster")
     fits = (partial(kmeans(seed=seed + n).fit, points) for n in range(starts))
     best = min(side_by_side(hits.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)

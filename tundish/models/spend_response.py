@@ -123,11 +123,12 @@ def fit_response_curves(weekly: DataFrame) -> DataFrame:
     # With the trend taken out of both, the data's own ceiling is the slope of y on x.
     payers, response, x, y = map(F.col, ("payers", "response", "x", "y"))
     sum_xx, sum_xy = (F.sum(known(x * other)).over(candidate) for other in (x, y))
-    noise = F.avg(known(y * y)).over(candidate)
+    slope = F.coalesce(F.try_divide(sum_xy, sum_xx), F.lit(0.0))
+    unexplained = F.greatest(F.sum(known(y * y)).over(candidate) - slope * sum_xy, F.lit(0.0))
+    noise = F.try_divide(unexplained, F.greatest(F.count(known(y)).over(candidate) - 3, F.lit(0)))
     explains_all = F.try_divide(*(F.sum(known(v)).over(candidate) for v in (payers, response)))
     signal = sum_xx * (explains_all * PRIOR_SPREAD) ** 2
     weight = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
-    slope = F.coalesce(F.try_divide(sum_xy, sum_xx), F.lit(0.0))
     ceiling = F.greatest(weight * slope + (1 - weight) * explains_all * PRIOR_SHARE, F.lit(0.0))
 
     error = y - F.col("ceiling_payers") * x

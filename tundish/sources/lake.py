@@ -135,14 +135,17 @@ class BatchLog(_Folders):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Store a batch, by default under the next number, and return its number.
 
-        A number that is already stored is skipped, which makes a stream's retry harmless.
+        A number that is already stored is not written again, which makes a stream's retry harmless.
         """
         stored = self.batch_ids()
         following = max(stored, default=NO_BATCH) + 1
         batch_id = following if batch_id is None else batch_id
-        if batch_id not in stored:
-            if batch_id < following:
-                raise ValueError(f"{self.name}: batch {batch_id} arrives after a later one")
+        if batch_id in stored:
+            # A stream saves its state only if the rows of the micro-batch are computed.
+            rows.write.save(format="noop", mode="append")
+        elif batch_id < following:
+            raise ValueError(f"{self.name}: batch {batch_id} arrives after a later one")
+        else:
             self._write(rows, f"batch-{batch_id}", batch_id)
         return batch_id
 

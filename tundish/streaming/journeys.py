@@ -27,8 +27,6 @@ def start_silver_ingest(raw: DataFrame, lake: Lake, every: str | None = None) ->
     bronze, silver = lake.batch_log(BRONZE_BATCHES), lake.batch_log(SILVER_BATCHES)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in silver.batch_ids():
-            return
         bronze.append(stamped(batch, current_stamp()), batch_id)
         # Silver is made from what bronze holds, so both keep the same stamp after a retry.
         rows, seen = silver_rows(bronze.read([batch_id]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = Lock()
+
 
 def start_query(
     stream: DataFrame,
@@ -40,7 +43,7 @@ def start_query(
         .foreachBatch(publish)
         .trigger(**trigger)
     )
-    with _defaults(stream.sparkSession, STREAM_DEFAULTS):
+    with _STARTING, _defaults(stream.sparkSession, STREAM_DEFAULTS):
         return writer.start()
 
 
