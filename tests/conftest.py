@@ -4,19 +4,22 @@ import pytest
 
 from tests import awkward
 from tests.support import sample_dir
+from tundish.operators.skew import HOT_ROWS_SETTING
 from tundish.session import build_session
 from tundish.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any dependence on the session's zone shows.
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # So low that small tables have both hot and ordinary keys.
+            HOT_ROWS_SETTING: "25",
         },
     )
     session.sparkContext.setLogLevel("OFF")

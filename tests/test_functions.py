@@ -104,5 +104,5 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
 def test_fields_written_by_the_csv_module_come_back(spark, delimiter, rows):
     text = io.StringIO()
     csv.writer(text, delimiter=delimiter).writerows(rows)
-    fields = F.transform(delimited.split_fields("x", F.lit(delimiter)), delimited.unquote)
+    fields = delimited.split_fields("x", F.lit(delimiter))
     assert evaluate(spark, fields, text.getvalue().splitlines()) == rows

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame
-from tundish.operators import graphs, grouping, joins, ranking, sequences
+from tundish.operators import graphs, grouping, nearest, ranking, sequences, skew
 from tundish.operators.concurrency import side_by_side
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -43,8 +43,8 @@ def test_lookup_equals_a_plain_join(spark, how):
     keys = ["hot"] * 300 + [None] * 100 + ["unknown"] * 50 + [f"k{n}" for n in range(40)]
     rows = frame(spark, "key string, n int", [(key, n // 7) for n, key in enumerate(keys)])
     table = frame(spark, "key string, value int", [("hot", 1), ("k3", 2), (None, 3), ("idle", 4)])
-    salted = joins.lookup(rows, table, "key", how, rows_per_salt=10)
-    assert_same_rows(salted, rows.join(table, "key", how))
+    assert skew.HotKeys.of(rows, "key").values == ("hot", None, "unknown")
+    assert_same_rows(skew.lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
@@ -53,12 +53,18 @@ def test_lookup_spreads_even_exact_copies_over_tasks(spark, hot_key):
         F.when(F.col("id") >= 10, hot_key).otherwise("cold").alias("key")
     )
     table = frame(spark, "key string, value int", [("hot", 1), ("cold", 2)])
-    joined = joins.lookup(copies, table, "key", "left", rows_per_salt=100)
+    joined = skew.lookup(copies, table, "key", "left")
     tasks = Counter(as_tuples(joined.select(F.spark_partition_id(), "value")))
     assert sum(tasks.values()) == 6000
     assert max(tasks.values()) < 2000
 
 
+def test_probe_finds_the_hot_key_among_many(spark, configure):
+    configure({skew.HOT_ROWS_SETTING: str(skew.DEFAULT_HOT_ROWS)})
+    rows = spark.range(1_000_000).select(F.greatest("id", F.lit(100_000)).alias("key"))
+    assert skew.HotKeys.of(rows, "key").values == (100_000,)
+
+
 def test_nearest_join_finds_the_nearest_candidate(spark):
     tolerance = timedelta(minutes=10)
     rows, offers = timed_rows(1, 400, [0, 1]), timed_rows(2, 300, [1, 2, 3])
@@ -66,7 +72,7 @@ def test_nearest_join_finds_the_nearest_candidate(spark):
     for key, at, tag in rows:
         near = [(abs(t - at), n, t) for k, t, n in offers if k == key and abs(t - at) <= tolerance]
         expected.append((key, at, tag, *min(near, default=[None] * 3)[1:]))
-    matched = joins.nearest_join(
+    matched = nearest.nearest_join(
         frame(spark, "key string, at timestamp_ntz, tag int", rows),
         frame(spark, "key string, offered timestamp_ntz, n int", offers),
         "key",
@@ -88,8 +94,9 @@ def test_sessions_end_only_after_a_longer_pause(spark):
             sessions[-1].append(hit)
         for number, session in enumerate(sessions, 1):
             expected.append((key, number, session[0][0], session[-1][0], sum(n for _, n in session)))
-    hits = frame(spark, "key string, at timestamp_ntz, n int", rows)
-    cut = sequences.sessionize(hits, "key", "at", pause, {"total": (F.sum, F.col("n"))})
+    numbered = [(hit_id, *row) for hit_id, row in enumerate(rows)]
+    hits = frame(spark, "id int, key string, at timestamp_ntz, n int", numbered + numbered[:200])
+    cut = sequences.sessionize(hits, "key", "at", "id", pause, {"total": (F.sum, F.col("n"))})
     assert_same_rows(cut, expected)
 
 
@@ -110,32 +117,16 @@ def test_steps_are_followed_across_slices(spark, minutes):
 
 
 def test_periods_are_merged_and_numbered_across_slices(spark):
-    latest = {(key, at): value for key, at, value in timed_rows(5, 900, [*"aaaaab"])}
+    numbered = [(version, *row) for version, row in enumerate(timed_rows(5, 900, [*"aaaaab"]))]
+    latest = {(key, at): value for _, key, at, value in numbered}
     rows = [(*moment, value) for moment, value in latest.items()]
     expected = []
     for key, versions in by_key(rows).items():
         starts = [next(run) for _, run in groupby(versions, key=lambda version: version[1])]
         for number, (start, end) in enumerate(pairwise([*starts, (None,)]), 1):
             expected.append((key, number, start[1], start[0], end[0]))
-    versions = frame(spark, "key string, at timestamp_ntz, value string", rows)
-    assert_same_rows(sequences.periods(versions, "key", "at", "value"), expected)
-
-
-@pytest.mark.parametrize("minutes", [1, 300])
-def test_transitions_are_counted_across_slices(spark, minutes):
-    rows = [(k, at, n, s) for n, (k, at, s) in enumerate(timed_rows(6, 900, [*"abc"], minutes))]
-    expected = Counter()
-    for key, hits in by_key(rows).items():
-        expected.update(pairwise(["start", *(state for *_, state in hits), key[0]]))
-    counts = sequences.transition_counts(
-        frame(spark, "key string, at timestamp_ntz, id int, state string", rows),
-        "key",
-        ["at", "id"],
-        F.col("state"),
-        F.lit("start"),
-        F.substring("key", 1, 1),
-    )
-    assert_same_rows(counts, [(*move, n) for move, n in expected.items()])
+    versions = frame(spark, "version int, key string, at timestamp_ntz, value string", numbered)
+    assert_same_rows(sequences.periods(versions, "key", "at", "version", "value"), expected)
 
 
 @pytest.mark.parametrize("edges_per_chunk", [1, 1000])

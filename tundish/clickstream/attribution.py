@@ -9,25 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tundish.clickstream.hits import HIT_ORDER, first_time, usable_hits
+from tundish.clickstream.hits import HIT_ORDER, channel_visits, first_time
+from tundish.clickstream.paths import LOST, START, WON, channel_of, path_moves
 from tundish.functions.arrays import absorption_without_each
 from tundish.functions.clock import interval, seconds_between
 from tundish.functions.rates import sums
 from tundish.operators.grouping import per_id, reduce_by_id, without_copies
-from tundish.operators.joins import lookup
-from tundish.operators.sequences import transition_counts
+from tundish.operators.skew import lookup
 from tundish.sources.scratch import materialized_with_count
 
 MAX_CHANNELS = 5_000
 NEGLIGIBLE_EFFECT = 1e-9
 
 
-def _visits_and_payment(hits: DataFrame, how: str) -> DataFrame:
-    """The visits, each with ``paid_at``, the time of its visitor's first paid hit."""
-    visits = usable_hits(hits, "visit").select("visitor_id", *HIT_ORDER, "channel")
-    return lookup(visits, first_time(hits, "paid"), "visitor_id", how)
-
-
 def rule_based_credit(
     hits: DataFrame,
     lookback: timedelta = timedelta(days=90),
@@ -39,7 +33,7 @@ def rule_based_credit(
     time decay a touch's weight halves with every ``half_life`` by which it precedes the payment.
     """
     paid_at = F.col("paid_at")
-    recent = _visits_and_payment(hits, "inner").where(
+    recent = lookup(channel_visits(hits), first_time(hits, "paid"), "visitor_id").where(
         F.col("hit_at").between(paid_at - interval(lookback), paid_at)
     )
     touches = without_copies(recent, "hit_id", "visitor_id", "hit_at", "channel", "paid_at")
@@ -62,55 +56,37 @@ def rule_based_credit(
     return per_channel.withColumns(credits).groupBy("channel").agg(*sums("n_touches", *credits))
 
 
-def path_transitions(hits: DataFrame) -> DataFrame:
-    """How often visitors move from one state to the next.
-
-    A path leads from ``start`` through the channels of the visits up to the first payment, and ends
-    in ``won`` or ``lost``. A channel's state is its name after a colon, and ``?`` if it is unknown.
-    """
-    paid_at = F.col("paid_at")
-    visits = _visits_and_payment(hits, "left").where(paid_at.isNull() | (F.col("hit_at") <= paid_at))
-    has_paid = paid_at.isNotNull().alias("has_paid")
-    return transition_counts(
-        without_copies(visits, "hit_id", "visitor_id", "hit_at", "channel", has_paid),
-        key="visitor_id",
-        order=HIT_ORDER,
-        state=F.coalesce(F.concat(F.lit(":"), "channel"), F.lit("?")),
-        start=F.lit("start"),
-        end=F.when(F.col("has_paid"), "won").otherwise("lost"),
-    )
-
-
 def removal_effects(hits: DataFrame, max_channels: int = MAX_CHANNELS) -> DataFrame:
     """The share of conversions that would be lost without each channel, in a Markov model of paths.
 
     Spark counts the moves. What remains is one linear system with a row per channel, which a task
     solves exactly. More than ``max_channels`` channels are refused before they reach it.
     """
-    moves = path_transitions(hits)
-    # A first-order chain has a move out of every state, so counting one per source counts states.
+    # Every passing state has a move out of it, so counting one move per source counts the states.
     is_first = F.row_number().over(Window.partitionBy("source").orderBy("target")) == 1
     moves, n_states = materialized_with_count(
-        moves.withColumn("is_first", is_first), F.col("is_first")
+        path_moves(hits).withColumn("is_first", is_first), F.col("is_first")
     )
     if n_states > max_channels + 1:
         raise ValueError(f"more than {max_channels:,} channels; clean up their names first")
 
+    columns = ["channel", "p_won", "p_won_without"]
+
     def solve(chain: pa.Table) -> pa.Table:
         sources, targets = chain["source"].to_pylist(), chain["target"].to_pylist()
-        channels = sorted(set(sources) - {"start"})
-        position = {state: n for n, state in enumerate(["start", *channels, "won", "lost"])}
+        channels = sorted(set(sources) - {START})
+        position = {state: n for n, state in enumerate([START, *channels, WON, LOST])}
         counts = np.zeros((len(channels) + 1, len(position)))
         counts[[position[s] for s in sources], [position[t] for t in targets]] = chain["n"]
         p_won, without = absorption_without_each(counts)
-        names = pa.array([None if state == "?" else state[1:] for state in channels], pa.string())
-        return pa.table({"channel": names, "p_won": [p_won] * len(names), "p_won_without": without})
+        return pa.table([channels, [p_won] * len(channels), without], columns)
 
     effect = 1 - F.try_divide("p_won_without", "p_won")
     all_effects = F.sum("removal_effect").over(Window.partitionBy("p_won"))
     return (
         moves.groupBy()
         .applyInArrow(solve, "channel string, p_won double, p_won_without double")
+        .withColumn("channel", channel_of("channel"))
         .withColumn("removal_effect", F.when(effect >= NEGLIGIBLE_EFFECT, effect).otherwise(0.0))
         .withColumn("credit_share", F.try_divide("removal_effect", all_effects))
     )

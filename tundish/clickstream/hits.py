@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tundish.functions.parsing import page_of
 from tundish.functions.rates import any_true, is_true, percent
 from tundish.funnel import EXPORT_DAY, FUNNEL
-from tundish.operators.grouping import reduce_by_id, union_all, without_copies
+from tundish.operators.grouping import reduce_by_id, union_all
 from tundish.operators.ranking import rank_by_count
 from tundish.operators.sequences import ordered_steps, sessionize
 
@@ -28,6 +28,11 @@ def usable_hits(hits: DataFrame, *types: str) -> DataFrame:
     return usable.where(is_hit(*types)) if types else usable
 
 
+def channel_visits(hits: DataFrame) -> DataFrame:
+    """Who arrived when, and from which channel."""
+    return usable_hits(hits, "visit").select("visitor_id", *HIT_ORDER, "channel")
+
+
 def first_time(hits: DataFrame, hit_type: str) -> DataFrame:
     """Each visitor's earliest hit of a type, as ``<type>_at``."""
     earliest = F.min("hit_at").alias(f"{hit_type}_at")
@@ -56,16 +61,13 @@ def ordered_journeys(hits: DataFrame) -> DataFrame:
 
 def sessions(hits: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each visitor's sessions, with their hits, funnel steps and opening channel and device."""
-    is_step = is_true(is_hit(*(step.name for step in FUNNEL.later_steps))).alias("is_step")
-    unique = without_copies(
-        usable_hits(hits), "hit_id", "visitor_id", "hit_at", "channel", "device", is_step
-    )
+    is_step = is_true(is_hit(*(step.name for step in FUNNEL.later_steps)))
     measures = {
         "n_hits": (F.sum, F.lit(1)),
-        "n_steps": (F.sum, F.col("is_step").cast("int")),
+        "n_steps": (F.sum, is_step.cast("int")),
         "opening": (F.min, F.struct(*HIT_ORDER, "channel", "device")),
     }
-    cut = sessionize(unique, "visitor_id", "hit_at", pause, measures)
+    cut = sessionize(usable_hits(hits), "visitor_id", *HIT_ORDER, pause, measures)
     return cut.select("*", "opening.channel", "opening.device").drop("opening")
 
 

@@ -14,8 +14,8 @@ from tundish.functions.hashing import uniform_draw
 from tundish.functions.rates import is_true
 from tundish.journeys import paid_outcomes
 from tundish.operators.grouping import collect_at_most
-from tundish.operators.joins import lookup
 from tundish.operators.ranking import exact_sample
+from tundish.operators.skew import lookup
 from tundish.sources.scratch import materialized
 
 ENROLLED_SHARE = 0.3

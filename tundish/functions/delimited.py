@@ -19,15 +19,14 @@ def delimiter_of(header: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName, delimiter: ColumnOrName) -> Column:
-    """A line's fields, still quoted, cut at the delimiters that stand outside double quotes."""
+    """A line's values, cut at the delimiters that stand outside double quotes."""
     line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(line, delimiter), F.format_string(_FIELD, delimiter))
     plain = F.split(line, F.concat(F.lit("\\"), delimiter))
-    return F.when(line.contains(_QUOTE), quoted).otherwise(plain)
+    return F.when(line.contains(_QUOTE), F.transform(quoted, _unquote)).otherwise(plain)
 
 
-def unquote(field: Column) -> Column:
-    """A field's value: without its outer quotes, and with doubled inner quotes made single."""
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith(_QUOTE) & field.endswith(_QUOTE) & (field != _QUOTE)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(is_quoted, F.replace(inner, F.lit(_QUOTE * 2), F.lit(_QUOTE))).otherwise(field)

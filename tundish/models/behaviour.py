@@ -17,7 +17,7 @@ from tundish.functions.rates import any_true, sums
 from tundish.models.fitting import HOLD_OUT_FROM, doubling, fit_chance, is_before, traits
 from tundish.operators.concurrency import side_by_side
 from tundish.operators.grouping import reduce_by_id, without_copies
-from tundish.operators.joins import lookup
+from tundish.operators.skew import lookup
 from tundish.sources.scratch import materialized, materialized_with_count
 
 _ORIGIN = ("partner_id", "channel", "device")

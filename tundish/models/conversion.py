@@ -22,7 +22,7 @@ from tundish.models.fitting import (
     traits,
 )
 from tundish.operators.grouping import by_dimension, without_copies
-from tundish.operators.joins import lookup
+from tundish.operators.skew import lookup
 from tundish.sources.scratch import materialized
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tundish.functions.arrays import smallest_connected
 from tundish.operators.grouping import reduce_by_id
-from tundish.operators.joins import lookup
+from tundish.operators.skew import HotKeys, lookup
 from tundish.sources.scratch import materialized, materialized_with_count
 
 EDGES_PER_CHUNK = 1_000_000
@@ -32,14 +32,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while remaining != 0:
         merged = materialized(_choose_leaders(edges, len(merges), edges_per_chunk))
         merges.append(merged)
-        edges, remaining = materialized_with_count(_contract(edges, merged))
+        edges, remaining = materialized_with_count(_contract(edges, merged, remaining))
 
     components = merges.pop()
     while merges:
         components = lookup(merges.pop(), components.toDF("leader", "final"), "leader", "left")
-        components = components.select("node", F.coalesce("final", "leader"))
-        if not merges:
-            components = materialized(components)
+        components = materialized(components.select("node", F.coalesce("final", "leader")))
     return components.toDF("node", "component")
 
 
@@ -82,11 +80,11 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, n_edges: int | None) -> DataFrame:
     """The distinct edges between different leaders."""
     moved = edges
     for end in ("a", "b"):
-        moved = lookup(moved, leaders.toDF(end, f"leader_{end}"), end, counted_in=edges)
+        moved = HotKeys.of(edges, end, n_edges).lookup(moved, leaders.toDF(end, f"leader_{end}"))
     ends = ("leader_a", "leader_b")
     return (
         moved.where(F.col("leader_a") != F.col("leader_b"))
@@ -120,31 +118,30 @@ def trace_forest(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     left_before = None
     while left not in (0, left_before):
         left_before = left
-        state, left = materialized_with_count(_double_reach(state, weights), climbing)
+        state, left = materialized_with_count(_double_reach(state, weights, left), climbing)
     return state.withColumns(
         {name: F.when(~climbing, F.col(name)) for name in ("root", "depth", *weights)}
     ).drop("_climbing")
 
 
-def _double_reach(state: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _double_reach(state: DataFrame, weights: Sequence[str], n_climbers: int) -> DataFrame:
     climbers = state.where("_climbing")
+    pointer = ["root", "depth", "_climbing"]
+    ancestors = state.select(F.col("node").alias("root"), F.struct(*pointer).alias("_up"))
+    up = F.col("_up")
+    jumped = (
+        HotKeys.of(climbers, "root", n_climbers)
+        .lookup(climbers, ancestors)
+        .withColumns(dict(zip(pointer, [up["root"], F.col("depth") + up["depth"], up["_climbing"]])))
+        .drop("_up")
+    )
     handed_up = climbers.groupBy(F.col("root").alias("node")).agg(
         *(F.sum(name).alias(f"_more_{name}") for name in weights)
     )
-    ancestors = state.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "_climbing").alias("_up")
-    )
-    jumps = lookup(climbers.select("node", "root"), ancestors, "root").select("node", "_up")
+    totals = {name: F.col(name) + F.coalesce(f"_more_{name}", F.lit(0)) for name in weights}
     return (
-        state.join(jumps, "node", "left")
+        jumped.unionByName(state.where(~F.col("_climbing")))
         .join(handed_up, "node", "left")
-        .withColumns(
-            {
-                "root": F.coalesce("_up.root", "root"),
-                "depth": F.col("depth") + F.coalesce("_up.depth", F.lit(0)),
-                "_climbing": F.coalesce("_up._climbing", F.lit(False)),
-                **{name: F.col(name) + F.coalesce(f"_more_{name}", F.lit(0)) for name in weights},
-            }
-        )
+        .withColumns(totals)
         .select(*state.columns)
     )

@@ -1,4 +1,4 @@
-"""Joins that spread a hot key over many tasks."""
+"""A join on the nearest time, in either direction."""
 
 from __future__ import annotations
 
@@ -10,49 +10,6 @@ from pyspark.sql import functions as F
 from tundish.functions.clock import interval, time_slot
 from tundish.operators.grouping import reduce_by_id
 
-ROWS_PER_SALT = 250_000
-MAX_SALTS = 1 << 16
-MAX_HOT_KEYS = 100_000
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    counted_in: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Inner- or left-join ``rows`` to a ``table`` with one row per key, however skewed they are.
-
-    A first pass over the key column finds the keys with more than ``rows_per_salt`` rows. Their
-    rows are dealt over as many salts as they need and their table row is repeated for each salt;
-    other keys join as usual. The broadcast list holds the ``MAX_HOT_KEYS`` largest keys at most, so
-    a key that misses it has a negligible share of the rows. The salt never affects the result.
-
-    The first pass reads ``counted_in``, by default ``rows``. That should be a plain scan.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
-    hot = F.broadcast(
-        (rows if counted_in is None else counted_in)
-        .groupBy(F.col(key).alias("_hot"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot", salts.alias("_salts"))
-    )
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    # The partition id spreads rows that are exact copies of each other.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    one_salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(spread, "_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0))))
-    salted = rows.join(hot, is_hot, "left").select(*rows.columns, one_salt.alias("_salt"))
-    repeated = table.join(hot, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
 
 def nearest_join(
     rows: DataFrame,

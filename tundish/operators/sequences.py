@@ -1,7 +1,7 @@
 """Operators on the time-ordered rows of a key.
 
-None of them sorts all rows of a key in one task. Each cuts the key's timeline into slices, reduces
-every slice on its own, and then joins up the slices from their summaries.
+The rows of ordinary keys are shuffled and sorted once. The timeline of a hot key is first cut into
+slices that many tasks reduce on their own, and is then joined up from their summaries.
 """
 
 from __future__ import annotations
@@ -14,42 +14,64 @@ from pyspark.sql import functions as F
 
 from tundish.functions.clock import interval, time_slot
 from tundish.operators.grouping import reduce_by_id
+from tundish.operators.skew import HotKeys
 
 # A year has 52,560 such slices, which bounds the summaries of even the busiest key.
 SLICE = timedelta(minutes=10)
 
-Measure = tuple[Callable[[Column], Column], Column]
+Measure = tuple[Callable[[str], Column], Column]
 
 
 def sessionize(
-    rows: DataFrame, key: str, time: str, pause: timedelta, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    pause: timedelta,
+    measures: Mapping[str, Measure],
 ) -> DataFrame:
     """Cut each key's rows into sessions wherever more than ``pause`` passes between two.
 
     Returns ``session_no`` from 1, ``started_at``, ``ended_at`` and the measures. A measure is an
     aggregate that can be applied to its own results (sum, min, max), and the value it aggregates.
-
-    The slices are one pause wide, so no session can end inside one.
+    Rows with an equal ``row_id`` are copies and count once.
     """
-    slices = reduce_by_id(
-        rows.withColumn("_slice", time_slot(time, pause)),
-        [key, "_slice"],
-        F.min(time).alias("started_at"),
-        F.max(time).alias("ended_at"),
-        *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-    ).withColumn("_hash", F.xxhash64(key))
-    timeline = Window.partitionBy("_hash", key).orderBy("_slice")
-    continues = F.col("started_at") <= F.lag("ended_at").over(timeline) + interval(pause)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+    merged = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+    ]
+
+    def merge_within_slices(hot: DataFrame) -> DataFrame:
+        # The slices are one pause wide, so no session can end inside one.
+        sliced = hot.distinct().withColumn("_slice", time_slot("started_at", pause))
+        slices = reduce_by_id(sliced, [key, "_slice"], F.min(row_id).alias(row_id), *merged)
+        return slices.drop("_slice")
+
+    spans = rows.select(
+        key,
+        row_id,
+        F.col(time).alias("started_at"),
+        F.col(time).alias("ended_at"),
+        *(value.alias(name) for name, (_, value) in measures.items()),
+    )
+    timeline = Window.partitionBy("_hash", key).orderBy("started_at", row_id)
+    continues = F.col("started_at") <= F.col("_previous_end") + interval(pause)
+    opened = F.count_if(continues.isNull() | ~continues)
     return (
-        slices.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("_opens").over(so_far))
-        .groupBy("_hash", key, "session_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()),
+        HotKeys.of(rows, key)
+        .apart(spans, merge_within_slices)
+        .withColumn("_hash", F.xxhash64(key))
+        .withColumns(
+            {
+                "_previous_id": F.lag(row_id).over(timeline),
+                "_previous_end": F.lag("ended_at").over(timeline),
+            }
         )
+        .where(~F.col(row_id).eqNullSafe(F.col("_previous_id")))
+        .withColumn("session_no", opened.over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("_hash", key, "session_no")
+        .agg(*merged)
         .drop("_hash")
     )
 
@@ -63,35 +85,37 @@ def ordered_steps(
     ``at_n`` that of its earliest row of step n at or after ``at_<n-1>``, or null. ``opening`` is
     taken from the earliest row of step 0, the smallest value winning a tie. Keys that lack step 0
     are left out.
-
-    A slice does not know how far the key had come before it. It therefore follows the steps from
-    every possible start and keeps only the handful of rows that one of these chains uses.
     """
     step = F.col("_step")
-    moments = reduce_by_id(
-        rows.withColumns({"_step": depth, "_later": F.when(depth > 0, F.col(time))}),
-        [key, "_step", "_later"],
-        F.min(F.struct(time, F.when(step == 0, opening).alias("opening"))).alias("_first"),
-    ).select(key, "_step", "_first.*", F.xxhash64(key).alias("_hash"))
-
-    sliced = moments.withColumn("_slice", time_slot(time, SLICE))
-    in_slice = Window.partitionBy("_hash", key, "_slice")
-    on_a_chain = F.lit(False)
-    for n in range(n_steps):
-        times = [F.col(f"_from_{start}_at_{n}") for start in range(n + 1)]
-        on_a_chain |= (step == n) & F.col(time).isin(*times)
-    candidates = (
-        _follow_steps(sliced, in_slice, time, range(n_steps), n_steps)
-        .where(on_a_chain)
-        .select(*moments.columns)
-    )
-    return (
-        _follow_steps(candidates, Window.partitionBy("_hash", key), time, [0], n_steps)
-        .where(step == 0)
-        .select(
-            key, "opening", *(F.col(f"_from_0_at_{n}").alias(f"at_{n}") for n in range(n_steps))
-        )
+    steps = rows.select(key, depth.alias("_step"), time, F.when(depth == 0, opening).alias("opening"))
+
+    def keep_candidates(hot: DataFrame) -> DataFrame:
+        # A slice cannot know how far the key had come before it. So it follows the steps from every
+        # possible start, and keeps the handful of rows that one of these chains uses.
+        moments = reduce_by_id(
+            hot.withColumn("_later", F.when(step > 0, F.col(time))),
+            [key, "_step", "_later"],
+            F.min(F.struct(time, "opening")).alias("_first"),
+        ).select(key, "_step", "_first.*", time_slot(f"_first.{time}", SLICE).alias("_slice"))
+        on_a_chain = F.lit(False)
+        for n in range(n_steps):
+            times = [F.col(f"_from_{start}_at_{n}") for start in range(n + 1)]
+            on_a_chain |= (step == n) & F.col(time).isin(*times)
+        in_slice = Window.partitionBy("_slice", key)
+        chains = _follow_steps(moments, in_slice, time, range(n_steps), n_steps)
+        return chains.where(on_a_chain).select(*steps.columns)
+
+    whole = Window.partitionBy("_hash", key)
+    with_one_opening = (
+        HotKeys.of(rows, key)
+        .apart(steps, keep_candidates)
+        .withColumn("_hash", F.xxhash64(key))
+        .withColumn("_row", F.row_number().over(whole.orderBy(step, time, "opening")))
+        .where((step > 0) | (F.col("_row") == 1))
     )
+    reached = (F.col(f"_from_0_at_{n}").alias(f"at_{n}") for n in range(n_steps))
+    chains = _follow_steps(with_one_opening, whole, time, [0], n_steps)
+    return chains.where(step == 0).select(key, "opening", *reached)
 
 
 def _follow_steps(
@@ -110,107 +134,75 @@ def _follow_steps(
     return rows
 
 
-def periods(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def periods(rows: DataFrame, key: str, time: str, version: str, value: str) -> DataFrame:
     """Merge consecutive rows of a key that have the same non-null ``value`` into periods.
 
     Returns ``period_no`` from 1, the value, ``valid_from`` and ``valid_to``, which is the start of
-    the next period or null. A key has one row per time at most; a null time comes first.
+    the next period or null. Of rows with an equal time only the greatest ``version`` counts, and a
+    null time comes first.
     """
-    in_slice = Window.partitionBy("_hash", key, "_slice").orderBy(time)
-    runs = (
-        rows.withColumns(
-            {"_hash": F.xxhash64(key), "_slice": F.coalesce(time_slot(time, SLICE), F.lit(-1))}
+    rows = rows.select(key, F.col(time).alias("valid_from"), version, value)
+
+    def within(part: DataFrame, *group: str) -> DataFrame:
+        timeline = Window.partitionBy("_hash", *group).orderBy("valid_from", version)
+        moment = F.struct("valid_from")
+        return (
+            part.withColumn("_hash", F.xxhash64(*group))
+            .withColumn("_outdone", moment.eqNullSafe(F.lead(moment).over(timeline)))
+            .where(~F.col("_outdone"))
+            .withColumn("_unchanged", F.col(value).eqNullSafe(F.lag(value).over(timeline)))
+            .where(~F.col("_unchanged"))
+            .select(
+                *group,
+                F.row_number().over(timeline).cast("long").alias("period_no"),
+                value,
+                "valid_from",
+                F.lead("valid_from").over(timeline).alias("valid_to"),
+            )
         )
-        .withColumn("_previous", F.lag(value).over(in_slice))
-        .where(~F.col(value).eqNullSafe(F.col("_previous")))
-        .withColumns({"_run": F.row_number().over(in_slice), "_until": F.lead(time).over(in_slice)})
-    )
 
-    # A slice's first run is no new period if the slice before ended on the same value.
-    timeline = Window.partitionBy("_hash", key).orderBy("_slice")
+    def across_slices(hot: DataFrame) -> DataFrame:
+        moments = reduce_by_id(
+            hot, [key, "valid_from"], F.max(F.struct(version, value)).alias("_last")
+        ).select(key, "valid_from", "_last.*")
+        sliced = moments.withColumn("_slice", F.coalesce(time_slot("valid_from", SLICE), F.lit(-1)))
+        return _join_up(within(sliced, key, "_slice"), key, value)
+
+    return HotKeys.of(rows, key).apart(rows, across_slices, lambda others: within(others, key))
+
+
+def _join_up(pieces: DataFrame, key: str, value: str) -> DataFrame:
+    """Turn the periods within each slice into those of the whole timeline."""
+    number, carried = F.col("period_no"), F.col("_carried")
+    timeline = Window.partitionBy(key).orderBy("_slice")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     later = timeline.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = F.col("_carried")
-    opens_at = F.when(carried == 1, F.col("_until")).otherwise(F.col(time))
+    # A slice's first piece only carries a period on if the slice before ended on the same value.
+    carries_on = F.col(f"_first.{value}").eqNullSafe(F.lag("_last").over(timeline))
+    opens_at = F.when(carried == 1, F.col("_first.valid_to")).otherwise(F.col("_first.valid_from"))
     slices = (
-        runs.withColumns(
-            {"_runs": F.max("_run").over(whole_slice), "_last": F.last(value).over(whole_slice)}
+        pieces.groupBy("_slice", key)
+        .agg(
+            F.count("*").alias("_pieces"),
+            F.min_by(F.struct(value, "valid_from", "valid_to"), number).alias("_first"),
+            F.max_by(value, number).alias("_last"),
         )
-        .where(F.col("_run") == 1)
-        .withColumn("_carried", F.col(value).eqNullSafe(F.lag("_last").over(timeline)).cast("int"))
-        .select(
-            "_hash",
-            key,
-            "_slice",
-            "_carried",
-            F.coalesce(F.sum(F.col("_runs") - carried).over(earlier), F.lit(0)).alias("_before"),
-            F.min(opens_at).over(later).alias("_next"),
+        .withColumn("_carried", carries_on.cast("int"))
+        .withColumns(
+            {
+                "_before": F.coalesce(F.sum(F.col("_pieces") - carried).over(earlier), F.lit(0)),
+                "_next": F.min(opens_at).over(later),
+            }
         )
     )
     return (
-        runs.join(slices, ["_hash", key, "_slice"])
-        .where(F.col("_run") > carried)
+        pieces.join(slices, ["_slice", key])
+        .where(number > carried)
         .select(
             key,
-            (F.col("_before") + F.col("_run") - carried).alias("period_no"),
+            (F.col("_before") + number - carried).alias("period_no"),
             value,
-            F.col(time).alias("valid_from"),
-            F.coalesce("_until", "_next").alias("valid_to"),
-        )
-    )
-
-
-def transition_counts(
-    rows: DataFrame, key: str, order: Sequence[str], state: Column, start: Column, end: Column
-) -> DataFrame:
-    """Count the moves ``source`` to ``target`` along the paths of all keys, as ``n``.
-
-    A path is ``start``, the non-null ``state`` of the key's rows in ``order``, and ``end``, which
-    is the same in all rows of a key. The slices are range partitions, so an ordinary key has one
-    and a hot key as many as it needs, even if its rows all carry the same time.
-    """
-    in_slice = Window.partitionBy("_hash", key, "_slice").orderBy(*order)
-    moves = (
-        rows.select(
-            F.xxhash64(key).alias("_hash"), key, *order, state.alias("source"), end.alias("_end")
-        )
-        .repartitionByRange("_hash", key, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {"target": F.lead("source").over(in_slice), "_row": F.row_number().over(in_slice)}
+            "valid_from",
+            F.coalesce("valid_to", "_next").alias("valid_to"),
         )
-        .groupBy("_hash", key, "_slice", "_end", "source", "target")
-        .agg(F.count("*").alias("n"), F.min("_row").alias("_row"))
-    )
-    # The last move of a slice leads to the first state of the next slice, or ends the path.
-    later_slices = (
-        Window.partitionBy("_hash", key)
-        .orderBy(F.desc("_slice"))
-        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    first_state = F.when(F.col("_row") == 1, F.col("source"))
-    following = F.last(first_state, ignorenulls=True).over(later_slices)
-    return (
-        moves.withColumn("target", F.coalesce("target", following, "_end"))
-        .withColumn("_opens", (F.col("_row") == 1) & _is_first_slice(key))
-        .select(
-            F.inline(
-                F.array(
-                    F.struct("source", "target", "n"),
-                    F.struct(
-                        start.alias("source"),
-                        F.col("source").alias("target"),
-                        F.col("_opens").cast("long").alias("n"),
-                    ),
-                )
-            )
-        )
-        .where(F.col("n") > 0)
-        .groupBy("source", "target")
-        .agg(F.sum("n").alias("n"))
-    )
-
-
-def _is_first_slice(key: str) -> Column:
-    return F.col("_slice") == F.min("_slice").over(Window.partitionBy("_hash", key))

@@ -10,7 +10,7 @@ from tundish.funnel import FUNNEL
 from tundish.journeys import landing_order
 from tundish.operators.graphs import connected_components
 from tundish.operators.grouping import first_by, reduce_by_id, without_copies
-from tundish.operators.joins import lookup
+from tundish.operators.skew import lookup
 from tundish.reports.conversion import SEGMENT_KEYS
 
 

@@ -160,13 +160,8 @@ def stage_history(raw: DataFrame, changes: DataFrame) -> DataFrame:
     A period that began with the export has no ``valid_from``, and the current one no ``valid_to``.
     """
     versions = exported_versions(raw).unionByName(changed_versions(changes))
-    stage = F.coalesce("funnel_stage", F.lit("deleted"))
-    moments = reduce_by_id(
-        versions,
-        ["event_id", "changed_at"],
-        F.max_by(stage, F.struct("change_id")).alias("stage"),
-    )
-    return periods(moments, "event_id", "changed_at", "stage")
+    staged = versions.withColumn("stage", F.coalesce("funnel_stage", F.lit("deleted")))
+    return periods(staged, "event_id", *VERSION, "stage")
 
 
 def stages_as_of(history: DataFrame, moment: datetime) -> DataFrame:

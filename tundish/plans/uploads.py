@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tundish.functions.delimited import delimiter_of, has_open_quote, split_fields, unquote
+from tundish.functions.delimited import delimiter_of, has_open_quote, split_fields
 from tundish.functions.parsing import empty_to_null, is_flag, lenient_date
 from tundish.funnel import FUNNEL
 from tundish.journeys import IDENTITY
@@ -34,7 +34,7 @@ def _with_headers(uploads: DataFrame) -> DataFrame:
     return (
         uploads.withColumn("lines", F.split(without_mark, r"\r?\n"))
         .withColumn("delimiter", delimiter_of(first_line))
-        .withColumn("header", F.transform(split_fields(first_line, "delimiter"), unquote))
+        .withColumn("header", split_fields(first_line, "delimiter"))
     )
 
 
@@ -59,21 +59,22 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     lacks, an empty field and an unreadable date are null.
     """
     # Columns are looked up once per file. Position 0 stands for a missing one and finds no field.
-    places = {f"at_{name}": F.array_position("header", name).cast("int") for name in JOURNEY_COLUMNS}
-    lines = (
-        _data_lines(_with_headers(uploads).withColumns(places), *places)
-        .withColumns({name: F.get("fields", F.col(f"at_{name}") - 1) for name in JOURNEY_COLUMNS})
-        .withColumns({name: empty_to_null(unquote(F.col(name))) for name in JOURNEY_COLUMNS})
+    places = F.transform(
+        F.lit(list(JOURNEY_COLUMNS)), lambda name: F.array_position("header", name).cast("int")
     )
+    picked = F.transform("places", lambda place: empty_to_null(F.get("fields", place - 1)))
+    files = _with_headers(uploads).withColumn("places", places)
+    lines = _data_lines(files, "places").withColumn("texts", picked)
+    text = {name: F.col("texts")[n] for n, name in enumerate(JOURNEY_COLUMNS)}
     status = (
         F.when(F.col("is_malformed"), "malformed")
-        .when(any_of(~is_flag(name) for name in FUNNEL.flags), "bad_flag")
+        .when(any_of(~is_flag(text[name]) for name in FUNNEL.flags), "bad_flag")
         .otherwise("ok")
     )
     typed = {
-        **{name: F.col(name) for name in IDENTITY},
-        **{name: lenient_date(name) for name in FUNNEL.dates},
-        **{name: F.col(name).try_cast("boolean") for name in FUNNEL.flags},
+        **{name: text[name] for name in IDENTITY},
+        **{name: lenient_date(text[name]) for name in FUNNEL.dates},
+        **{name: text[name].try_cast("boolean") for name in FUNNEL.flags},
     }
     is_ok = _has_status("ok")
     return lines.withColumn("status", status).select(
@@ -167,7 +168,7 @@ def infer_columns(uploads: DataFrame) -> DataFrame:
     types = (
         _data_lines(files)
         .select("upload_id", F.posexplode(examined).alias("n", "field"))
-        .withColumn("value", empty_to_null(unquote(F.col("field"))))
+        .withColumn("value", empty_to_null("field"))
         .groupBy("upload_id", "n")
         .agg(n_values.alias("n_values"), F.coalesce(*candidates, F.lit("string")).alias("kind"))
     )

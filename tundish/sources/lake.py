@@ -9,21 +9,20 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tundish.operators import Transform
 from tundish.operators.grouping import union_all
 from tundish.sources.files import Files
 from tundish.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-Transform = Callable[[DataFrame], DataFrame]
-
 NO_BATCH = -1
 _MARK = "_COMMIT"
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tundish.clickstream.hits import usable_hits
 from tundish.functions.clock import time_slot
 from tundish.operators.grouping import first_by, reduce_by_id, union_all
-from tundish.operators.joins import nearest_join
+from tundish.operators.nearest import nearest_join
 from tundish.sources.lake import Lake, MergedTable
 from tundish.streaming.running import start_query
 
