@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table
+from tundish.funnel import FUNNEL
 from tundish.sources.inputs import INPUT_COLUMNS, JOURNEY_COLUMNS, input_path
 
 PARTNERS = ["north", "north", "south", "south", "NORTH", "007", "a/b=c %20", " ", "", None]
@@ -121,11 +122,11 @@ class _Maker(random.Random):
         lines = [line(header)]
         for number in range(self.choice([0, 1, 3, 6])):
             row = self.journey(f"e{number}") | {"score": self.choice(scores)}
-            row |= {name: self.choice(flags) for name in row if JOURNEY_COLUMNS.get(name) == "boolean"}
+            row |= {name: self.choice(flags) for name in FUNNEL.flags}
             row['a "note"'] = self.choice(['"', ",;\t|", 'long, "quoted" ' * 2000])
             lines.append(line([(row.get(name) or "").replace("\r\n", " ") for name in header]))
         lines += self.choice([[], [], [""], ["", ""], [lines[0]], ["short"], [lines[-1] + '"']])
-        return self.choice(["", "﻿"]) + self.choice(["\n", "\r\n"]).join(lines)
+        return self.choice(["", "\ufeff"]) + self.choice(["\n", "\r\n"]).join(lines)
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         rows = [*rows, *self.sample(rows, len(rows) // 10), *[rows[0]] * 20]
@@ -141,7 +142,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def linked_id() -> str:
         return make.choice(["shared", "", "😀", "ｚ", *(f"v{n}" for n in range(150))])
 
-    texts = [None, "", "﻿", "\nno header", *(make.file_text() for _ in range(60))]
+    def other_id() -> str | None:
+        return None if make.random() < 0.1 else linked_id()
+
+    invitations = [*((make.visitor(), other_id()) for _ in range(90)), "xy", "yx", "yz", "ww"]
+    listed = ["north", "south", "007", "a/b=c %20", "", "idle"]
+    plans = [("price", 20, "billing"), ("button", 100, None), ("été", None, "growth")]
+    texts = [None, "", "\ufeff", "\nno header", *(make.file_text() for _ in range(60))]
     cents = [-500, 0, 100, 100, 900, 10**12]
     repeating = {
         "funnel_events": [make.journey(f"e{n}") for n in range(400)],
@@ -175,12 +182,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "referrals": rows(
             "referrals",
-            ((n, make.visitor(), make.choice([None, *[linked_id()] * 9]), make.moment()) for n in range(90)),
-        )
-        + rows("referrals", [(90 + n, *pair, MOMENTS[0]) for n, pair in enumerate(["xy", "yx", "yz", "ww"])]),
+            ((n, *pair, make.moment()) for n, pair in enumerate(invitations)),
+        ),
         "identity_links": rows(
             "identity_links",
-            ((linked_id(), make.choice([None, *[linked_id()] * 9]), make.moment()) for _ in range(90)),
+            ((linked_id(), other_id(), make.moment()) for _ in range(90)),
         ),
     }
     return {
@@ -192,13 +198,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 for n, text in enumerate([*texts, *texts[:25]])
             ),
         ),
-        "partners": rows(
-            "partners",
-            ((name, f"{name} media") for name in ("north", "south", "007", "a/b=c %20", "", "idle")),
-        ),
-        "experiments": rows(
-            "experiments", [("price", 20, "billing"), ("button", 100, None), ("été", None, "growth")]
-        ),
+        "partners": rows("partners", ((name, f"{name} media") for name in listed)),
+        "experiments": rows("experiments", plans),
     }
 
 

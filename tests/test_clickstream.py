@@ -43,7 +43,8 @@ def brute_force_removal_effects(data_dir: str) -> list[tuple]:
 
 
 def test_markov_attribution_equals_solving_each_removal(spark, data_dir, like_a_cluster):
-    assert_same_rows(jobs.markov_attribution(spark, data_dir), brute_force_removal_effects(data_dir))
+    expected = brute_force_removal_effects(data_dir)
+    assert_same_rows(jobs.markov_attribution(spark, data_dir), expected)
 
 
 def test_markov_attribution_without_payers_gives_no_credit(spark, odd_rows):

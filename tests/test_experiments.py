@@ -90,7 +90,8 @@ def assert_agrees_with_simulation(arms: list[tuple]) -> None:
     for test in {arm[0] for arm in arms}:
         sizes, wins, chances = np.array([arm[2:] for arm in arms if arm[0] == test]).T
         best = draw.beta(1 + wins, 1 + sizes - wins, (200_000, len(sizes))).argmax(1)
-        assert chances == pytest.approx(np.bincount(best, minlength=len(sizes)) / 200_000, abs=0.005)
+        simulated = np.bincount(best, minlength=len(sizes)) / len(best)
+        assert chances == pytest.approx(simulated, abs=0.005)
         assert chances.sum() == pytest.approx(1)
         assert 0 <= chances.min() <= chances.max() <= 1
 

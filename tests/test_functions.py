@@ -21,7 +21,7 @@ def evaluate(spark, expression, values, kind="string") -> list:
 
 
 def test_dates_need_a_real_year_month_and_day(spark):
-    readable = ["2025-03-04", "2025/03/04", "2025-3-4", " 2025-03-04 ", "2025-03-04T1", "2025-3/4 x"]
+    readable = ["2025-03-04", "2025/03/04", "2025-3-4", " 2025-03-04 ", "2025-3-04T1", "2025-3/4 x"]
     unreadable = ["2025", "2025-03", "2025-02-30", "25-03-04", "2025-03-044", "2025-03-04x", ""]
     unreadable += ["\t2025-03-04", "2025-03-04\n", "+2025-03-04", "0000-01-01", "２025-03-04", None]
     days = evaluate(spark, parsing.lenient_date("x"), readable + unreadable)
@@ -32,7 +32,8 @@ def test_dates_need_a_real_year_month_and_day(spark):
 def test_flags_are_strict_in_any_sql_mode(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     flag = parsing.strict_flag("x")
-    assert evaluate(spark, flag, ["True", "yes", "0", "F", None]) == [True, True, False, False, None]
+    flags = evaluate(spark, flag, ["True", "yes", "0", "F", None])
+    assert flags == [True, True, False, False, None]
     with pytest.raises(Exception, match="x is not a boolean: maybe"):
         evaluate(spark, flag, ["true", "maybe"])
 

@@ -93,7 +93,8 @@ def test_sessions_end_only_after_a_longer_pause(spark):
                 sessions.append([])
             sessions[-1].append(hit)
         for number, session in enumerate(sessions, 1):
-            expected.append((key, number, session[0][0], session[-1][0], sum(n for _, n in session)))
+            times, values = zip(*session)
+            expected.append((key, number, times[0], times[-1], sum(values)))
     numbered = [(hit_id, *row) for hit_id, row in enumerate(rows)]
     hits = frame(spark, "id int, key string, at timestamp_ntz, n int", numbered + numbered[:200])
     cut = sequences.sessionize(hits, "key", "at", "id", pause, {"total": (F.sum, F.col("n"))})
@@ -147,7 +148,8 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_loner(spark, edges_per_chunk):
 
 def test_forest_with_a_long_chain_a_hub_and_a_cycle(spark):
     draw = random.Random(8)
-    parents = {0: None, **{n: n - 1 for n in range(1, 257)}, 300: 301, 301: 302, 302: 300, 303: None}
+    parents = {0: None, 300: 301, 301: 302, 302: 300, 303: None}
+    parents |= {n: n - 1 for n in range(1, 257)}
     parents |= {n: draw.choice([5, 5, draw.choice(list(parents))]) for n in range(400, 700)}
     parents |= {700: 300, 701: 700}
     chains = {}
@@ -169,11 +171,13 @@ def test_forest_with_a_long_chain_a_hub_and_a_cycle(spark):
 def test_ranks_are_shared_by_ties(spark):
     rows = [("a", 9), ("a", 4), ("a", 4), ("a", 1), ("b", 1)]
     ranked = ranking.rank_by_count(frame(spark, "part string, n bigint", rows), "part", "n")
-    expected = [(*row, *more) for row, more in zip(rows, [(1, 18), (2, 18), (2, 18), (4, 18), (1, 1)])]
-    assert_same_rows(ranked, expected)
+    added = [(1, 18), (2, 18), (2, 18), (4, 18), (1, 1)]
+    assert_same_rows(ranked, [(*row, *more) for row, more in zip(rows, added)])
 
 
-@pytest.mark.parametrize("size, fraction, taken", [(999, 0.3, 299), (10, 0.7, 7), (3, 0.3, 0), (5, 1, 5)])
+@pytest.mark.parametrize(
+    "size, fraction, taken", [(999, 0.3, 299), (10, 0.7, 7), (3, 0.3, 0), (5, 1, 5)]
+)
 def test_exact_sample_does_not_depend_on_its_buckets(spark, size, fraction, taken):
     coarse, fine = (
         set(as_tuples(ranking.exact_sample(spark.range(size), "id", fraction, 1, buckets)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +36,9 @@ def test_restating_a_month_touches_no_other_file(spark, tmp_path):
     stored = silver(("a", "2025-11-30"), ("a", "2025-12-1"), ("b/c", "2025-12-2"), ("b/c", None))
     partitions.write_partitioned(stored, path)
     untouched = other_months()
-    corrected = silver(("a", "2025-12-1"), ("a", "2025-12-31"), ("d", "2025-12-5"), ("d", "2025-11-1"))
+    corrected = silver(
+        ("a", "2025-12-1"), ("a", "2025-12-31"), ("d", "2025-12-5"), ("d", "2025-11-1")
+    )
     for _ in range(2):
         partitions.restate_month(corrected, path, date(2025, 12, 15))
         assert_same_rows(
@@ -92,15 +94,6 @@ def test_totals_survive_any_order_compaction_and_a_lost_update(spark, lake, odd_
     assert_matches_definition(totals.journeys.read(), "journey_upsert", odd_rows)
 
 
-def test_history_gives_the_funnel_of_any_moment(spark, odd_rows):
-    history = jobs.journey_stage_history(spark, odd_rows)
-    exported = "SELECT funnel_stage, count(DISTINCT event_id) FROM journeys GROUP BY 1"
-    current = "SELECT if(is_deleted, 'deleted', funnel_stage), count(*) FROM current_versions GROUP BY 1"
-    for year, sql in ((2020, exported), (2030, current)):
-        expected = query(odd_rows, sql, "journeys", "current_versions")
-        assert_same_rows(changes.stages_as_of(history, datetime(year, 1, 1)), expected)
-
-
 def test_star_schema_accounts_for_every_journey(spark, lake, data_dir):
     members = jobs.star_schema(spark, data_dir, lake.root)
     expected = """

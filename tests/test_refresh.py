@@ -18,7 +18,10 @@ e1,v1,P1,"mail, weekly",NA,mobile,2025-01-01,True,False,,False,,False,,,,,first
 e2,v2,P1,referral,US,desktop,2025/01/01,yes,1,2025-01-02,T,2025-01-05,Y,2025-01-15,,,,
 e3,v3,P1,referral,US,mobile,n/a,True,False,,True,2025-01-05,False,,,,,
 """
-ASSIGNMENTS = "visitor_id,test_name,variant,converted\nv1,price,control,no\nv2,price,treatment,yes\n"
+ASSIGNMENTS = """visitor_id,test_name,variant,converted
+v1,price,control,no
+v2,price,treatment,yes
+"""
 
 
 @pytest.fixture

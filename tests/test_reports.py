@@ -16,14 +16,14 @@ COLUMNS = (
     "converted_paid paid_date"
 ).split()
 ROWS = [
-    ("referral", "P1", "desktop", "2025-1-1", True, "2025-1-2", True, "2025-1-5", True, "2025-1-15"),
+    ("referral", "P1", "laptop", "2025-1-1", True, "2025-1-2", True, "2025-1-5", True, "2025-1-15"),
     ("referral", "P1", "mobile", "2025-12-30", True, "2026-1-1", True, "2026-1-5", False),
     ("referral", "P2", "mobile", "2025-3-1", True, "2025-3-1", False, None, False),
     ("direct", "P1", "tablet", "2025-3-1", False, None, False, None, False),
     ("direct", "P1", "tablet", "2025-3-1", False, None, False, None, False),
     ("social", "P1", "mobile", "2025-2-27", True, "2025-2-30", True, "2025-3-4", True, "2025-3-11"),
     ("social", "P1", "mobile", "2025-4-1", False, None, True, "2025-4-3", False),
-    ("social", "P2", "desktop", "2025-5-10", True, "2025-5-8", False, None, True, "2025-5-20"),
+    ("social", "P2", "laptop", "2025-5-10", True, "2025-5-8", False, None, True, "2025-5-20"),
     ("mail", "P1", "mobile", "2025-6-1"),
 ]
 
@@ -131,7 +131,7 @@ def test_best_channel_is_an_unweighted_mean_with_halves_up(spark):
 
 def test_best_and_worst_segments_pool_their_rows(raw):
     totals = conversion.step_totals(raw, ["channel", "device"])
-    assert as_tuples(findings.best_segment(totals, ["device"])) == [("desktop", 100.0)]
+    assert as_tuples(findings.best_segment(totals, ["device"])) == [("laptop", 100.0)]
     assert as_tuples(findings.worst_segment(totals, ["channel"])) == [("direct", 0.0)]
 
 
@@ -142,7 +142,7 @@ def test_best_and_worst_segments_pool_their_rows(raw):
 def test_challenger_must_be_strictly_faster(spark, days, verdict):
     rows = [("referral", days), ("paid_social", 23.8), ("direct", 1.0)]
     timing = frame(spark, "channel string, avg_days_full_journey double", rows)
-    assert as_tuples(findings.faster_channel(timing).select("channel", "is_tie")) == verdict
+    assert as_tuples(findings.faster_channel(timing).select("faster_channel", "is_tie")) == verdict
 
 
 def test_raking_with_shuffles_equals_raking_in_tasks(spark, odd_rows):

@@ -1,5 +1,5 @@
 """Analyses of the tracker's hit log.
 
-One visitor id, such as the one that all browsers without cookies share, can hold a large part of the
-log. No job here gathers the hits of a visitor in one task.
+One visitor id, such as the one that all browsers without cookies share, can hold a large part of
+the log. No job here gathers the hits of a visitor in one task.
 """

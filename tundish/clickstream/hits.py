@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tundish.functions.clock import moment_of
 from tundish.functions.parsing import page_of
 from tundish.functions.rates import any_true, is_true, percent
 from tundish.funnel import EXPORT_DAY, FUNNEL
@@ -40,7 +41,7 @@ def first_time(hits: DataFrame, hit_type: str) -> DataFrame:
 
 
 def ordered_journeys(hits: DataFrame) -> DataFrame:
-    """One journey per visitor, from their first visit on. A step counts only after the one before."""
+    """One journey per visitor from their first visit on; a step counts only after the last one."""
     origin = ["partner_id", "channel", "device"]
     times = [F.col(f"at_{depth}") for depth in range(len(STEP_TIMES))]
     depth = sum(time.isNotNull().cast("int") for time in times[1:])
@@ -97,10 +98,10 @@ def reconcile_sources(
 ) -> DataFrame:
     """Count visitors by their stage in the export, their stage in the log and being billed.
 
-    Hits and payments after ``as_of`` are ignored, since the export cannot know them. The sources are
-    stacked and grouped once, which spares two outer joins.
+    Hits and payments after ``as_of`` are ignored, since the export cannot know them. The sources
+    are stacked and grouped once, which spares two outer joins.
     """
-    end = F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz")
+    end = moment_of(as_of + timedelta(days=1))
     steps = usable_hits(hits, *FUNNEL.hit_types).where(F.col("hit_at") < end)
     billed = payments.where((F.col("amount_cents") > 0) & (F.col("paid_at") < end))
     evidence = union_all(

@@ -1,7 +1,8 @@
 """The paths that visitors take through the channels.
 
-A path leads from ``start`` through the channels of a visitor's visits up to their first payment, and
-ends in ``won`` or ``lost``. A channel's state is its name after a colon, or ``?`` if it is unknown.
+A path leads from ``start`` through the channels of a visitor's visits up to their first payment,
+and ends in ``won`` or ``lost``. A channel's state is its name after a colon, or ``?`` if it is
+unknown.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def path_moves(hits: DataFrame) -> DataFrame:
 
 
 def _stations(visits: DataFrame, payers: DataFrame) -> DataFrame:
-    """Each visit that is on a path once, with its state as ``source`` and the ``end`` of the path."""
+    """Each visit on a path once, with its state as ``source`` and the ``end`` of the path."""
     paid_at = F.col("paid_at")
     on_path = paid_at.isNull() | (F.col("hit_at") <= paid_at)
     return without_copies(

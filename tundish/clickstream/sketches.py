@@ -105,7 +105,8 @@ def heavy_hitters(
     """
     threshold = 0.75 * share
     tracked = math.ceil(25 / share)
-    most_possible = math.ceil(2 / share)
+    # More values than these cannot reach the threshold.
+    candidates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     partial = (
         by_dimension(rows, dimensions)
         .withColumn("merge_group", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
@@ -121,7 +122,7 @@ def heavy_hitters(
             F.sum("n_rows").alias("n_rows"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .selectExpr("dimension", "n_rows", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
+        .select("dimension", "n_rows", F.inline(candidates))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * threshold))
         .select("dimension", F.col("item").alias("value"), F.col("count").alias("n_hits"))
     )

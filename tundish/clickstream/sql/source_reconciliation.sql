@@ -12,7 +12,8 @@ WITH exported AS (
     FROM payments
     WHERE amount_cents > 0 AND paid_at < TIMESTAMP '2026-01-01'
 )
-SELECT coalesce(exported.stage, 'absent') AS export_stage, coalesce(tracked.stage, 'absent') AS hit_stage,
+SELECT coalesce(exported.stage, 'absent') AS export_stage,
+       coalesce(tracked.stage, 'absent') AS hit_stage,
        is_billed IS TRUE AS has_payment, count(*) AS n_visitors
 FROM exported FULL JOIN tracked USING (visitor_id) FULL JOIN billed USING (visitor_id)
 WHERE visitor_id IS NOT NULL

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tundish.experiments import arms, assignment, inference, participants
 from tundish.journeys import read_journeys
-from tundish.sources.csv_files import read_csv, write_csv
-from tundish.sources.inputs import INPUT_COLUMNS, read_input
+from tundish.sources.csv_files import write_csv
+from tundish.sources.inputs import read_input
 from tundish.sources.lake import Lake
 
 
@@ -20,9 +20,8 @@ def experiment_setup(spark: SparkSession, data_dir: str, out: str | None = None)
     enrolled = assignment.enrol_exactly(
         read_input(spark, data_dir, "funnel_events"), read_input(spark, data_dir, "experiments")
     )
-    path = Lake(spark, out).path("assignments")
-    write_csv(enrolled, path)
-    return read_csv(spark, path, INPUT_COLUMNS["ab_tests"])
+    write_csv(enrolled, Lake(spark, out).path("assignments"))
+    return enrolled
 
 
 def sticky_arm_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH revenue AS (
     FROM participants LEFT JOIN (SELECT DISTINCT * FROM payments) USING (visitor_id)
     GROUP BY test_name, visitor_id, treated
 )
-SELECT test_name, count(*) FILTER (NOT treated) AS control_n, count(*) FILTER (treated) AS treatment_n,
+SELECT test_name, count(*) FILTER (NOT treated) AS control_n,
+       count(*) FILTER (treated) AS treatment_n,
        avg(cents) FILTER (NOT treated) AS control_mean_cents,
        avg(cents) FILTER (treated) AS treatment_mean_cents,
        treatment_mean_cents - control_mean_cents AS lift_cents,

@@ -10,7 +10,8 @@ WITH segments AS (
     GROUP BY 1, 2, 3
     HAVING control_n > 0 AND treatment_n > 0
 ), tested AS (
-    SELECT *, lift / nullif(sqrt(pooled * (1 - pooled) * (1 / control_n + 1 / treatment_n)), 0) AS z,
+    SELECT *,
+           lift / nullif(sqrt(pooled * (1 - pooled) * (1 / control_n + 1 / treatment_n)), 0) AS z,
            list_sum(list_transform(range(10000), lambda n: exp(-((abs(z) + n / 1000) ** 2) / 2)
                * if(n = 0, 1, 2 + 2 * (n & 1)))) / 3000 * sqrt(2 / pi()) AS tail
     FROM segments

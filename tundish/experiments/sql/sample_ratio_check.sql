@@ -5,7 +5,8 @@ WITH tests AS (
            count(*) - control_n - treatment_n AS other_n,
            count(DISTINCT visitor_id) FILTER (variant = 'control')
                + count(DISTINCT visitor_id) FILTER (variant = 'treatment')
-               - count(DISTINCT visitor_id) FILTER (variant IN ('control', 'treatment')) AS n_in_both
+               - count(DISTINCT visitor_id) FILTER (variant IN ('control', 'treatment'))
+                   AS n_in_both
     FROM ab_tests
     GROUP BY 1
 ), planned AS (

@@ -6,7 +6,7 @@ pass them through the session's zone and shift those that fall into a daylight-s
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL '{span.total_seconds():.6f}' SECOND")
 
 
+def moment_of(value: date | str | None) -> Column:
+    """A zoneless timestamp literal. ``F.lit`` would read a datetime in the machine's zone."""
+    return F.lit(value and str(value)).cast("timestamp_ntz")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from ``start`` to ``end`` in seconds, with fractions."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
@@ -26,13 +31,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def time_slot(moment: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that holds ``moment`` when time is cut into whole-second widths."""
-    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    elapsed = as_column(moment) - moment_of("0001-01-01")
     return F.floor(elapsed.cast("long") / int(width.total_seconds()))
 
 
 def as_instant(moment: ColumnOrName) -> Column:
     """A zoneless UTC timestamp as an instant, to the second. Watermarks need this type."""
-    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_column(moment) - moment_of("1970-01-01")
     return F.timestamp_seconds(elapsed.cast("long"))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +53,11 @@ def any_true(flag: ColumnOrName) -> Column:
     return F.bool_or(is_true(flag))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether a row meets at least one of the conditions."""
+    return reduce(or_, conditions)
+
+
 def is_true(flag: ColumnOrName) -> Column:
     """A flag with null taken as false."""
     return as_column(flag).eqNullSafe(True)

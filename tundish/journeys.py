@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,29 +23,25 @@ def enrich(raw: DataFrame, *kept: str, funnel: Funnel = FUNNEL) -> DataFrame:
     boolean fails the job. Day gaps follow the dates alone and may be negative; ``funnel_stage`` and
     ``dropped_at`` follow the flags alone. Columns named in ``kept`` are passed on at the end.
     """
-    kinds = dict(raw.dtypes)
-    typed = raw.select(
-        *IDENTITY,
-        *(lenient_date(name).alias(name) for name in funnel.dates),
-        *(
-            name if kinds[name] == "boolean" else strict_flag(name).alias(name)
-            for name in funnel.flags
-        ),
-        *kept,
-    )
+    as_text = [name for name, kind in raw.dtypes if name in funnel.flags and kind != "boolean"]
+    if as_text:
+        raw = raw.withColumns({name: strict_flag(name) for name in as_text})
+    dates, progress = _journey_columns(funnel)
+    typed = raw.select(*IDENTITY, *dates, *funnel.flags, *kept)
+    return typed.select(*IDENTITY, *funnel.dates, *funnel.flags, *progress, *kept)
+
+
+@cache
+def _journey_columns(funnel: Funnel) -> tuple[list[Column], list[Column]]:
+    """The typed dates, and what follows from them and the flags. Nearly every job needs these."""
+    dates = [lenient_date(name).alias(name) for name in funnel.dates]
+    gaps = [
+        F.datediff(move.target.date, move.source.date).cast("long").alias(move.gap)
+        for move in funnel.transitions
+    ]
     depth = funnel.depth()
-    return typed.select(
-        *IDENTITY,
-        *funnel.dates,
-        *funnel.flags,
-        *(
-            F.datediff(move.target.date, move.source.date).cast("long").alias(move.gap)
-            for move in funnel.transitions
-        ),
-        funnel.stage(depth).alias("funnel_stage"),
-        funnel.exit_step(depth).alias("dropped_at"),
-        *kept,
-    )
+    stage, exit_step = funnel.stage(depth), funnel.exit_step(depth)
+    return dates, [*gaps, stage.alias("funnel_stage"), exit_step.alias("dropped_at")]
 
 
 def read_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ def trial_histories(hits: DataFrame, horizon: timedelta = timedelta(days=45)) ->
         *_ORIGIN,
         page_of("page_url").endswith("/pricing").alias("is_pricing"),
     )
-    relevant = lookup(narrow, first_time(hits, "trial"), "visitor_id").where(is_prior | pays_in_time)
+    of_trialists = lookup(narrow, first_time(hits, "trial"), "visitor_id")
     return reduce_by_id(
-        relevant.distinct(),
+        of_trialists.where(is_prior | pays_in_time).distinct(),
         ["visitor_id", "trial_at"],
         F.count_if(is_prior & is_hit("visit")).alias("prior_visits"),
         F.count_if(is_prior & is_hit("page_view")).alias("prior_page_views"),

@@ -28,32 +28,38 @@ def forecast_signups(
     small channel leans on the pattern of all channels, which counts for ``pattern_prior`` signups.
     """
     signups = without_copies(journeys.where("signed_up"), "event_id", "channel", "signup_date")
-    daily = signups.groupBy("channel", F.datediff("signup_date", F.lit(history_end)).alias("ahead"))
-    daily = daily.count().where(F.col("ahead") <= horizon_days)
+    daily = (
+        signups.groupBy("channel", F.datediff("signup_date", F.lit(history_end)).alias("ahead"))
+        .count()
+        .where(F.col("ahead") <= horizon_days)
+    )
 
     # Counting from the first forecast day, the history's weeks are -1, -2 and so on.
     week, weekday = F.floor((F.col("ahead") - 1) / 7), F.pmod(F.col("ahead") - 1, F.lit(7))
     is_history = F.col("ahead") <= 0
     keep = 0.5 ** (1 / half_life_weeks)
-    recent = sum_where(is_history, F.col("count") * F.pow(keep, -week - 1))
-    channels = (
-        daily.groupBy("channel")
-        .agg(
-            sum_where(is_history, "count").alias("signups"),
-            F.try_divide(recent * (1 - keep), 1 - F.pow(keep, -F.min(week))).alias("weekly_level"),
-            F.array(*(sum_where(is_history & (weekday == n), "count") for n in range(7))).alias("week"),
-            F.map_from_entries(F.collect_list(F.when(~is_history, F.struct("ahead", "count")))).alias("actual"),
-        )
-        .where(F.col("signups") > 0)
+    weighted = sum_where(is_history, F.col("count") * F.pow(keep, -week - 1))
+    total_weight = (1 - F.pow(keep, -F.min(week))) / (1 - keep)
+    by_weekday = (sum_where(is_history & (weekday == n), "count") for n in range(7))
+    in_horizon = F.when(~is_history, F.struct("ahead", "count"))
+    channels = daily.groupBy("channel").agg(
+        sum_where(is_history, "count").alias("signups"),
+        F.try_divide(weighted, total_weight).alias("weekly_level"),
+        F.array(*by_weekday).alias("by_weekday"),
+        F.map_from_entries(F.collect_list(in_horizon)).alias("actual"),
     )
 
-    on_weekday = F.get("week", weekday)
+    on_weekday = F.get("by_weekday", weekday)
     all_channels = Window.partitionBy("ahead")
     common_share = F.sum(on_weekday).over(all_channels) / F.sum("signups").over(all_channels)
     share = (on_weekday + common_share * pattern_prior) / (F.col("signups") + pattern_prior)
-    return channels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).select(
-        "channel",
-        F.date_add(F.lit(history_end), "ahead").alias("day"),
-        F.coalesce(F.try_element_at("actual", "ahead"), F.lit(0)).alias("actual_signups"),
-        (F.col("weekly_level") * share).alias("forecast_signups"),
+    return (
+        channels.where(F.col("signups") > 0)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+        .select(
+            "channel",
+            F.date_add(F.lit(history_end), "ahead").alias("day"),
+            F.coalesce(F.try_element_at("actual", "ahead"), F.lit(0)).alias("actual_signups"),
+            (F.col("weekly_level") * share).alias("forecast_signups"),
+        )
     )

@@ -18,7 +18,7 @@ LIKELIHOOD_TIE = 1e-6
 
 
 def shrunk_rates(journeys: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Each segment's paid rate as if it had ``prior_strength`` more visitors of the average kind."""
+    """Each segment's paid rate as if it had ``prior_strength`` further, average visitors."""
     seen = Observation()
     pooled = F.try_divide(F.sum("paid"), F.sum("visitors")).alias("rate")
     segments = materialized(paid_counts(journeys, *by).observe(seen, pooled))
@@ -35,17 +35,17 @@ def shrunk_rates(journeys: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFra
 def likeliest_strength(segments: DataFrame, rate: float) -> int:
     """The weakest of the priors under which the segments' beta-binomial likelihood is highest."""
     strength, visitors, paid = F.col("strength"), F.col("visitors"), F.col("paid")
-    factors = F.array(
-        *(
-            F.struct(F.lit(sign).alias("sign"), (strength * share).alias("base"), count.alias("n"))
-            for sign, share, count in ((1, rate, paid), (1, 1 - rate, visitors - paid), (-1, 1.0, visitors))
-        )
+    # Up to a constant, a segment's likelihood is a ratio of three rising factorials.
+    terms = ((1, rate, paid), (1, 1 - rate, visitors - paid), (-1, 1.0, visitors))
+    factors = (
+        F.struct(F.lit(sign).alias("sign"), (strength * share).alias("base"), count.alias("n"))
+        for sign, share, count in terms
     )
     likelihoods = dict(
         segments.groupBy("visitors", "paid")
         .count()
         .withColumn("strength", F.explode(F.lit(STRENGTHS)))
-        .select("strength", "count", F.inline(factors))
+        .select("strength", "count", F.inline(F.array(*factors)))
         .groupBy("strength")
         .agg(F.sum(F.col("count") * F.col("sign") * log_rising_factorial("base", "n")))
         .collect()

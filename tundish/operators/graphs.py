@@ -96,9 +96,10 @@ def _contract(edges: DataFrame, leaders: DataFrame, n_edges: int | None) -> Data
 def trace_forest(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Follow parent links to their ``root``, and sum ``weights`` over each node's subtree.
 
-    ``nodes`` has one row per ``node`` with its ``parent``, which is null or another node. The result
-    adds ``root`` and ``depth``, and each weight becomes the total of the node and its descendants.
-    All of these are null for a node whose chain runs into a cycle. Other columns pass through.
+    ``nodes`` has one row per ``node`` with its ``parent``, which is null or another node. The
+    result adds ``root`` and ``depth``, and each weight becomes the total of the node and its
+    descendants. All of these are null for a node whose chain runs into a cycle. Other columns pass
+    through.
 
     This is pointer doubling. After k passes a node points 2**k steps up, or at its root if that is
     nearer, and holds the weight of the descendants less than 2**k steps below it. A pass in which
@@ -126,13 +127,16 @@ def trace_forest(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 def _double_reach(state: DataFrame, weights: Sequence[str], n_climbers: int) -> DataFrame:
     climbers = state.where("_climbing")
-    pointer = ["root", "depth", "_climbing"]
+    pointer = {
+        "root": F.col("_up.root"),
+        "depth": F.col("depth") + F.col("_up.depth"),
+        "_climbing": F.col("_up._climbing"),
+    }
     ancestors = state.select(F.col("node").alias("root"), F.struct(*pointer).alias("_up"))
-    up = F.col("_up")
     jumped = (
         HotKeys.of(climbers, "root", n_climbers)
         .lookup(climbers, ancestors)
-        .withColumns(dict(zip(pointer, [up["root"], F.col("depth") + up["depth"], up["_climbing"]])))
+        .withColumns(pointer)
         .drop("_up")
     )
     handed_up = climbers.groupBy(F.col("root").alias("node")).agg(

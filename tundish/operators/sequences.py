@@ -87,7 +87,8 @@ def ordered_steps(
     are left out.
     """
     step = F.col("_step")
-    steps = rows.select(key, depth.alias("_step"), time, F.when(depth == 0, opening).alias("opening"))
+    opening = F.when(depth == 0, opening).alias("opening")
+    steps = rows.select(key, depth.alias("_step"), time, opening)
 
     def keep_candidates(hot: DataFrame) -> DataFrame:
         # A slice cannot know how far the key had come before it. So it follows the steps from every

@@ -1,8 +1,8 @@
 """Hot keys: finding them, and giving their rows a way of their own.
 
 For an ordinary key the cheapest plan is to bring all its rows into one task. A hot key needs a plan
-that spreads them, which takes more steps. Both plans are exact, so where the line between them falls
-affects the speed of a job and never its result.
+that spreads them, which takes more steps. Both plans are exact, so where the line between them
+falls affects the speed of a job and never its result.
 """
 
 from __future__ import annotations
@@ -49,9 +49,10 @@ class HotKeys:
         largest = sizes.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
         return cls(key, tuple(row[0] for row in largest.take(MAX_HOT_KEYS)))
 
-    def apart(self, rows: DataFrame, hot: Transform, ordinary: Transform | None = None) -> DataFrame:
-        """Put the rows of hot keys through ``hot``, and the others through ``ordinary`` if given."""
-        ordinary = ordinary or (lambda unchanged: unchanged)
+    def apart(
+        self, rows: DataFrame, hot: Transform, ordinary: Transform = lambda unchanged: unchanged
+    ) -> DataFrame:
+        """Put the rows of hot keys through ``hot`` and the others through ``ordinary``."""
         if not self.values:
             return ordinary(rows)
         is_hot = self._is_hot()
@@ -62,7 +63,7 @@ class HotKeys:
         return F.broadcast(table.where(self._is_hot()))
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join ``rows`` to a table with one row per key. Hot rows are not shuffled."""
+        """Join ``rows`` to a table with one row per key, without shuffling the hot rows."""
         if how not in ("inner", "left"):
             raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
         return self.apart(

@@ -10,7 +10,7 @@ from tundish.operators.grouping import reduce_by_id, union_all
 
 
 def referral_trees(referrals: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Everyone who invited or was invited, with their origin and the visitors and payers below them.
+    """Everyone on either side of an invitation, with their origin and their descendants.
 
     A visitor's parent is whoever invited them first. Chains that run into a cycle have no origin,
     and so no depth and no counts.

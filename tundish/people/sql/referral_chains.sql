@@ -12,7 +12,8 @@ WITH RECURSIVE invitations AS (
     FROM rooted JOIN nodes ON nodes.parent_id = rooted.visitor_id
 ), below AS (
     SELECT ancestor AS visitor_id, count(*) AS everyone,
-           count(*) FILTER (descendant IN (SELECT visitor_id FROM funnel_events WHERE converted_paid))
+           count(*)
+               FILTER (descendant IN (SELECT visitor_id FROM funnel_events WHERE converted_paid))
                AS payers
     FROM (SELECT visitor_id AS descendant, unnest(ancestors) AS ancestor FROM rooted)
     GROUP BY 1

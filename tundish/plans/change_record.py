@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.functions.parsing import is_unreadable_date
+from tundish.functions.rates import any_of
 from tundish.funnel import FUNNEL
-from tundish.reports.quality import any_of, skips_step
+from tundish.reports.quality import skips_step
 from tundish.sources.lake import Lake
 
 
@@ -22,7 +23,7 @@ class ChangeRecord:
         self._loads = lake.batch_log(name)
 
     def load(self, changes: DataFrame) -> None:
-        """Append the days that are not on record yet. Offer each day whole: it is taken only once."""
+        """Append the days that are not on record yet. A day is taken once, so offer it whole."""
         fresh = changes.withColumn("batch_date", arrival_day())
         if self._loads.batch_ids():
             # The calendar bounds the number of days on record.

@@ -8,9 +8,7 @@ a version without content, so that a late, older change cannot bring the journey
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.functions.rates import sum_where, sums
@@ -164,9 +162,18 @@ def stage_history(raw: DataFrame, changes: DataFrame) -> DataFrame:
     return periods(staged, "event_id", *VERSION, "stage")
 
 
-def stages_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The number of journeys at each stage at a moment in the past."""
-    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
-    still_runs = F.isnull("valid_to") | (F.col("valid_to") > at)
-    return history.where(has_begun & still_runs).groupBy("stage").count()
+def stages_by_day(history: DataFrame) -> DataFrame:
+    """For each stage and day on which it changed: the journeys that came, left and remain."""
+    moves = history.selectExpr("stage", "stack(2, valid_from, 1, valid_to, -1) AS (moment, sign)")
+    so_far = Window.partitionBy("stage").orderBy(F.asc_nulls_first("day"))
+    return (
+        # Those who came with the export have no day, and make up the opening count.
+        moves.where(F.isnotnull("moment") | (F.col("sign") > 0))
+        .groupBy(F.col("moment").cast("date").alias("day"), "stage")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("n_entered"),
+            F.count_if(F.col("sign") < 0).alias("n_left"),
+        )
+        .withColumn("n_journeys", F.sum(F.col("n_entered") - F.col("n_left")).over(so_far))
+        .where(F.isnotnull("day"))
+    )

@@ -143,7 +143,7 @@ def partitioned_silver(spark: SparkSession, data_dir: str, out: str | None = Non
 def month_backfill(
     spark: SparkSession, data_dir: str, out: str | None = None, month: date = EXPORT_DAY
 ) -> DataFrame:
-    """Store partitioned silver, then restate one month, by default the export's, with its changes."""
+    """Store partitioned silver and restate one month, by default the export's last."""
     path = _store_partitioned(spark, data_dir, out)
     corrected = changes.apply_changes(*_export_and_changes(spark, data_dir))
     partitions.restate_month(stamped(corrected.drop("change_id"), SECOND_RUN), path, month)
@@ -175,6 +175,12 @@ def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_columns(read_input(spark, data_dir, "partner_uploads"))
 
 
+def upload_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the journeys that each partner sent the export lacks or tells differently."""
+    files = read_input(spark, data_dir, "partner_uploads")
+    return uploads.compare_with_export(files, read_journeys(spark, data_dir))
+
+
 def _export_and_changes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_input(spark, data_dir, table) for table in ("funnel_events", "funnel_changes")]
 
@@ -217,6 +223,11 @@ def journey_stage_history(spark: SparkSession, data_dir: str, out: str | None =
     return Lake(spark, out).table("journey_stage_history").store(history)
 
 
+def daily_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel as it stood at the end of each day since the export, and what moved that day."""
+    return changes.stages_by_day(changes.stage_history(*_export_and_changes(spark, data_dir)))
+
+
 def star_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish facts and dimensions for BI tools, check their keys, and list the members."""
     lake = Lake(spark, out)

@@ -1,4 +1,4 @@
-"""Silver in folders by partner, landing year and month, so that readers open only what they need."""
+"""Silver in folders by partner, landing year and month, so readers open only what they need."""
 
 from __future__ import annotations
 

@@ -1,7 +1,8 @@
 -- uses: journey_versions
 WITH seen AS (
     SELECT *, received_at::DATE AS batch_date,
-           min(coalesce(received_at::DATE, DATE '0001-01-01')) OVER (PARTITION BY event_id) AS first_day
+           min(coalesce(received_at::DATE, DATE '0001-01-01')) OVER (PARTITION BY event_id)
+               AS first_day
     FROM journey_versions
 )
 SELECT batch_date, count(*) AS n_rows,

@@ -1,4 +1,5 @@
--- Every row of the export and of the change feed, typed and enriched. Export rows have no change_id.
+-- Every row of the export and of the change feed, typed and enriched. Export rows have no
+-- change_id.
 WITH raw AS (
     SELECT *, false AS is_deleted FROM funnel_events
     UNION ALL BY NAME
@@ -6,7 +7,8 @@ WITH raw AS (
 ), typed AS (
     SELECT event_id, visitor_id, partner_id, channel, country, device,
            TRY_CAST(replace(regexp_extract(COLUMNS('^.*_date$'),
-               '^ *([0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2})(?:[ T]|$)', 1), '/', '-') AS DATE) AS '\0',
+               '^ *([0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2})(?:[ T]|$)',
+               1), '/', '-') AS DATE) AS '\0',
            visited, signed_up, started_trial, converted_paid,
            change_id, changed_at, received_at, is_deleted,
            list_count([raw.landing_date, raw.signup_date, raw.trial_date, raw.paid_date]) AS n_texts

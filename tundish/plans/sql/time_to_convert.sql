@@ -5,8 +5,10 @@ WITH gaps AS (
     FROM journeys
 ), measures AS (
     SELECT channel, count(*) AS total_visitors,
-           avg(first_gap) AS avg_days_visit_to_signup, median(first_gap) AS med_days_visit_to_signup,
-           avg(second_gap) AS avg_days_signup_to_trial, median(second_gap) AS med_days_signup_to_trial,
+           avg(first_gap) AS avg_days_visit_to_signup,
+           median(first_gap) AS med_days_visit_to_signup,
+           avg(second_gap) AS avg_days_signup_to_trial,
+           median(second_gap) AS med_days_signup_to_trial,
            avg(third_gap) AS avg_days_trial_to_paid, median(third_gap) AS med_days_trial_to_paid,
            avg(first_gap + second_gap + third_gap) FILTER (converted_paid) AS avg_days_full_journey
     FROM gaps

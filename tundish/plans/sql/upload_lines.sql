@@ -1,7 +1,8 @@
 -- Every line of every upload with its unquoted fields. Every other piece between quotes is quoted.
 WITH files AS (
     SELECT upload_id,
-           regexp_split_to_array(regexp_replace(file_text, '^' || chr(65279), ''), '\r?\n') AS lines,
+           regexp_split_to_array(regexp_replace(file_text, '^' || chr(65279), ''), '\r?\n')
+               AS lines,
            coalesce(nullif(regexp_extract(lines[1], '[,;\t|]'), ''), ',') AS separator
     FROM partner_uploads
 ), lines AS (

@@ -1,7 +1,7 @@
 """Journey files that partners push, each with its own delimiter, columns and spelling of flags.
 
-A file's first line is its header. Values may be quoted but never span lines, so a broken line spoils
-only itself.
+A file's first line is its header. Values may be quoted but never span lines, so a broken line
+spoils only itself.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tundish.functions.delimited import delimiter_of, has_open_quote, split_fields
 from tundish.functions.parsing import empty_to_null, is_flag, lenient_date
+from tundish.functions.rates import any_of
 from tundish.funnel import FUNNEL
 from tundish.journeys import IDENTITY
 from tundish.operators.concurrency import side_by_side
-from tundish.reports.quality import any_of
+from tundish.operators.grouping import reduce_by_id, without_copies
 from tundish.sources.inputs import INPUT_COLUMNS, JOURNEY_COLUMNS
 from tundish.sources.lake import Lake
 from tundish.sources.scratch import materialized
@@ -29,7 +30,7 @@ VERDICTS = "upload_verdicts"
 
 def _with_headers(uploads: DataFrame) -> DataFrame:
     """Add each file's ``lines``, its ``delimiter`` and the column names of its ``header``."""
-    without_mark = F.regexp_replace("file_text", r"\A﻿", "")
+    without_mark = F.regexp_replace("file_text", r"\A\ufeff", "")
     first_line = F.get("lines", 0)
     return (
         uploads.withColumn("lines", F.split(without_mark, r"\r?\n"))
@@ -55,8 +56,8 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     """One row per data line with its ``status``, and its typed journey or else its ``raw_line``.
 
     A line is ``malformed`` if a quote stays open or its number of fields differs from the header's,
-    ``bad_flag`` if a flag is neither empty nor boolean, and otherwise ``ok``. A column that the file
-    lacks, an empty field and an unreadable date are null.
+    ``bad_flag`` if a flag is neither empty nor boolean, and otherwise ``ok``. A column that the
+    file lacks, an empty field and an unreadable date are null.
     """
     # Columns are looked up once per file. Position 0 stands for a missing one and finds no field.
     places = F.transform(
@@ -102,7 +103,7 @@ def load_line_by_line(uploads: DataFrame, lake: Lake) -> None:
     )
 
 
-def judge_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def file_verdicts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """A ``verdict`` for each upload, given its parsed ``lines``.
 
     A file is refused if it is ``empty``, was ``resent`` unchanged by the same partner, has
@@ -140,9 +141,9 @@ def judge_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def load_whole_files(uploads: DataFrame, lake: Lake) -> None:
-    """Store a verdict for every file, and all lines of the accepted files but none of the others."""
+    """Store a verdict for every file, and the lines of the accepted files only."""
     lines = materialized(parse_lines(uploads).drop("raw_line"))
-    verdicts = lake.table(VERDICTS).store(judge_files(uploads, lines))
+    verdicts = lake.table(VERDICTS).store(file_verdicts(uploads, lines))
     accepted = verdicts.where(F.col("verdict") == "accepted")
     lake.table(ACCEPTED).replace(lines.join(accepted, "upload_id", "semi").drop("status"))
 
@@ -181,3 +182,39 @@ def infer_columns(uploads: DataFrame) -> DataFrame:
         F.col("kind").alias("inferred_type"),
         (~F.col("column_name").isin(*INPUT_COLUMNS["funnel_events"])).alias("is_extra"),
     )
+
+
+def compare_with_export(uploads: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Count the journeys on which each partner's files and the export disagree.
+
+    A partner's word on a journey is the last good line that it sent for it. Only values that the
+    line gives are compared, since files may lack columns.
+    """
+    aspects = {
+        "n_other_origin": IDENTITY[1:],
+        "n_other_dates": FUNNEL.dates,
+        "n_other_flags": FUNNEL.flags,
+    }
+    compared = [name for names in aspects.values() for name in names]
+    files = uploads.select("upload_id", F.col("partner_id").alias("sender"), "received_at")
+    arrival = F.struct("received_at", "upload_id", "line_no")
+    claims = reduce_by_id(
+        materialized(parse_lines(uploads)).where(F.isnotnull("event_id")).join(files, "upload_id"),
+        ["event_id", "sender"],
+        F.max_by(F.struct(*compared), arrival).alias("sent"),
+    )
+    exported = without_copies(journeys, "event_id", *compared, F.lit(True).alias("is_exported"))
+
+    def differs(name: str) -> Column:
+        sent = F.col(f"sent.{name}")
+        return F.col("is_exported") & sent.isNotNull() & ~sent.eqNullSafe(F.col(name))
+
+    return (
+        claims.join(exported, "event_id", "left")
+        .groupBy(F.col("sender").alias("partner_id"))
+        .agg(
+            F.count("*").alias("n_journeys"),
+            F.count_if(F.isnull("is_exported")).alias("n_unknown"),
+            *(F.count_if(any_of(map(differs, aspects[name]))).alias(name) for name in aspects),
+        )
+    )

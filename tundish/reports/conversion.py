@@ -78,7 +78,7 @@ def dropoff(
 def dropoff_in_context(
     journeys: DataFrame, by: Sequence[str] = SEGMENT_KEYS, funnel: Funnel = FUNNEL
 ) -> DataFrame:
-    """Each leak against all leavers, against those who got that far, and the segment's paid rate."""
+    """Each leak's share of all leavers and of those who got that far, with the segment's rate."""
     count, depth = F.col("count"), F.col("depth")
     left = depth < len(funnel.transitions)
     counts = journeys.groupBy(*by, funnel.depth().alias("depth")).count()

@@ -61,24 +61,33 @@ def _pooled_rates(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def faster_channel(
-    timing: DataFrame, challenger: str = "referral", incumbent: str = "paid_social"
+    timing: DataFrame,
+    by: Sequence[str] = (),
+    challenger: str = "referral",
+    incumbent: str = "paid_social",
 ) -> DataFrame:
-    """Which of two channels has the shorter full journey. The incumbent keeps a tie.
+    """Which of two channels has the shorter full journey, overall or within each group.
 
-    There is no verdict, and so no row, unless both have a completed journey.
+    The incumbent keeps a tie. There is no verdict, and so no row, unless both have a full journey.
     """
-    days = F.col("avg_days_full_journey")
-    side_by_side = timing.where(F.col("channel").isin(challenger, incumbent)).agg(
-        F.max(F.when(F.col("channel") == challenger, days)).alias("challenger_days"),
-        F.max(F.when(F.col("channel") == incumbent, days)).alias("incumbent_days"),
+    days = {name: f"{name}_days" for name in (challenger, incumbent)}
+    speeds = (
+        F.max(F.when(F.col("channel") == name, F.col("avg_days_full_journey"))).alias(column)
+        for name, column in days.items()
     )
-    lead = F.col("incumbent_days") - F.col("challenger_days")
-    return side_by_side.where(lead.isNotNull()).select(
-        F.when(lead > 0, challenger).otherwise(incumbent).alias("channel"),
-        F.least("challenger_days", "incumbent_days").alias("days"),
-        "challenger_days",
-        "incumbent_days",
-        (lead == 0).alias("is_tie"),
+    lead = F.col(days[incumbent]) - F.col(days[challenger])
+    return (
+        timing.where(F.col("channel").isin(*days))
+        .groupBy(*by)
+        .agg(*speeds)
+        .where(lead.isNotNull())
+        .withColumns(
+            {
+                "faster_channel": F.when(lead > 0, challenger).otherwise(incumbent),
+                "faster_days": F.least(*days.values()),
+                "is_tie": lead == 0,
+            }
+        )
     )
 
 
@@ -101,7 +110,7 @@ def headline_findings(
         _finding("best_experiment", best_experiment(experiments), "test_name", "lift_pp"),
         _finding("best_device", best_segment(segments, ["device"]), "device", "conv_rate"),
         _finding("best_channel_device", pair, "channel", "conv_rate", detail="device"),
-        _finding("faster_channel", faster_channel(timing), "channel", "days"),
+        _finding("faster_channel", faster_channel(timing), "faster_channel", "faster_days"),
     ]
     return union_all(findings)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tundish.journeys import fold_visitors, read_journeys
-from tundish.reports import audiences, conversion, mix, quality, segments, trends
+from tundish.reports import audiences, conversion, findings, mix, quality, segments, trends
 from tundish.sources.inputs import read_input
 from tundish.sources.lake import Lake
 
@@ -60,6 +60,12 @@ def monthly_partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.partner_scorecard(read_journeys(spark, data_dir))
 
 
+def partner_channel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each partner, whether referred visitors pay sooner than those from paid social."""
+    timing = conversion.step_timing(read_journeys(spark, data_dir), ["partner_id", "channel"])
+    return findings.faster_channel(timing, ["partner_id"])
+
+
 def cohort_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each channel's weekly cohorts got within 1 to 90 days of landing."""
     return trends.cohort_curves(read_journeys(spark, data_dir))

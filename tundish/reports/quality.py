@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tundish.functions.parsing import lenient_date
-from tundish.functions.rates import is_true, sum_where
+from tundish.functions.rates import any_of, is_true, sum_where
 from tundish.funnel import FUNNEL
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
-
-
 def skips_step(earlier: str = "signed_up", later: str = "started_trial") -> Column:
     """Whether the later flag is true although the earlier one is false. Null is not false."""
     return ~F.col(earlier) & F.col(later)
@@ -46,7 +40,7 @@ def integrity_counts(raw: DataFrame, by: Sequence[str] = ("partner_id",)) -> Dat
         "date_without_flag": any_of(~is_true(step.flag) & day[step].isNotNull() for step in later),
         "negative_gap": any_of(day[move.target] < day[move.source] for move in FUNNEL.transitions),
     }
-    # Finding copies takes a shuffle of all journeys, so their defects travel as the bits of one int.
+    # Finding copies shuffles all journeys, so their defects travel as the bits of one number.
     bits = {name: 1 << position for position, name in enumerate(defects)}
     packed = sum(F.when(defects[name], bit).otherwise(0) for name, bit in bits.items())
     copies = F.col("count")

@@ -11,9 +11,11 @@ WITH cells AS (
     SELECT coalesce(cells.month, prior.month) AS month,
            coalesce(cells.channel, prior.channel) AS channel,
            coalesce(cells.share, 0) AS traffic_share, coalesce(prior.share, 0) AS prior_share,
-           coalesce(cells.rate, prior.rate) AS paid_rate, coalesce(prior.rate, cells.rate) AS prior_rate
+           coalesce(cells.rate, prior.rate) AS paid_rate,
+           coalesce(prior.rate, cells.rate) AS prior_rate
     FROM cells
-    FULL JOIN prior ON cells.month = prior.month AND cells.channel IS NOT DISTINCT FROM prior.channel
+    FULL JOIN prior ON cells.month = prior.month
+        AND cells.channel IS NOT DISTINCT FROM prior.channel
 )
 SELECT *, 100 * (traffic_share - prior_share) * (paid_rate + prior_rate) / 2 AS mix_effect_pp,
        100 * (paid_rate - prior_rate) * (traffic_share + prior_share) / 2 AS rate_effect_pp

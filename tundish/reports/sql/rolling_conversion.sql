@@ -11,5 +11,7 @@ SELECT *, (sum(visitors) OVER week)::BIGINT AS visitors_7d,
        sum(paid) OVER week * 100 / visitors_7d AS conversion_7d_pct,
        sum(paid) OVER weeks * 100 / visitors_28d AS conversion_28d_pct
 FROM days
-WINDOW week AS (PARTITION BY partner_id, channel ORDER BY landing_date RANGE INTERVAL 6 DAY PRECEDING),
-    weeks AS (PARTITION BY partner_id, channel ORDER BY landing_date RANGE INTERVAL 27 DAY PRECEDING)
+WINDOW week AS (PARTITION BY partner_id, channel ORDER BY landing_date
+        RANGE INTERVAL 6 DAY PRECEDING),
+    weeks AS (PARTITION BY partner_id, channel ORDER BY landing_date
+        RANGE INTERVAL 27 DAY PRECEDING)

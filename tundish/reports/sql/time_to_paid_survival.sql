@@ -5,7 +5,8 @@ WITH watched AS (
     FROM journeys
     WHERE landing_date <= DATE '2025-12-31' AND (depth < 3 OR paid_date >= landing_date)
 ), steps AS (
-    SELECT DISTINCT channel, days, count(*) OVER (PARTITION BY channel ORDER BY days DESC) AS at_risk,
+    SELECT DISTINCT channel, days,
+           count(*) OVER (PARTITION BY channel ORDER BY days DESC) AS at_risk,
            count(*) FILTER (has_paid) OVER (PARTITION BY channel, days) AS n_paid
     FROM watched
 )

@@ -1,4 +1,4 @@
-"""Revenue by cohort: when acquisition pays back, and how long subscribers stay.
+"""Revenue by cohort: when acquisition pays back, who stays, and what partners are owed.
 
 Payments are first summed per visitor and month, so that even a shared id brings only a calendar's
 worth of rows into any join or window.
@@ -87,3 +87,20 @@ def retention(payments: DataFrame, journeys: DataFrame) -> DataFrame:
             (earned / size).alias("value_per_subscriber_cents"),
         )
     )
+
+
+def commissions(payments: DataFrame, journeys: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each month's net revenue by the partner of the payer's first journey, with its commission.
+
+    Revenue from visitors without a partner stands under null. The commission is in whole cents,
+    halves rounded away from zero, and is null where no rate is agreed.
+    """
+    owed = F.col("revenue_cents").cast("decimal(20,0)") * F.col("commission_bps") / 10_000
+    return (
+        monthly_payments(payments)
+        .join(first_touch(journeys, "partner_id"), "visitor_id", "left")
+        .groupBy("partner_id", "month")
+        .agg(F.count_if("is_active").alias("n_payers"), *sums("revenue_cents"))
+        .join(partners.select("partner_id", "commission_bps"), "partner_id", "left")
+        .withColumn("commission_cents", F.round(owed).cast("long"))
+    )

@@ -39,3 +39,9 @@ def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each channel's subscribers keep paying, and what they are worth over time."""
     payments = read_input(spark, data_dir, "payments")
     return cohorts.retention(payments, read_journeys(spark, data_dir))
+
+
+def partner_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue from each partner's visitors, and the share that the partner is owed."""
+    payments, partners = (read_input(spark, data_dir, name) for name in ("payments", "partners"))
+    return cohorts.commissions(payments, read_journeys(spark, data_dir), partners)

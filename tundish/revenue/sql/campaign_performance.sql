@@ -10,7 +10,8 @@ WITH visits AS (
     WHERE campaign <> ''
     QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY hit_at, hit_id) = 1
 ), results AS (
-    SELECT campaign, count(DISTINCT entries.visitor_id) AS n, count(DISTINCT paid.visitor_id) AS n_paid
+    SELECT campaign, count(DISTINCT entries.visitor_id) AS n,
+           count(DISTINCT paid.visitor_id) AS n_paid
     FROM entries
     LEFT JOIN (SELECT * FROM unique_hits WHERE hit_type = 'paid') AS paid
         ON paid.visitor_id = entries.visitor_id AND paid.hit_at >= entries.hit_at

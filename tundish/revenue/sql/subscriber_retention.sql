@@ -14,6 +14,7 @@ WITH subscribers AS (
     WHERE paid_at >= cohort_month
     GROUP BY 1, 2, 3, 4
 )
-SELECT *, sum(revenue_cents) OVER (PARTITION BY channel, cohort_month ORDER BY month_no) / cohort_size
+SELECT *,
+       sum(revenue_cents) OVER (PARTITION BY channel, cohort_month ORDER BY month_no) / cohort_size
            AS value_per_subscriber_cents
 FROM months

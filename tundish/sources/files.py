@@ -49,7 +49,7 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, parent: str) -> str:
-        """Create a folder with a new name in ``parent``. It is removed when the application ends."""
+        """Create a folder with a new name in ``parent``, to last until the application ends."""
         path = f"{parent}/tundish-{uuid.uuid4().hex}"
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))

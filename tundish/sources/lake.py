@@ -72,9 +72,7 @@ class _Folders:
     def _commit(self, folder: str) -> Commit:
         return Commit(**json.loads(self._lake.files.read_text(f"{self.path}/{folder}/{_MARK}")))
 
-    def _write(
-        self, rows: DataFrame, folder: str, version: int, label: str | int | None = None
-    ) -> int:
+    def _write(self, rows: DataFrame, folder: str, version: int, label: str | int | None) -> int:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{folder}", mode="overwrite")
@@ -131,7 +129,10 @@ class BatchLog(_Folders):
     def last_batch(self) -> int:
         return max(self.batch_ids(), default=NO_BATCH)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def label(self, batch_id: int) -> str | None:
+        return self._commit(f"batch-{batch_id}").label
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, label: str | None = None) -> int:
         """Store a batch, by default under the next number, and return its number.
 
         A number that is already stored is not written again, which makes a stream's retry harmless.
@@ -145,7 +146,7 @@ class BatchLog(_Folders):
         elif batch_id < following:
             raise ValueError(f"{self.name}: batch {batch_id} arrives after a later one")
         else:
-            self._write(rows, f"batch-{batch_id}", batch_id)
+            self._write(rows, f"batch-{batch_id}", batch_id, label)
         return batch_id
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -171,19 +172,16 @@ class MergedTable:
         self.max_pending = max_pending
         self._fold = fold
 
-    def exists(self) -> bool:
-        return bool(self.base.current() or self.batches.batch_ids())
-
     def start(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
         self.base.replace(rows, label=self.batches.last_batch())
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, label: str | None = None) -> int:
         """Take in a batch and return its number. See :meth:`BatchLog.append`."""
         pending = self._pending(self.base.current())
         if len(pending) >= self.max_pending and batch_id not in pending:
             self.compact()
-        return self.batches.append(rows, batch_id)
+        return self.batches.append(rows, batch_id, label)
 
     def compact(self) -> None:
         """Fold all batches into the base, so that reading is a plain scan again."""

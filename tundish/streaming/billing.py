@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,10 +53,14 @@ def start_payment_matching(
     seen = lake.batch_log("checkouts_and_payments")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch.distinct(), batch_id)
+        extent = Observation()
+        ends = (F.min("slot") - 1).alias("first"), (F.max("slot") + 1).alias("last")
+        seen.append(batch.distinct().observe(extent, *ends), batch_id)
+        # The range lets the scan skip the files of other times.
+        in_range = seen.read().where(F.col("slot").between(extent.get["first"], extent.get["last"]))
         around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
         touched = seen.read([batch_id]).select("visitor_id", around).distinct()
-        nearby = seen.read().join(touched, ["visitor_id", "slot"], "semi")
+        nearby = in_range.join(touched, ["visitor_id", "slot"], "semi")
         matches = nearest_join(
             nearby.where(F.isnotnull("hit_id")).select(*_CHECKOUT),
             nearby.where(F.isnotnull("payment_id")).select(*_PAYMENT),

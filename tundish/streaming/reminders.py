@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tundish.clickstream.hits import is_hit
-from tundish.functions.clock import interval, time_slot
-from tundish.functions.rates import any_true, is_true
+from tundish.functions.clock import interval, moment_of, time_slot
+from tundish.functions.rates import any_true
 from tundish.operators.grouping import union_all
 from tundish.sources.lake import Lake, MergedTable
 from tundish.streaming.running import latest_per_visitor, start_query
@@ -45,20 +45,24 @@ def start_signup_reminders(
     news of, and at those whose wait ran out while it arrived.
     """
     activity = lake.merged_table("signup_activity", _condense)
+    published = notices(lake)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        activity.merge(_condense(_as_activity(batch, wait)), batch_id)
-        known = activity.unfolded()
-        standing = None
-        now = _clock(known)
-        if batch_id > 0:
-            before = _clock(activity.unfolded(through=batch_id - 1))
-            fell_due = known.where((F.col("signup_at") + interval(wait)).between(before, now))
+        arrived = Observation()
+        latest = F.max("received_at").cast("string").alias("latest")
+        activity.merge(_condense(_as_activity(batch, wait)).observe(arrived, latest), batch_id)
+        # Each batch of notices is labelled with the time up to which it has looked.
+        before = published.batches.label(batch_id - 1) if batch_id else None
+        now = max(filter(None, (before, arrived.get["latest"])), default=None)
+
+        known, standing = activity.unfolded(), None
+        if before:
+            began = (moment_of(time) - interval(wait) for time in (before, now))
+            fell_due = known.where(F.col("signup_at").between(*began))
             affected = union_all([activity.batches.read([batch_id]), fell_due])
-            known = known.join(affected, "visitor_id", "semi")
-            standing = standing_reminders(lake)
-        news = _news(_judge(known, wait).where(F.col("due_at") < now), standing)
-        notices(lake).merge(news.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            known, standing = known.join(affected, "visitor_id", "semi"), standing_reminders(lake)
+        news = _news(_assess(known, wait).where(F.col("due_at") < moment_of(now)), standing)
+        published.merge(news.withColumn("batch_id", F.lit(batch_id)), batch_id, label=now)
 
     return start_query(hits, lake, "signup_reminders", publish, every=every)
 
@@ -83,11 +87,7 @@ def _condense(activity: DataFrame) -> DataFrame:
     )
 
 
-def _clock(activity: DataFrame) -> Column:
-    return activity.agg(F.max("received_at")).scalar()
-
-
-def _judge(activity: DataFrame, wait: timedelta) -> DataFrame:
+def _assess(activity: DataFrame, wait: timedelta) -> DataFrame:
     """Each visitor's first signup, whether a trial came ``in_time``, and the first one after."""
     signup_at, due_at = F.col("signup_at"), F.col("due_at")
     first, last = F.col("first_trial"), F.col("last_trial")
@@ -103,11 +103,11 @@ def _judge(activity: DataFrame, wait: timedelta) -> DataFrame:
     )
 
 
-def _news(judged: DataFrame, standing: DataFrame | None) -> DataFrame:
-    """The ``action`` for each judged visitor whose reminder differs from the standing one."""
+def _news(assessed: DataFrame, standing: DataFrame | None) -> DataFrame:
+    """The ``action`` for each assessed visitor whose reminder differs from the standing one."""
     details = F.struct(*_DETAILS)
     if standing is None:
-        standing = judged.limit(0)
+        standing = assessed.limit(0)
     was_raised = F.isnotnull("told")
     action = (
         F.when(F.col("in_time"), F.when(was_raised, "withdrawn"))
@@ -115,7 +115,7 @@ def _news(judged: DataFrame, standing: DataFrame | None) -> DataFrame:
         .when(F.col("told") != details, "corrected")
     )
     return (
-        judged.join(standing.select("visitor_id", details.alias("told")), "visitor_id", "left")
+        assessed.join(standing.select("visitor_id", details.alias("told")), "visitor_id", "left")
         .select("visitor_id", *_DETAILS, action.alias("action"))
         .where(F.isnotnull("action"))
     )
