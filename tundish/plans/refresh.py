@@ -45,6 +45,7 @@ def refresh(
     wanted = TABLES[: TABLES.index(stop_after) + 1] if stop_after else TABLES
     lake = Lake(spark, out)
     stamp = stamp or layers.current_stamp()
+    log.info("refreshing %s with stamp %s", out, stamp)
     deliveries = dict(zip(BRONZE, (journeys_path, assignments_path)))
     versions = (Files(spark, path).fingerprint(path) for path in deliveries.values())
     run = " ".join([stamp, repr(layout), *versions])
