@@ -198,7 +198,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 for n, text in enumerate([*texts, *texts[:25]])
             ),
         ),
-        "partners": rows("partners", ((name, f"{name} media") for name in listed)),
+        "partners": rows("partners", ((name, name.upper(), None, 1250) for name in listed)),
         "experiments": rows("experiments", plans),
     }
 

@@ -8,14 +8,23 @@ from tundish.operators.skew import HOT_ROWS_SETTING
 from tundish.session import build_session
 from tundish.sources.lake import Lake
 
+MANY_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            **MANY_TINY_JOBS,
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             # So low that small tables have both hot and ordinary keys.

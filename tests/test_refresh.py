@@ -47,7 +47,7 @@ def test_refresh_builds_exports_and_reports(run, lake, tmp_path, caplog):
     assert ("silver_funnel", None, None, 3.0) in report
     assert ("order_violations", None, None, 1.0) in report
     assert ("best_channel_device", "referral", "desktop", 100.0) in report
-    assert "silver_funnel: 1 trials without a signup" in caplog.messages
+    assert "silver_funnel: 3 rows, 1 trials without a signup" in caplog.messages
     assert "gold_funnel_overview: stored 2 rows" in caplog.messages
 
     assert "note" in lake.table("bronze_funnel_events").read().columns

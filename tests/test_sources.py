@@ -81,14 +81,16 @@ def test_merged_table_is_unchanged_by_compaction_and_retries(spark, lake):
     assert_same_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
 
 
-def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
+def test_every_scratch_folder_is_new_and_shared(spark):
+    assert scratch_folder(spark).startswith(shared_folder(spark))
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -49,7 +49,7 @@ def exact_sample(
     draw = uniform_draw(key, seed, "sample")
     bucket = F.floor(draw * buckets)
 
-    whole = Window.partitionBy(F.lit(0))
+    whole = Window.partitionBy()
     total = F.sum("count").over(whole).cast("decimal(20,0)")
     wanted = F.call_function("div", total * share.numerator, F.lit(share.denominator))
     earlier = F.sum("count").over(whole.orderBy("bucket")) - F.col("count")

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -49,20 +50,21 @@ def load_bronze(
     return lake.table(BRONZE[table]).replace(stamped(delivered, stamp), label)
 
 
-def silver_rows(bronze: DataFrame) -> tuple[DataFrame, Observation]:
-    """The enriched bronze journeys, and a count of order ``violations`` that writing them fills."""
+def store_silver(bronze: DataFrame, name: str, write: Callable[[DataFrame], object]) -> int:
+    """Enrich bronze journeys and ``write`` them, counting rows and order violations on the way."""
     seen = Observation()
-    return enrich(bronze, STAMP).observe(seen, F.count_if(skips_step()).alias("violations")), seen
+    counts = F.count("*").alias("rows"), F.count_if(skips_step()).alias("violations")
+    write(enrich(bronze, STAMP).observe(seen, *counts))
+    n_rows, n_violations = seen.get["rows"], seen.get["violations"]
+    log.info("%s: %d rows, %d trials without a signup", name, n_rows, n_violations)
+    return n_rows
 
 
 def build_silver(lake: Lake, bronze: DataFrame | None = None, label: str | None = None) -> int:
     """Replace silver with the enriched bronze journeys, by default the stored ones."""
     if bronze is None:
         bronze = lake.table(BRONZE["funnel_events"]).read()
-    silver, seen = silver_rows(bronze)
-    n_rows = lake.table(SILVER).replace(silver, label)
-    log.info("%s: %d trials without a signup", SILVER, seen.get["violations"])
-    return n_rows
+    return store_silver(bronze, SILVER, partial(lake.table(SILVER).replace, label=label))
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,7 @@ def write_partitioned(silver: DataFrame, path: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read the store. The schema is declared, so that an id like ``007`` stays text."""
-    bronze = spark.read.schema(f"{schema_of('funnel_events')}, {STAMP} string").parquet()
+    bronze = spark.createDataFrame([], f"{schema_of('funnel_events')}, {STAMP} string")
     return spark.read.schema(_with_folders(enrich(bronze, STAMP)).schema).parquet(path)
 
 

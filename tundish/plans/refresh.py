@@ -15,7 +15,7 @@ from tundish.plans import layers
 from tundish.plans.layers import BRONZE, GOLD, SILVER, STAMP
 from tundish.reports.quality import order_violations
 from tundish.sources.csv_files import CsvFormat
-from tundish.sources.files import Files
+from tundish.sources.files import fingerprint
 from tundish.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,7 @@ def refresh(
     stamp = stamp or layers.current_stamp()
     log.info("refreshing %s with stamp %s", out, stamp)
     deliveries = dict(zip(BRONZE, (journeys_path, assignments_path)))
-    versions = (Files(spark, path).fingerprint(path) for path in deliveries.values())
-    run = " ".join([stamp, repr(layout), *versions])
+    run = f"{stamp} {layout} {fingerprint(spark, *deliveries.values())}"
 
     stages = [
         {

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Batches and passes repeat their plans, whose compiled code the default cache cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column multiplies the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Files:
@@ -55,10 +55,8 @@ class Files:
         self._system.deleteOnExit(self._path(path))
         return path
 
-    def fingerprint(self, pattern: str) -> str:
-        """A text that changes when the matching files or folders are delivered anew."""
-        parts = []
-        for match in self._system.globStatus(self._path(pattern)) or []:
-            path = match.getPath().toString()
-            parts.append(f"{path}:{self.size(path)}:{match.getModificationTime()}")
-        return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A number that changes when a file under the paths is added or rewritten. It reads no file."""
+    listing = spark.read.format("binaryFile").load(list(paths))
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

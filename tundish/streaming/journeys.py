@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tundish.funnel import FUNNEL
 from tundish.plans.changes import JourneyTable
-from tundish.plans.layers import current_stamp, silver_rows, stamped
+from tundish.plans.layers import current_stamp, stamped, store_silver
 from tundish.reports.conversion import OVERVIEW_KEYS, add_up, step_totals, with_step_rates
 from tundish.sources.lake import Lake
 from tundish.streaming.running import first_deliveries, start_query
 
-log = logging.getLogger(__name__)
-
 BRONZE_BATCHES = "bronze_journey_batches"
 SILVER_BATCHES = "silver_journey_batches"
 LIVE_OVERVIEW = "live_funnel_overview"
@@ -29,9 +26,8 @@ def start_silver_ingest(raw: DataFrame, lake: Lake, every: str | None = None) ->
     def publish(batch: DataFrame, batch_id: int) -> None:
         bronze.append(stamped(batch, current_stamp()), batch_id)
         # Silver is made from what bronze holds, so both keep the same stamp after a retry.
-        rows, seen = silver_rows(bronze.read([batch_id]))
-        silver.append(rows, batch_id)
-        log.info("batch %d: %d trials without a signup", batch_id, seen.get["violations"])
+        append = partial(silver.append, batch_id=batch_id)
+        store_silver(bronze.read([batch_id]), f"batch {batch_id}", append)
 
     return start_query(raw, lake, "silver_ingest", publish, every=every)
 
