@@ -116,6 +116,15 @@ def test_late_hits_are_set_aside_and_fast_clocks_harm_nobody(spark, lake, tmp_pa
     assert_same_rows(set_aside, input_frame(spark, "site_hits", [timeless, late]))
 
 
+def test_hits_count_once_in_whatever_order_files_land(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path, "site_hits")
+    old, middle, new = (hit(n, "v", "visit", n * 100 * DAY, n * 100 * DAY) for n in range(3))
+    for delivery in ([middle], [], [new], [old], [old, middle, new]):
+        inbox.land(*delivery)
+        traffic.start_hourly_steps(inbox.stream, lake).awaitTermination()
+    assert as_tuples(traffic.hourly_steps(lake).read().select("n_hits")) == [(1,)] * 3
+
+
 def test_only_changed_visitors_are_published(spark, lake, tmp_path):
     inbox = Inbox(spark, tmp_path, "site_hits")
     first = [hit(1, "a", "trial", HOUR, HOUR), hit(2, "b", "visit", HOUR, HOUR)]

@@ -35,12 +35,6 @@ def time_slot(moment: ColumnOrName, width: timedelta) -> Column:
     return F.floor(elapsed.cast("long") / int(width.total_seconds()))
 
 
-def as_instant(moment: ColumnOrName) -> Column:
-    """A zoneless UTC timestamp as an instant, to the second. Watermarks need this type."""
-    elapsed = as_column(moment) - moment_of("1970-01-01")
-    return F.timestamp_seconds(elapsed.cast("long"))
-
-
 def hour_start(moment: ColumnOrName) -> Column:
     """The start of the clock hour that holds ``moment``."""
     moment = as_column(moment)

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tundish.functions import ColumnOrName
+from tundish.functions.clock import moment_of, seconds_between
 from tundish.functions.hashing import uniform_draw
 from tundish.operators.concurrency import side_by_side
 from tundish.sources.csv_files import write_csv
@@ -35,17 +37,16 @@ def deliver_as_csv(lake: Lake, data_dir: str, *tables: str) -> list[str]:
 
 def arrival_batches(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> list[DataFrame]:
     """Cut rows into ``count`` batches that cover equal, consecutive spans of a non-null time."""
-    cuts = _cuts(rows, arrival, count)
-    passed = [F.lit(True), *(arrival > cuts[n] for n in range(count - 1)), F.lit(False)]
+    first, span = _extent(rows, arrival)
+    cuts = (moment_of(first + span * n / count) for n in range(1, count))
+    passed = [F.lit(True), *(arrival > cut for cut in cuts), F.lit(False)]
     return [rows.where(began & ~ended) for began, ended in pairwise(passed)]
 
 
-def _cuts(rows: DataFrame, arrival: Column, count: int) -> Column:
-    """A literal array of the times that part the rows' time span into ``count`` equal ones."""
-    extent = rows.agg(F.min(arrival), F.max(arrival))
-    first, last = extent.first()
-    cuts = [first and str(first + (last - first) * n / count) for n in range(1, count)]
-    return F.lit(cuts).cast(ArrayType(extent.schema[0].dataType))
+def _extent(rows: DataFrame, arrival: ColumnOrName) -> tuple[date, timedelta]:
+    """The first arrival, and the time from it to the last."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    return (first, last - first) if first else (date.min, timedelta())
 
 
 class Replay:
@@ -62,13 +63,14 @@ class Replay:
             raise FileExistsError(f"{table} has already been replayed into {lake.root}")
 
         rows = read_input(lake.spark, data_dir, table)
-        size = Files(lake.spark, data_dir).size(input_path(data_dir, table))
-        count = max(DELIVERIES, math.ceil(size / DELIVERY_BYTES))
+        self.size = Files(lake.spark, data_dir).size(input_path(data_dir, table))
+        count = max(DELIVERIES, math.ceil(self.size / DELIVERY_BYTES))
         if arrival is None:
-            delivery = F.floor(uniform_draw(rows.columns[0], 0, "delivery") * count)
+            progress = uniform_draw(rows.columns[0], 0, "delivery")
         else:
-            cuts = _cuts(rows, F.col(arrival), count)
-            delivery = F.size(F.filter(cuts, lambda cut: F.col(arrival) > cut))
+            first, span = _extent(rows, arrival)
+            progress = seconds_between(moment_of(first), arrival) / (span.total_seconds() or 1)
+        delivery = F.least(F.floor(progress * count), F.lit(count - 1))
         waiting = lake.path(f"waiting/{table}")
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
         folders = self._files.glob(f"{waiting}/delivery=*")

@@ -25,6 +25,13 @@ def _run(start: Callable[..., StreamingQuery], lake: Lake, *inputs: Replay) -> N
         start(*(replay.stream for replay in inputs), lake=lake).awaitTermination()
 
 
+def _run_with_state(start: Callable[..., StreamingQuery], lake: Lake, replay: Replay) -> None:
+    """Size the state to the input: a partition per MB until all cores work, then per 128 MB."""
+    megabytes = (replay.size >> 20) + 1
+    partitions = max(min(megabytes, lake.spark.sparkContext.defaultParallelism), megabytes // 128)
+    _run(partial(start, state_partitions=partitions), lake, replay)
+
+
 def _hits(lake: Lake, data_dir: str) -> Replay:
     return Replay(lake, data_dir, "site_hits", arrival="received_at")
 
@@ -39,7 +46,7 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_funnel_overview(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the funnel per channel and partner current, however often a journey is delivered."""
     lake = Lake(spark, out)
-    _run(journeys.start_funnel_overview, lake, Replay(lake, data_dir, "funnel_events"))
+    _run_with_state(journeys.start_funnel_overview, lake, Replay(lake, data_dir, "funnel_events"))
     return lake.table(journeys.LIVE_OVERVIEW).read()
 
 
@@ -76,7 +83,7 @@ def stream_hourly_steps(spark: SparkSession, data_dir: str, out: str | None = No
 def stream_visitor_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every visitor's deepest stage and latest channel current."""
     lake = Lake(spark, out)
-    _run(traffic.start_visitor_stages, lake, _hits(lake, data_dir))
+    _run_with_state(traffic.start_visitor_stages, lake, _hits(lake, data_dir))
     return traffic.visitor_stages(lake).read().drop("batch_id")
 
 

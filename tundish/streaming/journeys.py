@@ -32,7 +32,9 @@ def start_silver_ingest(raw: DataFrame, lake: Lake, every: str | None = None) ->
     return start_query(raw, lake, "silver_ingest", publish, every=every)
 
 
-def start_funnel_overview(raw: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_funnel_overview(
+    raw: DataFrame, lake: Lake, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Publish the channel and partner funnel after each batch, counting every journey once.
 
     A journey may be redelivered after any time, so one entry of state is kept for each.
@@ -44,7 +46,8 @@ def start_funnel_overview(raw: DataFrame, lake: Lake, every: str | None = None)
         lake.table(LIVE_OVERVIEW).replace(with_step_rates(totals.read()))
 
     counted = raw.select("event_id", *OVERVIEW_KEYS, *(step.flag for step in FUNNEL.later_steps))
-    return start_query(first_deliveries(counted), lake, LIVE_OVERVIEW, publish, "update", every)
+    unique = first_deliveries(counted)
+    return start_query(unique, lake, LIVE_OVERVIEW, publish, "update", every, state_partitions)
 
 
 def start_journey_changes(

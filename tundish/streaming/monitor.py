@@ -44,4 +44,13 @@ def start_experiment_monitor(
         for test in published.where(F.col("status") == "harmful").toLocalIterator():
             log.warning("team %s: %s does harm (z = %.2f)", test.owner_team, test.test_name, test.z)
 
-    return start_query(arm_counts(assignments), lake, LIVE_EXPERIMENTS, publish, "complete", every)
+    # Tasks count on their own, and the state is one row per test.
+    return start_query(
+        arm_counts(assignments),
+        lake,
+        LIVE_EXPERIMENTS,
+        publish,
+        mode="complete",
+        every=every,
+        state_partitions=1,
+    )

@@ -20,8 +20,6 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output here waits for a watermark, and old state can just as well go with the next batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _STARTING = Lock()
@@ -34,8 +32,18 @@ def start_query(
     publish: Callable[[DataFrame, int], None],
     mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of a stream, with its number, to ``publish``."""
+    """Hand each micro-batch of a stream, with its number, to ``publish``.
+
+    Spark never coalesces state, and every partition of it costs files in every batch. So
+    ``state_partitions`` can be set apart from the session's shuffle partitions. It is fixed by the
+    first run.
+    """
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in STREAM_DEFAULTS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
@@ -43,29 +51,31 @@ def start_query(
         .foreachBatch(publish)
         .trigger(**trigger)
     )
-    with _STARTING, _defaults(stream.sparkSession, STREAM_DEFAULTS):
+    with _STARTING, _applied(spark, settings):
         return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query takes a copy of them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query takes a copy of them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it. Needs update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new as long as it has been seen at only one batch time. If one of the
-    columns has a watermark, the state of older rows is dropped.
+    the shuffle, and a row is new as long as it has been seen at only one batch time.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tundish.clickstream.hits import HIT_ORDER, is_hit, usable_hits
-from tundish.functions.clock import as_instant, hour_start, interval
+from tundish.functions.clock import hour_start, interval, moment_of
 from tundish.functions.rates import is_true, sums
 from tundish.funnel import FUNNEL
-from tundish.sources.lake import Lake, MergedTable
-from tundish.streaming.running import first_deliveries, latest_per_visitor, start_query
+from tundish.operators.concurrency import side_by_side
+from tundish.sources.lake import BatchLog, Lake, MergedTable
+from tundish.streaming.running import latest_per_visitor, start_query
 
 SET_ASIDE = "hits_set_aside"
 _STEP_COUNTS = {"visits": "visit", "signups": "signup", "trials": "trial", "paid": "paid"}
@@ -32,39 +35,46 @@ def start_hourly_steps(
     lake: Lake,
     every: str | None = None,
     max_delay: timedelta = timedelta(hours=2),
-    max_disorder: str = "1 day",
 ) -> StreamingQuery:
     """Count each hit once in its clock hour, or set it aside if it has no time or came too late.
 
-    A hit is late if it was received more than ``max_delay`` after it happened. That depends on the
-    hit alone, so a device whose clock runs ahead cannot make other hits late.
-
-    The watermark is on the collector's clock, which copies share, and only limits how long ids are
-    remembered. Files must land in the order of that clock, give or take ``max_disorder``.
+    A hit is late if it was received more than ``max_delay`` after it happened. Unlike a watermark,
+    that depends on the hit alone, so a device whose clock runs ahead cannot make others late.
     """
     in_time = is_true(F.col("received_at") <= F.col("hit_at") + interval(max_delay))
-    unneeded = {"visitor_id", "partner_id", "device", "page_url"}
-    narrow = hits.withColumns({name: F.when(~in_time, F.col(name)) for name in unneeded})
-    watched = narrow.withColumn("arrival", as_instant("received_at"))
-
-    def publish(fresh: DataFrame, batch_id: int) -> None:
-        counts = (
-            fresh.where(in_time)
-            .groupBy(hour_start("hit_at").alias("hour_start"), "channel")
-            .agg(
-                F.count("*").alias("n_hits"),
-                *(F.count_if(is_hit(kind)).alias(name) for name, kind in _STEP_COUNTS.items()),
-            )
+    only_if_set_aside = ("visitor_id", "partner_id", "device", "page_url")
+    narrow = hits.withColumns({name: F.when(~in_time, F.col(name)) for name in only_if_set_aside})
+    steps = [F.count_if(is_hit(kind)).alias(name) for name, kind in _STEP_COUNTS.items()]
+    hour = hour_start("hit_at").alias("hour_start")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        fresh = _record_new_hits(batch, batch_id, lake.batch_log("hits_seen"))
+        hours = fresh.where(in_time).groupBy(hour, "channel")
+        counts = hours.agg(F.count("*").alias("n_hits"), *steps)
+        side_by_side(
+            lake.spark,
+            partial(hourly_steps(lake).merge, counts, batch_id),
+            partial(lake.batch_log(SET_ASIDE).append, fresh.where(~in_time), batch_id),
         )
-        fresh.persist()
-        try:
-            hourly_steps(lake).merge(counts, batch_id)
-            lake.batch_log(SET_ASIDE).append(fresh.where(~in_time).drop("arrival"), batch_id)
-        finally:
-            fresh.unpersist()
 
-    unique = first_deliveries(watched.withWatermark("arrival", max_disorder))
-    return start_query(unique, lake, "hourly_steps", publish, "update", every)
+    return start_query(narrow, lake, "hourly_steps", publish, every=every)
+
+
+def _record_new_hits(batch: DataFrame, batch_id: int, seen: BatchLog) -> DataFrame:
+    """Store and return the hits of a batch that no earlier batch had, each once.
+
+    Copies share their ``received_at``, and every stored batch is labelled with the latest one so
+    far. So only the batches that reach into this one's time are searched for copies: hardly any
+    while files land in order, and as many as it takes when they do not.
+    """
+    ends = (F.coalesce(end("received_at").cast("string"), F.lit("")) for end in (F.min, F.max))
+    earliest, latest = batch.agg(*ends).first()
+    fresh = batch.distinct()
+    if overlapping := list(takewhile(lambda n: seen.label(n) >= earliest, range(batch_id)[::-1])):
+        known = seen.read(overlapping).where(F.col("received_at") >= moment_of(earliest or None))
+        fresh = fresh.join(known, "hit_id", "anti")
+    seen.append(fresh, batch_id, label=max(latest, seen.label(batch_id - 1) if batch_id else ""))
+    return seen.read([batch_id])
 
 
 def visitor_stages(lake: Lake) -> MergedTable:
@@ -72,7 +82,9 @@ def visitor_stages(lake: Lake) -> MergedTable:
     return lake.merged_table("visitor_stages", latest_per_visitor)
 
 
-def start_visitor_stages(hits: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_visitor_stages(
+    hits: DataFrame, lake: Lake, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Publish the deepest stage and the latest channel of the visitors that each batch touches.
 
     A visitor's state is a few minima and maxima, so late and repeated hits need no special care.
@@ -94,4 +106,4 @@ def start_visitor_stages(hits: DataFrame, lake: Lake, every: str | None = None)
     def publish(changed: DataFrame, batch_id: int) -> None:
         visitor_stages(lake).merge(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    return start_query(stages, lake, "visitor_stages", publish, "update", every)
+    return start_query(stages, lake, "visitor_stages", publish, "update", every, state_partitions)
