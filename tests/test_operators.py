@@ -68,6 +68,7 @@ def test_probe_finds_the_hot_key_among_many(spark, configure):
 def test_nearest_join_finds_the_nearest_candidate(spark):
     tolerance = timedelta(minutes=10)
     rows, offers = timed_rows(1, 400, [0, 1]), timed_rows(2, 300, [1, 2, 3])
+    rows += [("hot", burst, n) for burst in (START + tolerance, datetime.min) for n in range(40)]
     expected = []
     for key, at, tag in rows:
         near = [(abs(t - at), n, t) for k, t, n in offers if k == key and abs(t - at) <= tolerance]

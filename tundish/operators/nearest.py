@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.functions.clock import interval, time_slot
-from tundish.operators.grouping import reduce_by_id
+from tundish.operators.grouping import reduce_by_id, union_all
+from tundish.operators.skew import HotKeys
 
 
 def nearest_join(
@@ -18,6 +19,7 @@ def nearest_join(
     row_time: str,
     candidate_time: str,
     tolerance: timedelta,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Give each row the candidate of its key that is nearest in time, before or after it.
 
@@ -25,45 +27,54 @@ def nearest_join(
     by their other columns, from left to right. Keys and times must not be null.
 
     No pairs are formed. Both sides are sorted together within slots of one key and one tolerance,
-    and each slot lends its first and last candidate to the slots beside it.
+    which spreads a hot key over its timeline. A burst of rows at a single moment is matched once,
+    and looking for bursts is skipped if ``n_rows`` is small.
     """
-    payload = [name for name in candidates.columns if name not in (key, candidate_time)]
-    slot = Window.partitionBy("_slot", key)
-    in_order = slot.orderBy("_at")
-    lent_to = F.array(
+    offers = _offers(candidates, key, candidate_time, tolerance)
+    is_seeker = F.isnull("_offer")
+
+    def neighbour(direction: Column) -> Column:
+        timeline = Window.partitionBy("_slot", key).orderBy(direction, is_seeker)
+        return F.last("_offer", True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+
+    def if_near(side: str) -> Column:
+        distance = F.abs(F.col(side)[candidate_time] - F.col("_at"))
+        ranked = F.struct(distance.alias("distance"), F.col(side).alias("offer"))
+        return F.when(distance <= interval(tolerance), ranked)
+
+    def match(seekers: DataFrame) -> DataFrame:
+        placed = {"_at": F.col(row_time), "_slot": time_slot(row_time, tolerance)}
+        return (
+            union_all([seekers.withColumns(placed), offers])
+            .withColumns({"_before": neighbour(F.asc("_at")), "_after": neighbour(F.desc("_at"))})
+            .where(is_seeker)
+            .withColumn("_offer", F.least(if_near("_before"), if_near("_after"))["offer"])
+            .select(*seekers.columns, "_offer.*")
+        )
+
+    def match_once(burst: DataFrame) -> DataFrame:
+        matched = match(burst.select("_moment", key, row_time).distinct()).drop(key, row_time)
+        return burst.join(bursts.broadcast(matched), "_moment")
+
+    rows = rows.withColumn("_moment", F.concat_ws("@", F.col(row_time).cast("string"), key))
+    bursts = HotKeys.of(rows, "_moment", n_rows)
+    return bursts.apart(rows, match_once, match).drop("_moment")
+
+
+def _offers(candidates: DataFrame, key: str, time: str, tolerance: timedelta) -> DataFrame:
+    """The best candidate of each moment by slot. Slots lend their ends to their neighbours."""
+    payload = [name for name in candidates.columns if name not in (key, time)]
+    in_slot = Window.partitionBy("_slot", key).orderBy("_at")
+    slots = F.array(
         F.col("_slot"),
-        F.when(F.lag("_at").over(in_order).isNull(), F.col("_slot") - 1),
-        F.when(F.lead("_at").over(in_order).isNull(), F.col("_slot") + 1),
+        F.when(F.lag("_at").over(in_slot).isNull(), F.col("_slot") - 1),
+        F.when(F.lead("_at").over(in_slot).isNull(), F.col("_slot") + 1),
     )
-    offers = (
-        reduce_by_id(
-            candidates.withColumn("_at", F.col(candidate_time)),
-            [key, "_at"],
-            F.min(F.struct(*payload, candidate_time)).alias("_offer"),
-        )
+    best = F.min(F.struct(*payload, time)).alias("_offer")
+    return (
+        reduce_by_id(candidates.withColumn("_at", F.col(time)), [key, "_at"], best)
         .withColumn("_slot", time_slot("_at", tolerance))
-        .withColumn("_slot", lent_to)
+        .withColumn("_slot", slots)
         .withColumn("_slot", F.explode("_slot"))
-        .where(F.col("_slot").isNotNull())
-    )
-    seekers = rows.withColumns({"_at": F.col(row_time), "_slot": time_slot(row_time, tolerance)})
-
-    is_seeker = F.col("_offer").isNull()
-    neighbours = {
-        side: F.last("_offer", ignorenulls=True).over(
-            slot.orderBy(direction("_at"), is_seeker).rowsBetween(Window.unboundedPreceding, 0)
-        )
-        for side, direction in (("_before", F.asc), ("_after", F.desc))
-    }
-    ranked = []
-    for side in neighbours:
-        distance = F.abs(F.col(side)[candidate_time] - F.col("_at"))
-        choice = F.struct(distance.alias("distance"), F.col(side).alias("offer"))
-        ranked.append(F.when(distance <= interval(tolerance), choice))
-    return (
-        seekers.unionByName(offers, allowMissingColumns=True)
-        .withColumns(neighbours)
-        .where(is_seeker)
-        .withColumn("_offer", F.least(*ranked)["offer"])
-        .select(*rows.columns, "_offer.*")
+        .where(F.isnotnull("_slot"))
     )

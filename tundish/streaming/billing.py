@@ -50,7 +50,7 @@ def start_payment_matching(
     charges = payments.where(F.isnotnull("visitor_id") & (F.col("amount_cents") > 0))
     slot = time_slot(F.coalesce("hit_at", "paid_at"), tolerance)
     both = union_all([checkouts, charges.select(*_PAYMENT)]).withColumn("slot", slot)
-    seen = lake.batch_log("checkouts_and_payments")
+    seen, workspace = lake.batch_log("checkouts_and_payments"), lake.table("near_last_batch")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         extent = Observation()
@@ -60,7 +60,8 @@ def start_payment_matching(
         in_range = seen.read().where(F.col("slot").between(extent.get["first"], extent.get["last"]))
         around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
         touched = seen.read([batch_id]).select("visitor_id", around).distinct()
-        nearby = in_range.join(touched, ["visitor_id", "slot"], "semi")
+        size = workspace.replace(in_range.join(touched, touched.columns, "semi"))
+        nearby = workspace.read()
         matches = nearest_join(
             nearby.where(F.isnotnull("hit_id")).select(*_CHECKOUT),
             nearby.where(F.isnotnull("payment_id")).select(*_PAYMENT),
@@ -68,6 +69,7 @@ def start_payment_matching(
             row_time="hit_at",
             candidate_time="paid_at",
             tolerance=tolerance,
+            n_rows=size,
         )
         checkout_matches(lake).merge(matches, batch_id)
 
