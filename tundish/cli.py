@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tundish.catalog import all_jobs
 from tundish.plans.refresh import refresh
 from tundish.session import build_session
@@ -16,6 +18,9 @@ from tundish.sources.csv_files import CsvFormat
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tundish", description="Funnel and experiment analytics.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     rebuild = commands.add_parser("refresh", help="rebuild all layers from two CSV deliveries")
@@ -39,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
@@ -50,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "refresh":
         layout = CsvFormat(args.separator, multiline=not args.single_line)
-        spark = build_session(args.master)
+        spark = _session(args)
         report = refresh(spark, args.journeys, args.assignments, args.out, args.stamp, layout)
         report.show(truncate=False)
     else:
@@ -58,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if args.out and "out" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} stores no tables; use --save to keep its result")
         options = {"out": args.out} if args.out else {}
-        result = job(build_session(args.master), args.data_dir, **options)
+        result = job(_session(args), args.data_dir, **options)
         if args.save:
             result.write.parquet(args.save)
         else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tundish.funnel import EXPORT_DAY
 from tundish.journeys import read_journeys
-from tundish.operators.concurrency import side_by_side
+from tundish.operators.concurrency import on_all_cores, side_by_side
 from tundish.operators.grouping import union_all
 from tundish.plans import change_record, changes, extracts, layers, partitions, star, uploads
 from tundish.plans.layers import BRONZE, GOLD, SILVER, STAMP, GoldReport, stamped
@@ -68,7 +68,7 @@ def silver_journeys(
 ) -> DataFrame:
     """Store the journeys in bronze, and from there in silver with types, day gaps and stages."""
     lake = Lake(spark, out)
-    raw = read_input(spark, data_dir, "funnel_events")
+    raw = on_all_cores(read_input(spark, data_dir, "funnel_events"))
     lake.table(BRONZE["funnel_events"]).replace(stamped(raw, stamp))
     layers.build_silver(lake)
     return lake.table(SILVER).read()
@@ -102,7 +102,8 @@ def experiment_results(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def _build_silver_and_gold(spark: SparkSession, data_dir: str, out: str | None) -> Lake:
     lake = Lake(spark, out)
-    layers.build_silver(lake, stamped(read_input(spark, data_dir, "funnel_events"), FIRST_RUN))
+    raw = on_all_cores(read_input(spark, data_dir, "funnel_events"))
+    layers.build_silver(lake, stamped(raw, FIRST_RUN))
     sources = {
         SILVER: lake.table(SILVER).read(),
         BRONZE["ab_tests"]: read_input(spark, data_dir, "ab_tests"),
@@ -155,10 +156,14 @@ def month_backfill(
     )
 
 
+def _partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_input(spark, data_dir, "partner_uploads"))
+
+
 def upload_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the good lines of all partner files and quarantine the others."""
     lake = Lake(spark, out)
-    uploads.load_line_by_line(read_input(spark, data_dir, "partner_uploads"), lake)
+    uploads.load_line_by_line(_partner_files(spark, data_dir), lake)
     stored = (lake.table(name).read() for name in (uploads.LOADED, uploads.QUARANTINE))
     return union_all(stored).drop("raw_line")
 
@@ -166,18 +171,18 @@ def upload_ingest(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def upload_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load each partner file whole or not at all, and say why a file was refused."""
     lake = Lake(spark, out)
-    uploads.load_whole_files(read_input(spark, data_dir, "partner_uploads"), lake)
+    uploads.load_whole_files(_partner_files(spark, data_dir), lake)
     return lake.table(uploads.VERDICTS).read()
 
 
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every partner file, and which columns are unknown."""
-    return uploads.infer_columns(read_input(spark, data_dir, "partner_uploads"))
+    return uploads.infer_columns(_partner_files(spark, data_dir))
 
 
 def upload_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the journeys that each partner sent the export lacks or tells differently."""
-    files = read_input(spark, data_dir, "partner_uploads")
+    files = _partner_files(spark, data_dir)
     return uploads.compare_with_export(files, read_journeys(spark, data_dir))
 
 

@@ -108,7 +108,7 @@ def file_verdicts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
     A file is refused if it is ``empty``, was ``resent`` unchanged by the same partner, has
     ``missing_columns``, or has a ``malformed`` line or a ``bad_flag``, checked in this order. Texts
-    are compared by their SHA-256 digests, so they are never shuffled.
+    are compared by their SHA-256 digests, which are far cheaper to shuffle.
     """
     counts = lines.groupBy("upload_id").agg(
         F.count("*").alias("n_lines"),
