@@ -82,7 +82,7 @@ def dropoff_in_context(
     count, depth = F.col("count"), F.col("depth")
     left = depth < len(funnel.transitions)
     counts = journeys.groupBy(*by, funnel.depth().alias("depth")).count()
-    all_leavers = counts.agg(sum_where(left, count)).scalar()
+    all_leavers = sum_where(left, count).over(Window.partitionBy())
     segment = Window.partitionBy(*by)
     got_this_far = F.sum(count).over(segment.orderBy(depth.desc()))
     payers = sum_where(~left, count).over(segment)

@@ -9,19 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tundish.functions.clock import month_start
 from tundish.functions.rates import is_true, percent, sum_where, sums
 from tundish.funnel import EXPORT_DAY, FUNNEL
-from tundish.reports.segments import paid_counts
 
 HORIZONS = (1, 7, 14, 30, 60, 90)
 
 
-def _landed(journeys: DataFrame) -> DataFrame:
-    return journeys.where(F.col("landing_date").isNotNull())
+def _tally(groups: GroupedData, required: str, *measures: Column) -> DataFrame:
+    """The ``visitors`` and further measures of the groups whose key ``required`` is not null.
+
+    The other groups are dropped by their count. A filter on the key would be pushed below the
+    parsing of dates, and so have every date parsed twice.
+    """
+    tallied = groups.agg(F.count(required).alias("visitors"), *measures)
+    return tallied.where(F.col("visitors") > 0)
 
 
 def _days_back(by: Sequence[str], earliest: int, latest: int) -> WindowSpec:
@@ -34,16 +39,13 @@ def partner_scorecard(journeys: DataFrame) -> DataFrame:
     """Per partner and landing month: conversion, its change, best channel, biggest leak, speed."""
     days = FUNNEL.full_journey_days()
     exits = [move.name for move in FUNNEL.transitions]
-    channels = (
-        _landed(journeys)
-        .groupBy("partner_id", month_start("landing_date").alias("month"), "channel")
-        .agg(
-            F.count("*").alias("visitors"),
-            F.count_if("converted_paid").alias("paid"),
-            F.sum(days).alias("days"),
-            F.count(days).alias("timed"),
-            *(F.count_if(F.col("dropped_at") == step).alias(step) for step in exits),
-        )
+    channels = _tally(
+        journeys.groupBy("partner_id", month_start("landing_date").alias("month"), "channel"),
+        "landing_date",
+        F.count_if("converted_paid").alias("paid"),
+        F.sum(days).alias("days"),
+        F.count(days).alias("timed"),
+        *(F.count_if(F.col("dropped_at") == step).alias(step) for step in exits),
     )
     channel_order = F.struct(-F.col("paid") / F.col("visitors"), F.isnull("channel"), "channel")
     leaks = (
@@ -92,11 +94,10 @@ def cohort_curves(
             for days in horizons
         )
     )
+    week = F.trunc("landing_date", "week").alias("cohort_week")
+    cohorts = journeys.withColumns(delays).groupBy("channel", week)
     return (
-        _landed(journeys)
-        .withColumns(delays)
-        .groupBy("channel", F.trunc("landing_date", "week").alias("cohort_week"))
-        .agg(F.count("*").alias("visitors"), curve.alias("curve"))
+        _tally(cohorts, "landing_date", curve.alias("curve"))
         .select("*", F.inline("curve"))
         .select(
             "channel",
@@ -121,7 +122,9 @@ def trailing_conversion(
         span = _days_back(by, days - 1, 0)
         traffic[f"visitors_{days}d"] = visitors = F.sum("visitors").over(span)
         rates[f"conversion_{days}d_pct"] = percent(F.sum("paid").over(span), visitors)
-    return paid_counts(_landed(journeys), *by, "landing_date").withColumns(traffic | rates)
+    paid = F.count_if("converted_paid").alias("paid")
+    daily = _tally(journeys.groupBy(*by, "landing_date"), "landing_date", paid)
+    return daily.withColumns(traffic | rates)
 
 
 def signup_anomalies(
@@ -145,10 +148,9 @@ def signup_anomalies(
         .when(z > z_limit, "spike")
         .otherwise("normal")
     )
+    signups = F.count_if("signed_up").alias("signups")
     return (
-        _landed(journeys)
-        .groupBy(*by, "landing_date")
-        .agg(F.count("*").alias("visitors"), F.count_if("signed_up").alias("signups"))
+        _tally(journeys.groupBy(*by, "landing_date"), "landing_date", signups)
         .withColumns(
             {
                 "signup_rate": F.col("signups") / F.col("visitors"),
@@ -171,17 +173,17 @@ def open_trials(
     """
     until_paid = F.when(F.col("converted_paid"), F.datediff("paid_date", "trial_date"))
     age, last_age = F.col("age"), F.col("last_age")
+    alike = journeys.where("started_trial").groupBy(
+        *by, "trial_date", (F.least(until_paid, F.lit(trial_days)) - 1).alias("last_age")
+    )
     return (
-        journeys.where("started_trial")
-        .groupBy(*by, "trial_date", (F.least(until_paid, F.lit(trial_days)) - 1).alias("last_age"))
-        .count()
-        .where(F.col("trial_date").isNotNull() & (last_age >= 0))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), last_age)))
+        _tally(alike, "trial_date")
+        .withColumn("age", F.explode(F.when(last_age >= 0, F.sequence(F.lit(0), last_age))))
         .groupBy(*by, F.date_add("trial_date", age).alias("day"))
         .agg(
-            F.sum("count").alias("n_open"),
-            sum_where(age == 0, "count").alias("n_started"),
-            sum_where(age == last_age, "count").alias("n_last_day"),
+            F.sum("visitors").alias("n_open"),
+            sum_where(age == 0, "visitors").alias("n_started"),
+            sum_where(age == last_age, "visitors").alias("n_last_day"),
         )
     )
 
@@ -200,11 +202,10 @@ def payment_survival(
     days = F.datediff(F.when(has_paid, paid_on).otherwise(as_of), landing).cast("long")
     group = Window.partitionBy(*by)
     unpaid = F.product(1 - F.col("n_paid") / F.col("at_risk")).over(group.orderBy("days"))
+    watched = journeys.withColumn("days", F.when((landing <= as_of) & usable, days))
     return (
-        journeys.where((landing <= as_of) & usable)
-        .groupBy(*by, days.alias("days"))
-        .agg(F.count("*").alias("ending"), F.count_if(has_paid).alias("n_paid"))
-        .withColumn("at_risk", F.sum("ending").over(group.orderBy(F.desc("days"))))
+        _tally(watched.groupBy(*by, "days"), "days", F.count_if(has_paid).alias("n_paid"))
+        .withColumn("at_risk", F.sum("visitors").over(group.orderBy(F.desc("days"))))
         .where(F.col("n_paid") > 0)
         .select(*by, "days", "at_risk", "n_paid", (1 - unpaid).alias("paid_share"))
     )
