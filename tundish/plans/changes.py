@@ -18,7 +18,7 @@ from tundish.operators.grouping import last_per_id, reduce_by_id, union_all, wit
 from tundish.operators.sequences import periods
 from tundish.reports.conversion import OVERVIEW_KEYS
 from tundish.sources.inputs import JOURNEY_COLUMNS
-from tundish.sources.lake import Lake
+from tundish.sources.lake import Lake, MergedTable
 
 VERSION = ("changed_at", "change_id")
 BOOKKEEPING = ("event_id", *VERSION, "is_deleted")
@@ -48,6 +48,20 @@ def newest(versions: DataFrame) -> DataFrame:
     return last_per_id(versions, "event_id", VERSION)
 
 
+def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The current versions, from each journey's ``stored`` one and any that ``arrived``.
+
+    The stored rows only pass an anti-join on the id, so few changes do not make Spark shuffle them.
+    """
+    version = F.struct(*VERSION)
+    rivals = stored.where(F.isnotnull("change_id")).select(
+        F.col("event_id").alias("rival_id"), version.alias("rival")
+    )
+    is_outdone = (F.col("event_id") == F.col("rival_id")) & (version <= F.col("rival"))
+    news = newest(arrived).join(rivals, is_outdone, "anti")
+    return stored.join(news, "event_id", "anti").unionByName(news)
+
+
 def remaining(current: DataFrame) -> DataFrame:
     """The journeys that are not erased, each with the ``change_id`` that last touched it."""
     return current.where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
@@ -58,17 +72,15 @@ def apply_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
 
     A filter on the result reaches the scan of the export, so a small part of it is cheap to get.
     """
-    winners = newest(changed_versions(changes))
     exported = exported_versions(without_copies(raw, *JOURNEY_COLUMNS))
-    untouched = exported.join(changes.select("event_id").distinct(), "event_id", "anti")
-    return remaining(untouched.unionByName(winners))
+    return remaining(upsert(exported, changed_versions(changes)))
 
 
 class JourneyTable:
     """The stored silver journeys, one per ``event_id``, kept current from the change feed."""
 
     def __init__(self, lake: Lake, name: str = "silver_journeys") -> None:
-        self.versions = lake.merged_table(name, newest)
+        self.versions = MergedTable(lake, name, newest, overlay=upsert)
 
     def start(self, raw: DataFrame) -> None:
         """Begin anew from a journey export."""

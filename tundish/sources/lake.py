@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,11 +104,12 @@ class Table(_Folders):
         version = current.version + 1 if current else 0
         return self._write(rows, self._folder(version), version, label)
 
-    def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. They outlast one replacement."""
+        commit = commit or self.current()
+        if commit is None:
             raise FileNotFoundError(f"{self.path} holds no complete table")
-        return self._read(current, [self._folder(current.version)])
+        return self._read(commit, [self._folder(commit.version)])
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return what is now stored."""
@@ -163,14 +164,23 @@ class MergedTable:
 
     ``fold`` reduces rows to one per key and must accept its own output. A merge only appends the
     batch, so it costs the size of the batch and not of the table. Reading folds the base with the
-    batches since, and once ``max_pending`` of them have gathered they become the new base.
+    batches since, and once ``max_pending`` of them have gathered they become the new base. For a
+    large base, ``overlay(base, batches)`` can give the same rows by a cheaper way.
     """
 
-    def __init__(self, lake: Lake, name: str, fold: Transform, max_pending: int = 16) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        fold: Transform,
+        overlay: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        max_pending: int = 16,
+    ) -> None:
         self.base = lake.table(f"{name}/base")
         self.batches = lake.batch_log(f"{name}/batches")
         self.max_pending = max_pending
         self._fold = fold
+        self._overlay = overlay
 
     def start(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
@@ -189,15 +199,19 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        if self._pending(self.base.current()):
-            return self._fold(self.unfolded())
-        return self.base.read()
+        base = self.base.current()
+        pending = self._pending(base)
+        if not pending:
+            return self.base.read(base)
+        if base and self._overlay:
+            return self._overlay(self.base.read(base), self.batches.read(pending))
+        return self._fold(self.unfolded())
 
     def unfolded(self, through: int | None = None) -> DataFrame:
         """The stored rows up to a batch, for callers that narrow them down before folding."""
         base = self.base.current()
         pending = [n for n in self._pending(base) if through is None or n <= through]
-        parts = [self.base.read()] if base or not pending else []
+        parts = [self.base.read(base)] if base or not pending else []
         if pending:
             parts.append(self.batches.read(pending))
         return union_all(parts)
