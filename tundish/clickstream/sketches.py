@@ -12,7 +12,6 @@ from tundish.clickstream.hits import STEP_TIMES, is_hit, usable_hits
 from tundish.functions.clock import seconds_between
 from tundish.funnel import FUNNEL
 from tundish.operators.grouping import by_dimension, without_copies
-from tundish.sources.scratch import materialized
 
 # Sketch sizes as powers of two, with standard errors of about 0.8% and 0.4%.
 _HLL_BITS = 14
@@ -20,6 +19,7 @@ _THETA_BITS = 16
 # Quantiles are right to within one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 _PARTITIONS_PER_MERGE = 256
+_GRID_WIDTH = 8
 
 
 def daily_visitor_sketches(hits: DataFrame) -> DataFrame:
@@ -74,23 +74,22 @@ def duration_quantiles(journeys: DataFrame, percentiles: Sequence[int] = (50, 90
 def audience_overlap(hits: DataFrame) -> DataFrame:
     """The visitors that each two channels reach together, and those that both of them reach.
 
-    The log is reduced to one theta sketch per channel. Only those are paired, once per result row.
+    The log is reduced to one theta sketch per channel, and only those are paired, once per result
+    row. Each pair meets in one cell of a grid, where a channel has a row and a column by its hash.
     """
-    audiences = materialized(
+    audiences = (
         hits.where(is_hit("visit") & F.isnotnull("visitor_id") & F.isnotnull("channel"))
         .groupBy("channel")
-        .agg(F.theta_sketch_agg(_never_empty("visitor_id"), _THETA_BITS).alias("audience"))
-        .withColumn("place", F.row_number().over(Window.orderBy("channel")))
-    )
-    earlier = audiences.toDF("channel_a", "a", "place_a")
-    later = (
-        audiences.toDF("channel_b", "b", "place_b")
-        .where(F.col("place_b") > 1)
-        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
+        .agg(F.theta_sketch_agg(_never_empty("visitor_id"), _THETA_BITS))
     )
+    own = F.pmod(F.hash("channel"), F.lit(_GRID_WIDTH))
+    every = F.explode(F.sequence(F.lit(0), F.lit(_GRID_WIDTH - 1)))
+    first = audiences.select("*", own, every).toDF("channel_a", "a", "row", "column")
+    second = audiences.select("*", every, own).toDF("channel_b", "b", "row", "column")
+    pairs = first.join(second, ["row", "column"]).where(F.col("channel_a") < F.col("channel_b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return earlier.join(later, "place_a").select(
+    return pairs.select(
         "channel_a", "channel_b", either.alias("n_either"), F.least(both, either).alias("n_both")
     )
 

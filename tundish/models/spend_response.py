@@ -167,6 +167,7 @@ def propose_budget(curves: DataFrame) -> DataFrame:
     lowest, step = now * (1 - MAX_SHIFT), now * (2 * MAX_SHIFT / BUDGET_STEPS)
     start = lowest + step * F.col("step_no")
     worth = F.try_divide(payers(start + step) - payers(start), step)
+    # There are only BUDGET_STEPS rows per channel to put in order.
     by_worth = Window.orderBy(worth.desc(), "step_no", "channel")
     all_steps = by_worth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spare = F.sum(step).over(all_steps) / 2 - F.sum(step).over(by_worth) + step

@@ -54,6 +54,7 @@ def batch_quality(record: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("batch_date")
         .agg(F.count("*").alias("n_new_journeys"))
     )
+    # One row per day is left, so the running total can be taken in one task.
     return (
         batches.join(newcomers, "batch_date", "left")
         .fillna(0, "n_new_journeys")
