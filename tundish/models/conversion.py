@@ -35,7 +35,9 @@ def odds_ratios(journeys: DataFrame, penalty: float = 0.001) -> DataFrame:
     paid = is_true("converted_paid").alias("paid")
     unique = without_copies(journeys, "event_id", *DIMENSIONS, paid)
     cells = materialized(unique.groupBy(*DIMENSIONS, "paid").agg(F.count("*").alias("n_journeys")))
-    model = fit_chance(cells, traits(*DIMENSIONS), "paid", lambda _: penalty, weight="n_journeys")
+    model = fit_chance(
+        cells, traits(*DIMENSIONS), "paid", lambda _: penalty, weight="n_journeys", tolerance=1e-7
+    )
     values = by_dimension(cells, DIMENSIONS, "n_journeys").groupBy("dimension", "value")
     values = values.agg(*sums("n_journeys"))
     if model.weights is None:

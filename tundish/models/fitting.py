@@ -86,17 +86,19 @@ def fit_chance(
     label: str,
     penalty: Penalty = EFFECT_PRIOR,
     weight: str | None = None,
+    tolerance: float = 1e-5,
 ) -> TraitModel:
     """Logistic regression of a boolean label. A row stands for ``weight`` rows, if that is given.
 
     It minimises the mean log loss plus half the penalty times the sum of squared weights. The
-    intercept is free.
+    intercept is free. Predictions settle long before single weights do, so only a caller that
+    reports the weights needs a finer ``tolerance``.
     """
     target = F.col(label).cast("double").alias("target")
     cells = rows.groupBy(F.array(*inputs).alias("traits"), target).agg(
         F.sum(weight or F.lit(1)).alias("count")
     )
-    return _fit(cells, LogisticRegression(family="binomial", maxIter=500, tol=1e-7), penalty)
+    return _fit(cells, LogisticRegression(family="binomial", maxIter=500, tol=tolerance), penalty)
 
 
 def fit_mean(

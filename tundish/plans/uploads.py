@@ -149,7 +149,7 @@ def load_whole_files(uploads: DataFrame, lake: Lake) -> None:
 
 
 def infer_columns(uploads: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column of each file, judged on its well-formed lines.
+    """The narrowest type that fits each column of each file, going by its well-formed lines.
 
     ``is_extra`` marks columns that the journey export does not have.
     """

@@ -7,15 +7,13 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tundish.functions import ColumnOrName
-from tundish.functions.clock import moment_of, seconds_between
+from tundish.functions.clock import moment_of
 from tundish.functions.hashing import uniform_draw
 from tundish.operators.concurrency import on_all_cores, side_by_side
 from tundish.sources.csv_files import write_csv
@@ -36,21 +34,31 @@ def deliver_as_csv(lake: Lake, data_dir: str, *tables: str) -> list[str]:
 
 
 def arrival_batches(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> list[DataFrame]:
-    """Cut rows into ``count`` batches that cover equal, consecutive spans of a non-null time."""
-    first, span = _extent(rows, arrival)
-    cuts = (moment_of(first + span * n / count) for n in range(1, count))
+    """Cut rows into ``count`` batches of about equal size, in the order of a non-null time."""
+    cuts = _cuts(rows, arrival, count)
     passed = [F.lit(True), *(arrival > cut for cut in cuts), F.lit(False)]
     return [rows.where(began & ~ended) for began, ended in pairwise(passed)]
 
 
-def _extent(rows: DataFrame, arrival: ColumnOrName) -> tuple[date, timedelta]:
-    """The first arrival, and the time from it to the last."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    return (first, last - first) if first else (date.min, timedelta())
+def _cuts(rows: DataFrame, arrival: Column, count: int) -> list[Column]:
+    """The last time of each batch but the final one."""
+    shares = [n / count for n in range(1, count)]
+    (cuts,) = rows.agg(F.percentile_approx(arrival, shares, accuracy=50 * count)).first()
+    return [moment_of(cut) for cut in cuts or [None] * len(shares)]
+
+
+def _cuts_passed(arrival: Column, cuts: list[Column], known: int = 0) -> Column:
+    """The number of sorted cuts that lie before ``arrival``, found by halving."""
+    if not cuts:
+        return F.lit(known)
+    middle = len(cuts) // 2
+    later = _cuts_passed(arrival, cuts[middle + 1 :], known + middle + 1)
+    earlier = _cuts_passed(arrival, cuts[:middle], known)
+    return F.when(arrival > cuts[middle], later).otherwise(earlier)
 
 
 class Replay:
-    """Lands an input table in an inbox folder, one delivery at a time.
+    """Copies an input table into deliveries, and lands them in an inbox folder one at a time.
 
     Deliveries follow the column ``arrival``; without one, rows are dealt out by a hash. A larger
     table is cut into more of them, so that a micro-batch does not grow with the table.
@@ -66,11 +74,9 @@ class Replay:
         self.size = Files(lake.spark, data_dir).size(input_path(data_dir, table))
         count = max(DELIVERIES, math.ceil(self.size / DELIVERY_BYTES))
         if arrival is None:
-            progress = uniform_draw(rows.columns[0], 0, "delivery")
+            delivery = F.floor(uniform_draw(rows.columns[0], 0, "delivery") * count)
         else:
-            first, span = _extent(rows, arrival)
-            progress = seconds_between(moment_of(first), arrival) / (span.total_seconds() or 1)
-        delivery = F.least(F.floor(progress * count), F.lit(count - 1))
+            delivery = _cuts_passed(F.col(arrival), _cuts(rows, F.col(arrival), count))
         waiting = lake.path(f"waiting/{table}")
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
         folders = self._files.glob(f"{waiting}/delivery=*")

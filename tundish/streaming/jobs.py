@@ -26,9 +26,9 @@ def _run(start: Callable[..., StreamingQuery], lake: Lake, *inputs: Replay) -> N
 
 
 def _run_with_state(start: Callable[..., StreamingQuery], lake: Lake, replay: Replay) -> None:
-    """Size the state to the input: a partition per MB until all cores work, then per 128 MB."""
-    megabytes = (replay.size >> 20) + 1
-    partitions = max(min(megabytes, lake.spark.sparkContext.defaultParallelism), megabytes // 128)
+    """Give the state a partition per 128 KB of input until all cores work, then per 128 MB."""
+    cores = lake.spark.sparkContext.defaultParallelism
+    partitions = max(1, min(replay.size // (128 << 10), cores), replay.size // (128 << 20))
     _run(partial(start, state_partitions=partitions), lake, replay)
 
 
