@@ -42,7 +42,8 @@ def start_experiment_monitor(
     def publish(counts: DataFrame, _: int) -> None:
         published = lake.table(LIVE_EXPERIMENTS).store(standings(counts, experiments))
         for test in published.where(F.col("status") == "harmful").toLocalIterator():
-            log.warning("team %s: %s does harm (z = %.2f)", test.owner_team, test.test_name, test.z)
+            team = test.owner_team or "unknown"
+            log.warning("team %s: %s does harm (z = %.2f)", team, test.test_name, test.z)
 
     # Tasks count on their own, and the state is one row per test.
     return start_query(
