@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame, query
-from tundish.experiments import assignment, inference, jobs
+from tundish.experiments import assignment, inference, jobs, participants, proportions
+from tundish.experiments.arms import ARM_COUNTS
 from tundish.sources.inputs import read_input
 
 
@@ -117,6 +118,20 @@ def test_win_probabilities_for_extreme_and_many_arms(spark):
     assert_agrees_with_simulation(as_tuples(inference.chance_of_best(frame(spark, schema, rows))))
 
 
+def test_daily_looks_rarely_stop_a_test_without_an_effect(spark):
+    draw, rows = np.random.default_rng(0), []
+    for number, lift in enumerate([0.0] * 300 + [0.03] * 20):
+        wins = draw.binomial(200, [0.1, 0.1 + lift], (60, 2)).cumsum(0).tolist()
+        rows += [(number, day, 200 * day, 200 * day, *won) for day, won in enumerate(wins, 1)]
+    schema = ", ".join(f"{name} int" for name in ("test_name", "day", *ARM_COUNTS))
+    daily = frame(spark, schema, rows).withColumns(
+        {"lift_pp": proportions.lift() * 100, "z": proportions.pooled_z()}
+    )
+    stopped = participants.stopping_days(daily).dropna().toArrow()["test_name"].to_numpy()
+    assert (stopped < 300).sum() <= 0.05 * 300
+    assert (stopped >= 300).sum() == 20
+
+
 def test_nobody_can_be_assigned_without_a_test(spark, sample):
     journeys, tests = (read_input(spark, sample, name) for name in ("funnel_events", "experiments"))
     with pytest.raises(ValueError, match="no test is registered"):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame
 from tundish.sources.csv_files import CsvFormat, read_csv, write_csv
+from tundish.sources.inputs import read_input
 from tundish.sources.lake import MergedTable
 from tundish.sources.replay import Replay, arrival_batches
 from tundish.sources.scratch import scratch_folder, shared_folder
@@ -106,3 +108,15 @@ def test_replay_makes_three_deliveries_and_refuses_a_used_inbox(lake, sample):
     assert [replay.deliver_next() for _ in range(4)] == [True, True, True, False]
     with pytest.raises(FileExistsError):
         Replay(lake, sample, "payments")
+
+
+def test_larger_table_is_replayed_in_more_deliveries(spark, lake, sample, monkeypatch):
+    monkeypatch.setattr("tundish.sources.replay.DELIVERY_BYTES", 5000)
+    replay = Replay(lake, sample, "payments", arrival="paid_at")
+    spans = []
+    while replay.deliver_next():
+        landed = spark.read.parquet(lake.path(f"inbox/payments/delivery-{len(spans)}"))
+        spans.append(landed.agg(F.min("paid_at"), F.max("paid_at"), F.count("*")).first())
+    assert len(spans) > 3
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+    assert sum(span[2] for span in spans) == read_input(spark, sample, "payments").count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tundish.clickstream.hits import STEP_TIMES, is_hit, usable_hits
 from tundish.functions.clock import seconds_between
 from tundish.funnel import FUNNEL
-from tundish.operators.grouping import by_dimension, without_copies
+from tundish.operators.grouping import by_dimension, reduce_by_id, without_copies
 
 # Sketch sizes as powers of two, with standard errors of about 0.8% and 0.4%.
 _HLL_BITS = 14
@@ -25,18 +25,17 @@ _GRID_WIDTH = 8
 def daily_visitor_sketches(hits: DataFrame) -> DataFrame:
     """The exact hits and a HyperLogLog sketch of the ``visitors`` of each partner and day."""
     day = F.col("hit_at").cast("date").alias("day")
-    return (
-        without_copies(usable_hits(hits), "hit_id", "visitor_id", "partner_id", day)
-        .groupBy("partner_id", "day")
-        .agg(
-            F.count("*").alias("n_hits"),
-            F.hll_sketch_agg(_never_empty("visitor_id"), _HLL_BITS).alias("visitors"),
-        )
+    visitor = _hashed("visitor_id").alias("visitor")
+    return reduce_by_id(
+        without_copies(usable_hits(hits), "hit_id", visitor, "partner_id", day),
+        ["partner_id", "day"],
+        F.count("*").alias("n_hits"),
+        F.hll_sketch_agg("visitor", _HLL_BITS).alias("visitors"),
     )
 
 
-def _never_empty(name: str) -> Column:
-    """A stand-in for an id. Sketches would skip the id itself if it were an empty text."""
+def _hashed(name: str) -> Column:
+    """A short stand-in for an id. Sketches would skip the id itself if it were an empty text."""
     return F.xxhash64(name)
 
 
@@ -80,7 +79,7 @@ def audience_overlap(hits: DataFrame) -> DataFrame:
     audiences = (
         hits.where(is_hit("visit") & F.isnotnull("visitor_id") & F.isnotnull("channel"))
         .groupBy("channel")
-        .agg(F.theta_sketch_agg(_never_empty("visitor_id"), _THETA_BITS))
+        .agg(F.theta_sketch_agg(_hashed("visitor_id"), _THETA_BITS))
     )
     own = F.pmod(F.hash("channel"), F.lit(_GRID_WIDTH))
     every = F.explode(F.sequence(F.lit(0), F.lit(_GRID_WIDTH - 1)))

@@ -95,6 +95,11 @@ def cumulative_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return participants.lift_over_time(_assignments(spark, data_dir), journeys)
 
 
+def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each test could have been stopped, with a p-value that allows for looking every day."""
+    return participants.stopping_days(cumulative_lift(spark, data_dir))
+
+
 def experiment_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each treatment raises revenue per participant, refunds included."""
     payments = read_input(spark, data_dir, "payments")

@@ -125,6 +125,34 @@ def lift_over_time(assignments: DataFrame, journeys: DataFrame) -> DataFrame:
     )
 
 
+def stopping_days(
+    daily: DataFrame, alpha: float = 0.05, typical_lift: float = 0.02, min_arm: int = 100
+) -> DataFrame:
+    """The first day on which each test could have been stopped, from its :func:`lift_over_time`.
+
+    A z-test that is looked at every day turns significant by chance far more often than ``alpha``.
+    The mixture sequential probability ratio test (Johari et al., 2017) keeps that promise however
+    often one looks, and is quickest for lifts near ``typical_lift``. A day counts as a look once
+    both arms have ``min_arm`` participants; a test that never gets there has no stopping day.
+    """
+    variance = proportions.standard_error_at(proportions.pooled_rate()) ** 2
+    learnt = typical_lift**2 / (variance + typical_lift**2)
+    is_look = F.isnotnull("z") & (F.least(*ARM_SIZES) >= min_arm)
+    ratio = F.try_divide(F.exp(-learnt * F.col("z") ** 2 / 2), F.sqrt(1 - learnt))
+    p_today = F.col("p_today")
+    stop = F.min(F.when(p_today < alpha, F.struct("day", "lift_pp")))
+    return (
+        daily.withColumn("p_today", F.when(is_look, ratio))
+        .groupBy("test_name")
+        .agg(
+            F.count(p_today).alias("n_looks"),
+            F.least(F.min(p_today), F.lit(1.0)).alias("always_valid_p"),
+            stop["day"].alias("stop_day"),
+            stop["lift_pp"].alias("lift_at_stop_pp"),
+        )
+    )
+
+
 def overlap_lift(assignments: DataFrame) -> DataFrame:
     """Each test's lift among the visitors that it shares with each arm of another test.
 

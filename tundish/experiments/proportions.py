@@ -1,6 +1,6 @@
 """Two-proportion statistics, as expressions over the columns of ``arm_counts``.
 
-All of them are null while an arm is empty.
+Those that compare the arms are null while one of them is empty.
 """
 
 from __future__ import annotations
@@ -45,13 +45,17 @@ def standard_error_at(chance: Column) -> Column:
     return F.sqrt(outcome_variance(chance) * scale)
 
 
-def pooled_z() -> Column:
-    """The z statistic without continuity correction; also null if all or none converted."""
-    pooled = F.try_divide(
+def pooled_rate() -> Column:
+    """The conversion rate of both arms together."""
+    return F.try_divide(
         F.col("control_converted") + F.col("treatment_converted"),
         F.col("control_n") + F.col("treatment_n"),
     )
-    return F.try_divide(lift(), standard_error_at(pooled))
+
+
+def pooled_z() -> Column:
+    """The z statistic without continuity correction; also null if all or none converted."""
+    return F.try_divide(lift(), standard_error_at(pooled_rate()))
 
 
 def p_value(z: str) -> Column:

@@ -1,8 +1,8 @@
 """The streaming jobs, run over the history in a folder of input tables.
 
-Each input lands in three or more deliveries. The job is started for every delivery and stops when
-it has caught up, as a scheduled job would, so every run but the first resumes from the checkpoint.
-Tables and checkpoints go to ``out``, by default a scratch folder.
+Each input is cut into three or more deliveries. The job is started for every delivery and stops
+when it has caught up, as a scheduled job would, so every run but the first resumes from the
+checkpoint. Tables and checkpoints go to ``out``, by default a scratch folder.
 """
 
 from __future__ import annotations
