@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while remaining != 0:
         merged = materialized(_choose_leaders(edges, len(merges), edges_per_chunk))
         merges.append(merged)
-        edges, remaining = materialized_with_count(_contract(edges, merged, remaining))
+        edges, remaining = materialized_with_count(_between_leaders(edges, merged, remaining))
 
     components = merges.pop()
     while merges:
@@ -80,7 +80,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, n_edges: int | None) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame, n_edges: int | None) -> DataFrame:
     """The distinct edges between different leaders."""
     moved = edges
     for end in ("a", "b"):

@@ -17,6 +17,7 @@ from tundish.clickstream.hits import usable_hits
 from tundish.functions.clock import time_slot
 from tundish.operators.grouping import first_by, reduce_by_id, union_all
 from tundish.operators.nearest import nearest_join
+from tundish.operators.skew import lookup
 from tundish.sources.lake import Lake, MergedTable
 from tundish.streaming.running import start_query
 
@@ -35,6 +36,14 @@ def _nearest_so_far(matches: DataFrame) -> DataFrame:
     return reduce_by_id(matches, ["hit_id"], best.alias("best")).select("hit_id", "best.*")
 
 
+def _around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows that lie in or beside a slot in which their visitor has a new row."""
+    place = F.concat_ws("@", F.col("slot").cast("string"), "visitor_id").alias("place")
+    beside = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+    touched = arrived.withColumn("slot", beside).select(place).distinct()
+    return lookup(stored.select("*", place), touched, "place").drop("place")
+
+
 def start_payment_matching(
     hits: DataFrame,
     payments: DataFrame,
@@ -58,9 +67,7 @@ def start_payment_matching(
         seen.append(batch.distinct().observe(extent, *ends), batch_id)
         # The range lets the scan skip the files of other times.
         in_range = seen.read().where(F.col("slot").between(extent.get["first"], extent.get["last"]))
-        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        touched = seen.read([batch_id]).select("visitor_id", around).distinct()
-        size = workspace.replace(in_range.join(touched, touched.columns, "semi"))
+        size = workspace.replace(_around(in_range, seen.read([batch_id])))
         nearby = workspace.read()
         matches = nearest_join(
             nearby.where(F.isnotnull("hit_id")).select(*_CHECKOUT),
