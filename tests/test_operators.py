@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import groupby, pairwise
 
 import pytest
@@ -131,8 +132,10 @@ def test_periods_are_merged_and_numbered_across_slices(spark):
     assert_same_rows(sequences.periods(versions, "key", "at", "version", "value"), expected)
 
 
-@pytest.mark.parametrize("edges_per_chunk", [1, 1000])
-def test_components_of_a_chain_a_hub_a_ring_and_a_loner(spark, edges_per_chunk):
+@pytest.mark.parametrize(
+    "leaders", [None, partial(graphs.first_in_chunk, edges_per_chunk=3), graphs.first_neighbour]
+)
+def test_components_of_a_chain_a_hub_a_ring_and_a_loner(spark, leaders):
     edges = [
         *((f"chain{n}", f"chain{n + 1}") for n in range(150)),
         *((f"hub{n}", "hub") for n in range(150)),
@@ -141,7 +144,7 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_loner(spark, edges_per_chunk):
     ]
     random.Random(7).shuffle(edges)
     graph = frame(spark, "a string, b string", edges)
-    labels = as_tuples(graphs.connected_components(graph, edges_per_chunk))
+    labels = as_tuples(graphs.connected_components(graph, leaders))
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     assert all(node[0] == component[0] for node, component in labels)
     assert len({component for _, component in labels}) == 4

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +18,23 @@ from tundish.sources.scratch import materialized, materialized_with_count
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, leaders: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """Label each ``node`` of an undirected graph with an arbitrary node of its ``component``.
 
-    ``edges`` has the non-null text columns ``a`` and ``b``; a loop stands for a lone node.
+    ``edges`` has the non-null columns ``a`` and ``b``, of one type; a loop stands for a lone node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass the nodes get a
-    new random order, each is merged into the first node that it is seen to be connected to, and
-    the edges are rewritten. Finished components drop out, so the passes get cheaper quickly.
+    new order, each is merged into the first node that it is seen to be connected to, and the edges
+    are rewritten. Finished components drop out, so the passes get cheaper quickly. ``leaders``
+    finds those first nodes for the edges and the number of a pass: :func:`first_in_chunk` by
+    default, or :func:`first_neighbour`, which needs more passes but no Python workers.
     """
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
-        merged = materialized(_choose_leaders(edges, len(merges), edges_per_chunk))
+        merged = materialized((leaders or first_in_chunk)(edges, len(merges)))
         merges.append(merged)
         edges, remaining = materialized_with_count(_between_leaders(edges, merged, remaining))
 
@@ -41,7 +45,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def first_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each node the first among itself and its neighbours.
+
+    Even passes take the nodes in their own order, which folds a star around a small node at once.
+    Odd passes take them in random order, which is what shortens long chains.
+    """
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    near = ends.select("node", F.explode(F.array("a", "b")).alias("leader"))
+    order = F.xxhash64(F.lit(seed), "leader") if seed % 2 else F.col("leader")
+    return near.groupBy("node").agg(F.min_by("leader", order).alias("leader"))
+
+
+def first_in_chunk(
+    edges: DataFrame, seed: int, edges_per_chunk: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """Give each node the first node that is connected to it within one chunk of edges.
 
     Chunks are cut from the partitions as they lie, which works like a map-side combine: a node
@@ -72,9 +90,10 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFr
         if chunk:
             yield from propose(chunk)
 
+    kind = edges.schema["a"].dataType.simpleString()
     proposed = edges.withColumns(
         {f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    ).mapInArrow(propose_by_chunk, "node string, leader string, draw long")
+    ).mapInArrow(propose_by_chunk, f"node {kind}, leader {kind}, draw long")
     return reduce_by_id(
         proposed, ["node"], F.min(F.struct("draw", "leader"))["leader"].alias("leader")
     )

@@ -16,7 +16,9 @@ from tundish.operators import Transform
 
 HOT_ROWS_SETTING = "spark.tundish.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 20_000
+
+# A hot key also holds this share of its table, so there cannot be more than 20,000 of them.
+HOT_SHARE = 1 / 20_000
 
 # A key at the limit is expected this often in the probe, so one of twice the size cannot hide.
 _PROBE_HITS = 200
@@ -38,16 +40,17 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> HotKeys:
         """Estimate the sizes of the keys with a probe of that one column.
 
-        ``rows`` should be a plain scan. It is not read at all if ``n_rows`` shows it to be small.
-        Only the ``MAX_HOT_KEYS`` largest are kept; any other key has a negligible share.
+        ``rows`` should be a plain scan. It is counted unless ``n_rows`` is known, and not probed
+        if it is too small to have a hot key.
         """
-        limit = hot_rows(rows.sparkSession)
-        if n_rows is not None and n_rows < limit:
+        n_rows = rows.count() if n_rows is None else n_rows
+        limit = max(hot_rows(rows.sparkSession), n_rows * HOT_SHARE)
+        if n_rows < limit:
             return cls(key)
         share = min(1.0, _PROBE_HITS / limit)
         sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        largest = sizes.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
-        return cls(key, tuple(row[0] for row in largest.take(MAX_HOT_KEYS)))
+        hot = sizes.where(F.col("count") >= limit * share)
+        return cls(key, tuple(row[0] for row in hot.collect()))
 
     def apart(
         self, rows: DataFrame, hot: Transform, ordinary: Transform = lambda unchanged: unchanged
@@ -59,7 +62,7 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
     def broadcast(self, table: DataFrame) -> DataFrame:
-        """The hot part of a table with one row per key: ``MAX_HOT_KEYS`` rows at most."""
+        """The hot part of a table with one row per key, which ``HOT_SHARE`` keeps small."""
         return F.broadcast(table.where(self._is_hot()))
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
