@@ -4,8 +4,11 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, corpus, edit_distance, prose, smallest_linked
+from tests.support import frame
+from tundish.llm.edit_distance import within_edits
 from tundish.llm.line_dedup import LineMatch, distinct_lines, remove_repeated_lines
 from tundish.llm.pigeonhole import block_masks
 
@@ -71,8 +74,19 @@ def test_groups_are_those_of_all_candidate_pairs(spark):
     assert found == brute_force(texts, match)
 
 
-def test_fingerprints_are_right_in_lanes_of_every_width(spark):
-    sizes = (1, 2, 3, 254, 255, 256, 65_535, 65_536)
+def test_fingerprints_are_right_for_lines_of_every_size(spark):
+    sizes = (1, 2, 3, 254, 255, 256, 32_767, 32_768, 65_535, 65_536)
     lines = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
     found = distinct_lines(corpus(spark, lines)).orderBy("place").collect()
     assert [row.fingerprint % 2**64 for row in found] == list(map(fingerprint, lines))
+
+
+def test_shortcuts_never_change_the_verdict_on_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr("tundish.llm.edit_distance.PIECE_CHARACTERS", 4)
+    rng, rows = random.Random(15), []
+    for _ in range(3_000):
+        a, b, head, tail = ("".join(rng.choices("aé ", k=rng.randrange(9))) for _ in range(4))
+        rows.append((head + a + tail, head + b + tail, rng.randrange(7)))
+    pairs = frame(spark, "a string, b string, allowed int", rows)
+    for row in within_edits(pairs, "a", "b", F.col("allowed")).collect():
+        assert row.is_within == (edit_distance(row.a, row.b) <= row.allowed), row

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tundish.llm.corpus import documents, key_list
+from tundish.llm.edit_distance import within_edits
 from tundish.llm.pigeonhole import bucket_of, differing_bits, each_mask
 from tundish.operators.graphs import connected_components, first_neighbour
 from tundish.operators.skew import HotKeys, lookup
@@ -63,44 +64,61 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     docs = documents(docs)
     lines = materialized(distinct_lines(docs))
     members = materialized(_bucket_members(lines, match))
-    texts = materialized(_texts_at(docs, members.select("place").distinct()))
+    texts = materialized(_texts_at(docs, members.select("doc_id", "place").distinct()))
 
     near_leaders = _verified(_with_leaders(members, match), texts, match)
     labelled = _merged(members.withColumn("label", F.col("place")), near_leaders)
     labelled = _merged(labelled, _verified(_across_labels(labelled, match), texts, match))
 
-    alone = lines.select("place").join(key_list(texts.select("place")), "place", "left_anti")
-    firsts = labelled.groupBy("label").agg(F.min("place").alias("place")).select("place")
-    return _rewritten(docs, alone.union(firsts))
+    alone = lines.join(key_list(texts.select("place")), "place", "left_anti")
+    firsts = labelled.groupBy("label").agg(*_first_place()).drop("label")
+    return _rewritten(docs, firsts.union(alone.select(*firsts.columns)))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """The ``fingerprint``, ``length`` and first ``place`` of each distinct normalised line."""
-    worded = _lines(docs).where(_has_words(F.col("line"))).select("place", _words().alias("words"))
-    features = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    """The ``fingerprint``, ``length`` and first ``place`` of each distinct normalised line.
+
+    The hashes of a line's distinct words vote on each bit. One sum counts four bits, in lanes of
+    sixteen. A line with too many words for those holds its vote beforehand and sends the outcome.
+    """
+    worded = _lines(docs).where(_has_words(F.col("line"))).withColumn("words", _words())
+    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
     described = worded.select(
-        "place",
+        "doc_id",
+        "number",
         F.xxhash64("words").alias("digest"),
-        F.transform(F.array(features), _majority)[0].alias("fingerprint"),
         F.length(F.concat_ws(" ", "words")).alias("length"),
+        hashes.alias("hashes"),
+    )
+    hashes = F.col("hashes")
+    ballots = F.when(F.size(hashes) < 1 << 15, hashes).otherwise(F.array(_outcome(hashes)))
+    lanes = [F.sum(_in_lanes(F.col("ballot"), bit, 16)) for bit in range(16)]
+    return (
+        described.withColumn("ballot", F.explode_outer(ballots))
+        .groupBy("doc_id", "number", "digest", "length")
+        .agg(_majority(lanes, F.count("*")).alias("fingerprint"))
+        .withColumn("place", _place())
+        .groupBy("digest", "fingerprint", "length")
+        .agg(*_first_place())
+        .drop("digest")
     )
-    firsts = described.groupBy("digest", "fingerprint", "length").agg(F.min("place").alias("place"))
-    return firsts.drop("digest")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    numbered = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    place = F.col("doc_id").cast("decimal(20, 0)") * _LINES_PER_DOCUMENT + F.col("number")
-    return numbered.select(place.alias("place"), "line")
+    lines = F.posexplode_outer(F.split("text", "\n"))
+    return docs.select("doc_id", lines.alias("number", "line"))
+
+
+def _document_start() -> Column:
+    return F.col("doc_id").cast("decimal(20, 0)") * _LINES_PER_DOCUMENT
 
 
-def _number_at(place: Column) -> Column:
-    return F.pmod(place, F.lit(_LINES_PER_DOCUMENT)).cast("int")
+def _place() -> Column:
+    return _document_start() + F.col("number")
 
 
-def _document_at(place: Column) -> Column:
-    whole = place - _number_at(place)
-    return F.call_function("div", whole, F.lit(_LINES_PER_DOCUMENT)).alias("doc_id")
+def _first_place() -> list[Column]:
+    return [F.min(name).alias(name) for name in ("doc_id", "place")]
 
 
 def _has_words(line: Column) -> Column:
@@ -111,38 +129,42 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower("line"), f"[^{_LETTERS}]+"), "")
 
 
-def _majority(hashes: Column) -> Column:
-    """The bits that are set in more than half of the hashes.
+def _ones(width: int) -> int:
+    return sum(1 << bit for bit in range(0, 64, width))
+
+
+def _in_lanes(value: Column, bit: int, width: int) -> Column:
+    """Every ``width``-th bit from ``bit`` on, each at the bottom of a lane."""
+    return F.shiftright(value, bit).bitwiseAND(_ones(width))
 
-    One sum counts every eighth bit, in lanes of eight bits; long lines take fewer, wider lanes. A
-    lane starts so that its top bit turns on at a majority, and the sum starts at the smallest long
-    so that the last lane cannot overflow.
-    """
-    size, smallest = F.size(hashes), F.lit(-(1 << 63))
 
-    def in_lanes(width: int) -> Column:
-        ones = sum(1 << bit for bit in range(0, 64, width))
-        start = ((1 << width - 1) - 1 - F.shiftright(size, 1)) * ones + smallest
+def _majority(lanes: list[Column], n_votes: Column) -> Column:
+    """The bits with over half of the votes. A head start makes them reach the top of their lane."""
+    width = len(lanes)
+    head_start = ((1 << width - 1) - 1 - F.shiftright(n_votes, 1)) * _ones(width)
+    # Counting from the smallest long keeps the last lane from overflowing.
+    smallest = F.lit(-(1 << 63))
+    tops = ((head_start.bitwiseOR(smallest) + votes).bitwiseXOR(smallest) for votes in lanes)
+    return sum(F.shiftleft(_in_lanes(top, width - 1, width), bit) for bit, top in enumerate(tops))
 
-        def add_bits(bits: Column, offset: Column) -> Column:
-            def count(total: Column, value: Column) -> Column:
-                return total + F.call_function("shiftright", value, offset).bitwiseAND(ones)
 
-            lanes = F.aggregate(hashes, start, count).bitwiseXOR(smallest)
-            won = F.shiftright(lanes, width - 1).bitwiseAND(ones)
-            return bits.bitwiseOR(F.call_function("shiftleft", won, offset))
+def _outcome(hashes: Column) -> Column:
+    """The majority of an array of any size."""
 
-        return F.aggregate(F.lit(list(range(width))), F.lit(0).cast("long"), add_bits)
+    def votes(bit: int) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate(hashes, zero, lambda total, one: total + _in_lanes(one, bit, 32))
 
-    narrow = F.when(size < 1 << 8, in_lanes(8)).when(size < 1 << 16, in_lanes(16))
-    return narrow.otherwise(in_lanes(32))
+    return _majority([votes(bit) for bit in range(32)], F.size(hashes))
 
 
 def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The lines in each ``bucket`` where they have a candidate. Most lines have none anywhere."""
     prints = materialized(lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared")))
     bucket = bucket_of(F.col("fingerprint"), F.col("mask"))
-    keys = prints.withColumn("mask", each_mask(match.sure_bits, match.key_blocks))
+    # With nulls ruled out here, both sides of the join below are alike and share one shuffle.
+    keys = prints.where(F.isnotnull("fingerprint"))
+    keys = keys.withColumn("mask", each_mask(match.sure_bits, match.key_blocks))
     keys = keys.withColumn("bucket", bucket)
 
     def accompanied(rows: DataFrame) -> DataFrame:
@@ -163,9 +185,9 @@ def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The normalised ``text`` of the lines at these places."""
-    holders = key_list(places.select(_document_at(F.col("place"))).distinct())
-    lines = _lines(docs.join(holders, "doc_id", "left_semi"))
-    wanted = lines.join(key_list(places), "place", "left_semi")
+    holders = key_list(places.select("doc_id").distinct())
+    lines = _lines(docs.join(holders, "doc_id", "left_semi")).withColumn("place", _place())
+    wanted = lines.join(key_list(places.select("place")), "place", "left_semi")
     return wanted.select("place", F.concat_ws(" ", _words()).alias("text"))
 
 
@@ -211,27 +233,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame
     for end in ("a", "b"):
         named = texts.toDF(f"place_{end}", f"text_{end}")
         joined = HotKeys.of(pairs, f"place_{end}", n_pairs).lookup(joined, named)
-
-    def is_within(edits: Column) -> Column:
-        return F.call_function("levenshtein", "text_a", "text_b", edits) >= 0
-
-    # The cost grows with the edits allowed, and most variants of a long line need few.
     allowed = match.allowed_edits(F.length("text_a"), F.length("text_b"))
-    is_similar = is_within(F.least(allowed, F.lit(24))) | is_within(F.least(allowed, F.lit(192)))
-    return materialized(joined.where(is_similar | is_within(allowed)).select("a", "b"))
+    judged = within_edits(joined, "text_a", "text_b", allowed).select("a", "b", "is_within")
+    return materialized(judged).where("is_within").drop("is_within")
 
 
 def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """Give one ``label`` to all lines whose labels are linked."""
     components = connected_components(links, first_neighbour).toDF("label", "component")
     merged = lookup(labelled, components, "label", "left")
-    return materialized(merged.withColumn("label", F.coalesce("component", "label")).drop("component"))
+    merged = merged.withColumn("label", F.coalesce("component", "label"))
+    return materialized(merged.drop("component"))
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents with the lines at the ``kept`` places, and those without words."""
-    place, lines = F.col("place"), F.col("lines")
-    numbers = kept.groupBy(_document_at(place)).agg(F.collect_list(_number_at(place)).alias("kept"))
+    number, lines = (F.col("place") - _document_start()).cast("int"), F.col("lines")
+    numbers = kept.select("doc_id", number.alias("number")).repartition("doc_id")
+    numbers = numbers.groupBy("doc_id").agg(F.collect_list("number").alias("kept"))
     split = docs.join(numbers, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     wordless = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~_has_words(lines[i]))
     staying = F.sort_array(F.coalesce(F.concat("kept", wordless), wordless))
