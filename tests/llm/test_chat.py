@@ -13,7 +13,8 @@ from tundish.llm.chat import maximal_conversations, render
 
 
 def log(spark, rows):
-    return frame(spark, "conv_id bigint, turn bigint, role string, text string", rows).repartition(3)
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return frame(spark, schema, rows).repartition(3)
 
 
 @pytest.mark.parametrize("part_turns", [3, 1_024])
@@ -29,7 +30,8 @@ def test_only_conversations_that_begin_no_other_stay(spark, part_turns):
         for turn, message in enumerate(messages)
     ]
     found, copies = defaultdict(tuple), {}
-    for row in maximal_conversations(log(spark, rows + rows[:50]), part_turns).orderBy("part").collect():
+    kept = maximal_conversations(log(spark, rows + rows[:50]), part_turns)
+    for row in kept.orderBy("part").collect():
         assert len(row.messages) < 2 * part_turns
         found[row.conv_id] += tuple(map(tuple, row.messages))
         copies[row.conv_id] = (row.n_turns, row.n_copies)
@@ -55,7 +57,7 @@ def test_nulls_ties_long_texts_and_clashing_columns(spark):
     turns = [(None, "user", long), (0, None, None), (1, "user", "a"), (1, "user", "b")]
     rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in turns]
     rows += [(2, *turn) for turn in reversed(turns)]
-    clashing = log(spark, rows).withColumns({name: F.lit("?") for name in ("part", "high", "count")})
+    clashing = log(spark, rows).withColumns(dict.fromkeys(["part", "high", "count"], F.lit("?")))
     [row] = maximal_conversations(clashing).collect()
     assert (row.conv_id, row.n_turns, row.n_copies) == (1, 4, 2)
     assert (tuple(row.messages[0]), row.messages[-1].text) == (("unknown", ""), long)

@@ -14,6 +14,7 @@ from tundish.llm.decontamination import contamination, remove_hits
 from tundish.llm.fm_index import FmIndex
 
 SYMBOLS = st.integers(1, 5)
+PHRASES = st.lists(SYMBOLS, min_size=1, max_size=3)
 
 
 def items(spark, rows):
@@ -38,7 +39,7 @@ def brute_force(text: str | None, benchmark: list[tuple], window: int) -> tuple:
 
 
 @settings(deadline=None)
-@given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=3), st.integers(1, 9))
+@given(st.lists(SYMBOLS, max_size=150), PHRASES, st.integers(1, 9))
 def test_the_index_locates_every_occurrence(text, phrase, sample_every):
     index = FmIndex(np.array(text * 2, int), 6, sample_every)
     found = index.locate(*index.search(np.array(phrase), np.array([0]), np.array([len(phrase)])))
@@ -55,7 +56,8 @@ def test_hits_do_not_depend_on_shards_or_blocks(spark, sizes):
 
     texts = [tangle(60) for _ in range(80)] + [None, "", "?!", "x", "y z", "x y z", "solo " * 99]
     benchmark = [(number, "a b " + tangle(9)) for number in range(12)]
-    benchmark += [(12, None), (13, "..."), (None, "x Y z"), (14, "solo"), (14, "solo"), (15, "Solo")]
+    benchmark += [(12, None), (13, "..."), (None, "x Y z")]
+    benchmark += [(14, "solo"), (14, "solo"), (15, "Solo")]
     report = contamination(corpus(spark, texts), items(spark, benchmark), window=5, **sizes)
     for row, text in zip(by_id(report), texts, strict=True):
         spanned = [at for span in row["spans"] for at in range(span["start"], span["end"])]

@@ -49,7 +49,8 @@ def test_the_pipeline_drops_each_planted_fault_and_encodes_the_rest(spark, tmp_p
     planted.append(pq.read_table(f"{source}/benchmark.parquet")["text"][0].as_py())
     added = pa.table({"doc_id": range(9_000, 9_007), "text": planted})
     tables = [pq.read_table(f"{source}/documents.parquet"), added]
-    pq.write_table(pa.concat_tables(tables, promote_options="permissive"), tmp_path / "documents.parquet")
+    documents = pa.concat_tables(tables, promote_options="permissive")
+    pq.write_table(documents, tmp_path / "documents.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.where("NOT round_trips").isEmpty()

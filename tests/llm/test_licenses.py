@@ -18,7 +18,8 @@ ENDORSEMENT = """ * 3. The name may not be used to endorse or promote products d
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies. "
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU {}General
-# Public License as published by the Free Software Foundation; either version {} of the License{}."""
+# Public License as published by the Free Software Foundation; either version {} of
+# the License{}."""
 
 EXPECTED = {
     "Some prose\nReleased under the MIT Licence": ["MIT"],
@@ -49,7 +50,8 @@ def test_notices_are_named_and_mere_mentions_are_not(spark):
 
 
 def test_the_strictest_category_wins_and_unknown_sentences_are_counted(spark):
-    text = "Released under the MIT License. Ask us for a license. Pictures: licensed under CC BY-ND 4.0."
+    text = "Released under the MIT License. Ask us for a license. "
+    text += "Pictures: licensed under CC BY-ND 4.0."
     mixed, plain = by_id(scan_licenses(corpus(spark, [text, "Nothing legal."])))
     assert (mixed["category"], mixed["n_unknown"]) == ("restricted", 1)
     assert mixed["sentence_ids"] == ["mit", "cc-by-nd-4.0"]

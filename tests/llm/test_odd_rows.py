@@ -28,7 +28,8 @@ CLASHING = ("id", "row", "count", "key", "score", "spans", "fingerprint", "place
 
 
 def against_finale(docs):
-    return contamination(docs, frame(docs.sparkSession, "item_id int, text string", [(1, "finale")]))
+    benchmark = frame(docs.sparkSession, "item_id int, text string", [(1, "finale")])
+    return contamination(docs, benchmark)
 
 
 # An operator, one of its columns, and that column for the ids LOWEST, 1, 2, 3, 4 and HIGHEST.
@@ -71,5 +72,6 @@ def test_operators_on_odd_rows_and_on_none(spark, odd_docs, operator, column, ex
 def test_stages_keep_rows_unchanged_with_all_their_columns(spark, odd_docs, stage, staying):
     kept = stage(spark, odd_docs, sample_dir("sf0.001"))
     assert kept.dtypes == odd_docs.dtypes
-    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == [(n, dict(ROWS)[n]) for n in staying]
+    expected = [(doc_id, dict(ROWS)[doc_id]) for doc_id in staying]
+    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == expected
     assert stage(spark, odd_docs.limit(0), sample_dir("sf0.001")).collect() == []

@@ -69,7 +69,8 @@ def test_the_space_between_kept_words_is_left_as_it_was(spark):
 
 
 def test_minimisers_are_sparse_and_cover_every_window(spark):
-    runs = minimiser_runs(corpus(spark, [" ".join(prose(random.Random(4), 5_000))]), 50, 16).collect()
+    text = " ".join(prose(random.Random(4), 5_000))
+    runs = minimiser_runs(corpus(spark, [text]), 50, 16).collect()
     assert len(runs) < 5_000 / 12
     assert [run.first + i for run in runs for i in range(run.n_windows)] == list(range(4_951))
     assert all(run.first + run.n_windows - 1 <= run.position <= run.first + 34 for run in runs)

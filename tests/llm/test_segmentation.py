@@ -11,7 +11,8 @@ from tests.llm.support import by_id, corpus
 from tundish.llm.lattice import Vocabulary
 from tundish.llm.segmentation import MODEL_NAME, decode, sample_segmentations
 
-TEXTS = ["Hello  wörld,\n\tand 😀 ﬁ ", "  x", " ", "a▁b", "\x00𓀀", "<s> <0x41>", "梦" * 40, "a" * 3_000]
+TEXTS = ["Hello  wörld,\n\tand 😀 ﬁ ", "  x", " ", "a▁b", "\x00𓀀", "<s> <0x41>"]
+TEXTS += ["梦" * 40, "a" * 3_000]
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,8 @@ def fingerprint(text: str | None) -> int:
 
 def brute_force(texts: list[str | None]) -> list[tuple[int, int]]:
     prints = list(map(fingerprint, texts))
-    label = smallest_linked(range(len(texts)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    ids = range(len(texts))
+    label = smallest_linked(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     return list(zip(prints, label.values()))
 
 
@@ -48,7 +49,8 @@ def test_a_drifting_chain_copies_and_short_texts(spark):
 
 def test_the_sample_matches_brute_force(spark, sample):
     texts = corpus_query(sample, "SELECT text FROM documents ORDER BY doc_id")["text"].to_pylist()
-    found = [(row["fingerprint"], row["component_id"]) for row in by_id(jobs.near_duplicates(spark, sample))]
+    rows = by_id(jobs.near_duplicates(spark, sample))
+    found = [(row["fingerprint"], row["component_id"]) for row in rows]
     assert found == [(f"{bits:016x}", label) for bits, label in brute_force(texts)]
 
 

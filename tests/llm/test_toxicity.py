@@ -64,14 +64,16 @@ def test_learning_spares_innocent_neighbours_and_the_words_of_a_copied_text(spar
 
 
 def test_without_labels_the_seeds_remain(spark):
-    lexicon = learn_lexicon(corpus(spark, ["text", None]), frame(spark, "doc_id bigint, toxic int", []))
+    labels = frame(spark, "doc_id bigint, toxic int", [])
+    lexicon = learn_lexicon(corpus(spark, ["text", None]), labels)
     assert tuple(term.word for term in lexicon.terms) == COMMON_INSULTS
 
 
 def test_held_out_documents_are_classified_well(spark, large_sample):
     truth = dict(as_tuples(corpus_query(large_sample, "SELECT doc_id, toxic FROM labels")))
-    scores = jobs.toxicity_scores(spark, large_sample).where("held_out").select("doc_id", "predicted")
-    outcomes = [(truth[doc_id], predicted) for doc_id, predicted in as_tuples(scores) if doc_id in truth]
+    held_out = jobs.toxicity_scores(spark, large_sample).where("held_out")
+    guesses = as_tuples(held_out.select("doc_id", "predicted"))
+    outcomes = [(truth[doc_id], guess) for doc_id, guess in guesses if doc_id in truth]
     caught, missed, wronged = (outcomes.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.9 * (caught + missed)
     assert caught >= 0.95 * (caught + wronged)

@@ -36,7 +36,7 @@ class Template:
 
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """The conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) that begin no other.
+    """The conversations (``conv_id``, ``turn``, ``role``, ``text``) that begin no other.
 
     Conversations are compared by their roles and texts in order, through 128-bit hashes; the turn
     numbers themselves do not matter. Of equal ones the smallest id stays, with their ``n_copies``.
@@ -97,12 +97,14 @@ def render(conversations: DataFrame, template: Template = Template()) -> DataFra
         start, spans = so_far["at"] + F.length(turn["head"]), so_far["spans"]
         after = start + F.length(turn["body"])
         span = F.struct(start.alias("start"), (after - 1).alias("end"))
-        return state(after, F.when(turn["is_trained"], F.array_append(spans, span)).otherwise(spans))
+        spans = F.when(turn["is_trained"], F.array_append(spans, span)).otherwise(spans)
+        return state(after, spans)
 
     texts = F.transform("messages", lambda turn: F.concat(turn["head"], turn["body"]))
     spans = F.aggregate("messages", state(F.lit(0), F.array().cast(SPANS)), advance)["spans"]
     pieces = conversations.withColumn("messages", F.transform("messages", piece))
-    return pieces.withColumns({"text": F.concat_ws("", texts), "loss_spans": spans}).drop("messages")
+    rendered = pieces.withColumns({"text": F.concat_ws("", texts), "loss_spans": spans})
+    return rendered.drop("messages")
 
 
 def _messages(turns: DataFrame, part_turns: int) -> DataFrame:

@@ -35,7 +35,7 @@ class CountMin:
         return rows.select(F.explode(cells).alias("cell")).groupBy("cell").count()
 
     def repeated(self, rows: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
-        """The stored ``rows`` whose key is estimated to occur twice or more; none that does is lost.
+        """The stored ``rows`` whose key has an estimate of 2 or more, as every repeated key has.
 
         Keys so frequent that they would crowd a task are repeated for sure, and skip the lookup.
         """
@@ -43,7 +43,7 @@ class CountMin:
 
         def look_up(candidates: DataFrame) -> DataFrame:
             for row in range(self.depth):
-                candidates = candidates.join(high, self.cell(key, row) == F.col("cell"), "left_semi")
+                candidates = candidates.join(high, self.cell(key, row) == F.col("cell"), "semi")
             return candidates
 
         return HotKeys.of(rows, key, n_rows).apart(rows, hot=lambda sure: sure, ordinary=look_up)

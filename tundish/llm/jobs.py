@@ -99,4 +99,5 @@ def _is_held_out() -> Column:
 
 def _removal_report(trimmed: DataFrame) -> DataFrame:
     spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)

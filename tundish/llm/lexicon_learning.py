@@ -23,7 +23,7 @@ from tundish.sources.scratch import materialized
 MAX_LABELLED = 200_000
 
 # Common English insults, which count as abuse unless the labels show otherwise.
-COMMON_INSULTS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag")
+COMMON_INSULTS = tuple("asshole bastard cretin dumbass idiot imbecile moron scumbag".split())
 
 # No single word is taken as proof, so that its context can still clear it.
 _MAX_WEIGHT = 0.9
@@ -67,7 +67,8 @@ def learn_lexicon(
         return Lexicon(list(terms.values()))
 
     base = seen.get["toxic"] / (seen.get["toxic"] + seen.get["clean"])
-    terms |= {row.text: Term(row.text) for row in _telling(counts, base, seen.get["tested"]).collect()}
+    telling = _telling(counts, base, seen.get["tested"]).collect()
+    terms |= {row.text: Term(row.text) for row in telling}
     lexicon = _weighed(Lexicon([terms[word] for word in sorted(terms)]), counts, base)
     return _calibrated(lexicon, score_toxicity(examples, lexicon).join(sample, "doc_id"))
 
