@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from tundish.catalog import all_jobs
 from tundish.definitions import defined_names, definition
 
 JOBS = all_jobs()
+JOBS["partner_extracts"] = partial(JOBS["partner_extracts"], secret="made up for the test")
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 
@@ -46,4 +48,9 @@ def test_job_matches_its_definition(request, results, tables, job):
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in DEFINED])
 @pytest.mark.parametrize("tables", ["no_rows"])
 def test_job_without_a_definition_makes_nothing_of_nothing(results, tables, job):
-    assert results[job, tables].result().num_rows == 0
+    result = results[job, tables].result()
+    if job == "catalog_publish":
+        # It describes columns, which empty tables have too.
+        assert set(result["n_rows"].to_pylist()) == {0}
+    else:
+        assert result.num_rows == 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from tests.support import (
     query,
 )
 from tundish.journeys import enrich
-from tundish.plans import changes, extracts, jobs, partitions, star, uploads
+from tundish.plans import changes, erasure, extracts, jobs, partitions, star, uploads
 from tundish.plans.change_record import ChangeRecord
 from tundish.plans.layers import stamped
 from tundish.sources.inputs import read_input
+from tundish.sources.lake import Table
 from tundish.sources.replay import arrival_batches
 
 
@@ -80,11 +83,88 @@ def test_change_record_keeps_rows_unchanged_and_days_once(spark, lake, odd_rows)
     assert_same_rows(record.read().drop("batch_date"), feed)
 
 
-def test_totals_survive_any_order_compaction_and_a_lost_update(spark, lake, odd_rows):
+def change(change_id: int, event_id: str, visitor_id: str | None, hour: int = 9) -> dict:
+    """A new version of a journey; without a visitor it is an erasure."""
+    at = datetime(2026, 1, 2, hour)
+    row = dict(change_id=change_id, event_id=event_id, visitor_id=visitor_id)
+    return row | dict(changed_at=at, received_at=at, is_deleted=visitor_id is None)
+
+
+def values_on_disk(lake) -> set:
+    tables = map(pq.read_table, Path(lake.root).rglob("*.parquet"))
+    return {value for table in tables for column in table.columns for value in column.to_pylist()}
+
+
+def test_change_record_refuses_the_rest_of_a_day_and_stores_no_repeat(spark, lake):
+    morning, evening = change(1, "e1", "v"), change(2, "e2", "v", hour=18)
+    record = ChangeRecord(lake, "record")
+    for _ in range(2):
+        record.load(input_frame(spark, "funnel_changes", [morning]))
+    with pytest.raises(ValueError, match="on record without change 2"):
+        record.load(input_frame(spark, "funnel_changes", [morning, evening]))
+    assert lake.batch_log("record").batch_ids() == [0]
+
+
+def test_journey_table_skips_replays_stays_in_place_and_can_be_purged(spark, lake, like_a_cluster):
+    table = changes.JourneyTable(lake)
+    journeys = [dict(event_id="e1", visitor_id="gone"), dict(event_id="e2", visitor_id="here")]
+    table.start(input_frame(spark, "funnel_events", journeys))
+    deliveries = {"first": change(1, "e1", "gone too"), "second": change(2, "e1", None)}
+    for name in ("first", "second", "first"):
+        table.merge(input_frame(spark, "funnel_changes", [deliveries[name]]), name)
+    assert table.versions.batches.batch_ids() == [0, 1]
+
+    def shuffled_scans(node, is_shuffled=False) -> list[str]:
+        if node.nodeName().startswith("Scan"):
+            return [node.relation().location().rootPaths().toString()] * is_shuffled
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        is_shuffled = is_shuffled or "Exchange" in node.nodeName()
+        return [path for child in children for path in shuffled_scans(child, is_shuffled)]
+
+    moved = shuffled_scans(table.read()._jdf.queryExecution().executedPlan().initialPlan())
+    assert moved and all("/batches/" in path for path in moved)
+
+    table.purge()
+    assert not values_on_disk(lake) & {"gone", "gone too"}
+    table.merge(input_frame(spark, "funnel_changes", [deliveries["first"]]))
+    assert as_tuples(table.read().select("visitor_id")) == [("here",)]
+
+
+def test_purge_that_was_cut_short_leaves_no_forgotten_id_in_any_file(spark, lake, monkeypatch):
+    journeys = {"e1": "gone", "e2": "here", "e3": "here"}
+    stored = {
+        "funnel_events": [dict(event_id=key, visitor_id=name) for key, name in journeys.items()],
+        "funnel_changes": [change(1, "e1", None), change(2, "e2", None)],
+        "site_hits": [dict(visitor_id=name) for name in ["gone"] * 30 + ["here", None]],
+        "payments": [dict(visitor_id="gone", amount_cents=500)],
+        "referrals": [dict(referrer_id="gone", visitor_id="here")],
+        "identity_links": [dict(visitor_id="here", other_visitor_id="gone")],
+    }
+    for name in erasure.TABLES:
+        lake.table(name).replace(input_frame(spark, name, stored.get(name, [])))
+    replace = Table.replace
+
+    def replace_all_but_payments(table, *arguments):
+        if table.name == "payments":
+            raise ConnectionError
+        return replace(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "replace", replace_all_but_payments)
+        erasure.purge(lake)
+    assert_same_rows(
+        erasure.purge(lake).select("table_name", "rows_removed", "rows_masked", "rows_after"),
+        zip(erasure.TABLES, [0] * 7, [0, 0, 0, 0, 0, 1, 0], [1, 2, 0, 2, 0, 1, 1]),
+    )
+    assert values_on_disk(lake) & {"gone", "here", 500} == {"here", 500}
+
+
+def test_totals_survive_any_order_compaction_and_a_lost_update(spark, lake, odd_rows, monkeypatch):
+    monkeypatch.setattr("tundish.sources.lake.COMPACT_BATCHES", 1)
+    monkeypatch.setattr("tundish.sources.lake.COMPACT_SHARE", 0)
     feed = read_input(spark, odd_rows, "funnel_changes")
     first, second, third = arrival_batches(feed, F.col("received_at"))
     totals = changes.OverviewTotals(lake)
-    totals.journeys.versions.max_pending = 1
     totals.start(read_input(spark, odd_rows, "funnel_events"))
     # The job dies after merging a batch and before updating the totals.
     totals.journeys.merge(third)
@@ -117,7 +197,7 @@ def test_star_schema_accounts_for_every_journey(spark, lake, data_dir):
 
 
 def test_extracts_hold_listed_partners_and_hide_visitors(spark, data_dir):
-    rows = as_tuples(jobs.partner_extracts(spark, data_dir))
+    rows = as_tuples(jobs.partner_extracts(spark, data_dir, secret="made up for the test"))
     sql = """SELECT DISTINCT event_id, partner_id, visitor_id, channel, device, landing_date,
              funnel_stage FROM journeys SEMI JOIN partners USING (partner_id)"""
     expected = as_tuples(query(data_dir, sql, "journeys"))

@@ -49,3 +49,30 @@ def test_long_addresses_are_not_read_without_need(spark, sample, job):
 def test_no_cross_join_and_no_row_wise_python(spark, odd_rows, job):
     plan = physical_plan(all_jobs()[job](spark, odd_rows))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "full_refresh",
+        "journey_upsert",
+        "star_schema",
+        "upload_ingest",
+        "stream_visitor_stage",
+        "conversion_propensity",
+        "identity_stitching",
+    ],
+)
+def test_no_step_of_a_storing_job_has_them_either(spark, odd_rows, monkeypatch, job):
+    kind, plans = type(spark.range(0)), []
+    writer = kind.write.fget
+
+    def note_plan(rows):
+        if not rows.isStreaming:
+            plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(kind, "write", property(note_plan))
+    note_plan(all_jobs()[job](spark, odd_rows))
+    assert len(plans) > 1
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))

@@ -4,12 +4,13 @@ import logging
 import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import as_tuples, assert_same_rows
+from tests.support import as_tuples, assert_same_rows, query
 from tundish import cli
-from tundish.plans import layers
-from tundish.plans.refresh import TABLES, audit_tables, refresh
+from tundish.plans import jobs, layers
+from tundish.plans.refresh import TABLES, audit_tables, log_findings, refresh
 from tundish.sources.inputs import INPUT_COLUMNS
 from tundish.sources.lake import Table
 
@@ -77,6 +78,34 @@ def test_refresh_that_died_in_gold_resumes_there(run, lake, monkeypatch):
     assert versions(lake) == [1, 1, 1, 1, 1, 0, 1]
     assert_same_rows(run("second"), unbroken)
     assert versions(lake) == [1] * 7
+    for table in map(lake.table, TABLES):
+        assert_same_rows(lake.spark.read.parquet(table.path), table.read())
+
+
+def test_delivery_may_lack_unused_columns_and_findings_are_logged(run, lake, deliveries, caplog):
+    deliveries[0].write_text("\n".join(line.rsplit(",", 4)[0] for line in JOURNEYS.splitlines()))
+    assert ("silver_funnel", None, None, 3.0) in as_tuples(run())
+    assert len(lake.table("bronze_funnel_events").read().columns) == 15
+    with caplog.at_level(logging.INFO, "tundish"):
+        log_findings(lake)
+    assert "price converts 0.0% in control and 100.0% in treatment" in caplog.messages
+
+
+def test_catalog_shows_the_current_columns_and_rows_after_each_run(spark, lake, odd_rows):
+    seen = jobs.catalog_publish(spark, odd_rows, lake.root, "published").collect()
+    sizes = dict(as_tuples(query(odd_rows, "FROM table_sizes", "table_sizes")))
+    stamps = {1: jobs.FIRST_RUN, 2: jobs.SECOND_RUN}
+    for row in seen:
+        is_gold = row.table_name.startswith("gold")
+        assert row.n_rows == row.path_rows and (is_gold or row.n_rows == sizes[row.table_name])
+        assert row.stamp == (None if is_gold else stamps[row.run_no])
+    bronze = [row.run_no for row in seen if row.table_name == "bronze_funnel_events"]
+    assert (bronze.count(1), bronze.count(2)) == (15, 18)
+    for name in TABLES:
+        files = pq.read_table(lake.table(name).path)
+        columns = [(n, c, files[c].null_count) for n, c in enumerate(files.column_names, 1)]
+        latest = (row for row in seen if (row.run_no, row.table_name) == (2, name))
+        assert sorted((row.position, row.column_name, row.n_nulls) for row in latest) == columns
 
 
 def test_new_files_are_loaded_even_under_the_same_stamp(run, lake, deliveries):
@@ -100,8 +129,9 @@ def test_command_line(spark, deliveries, sample, tmp_path, configure, capsys):
     configure({"spark.sql.session.timeZone": "UTC"})
     cli.main(["list"])
     assert "funnel_overview" in capsys.readouterr().out
-    cli.main(["refresh", *map(str, deliveries), str(tmp_path / "out"), "--single-line"])
+    cli.main(["refresh", *map(str, deliveries), str(tmp_path / "out"), "--database", "nightly"])
     assert "best_experiment" in capsys.readouterr().out
+    assert spark.table("nightly.silver_funnel").count() == 3
     cli.main(["run", "arm_stats", sample, "--save", str(tmp_path / "arms")])
     assert "conversion_rate" in spark.read.parquet(str(tmp_path / "arms")).columns
     with pytest.raises(SystemExit):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame
-from tundish.sources.csv_files import CsvFormat, read_csv, write_csv
+from tundish.sources.csv_files import read_csv, write_csv
+from tundish.sources.files import Files
 from tundish.sources.inputs import read_input
 from tundish.sources.lake import MergedTable
 from tundish.sources.replay import Replay, arrival_batches
@@ -31,12 +32,70 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
 def test_csv_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "file.csv"
     path.write_text("extra.note;flag;n\nx;yes;007\n")
-    layout = CsvFormat(separator=";", multiline=False)
-    declared = read_csv(spark, str(path), {"n": "string", "flag": "boolean"}, layout)
+    declared = read_csv(spark, str(path), {"n": "string", "flag": "boolean"}, ";")
     assert as_tuples(declared) == [("x", True, "007")]
-    assert as_tuples(read_csv(spark, str(path), layout=layout)) == [("x", "yes", 7)]
+    assert as_tuples(read_csv(spark, str(path), separator=";")) == [("x", "yes", 7)]
     with pytest.raises(ValueError, match="lacks the columns absent"):
-        read_csv(spark, str(path), {"absent": "string"}, layout)
+        read_csv(spark, str(path), {"absent": "string"}, ";")
+
+
+def test_a_large_file_is_split_unless_a_quoted_value_spans_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    path, lines = tmp_path / "file.csv", "".join(f'{n},"a ""b"", c"\n' for n in range(6_000))
+    path.write_text(f"n,text\n{lines}")
+    rows = read_csv(spark, str(path), {"n": "int"})
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 10
+    assert_same_rows(rows, [(n, 'a "b", c') for n in range(6_000)])
+    path.write_text(f'n,text\n{lines}-1,"two\nlines"\n')
+    assert as_tuples(read_csv(spark, str(path), {"n": "int"}))[6_000:] == [(-1, "two\nlines")]
+
+
+def test_files_of_one_folder_may_differ_in_their_headers(spark, tmp_path):
+    files = {"a.csv": "n,flag\n1,yes\n", "b [1] 5%.csv": "note,n\nx,2\n", "c.csv": "flag,n\nno,3\n"}
+    for name, text in {**files, "empty.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    rows = read_csv(spark, str(tmp_path), {"n": "int", "flag": "boolean"}, optional=["flag"])
+    assert_same_rows(rows, [(1, True, None), (2, None, "x"), (3, False, None)])
+
+
+@pytest.mark.parametrize("lost_move", [2, 3, 4])
+def test_swap_that_was_cut_short_is_completed(spark, lake, monkeypatch, lost_move):
+    table, move, moves = lake.table("numbers"), Files.move, []
+    table.replace(spark.range(1))
+
+    def move_until_lost(files, *paths):
+        moves.append(paths)
+        if len(moves) == lost_move:
+            raise ConnectionError
+        move(files, *paths)
+
+    monkeypatch.setattr(Files, "move", move_until_lost)
+    with pytest.raises(ConnectionError):
+        table.replace(spark.range(2))
+    assert table.read().count() == 2
+    table.publish()
+    assert spark.read.parquet(table.path).count() == 2
+    table.replace(spark.range(3))
+    assert spark.read.parquet(table.path, recursiveFileLookup=True).count() == 3
+
+
+def test_table_does_not_take_over_a_foreign_folder(spark, lake):
+    spark.range(5).write.parquet(lake.path("numbers"))
+    with pytest.raises(FileExistsError):
+        lake.table("numbers").replace(spark.range(1))
+    assert spark.read.parquet(lake.path("numbers")).count() == 5
+
+
+def test_forty_tiny_batches_cause_no_rewrite(spark, lake):
+    table = lake.merged_table("ids", lambda rows: rows.distinct())
+    table.start(spark.range(1_000))
+    for number in range(40):
+        table.merge(spark.range(990 + number, 991 + number, numPartitions=1))
+    table.compact_if_due()
+    assert (table.base.current().version, table.read().count()) == (0, 1_030)
+    table.merge(spark.range(300))
+    table.compact_if_due()
+    assert (table.pending(), table.read().count()) == ([], 1_030)
 
 
 def test_table_can_be_rebuilt_from_itself(spark, lake):
@@ -73,12 +132,12 @@ def test_log_takes_each_batch_once_and_only_whole(spark, lake):
         log.append(spark.range(1), 1)
 
 
-def test_merged_table_is_unchanged_by_compaction_and_retries(spark, lake):
-    table = MergedTable(
-        lake, "totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_pending=2
-    )
+def test_merged_table_is_unchanged_by_compaction_and_retries(spark, lake, monkeypatch):
+    monkeypatch.setattr("tundish.sources.lake.COMPACT_BATCHES", 2)
+    table = MergedTable(lake, "totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     for batch_id in (0, 1, 1, 2, 3, 0, 4):
         table.merge(spark.range(batch_id + 1).withColumn("n", F.lit(1).cast("long")), batch_id)
+        table.compact_if_due()
     assert table.base.current().label == 3
     assert_same_rows(table.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
 

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tundish.catalog import all_jobs
-from tundish.plans.refresh import refresh
+from tundish.plans.publishing import register_tables
+from tundish.plans.refresh import log_findings, refresh
 from tundish.session import build_session
-from tundish.sources.csv_files import CsvFormat
+from tundish.sources.lake import Lake
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,9 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("out", help="folder for the tables and exports")
     rebuild.add_argument("--stamp", help="names the run; give it again to resume that run")
     rebuild.add_argument("--separator", default=",", help="the delimiter of both deliveries")
-    rebuild.add_argument(
-        "--single-line", action="store_true", help="no value spans lines, so files can be split"
-    )
+    rebuild.add_argument("--database", help="register the tables in this database of the catalog")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet input tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see `tundish list`")
@@ -58,9 +57,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "refresh":
-        layout = CsvFormat(args.separator, multiline=not args.single_line)
         spark = _session(args)
-        report = refresh(spark, args.journeys, args.assignments, args.out, args.stamp, layout)
+        deliveries = args.journeys, args.assignments
+        report = refresh(spark, *deliveries, args.out, args.stamp, args.separator)
+        if args.database:
+            register_tables(Lake(spark, args.out), args.database)
+        log_findings(Lake(spark, args.out))
         report.show(truncate=False)
     else:
         job = all_jobs()[args.job]

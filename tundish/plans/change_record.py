@@ -23,12 +23,23 @@ class ChangeRecord:
         self._loads = lake.batch_log(name)
 
     def load(self, changes: DataFrame) -> None:
-        """Append the days that are not on record yet. A day is taken once, so offer it whole."""
-        fresh = changes.withColumn("batch_date", arrival_day())
+        """Append the days that are not on record yet; without such days nothing is written.
+
+        A recorded day never changes, so offer each day whole. A load with further changes of a
+        recorded day is refused, because they would otherwise be lost.
+        """
+        offered = fresh = changes.withColumn("batch_date", arrival_day())
         if self._loads.batch_ids():
-            # The calendar bounds the number of days on record.
-            on_record = F.broadcast(self.read().select("batch_date").distinct())
-            fresh = fresh.join(on_record, "batch_date", "anti").select(*fresh.columns)
+            # The calendar bounds the number of days.
+            days = [day for (day,) in offered.select("batch_date").distinct().collect()]
+            recorded = self.read().where(F.col("batch_date").isin(days))
+            closed = [day for (day,) in recorded.select("batch_date").distinct().collect()]
+            is_closed = F.col("batch_date").isin(closed)
+            if late := offered.where(is_closed).join(recorded, "change_id", "anti").first():
+                raise ValueError(f"{late.batch_date} is on record without change {late.change_id}")
+            if len(closed) == len(days):
+                return
+            fresh = offered.where(~is_closed)
         self._loads.append(fresh)
 
     def read(self) -> DataFrame:

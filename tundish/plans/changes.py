@@ -51,7 +51,8 @@ def newest(versions: DataFrame) -> DataFrame:
 def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The current versions, from each journey's ``stored`` one and any that ``arrived``.
 
-    The stored rows only pass an anti-join on the id, so few changes do not make Spark shuffle them.
+    The stored rows only pass an anti-join on the id. If they are bucketed by it, they are neither
+    shuffled nor sorted, however many changes there are.
     """
     version = F.struct(*VERSION)
     rivals = stored.where(F.isnotnull("change_id")).select(
@@ -59,7 +60,7 @@ def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     is_outdone = (F.col("event_id") == F.col("rival_id")) & (version <= F.col("rival"))
     news = newest(arrived).join(rivals, is_outdone, "anti")
-    return stored.join(news, "event_id", "anti").unionByName(news)
+    return stored.join(news.hint("shuffle_hash"), "event_id", "anti").unionByName(news)
 
 
 def remaining(current: DataFrame) -> DataFrame:
@@ -80,15 +81,24 @@ class JourneyTable:
     """The stored silver journeys, one per ``event_id``, kept current from the change feed."""
 
     def __init__(self, lake: Lake, name: str = "silver_journeys") -> None:
-        self.versions = MergedTable(lake, name, newest, overlay=upsert)
+        self.versions = MergedTable(lake, name, newest, overlay=upsert, bucket_by="event_id")
 
     def start(self, raw: DataFrame) -> None:
         """Begin anew from a journey export."""
-        self.versions.start(exported_versions(without_copies(raw, *JOURNEY_COLUMNS)))
+        self.versions.start(exported_versions(raw.dropDuplicates(["event_id"])))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert, update and erase the journeys of one batch of changes."""
-        self.versions.merge(newest(changed_versions(changes)))
+    def merge(self, changes: DataFrame, delivery: str | None = None) -> None:
+        """Insert, update and erase the journeys of one batch of changes.
+
+        A ``delivery`` of that name that awaits compaction is not stored again.
+        """
+        stored = map(self.versions.batches.label, reversed(self.versions.pending()))
+        if delivery is None or delivery not in stored:
+            self.versions.merge(newest(changed_versions(changes)), label=delivery)
+
+    def purge(self) -> None:
+        """Rewrite the table, so that no file holds more of an erased journey than its erasure."""
+        self.versions.purge()
 
     def read(self) -> DataFrame:
         return remaining(self.versions.read())
@@ -119,11 +129,12 @@ class OverviewTotals:
         )
         self._totals.replace(totals, label=self.journeys.versions.batches.last_batch())
 
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame, delivery: str | None = None) -> None:
         """Merge one batch of changes and update the totals."""
         self.catch_up()
-        self.journeys.merge(changes)
+        self.journeys.merge(changes, delivery)
         self.catch_up()
+        self.journeys.versions.compact_if_due()
 
     def catch_up(self) -> None:
         """Bring the totals up to the last batch that the journey table holds."""

@@ -48,7 +48,8 @@ def write_extracts(journeys: DataFrame, partners: DataFrame, path: str, secret:
         *_SHARED_COLUMNS,
         F.col("partner_id").alias("partner"),
     )
-    writer = extracts.write.option("partitionOverwriteMode", "static").partitionBy("partner")
+    writer = extracts.hint("rebalance", "partner").write.partitionBy("partner")
+    writer = writer.option("partitionOverwriteMode", "static")
     unlisted = journeys.join(listed, "partner_id", "anti").select("event_id").distinct()
     _, n_unlisted = side_by_side(
         journeys.sparkSession, lambda: writer.parquet(path, mode="overwrite"), unlisted.count

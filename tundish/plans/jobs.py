@@ -6,6 +6,7 @@ back from there.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from functools import partial
 
@@ -14,22 +15,30 @@ from pyspark.sql import functions as F
 
 from tundish.funnel import EXPORT_DAY
 from tundish.journeys import read_journeys
-from tundish.operators.concurrency import on_all_cores, side_by_side
+from tundish.operators.concurrency import side_by_side
 from tundish.operators.grouping import union_all
-from tundish.plans import change_record, changes, extracts, layers, partitions, star, uploads
+from tundish.plans import (
+    change_record,
+    changes,
+    erasure,
+    extracts,
+    layers,
+    partitions,
+    publishing,
+    star,
+    uploads,
+)
 from tundish.plans.layers import BRONZE, GOLD, SILVER, STAMP, GoldReport, stamped
-from tundish.plans.refresh import audit_tables, export_reports, refresh
+from tundish.plans.refresh import audit_tables, export_reports, log_findings, refresh
 from tundish.sources.inputs import INPUT_COLUMNS, read_input
 from tundish.sources.lake import Lake
 from tundish.sources.replay import arrival_batches, deliver_as_csv
+from tundish.sources.scratch import materialized
 
 # The stamps of the nightly runs that follow the export.
 FIRST_RUN = "2026-01-01T00:00:00"
 SECOND_RUN = "2026-01-02T00:00:00"
 
-# Protects nothing: it serves only for extracts that stay in the scratch folder.
-PREVIEW_SECRET = "preview"
-
 
 def full_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, stamp: str | None = None
@@ -49,6 +58,26 @@ def refresh_restart(spark: SparkSession, data_dir: str, out: str | None = None)
     return audit_tables(lake)
 
 
+def catalog_publish(
+    spark: SparkSession, data_dir: str, out: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and publish twice, with a narrow and a full delivery, and show what SQL then sees.
+
+    The tables are named in ``database``: by default ``funnel``, or a new one for a scratch folder.
+    """
+    lake = Lake(spark, out)
+    database = database or ("funnel" if out else f"funnel_{uuid.uuid4().hex}")
+    seen = []
+    runs = [(FIRST_RUN, layers.OPTIONAL_COLUMNS["funnel_events"]), (SECOND_RUN, ())]
+    for run_no, (stamp, left_out) in enumerate(runs, 1):
+        refresh(spark, *deliver_as_csv(lake, data_dir, *BRONZE, without=left_out), lake.root, stamp)
+        publishing.register_tables(lake, database)
+        log_findings(lake)
+        columns = publishing.describe_published(lake, database)
+        seen.append(materialized(columns.select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(seen)
+
+
 def bronze_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, stamp: str | None = FIRST_RUN
 ) -> DataFrame:
@@ -68,7 +97,7 @@ def silver_journeys(
 ) -> DataFrame:
     """Store the journeys in bronze, and from there in silver with types, day gaps and stages."""
     lake = Lake(spark, out)
-    raw = on_all_cores(read_input(spark, data_dir, "funnel_events"))
+    raw = read_input(spark, data_dir, "funnel_events")
     lake.table(BRONZE["funnel_events"]).replace(stamped(raw, stamp))
     layers.build_silver(lake)
     return lake.table(SILVER).read()
@@ -102,7 +131,7 @@ def experiment_results(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def _build_silver_and_gold(spark: SparkSession, data_dir: str, out: str | None) -> Lake:
     lake = Lake(spark, out)
-    raw = on_all_cores(read_input(spark, data_dir, "funnel_events"))
+    raw = read_input(spark, data_dir, "funnel_events")
     layers.build_silver(lake, stamped(raw, FIRST_RUN))
     sources = {
         SILVER: lake.table(SILVER).read(),
@@ -157,7 +186,7 @@ def month_backfill(
 
 
 def _partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_input(spark, data_dir, "partner_uploads"))
+    return read_input(spark, data_dir, "partner_uploads")
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -200,14 +229,19 @@ def bronze_batch_log(spark: SparkSession, data_dir: str, out: str | None = None)
     return change_record.batch_quality(record.read(), raw)
 
 
+def _deliveries_with_a_replay(feed: DataFrame) -> list[tuple[str, DataFrame]]:
+    batches = arrival_batches(feed, F.col("received_at"))
+    named = [(f"delivery {number}", batch) for number, batch in enumerate(batches)]
+    return [*named, named[0]]
+
+
 def journey_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the stored journeys batch by batch, and replay the first batch."""
     raw, feed = _export_and_changes(spark, data_dir)
     table = changes.JourneyTable(Lake(spark, out))
     table.start(raw)
-    batches = arrival_batches(feed, F.col("received_at"))
-    for batch in (*batches, batches[0]):
-        table.merge(batch)
+    for name, batch in _deliveries_with_a_replay(feed):
+        table.merge(batch, name)
     return table.read()
 
 
@@ -216,12 +250,19 @@ def incremental_overview(spark: SparkSession, data_dir: str, out: str | None = N
     raw, feed = _export_and_changes(spark, data_dir)
     totals = changes.OverviewTotals(Lake(spark, out))
     totals.start(raw)
-    batches = arrival_batches(feed, F.col("received_at"))
-    for batch in (*batches, batches[0]):
-        totals.apply(batch)
+    for name, batch in _deliveries_with_a_replay(feed):
+        totals.apply(batch, name)
     return totals.read()
 
 
+def visitor_erasure(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the tables that name visitors, and purge them of erased journeys and their visitors."""
+    lake = Lake(spark, out)
+    inputs = {lake.table(name): read_input(spark, data_dir, name) for name in erasure.TABLES}
+    side_by_side(spark, *(partial(table.replace, rows) for table, rows in inputs.items()))
+    return erasure.purge(lake)
+
+
 def journey_stage_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store from when to when each journey was at each stage, to show the funnel of any moment."""
     history = changes.stage_history(*_export_and_changes(spark, data_dir))
@@ -246,11 +287,9 @@ def partner_extracts(
 ) -> DataFrame:
     """Write each listed partner's journeys to a folder of its own, with pseudonyms for visitors.
 
-    Extracts that are kept in ``out`` need a secret, here or in ``spark.tundish.extract.secret``.
+    The pseudonyms need a secret, given here or in ``spark.tundish.extract.secret``.
     """
     secret = secret or spark.conf.get("spark.tundish.extract.secret", None)
-    if out is None:
-        secret = secret or PREVIEW_SECRET
     path = Lake(spark, out).path("partner_extracts")
     partners = read_input(spark, data_dir, "partners")
     extracts.write_extracts(read_journeys(spark, data_dir), partners, path, secret)

@@ -16,8 +16,8 @@ from tundish.journeys import enrich
 from tundish.reports import conversion
 from tundish.reports.findings import headline_findings
 from tundish.reports.quality import skips_step
-from tundish.sources.csv_files import CsvFormat, read_csv, write_sorted_csv
-from tundish.sources.inputs import INPUT_COLUMNS
+from tundish.sources.csv_files import read_csv, write_sorted_csv
+from tundish.sources.inputs import INPUT_COLUMNS, JOURNEY_COLUMNS
 from tundish.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,12 @@ STAMP = "_ingested_at"
 BRONZE = {"funnel_events": "bronze_funnel_events", "ab_tests": "bronze_ab_tests"}
 SILVER = "silver_funnel"
 
+# Neither silver nor gold uses these, so a delivery may leave them out.
+OPTIONAL_COLUMNS = {
+    "funnel_events": INPUT_COLUMNS["funnel_events"].keys() - JOURNEY_COLUMNS.keys(),
+    "ab_tests": {"visitor_id"},
+}
+
 
 def current_stamp() -> str:
     """The time in UTC, to the second and without a zone."""
@@ -42,11 +48,11 @@ def load_bronze(
     table: str,
     path: str,
     stamp: str,
-    layout: CsvFormat = CsvFormat(),
+    separator: str = ",",
     label: str | None = None,
 ) -> int:
     """Replace an input's bronze table with its CSV delivery, extra columns included."""
-    delivered = read_csv(lake.spark, path, INPUT_COLUMNS[table], layout)
+    delivered = read_csv(lake.spark, path, INPUT_COLUMNS[table], separator, OPTIONAL_COLUMNS[table])
     return lake.table(BRONZE[table]).replace(stamped(delivered, stamp), label)
 
 

@@ -22,14 +22,8 @@ def _with_folders(silver: DataFrame) -> DataFrame:
 
 
 def _write(silver: DataFrame, path: str, overwrite: str) -> None:
-    # Ranges keep a small folder in one file and cut a large one up by where its rows were read.
-    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    balanced = (
-        _with_folders(silver)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *FOLDERS, "_origin")
-        .drop("_origin")
-    )
+    # This keeps a small folder in one file and lets several tasks write a large one.
+    balanced = _with_folders(silver).hint("rebalance", *FOLDERS)
     writer = balanced.write.option("partitionOverwriteMode", overwrite)
     writer.parquet(path, mode="overwrite", partitionBy=list(FOLDERS))
 

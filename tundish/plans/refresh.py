@@ -13,8 +13,8 @@ from tundish.operators.concurrency import side_by_side
 from tundish.operators.grouping import union_all
 from tundish.plans import layers
 from tundish.plans.layers import BRONZE, GOLD, SILVER, STAMP
+from tundish.reports.findings import best_experiment, faster_channel
 from tundish.reports.quality import order_violations
-from tundish.sources.csv_files import CsvFormat
 from tundish.sources.files import fingerprint
 from tundish.sources.lake import Lake
 
@@ -29,7 +29,7 @@ def refresh(
     assignments_path: str,
     out: str,
     stamp: str | None = None,
-    layout: CsvFormat = CsvFormat(),
+    separator: str = ",",
     stop_after: str | None = None,
 ) -> DataFrame | None:
     """Rebuild all tables and exports under ``out`` and return the :func:`run_report`.
@@ -47,11 +47,11 @@ def refresh(
     stamp = stamp or layers.current_stamp()
     log.info("refreshing %s with stamp %s", out, stamp)
     deliveries = dict(zip(BRONZE, (journeys_path, assignments_path)))
-    run = f"{stamp} {layout} {fingerprint(spark, *deliveries.values())}"
+    run = f"{stamp} {separator} {fingerprint(spark, *deliveries.values())}"
 
     stages = [
         {
-            BRONZE[table]: partial(layers.load_bronze, lake, table, path, stamp, layout)
+            BRONZE[table]: partial(layers.load_bronze, lake, table, path, stamp, separator)
             for table, path in deliveries.items()
         },
         {SILVER: partial(layers.build_silver, lake)},
@@ -67,7 +67,7 @@ def refresh(
 
 
 def _built_by(lake: Lake, table: str, run: str) -> bool:
-    current = lake.table(table).current()
+    current = lake.table(table).publish()
     if current and current.label == run:
         log.info("%s: already built by this run", table)
         return True
@@ -94,6 +94,23 @@ def run_report(lake: Lake) -> DataFrame:
     return findings.unionByName(audit, allowMissingColumns=True)
 
 
+def log_findings(lake: Lake) -> None:
+    """Log the six findings, and the figures behind the two that compare one thing with another."""
+    findings, best_tests, speeds = side_by_side(
+        lake.spark,
+        layers.stored_findings(lake).collect,
+        best_experiment(layers.EXPERIMENTS.read(lake)).drop("lift_pp").collect,
+        faster_channel(layers.TIMING.read(lake)).collect,
+    )
+    for kpi, subject, detail, value in findings:
+        log.info("%s: %s (%s)", kpi, f"{subject} on {detail}" if detail else subject, value)
+    for test in best_tests:
+        log.info("%s converts %s%% in control and %s%% in treatment", *test)
+    for row in speeds:
+        days = row.referral_days, row.paid_social_days
+        log.info("paying takes %s days from referral and %s from paid_social", *days)
+
+
 def audit_tables(lake: Lake, tables: Sequence[str] = TABLES) -> DataFrame:
     """Recount the stored tables and show the range of ingestion stamps in each."""
     audits = []

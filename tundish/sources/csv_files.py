@@ -3,62 +3,75 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tundish.functions.parsing import strict_flag
+from tundish.operators.grouping import union_all
 from tundish.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """How a delivery is laid out.
-
-    Spark cannot split a file whose quoted values may hold line breaks, so each file is then read
-    by one task. Turn ``multiline`` off for very large files that hold none.
-    """
-
-    separator: str = ","
-    multiline: bool = True
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
     columns: Mapping[str, str] | None = None,
-    layout: CsvFormat = CsvFormat(),
+    separator: str = ",",
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read a CSV file or folder by its header. An empty field is null; a broken line fails.
+    """Read a CSV file or folder by its headers. An empty field is null; a broken line fails.
 
-    ``columns`` declares the columns that must be there, in any order, with their types. Further
-    columns are kept as text. Without it the types are inferred, at the price of one more pass.
+    ``columns`` declares columns with their types. Every file must have them, in any order, unless
+    they are ``optional``. Further columns are kept as text, and are null for files that lack them.
+    Without ``columns`` the types are inferred, at the price of one more pass.
     """
-    rows = spark.read.csv(
-        path,
-        header=True,
-        sep=layout.separator,
-        escape='"',
-        multiLine=layout.multiline,
-        inferSchema=columns is None,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    if columns is None:
-        return rows
-    if missing := sorted(set(columns) - set(rows.columns)):
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.withColumns(
-        {
+    parts = []
+    for paths, has_line_breaks in _files_by_layout(spark, path) or [(path, False)]:
+        rows = spark.read.csv(
+            paths,
+            header=True,
+            sep=separator,
+            escape='"',
+            multiLine=has_line_breaks,
+            inferSchema=columns is None,
+            enforceSchema=False,
+            mode="FAILFAST",
+        )
+        if missing := sorted(set(columns or ()) - set(optional) - set(rows.columns)):
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        typed = {
             name: strict_flag(name) if kind == "boolean" else F.col(name).cast(kind)
-            for name, kind in columns.items()
-            if kind != "string"
+            for name, kind in (columns or {}).items()
+            if kind != "string" and name in rows.columns
         }
+        parts.append(rows.withColumns(typed))
+    return union_all(parts)
+
+
+def _files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files in groups of equal header, and whether a group has line breaks within quotes.
+
+    Spark reads a file with such a break in one task, and splits all others. The break shows as a
+    line with an odd number of quotes, which many tasks can look for at once.
+    """
+    line, file = F.col("value"), F.col("_metadata")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    opening = F.when((file["file_block_start"] == 0) & (F.trim(line) != ""), F.xxhash64(line))
+    files = (
+        spark.read.text(path)
+        .groupBy(file["file_path"].alias("file"))
+        .agg(F.first(opening, True).alias("header"), F.bool_or(n_quotes % 2 == 1).alias("breaks"))
     )
+    layouts: dict[tuple, list[str]] = {}
+    for name, *layout in sorted(files.where(F.isnotnull("header")).collect()):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name))
+        layouts.setdefault(tuple(layout), []).append(literal)
+    return [(paths, has_line_breaks) for (_, has_line_breaks), paths in layouts.items()]
 
 
 def write_csv(rows: DataFrame, path: str) -> int:

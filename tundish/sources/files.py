@@ -20,6 +20,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, as the catalog needs it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -87,6 +87,19 @@ INPUT_COLUMNS = {
         "linked_at": "timestamp_ntz",
         "evidence": "string",
     },
+    "regional_spend": {
+        "spend_id": "bigint",
+        "region_id": "bigint",
+        "channel": "string",
+        "spend_date": "date",
+        "cost_cents": "bigint",
+    },
+    "regional_payers": {
+        "payer_id": "bigint",
+        "region_id": "bigint",
+        "channel": "string",
+        "paid_date": "date",
+    },
     "partners": {
         "partner_id": "string",
         "partner_name": "string",

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +28,11 @@ log = logging.getLogger(__name__)
 
 NO_BATCH = -1
 _MARK = "_COMMIT"
+_PREVIOUS, _LEAVING = "_previous", "_leaving"
+
+# Batches are folded into a base once there are so many, and they hold this share of its rows.
+COMPACT_BATCHES = 16
+COMPACT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,7 @@ class Commit:
     n_rows: int
     schema: dict
     label: str | int | None
+    buckets: int | None = None
 
 
 class Lake:
@@ -59,81 +68,147 @@ class Lake:
 
 
 class _Folders:
-    """The marked folders of one table."""
+    """The marked folders of one table.
+
+    With ``bucket_by`` the files are bucketed and sorted by that column, so that a join on it leaves
+    the stored rows where they are. Rows should come grouped by it, or there will be many files.
+    """
 
-    def __init__(self, lake: Lake, name: str) -> None:
+    def __init__(self, lake: Lake, name: str, bucket_by: str | None = None) -> None:
         self.name = name
         self.path = lake.path(name)
         self._lake = lake
-
-    def _complete(self) -> list[str]:
-        return [mark.split("/")[-2] for mark in self._lake.files.glob(f"{self.path}/*/{_MARK}")]
+        self._bucket_by = bucket_by
 
     def _commit(self, folder: str) -> Commit:
-        return Commit(**json.loads(self._lake.files.read_text(f"{self.path}/{folder}/{_MARK}")))
+        return Commit(**json.loads(self._lake.files.read_text(f"{folder}/{_MARK}")))
 
     def _write(self, rows: DataFrame, folder: str, version: int, label: str | int | None) -> int:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        commit = Commit(version, written.get["rows"], rows.schema.jsonValue(), label)
-        self._lake.files.write_text(f"{self.path}/{folder}/{_MARK}", json.dumps(asdict(commit)))
-        log.info("%s: stored %d rows", self.name, commit.n_rows)
-        return commit.n_rows
-
-    def _read(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        reader = self._lake.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        spark, buckets = self._lake.spark, None
+        if self._bucket_by:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = rows.write.bucketBy(buckets, self._bucket_by).sortBy(self._bucket_by)
+            with _passing_name(spark) as name:
+                writer.saveAsTable(name, "parquet", "overwrite", path=self._qualified(folder))
+                n_rows = spark.table(name).count()
+        else:
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, "overwrite")
+            n_rows = written.get["rows"]
+        commit = Commit(version, n_rows, rows.schema.jsonValue(), label, buckets)
+        self._lake.files.write_text(f"{folder}/{_MARK}", json.dumps(asdict(commit)))
+        log.info("%s: stored %d rows", self.name, n_rows)
+        return n_rows
+
+    def _read(self, commit: Commit, *folders: str) -> DataFrame:
+        spark, schema = self._lake.spark, StructType.fromJson(commit.schema).toNullable()
+        if not (self._bucket_by and commit.buckets):
+            return spark.read.schema(schema).parquet(*folders)
+        with _passing_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({self._bucket_by}) INTO {commit.buckets} BUCKETS LOCATION {{path}}",
+                path=self._qualified(*folders),
+            )
+            return spark.table(name)
+
+    def _qualified(self, folder: str) -> str:
+        return self._lake.files.qualified(folder)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table; Spark knows of buckets only through its catalog."""
+    name = f"tundish_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class Table(_Folders):
-    """A table that is replaced as a whole.
+    """A table that is replaced as a whole. Any Parquet reader finds its current rows at ``path``.
 
-    Versions alternate between two folders. The current one stays readable until its successor is
-    complete, so a table can also be rebuilt from its own rows.
+    The next version is written aside, over the one before the current, and the two trade places
+    once it is complete. So a failed write loses nothing, and a table can be rebuilt from itself.
     """
 
     def current(self) -> Commit | None:
         """The newest complete version, if there is one."""
-        commits = map(self._commit, self._complete())
-        return max(commits, key=lambda commit: commit.version, default=None)
+        return self._newest()[0]
 
     def replace(self, rows: DataFrame, label: str | int | None = None) -> int:
         """Store ``rows`` as the next version and return their number."""
-        current = self.current()
-        version = current.version + 1 if current else 0
-        return self._write(rows, self._folder(version), version, label)
+        current = self.publish()
+        n_rows = self._write(rows, self._aside(), current.version + 1 if current else 0, label)
+        self.publish()
+        return n_rows
+
+    def replace_for_good(self, rows: DataFrame, label: str | int | None = None) -> None:
+        """Replace the previous version too, so that no file holds anything but ``rows``."""
+        self.replace(rows, label)
+        self.replace(self.read(), label)
+
+    def publish(self) -> Commit | None:
+        """Bring the newest version to ``path``, which also completes a swap that was cut short."""
+        files, (commit, folder) = self._lake.files, self._newest()
+
+        def move(source: str, target: str) -> None:
+            if files.exists(source):
+                files.make_folder(posixpath.dirname(target))
+                files.move(source, target)
+
+        if folder != self.path:
+            if files.exists(self.path) and not files.exists(f"{self.path}/{_MARK}"):
+                raise FileExistsError(f"{self.path} is in the way, and is not a stored table")
+            move(self.path, self._aside(_LEAVING))
+            move(folder, self.path)
+        move(self._aside(_LEAVING), self._aside())
+        return commit
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. They outlast one replacement."""
-        commit = commit or self.current()
+    def read(self) -> DataFrame:
+        """The current rows. They must be used before the table is replaced again."""
+        commit, folder = self._newest()
         if commit is None:
             raise FileNotFoundError(f"{self.path} holds no complete table")
-        return self._read(commit, [self._folder(commit.version)])
+        return self._read(commit, folder)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return what is now stored."""
         self.replace(rows)
         return self.read()
 
-    @staticmethod
-    def _folder(version: int) -> str:
-        return "odd" if version & 1 else "even"
+    def _aside(self, place: str = _PREVIOUS) -> str:
+        return self._lake.path(f"{place}/{self.name}")
+
+    def _newest(self) -> tuple[Commit | None, str]:
+        versions = [
+            (self._commit(folder), folder)
+            for folder in (self.path, self._aside())
+            if self._lake.files.exists(f"{folder}/{_MARK}")
+        ]
+        return max(versions, key=lambda found: found[0].version, default=(None, self.path))
 
 
 class BatchLog(_Folders):
-    """An append-only table with one folder per numbered batch. A stored batch never changes."""
+    """An append-only table with one folder per numbered batch."""
 
     def batch_ids(self) -> list[int]:
-        return sorted(int(folder.removeprefix("batch-")) for folder in self._complete())
+        marks = self._lake.files.glob(f"{self._folder('*')}/{_MARK}")
+        return sorted(int(mark.split("/")[-2].removeprefix("batch-")) for mark in marks)
 
     def last_batch(self) -> int:
         return max(self.batch_ids(), default=NO_BATCH)
 
-    def label(self, batch_id: int) -> str | None:
-        return self._commit(f"batch-{batch_id}").label
+    def label(self, batch_id: int) -> str | int | None:
+        return self._commit(self._folder(batch_id)).label
+
+    def n_rows(self, batch_id: int) -> int:
+        return self._commit(self._folder(batch_id)).n_rows
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, label: str | None = None) -> int:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, label: str | int | None = None
+    ) -> int:
         """Store a batch, by default under the next number, and return its number.
 
         A number that is already stored is not written again, which makes a stream's retry harmless.
@@ -147,16 +222,25 @@ class BatchLog(_Folders):
         elif batch_id < following:
             raise ValueError(f"{self.name}: batch {batch_id} arrives after a later one")
         else:
-            self._write(rows, f"batch-{batch_id}", batch_id, label)
+            self._write(rows, self._folder(batch_id), batch_id, label)
         return batch_id
 
+    def empty(self) -> None:
+        """Rewrite every batch without rows, for an erasure. Numbers and labels stay taken."""
+        for batch_id in filter(self.n_rows, self.batch_ids()):
+            nothing = self._lake.spark.createDataFrame([], self.read([batch_id]).schema)
+            self._write(nothing.limit(0), self._folder(batch_id), batch_id, self.label(batch_id))
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
         if not chosen:
             raise FileNotFoundError(f"{self.path} holds no complete batch")
-        folders = [f"batch-{batch_id}" for batch_id in chosen]
-        return self._read(self._commit(folders[-1]), folders)
+        folders = [self._folder(batch_id) for batch_id in chosen]
+        return self._read(self._commit(folders[-1]), *folders)
+
+    def _folder(self, batch_id: int | str) -> str:
+        return f"{self.path}/batch-{batch_id}"
 
 
 class MergedTable:
@@ -164,8 +248,8 @@ class MergedTable:
 
     ``fold`` reduces rows to one per key and must accept its own output. A merge only appends the
     batch, so it costs the size of the batch and not of the table. Reading folds the base with the
-    batches since, and once ``max_pending`` of them have gathered they become the new base. For a
-    large base, ``overlay(base, batches)`` can give the same rows by a cheaper way.
+    batches since, until a compaction makes them the new base. For a large base,
+    ``overlay(base, batches)`` can give the same rows by joining on the column ``bucket_by``.
     """
 
     def __init__(
@@ -174,11 +258,10 @@ class MergedTable:
         name: str,
         fold: Transform,
         overlay: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        max_pending: int = 16,
+        bucket_by: str | None = None,
     ) -> None:
-        self.base = lake.table(f"{name}/base")
+        self.base = Table(lake, f"{name}/base", bucket_by)
         self.batches = lake.batch_log(f"{name}/batches")
-        self.max_pending = max_pending
         self._fold = fold
         self._overlay = overlay
 
@@ -188,34 +271,45 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, batch_id: int | None = None, label: str | None = None) -> int:
         """Take in a batch and return its number. See :meth:`BatchLog.append`."""
-        pending = self._pending(self.base.current())
-        if len(pending) >= self.max_pending and batch_id not in pending:
-            self.compact()
         return self.batches.append(rows, batch_id, label)
 
     def compact(self) -> None:
         """Fold all batches into the base, so that reading is a plain scan again."""
+        self.base.publish()
         self.start(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact if the batches are many and large enough to pay for rewriting the base."""
+        base, pending = self.base.current(), self.pending()
+        enough = COMPACT_SHARE * (base.n_rows if base else 0)
+        if len(pending) >= COMPACT_BATCHES and sum(map(self.batches.n_rows, pending)) >= enough:
+            self.compact()
+
+    def purge(self) -> None:
+        """Compact, and leave no superseded row in any file of the table."""
+        self.base.publish()
+        self.base.replace_for_good(self.read(), label=self.batches.last_batch())
+        self.batches.empty()
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base = self.base.current()
-        pending = self._pending(base)
+        pending = self.pending()
         if not pending:
-            return self.base.read(base)
-        if base and self._overlay:
-            return self._overlay(self.base.read(base), self.batches.read(pending))
+            return self.base.read()
+        if self._overlay and self.base.current():
+            return self._overlay(self.base.read(), self.batches.read(pending))
         return self._fold(self.unfolded())
 
     def unfolded(self, through: int | None = None) -> DataFrame:
         """The stored rows up to a batch, for callers that narrow them down before folding."""
-        base = self.base.current()
-        pending = [n for n in self._pending(base) if through is None or n <= through]
-        parts = [self.base.read(base)] if base or not pending else []
+        pending = [n for n in self.pending() if through is None or n <= through]
+        parts = [self.base.read()] if self.base.current() or not pending else []
         if pending:
             parts.append(self.batches.read(pending))
         return union_all(parts)
 
-    def _pending(self, base: Commit | None) -> list[int]:
+    def pending(self) -> list[int]:
+        """The numbers of the batches that the base does not include."""
+        base = self.base.current()
         folded_through = base.label if base else NO_BATCH
         return [batch_id for batch_id in self.batches.batch_ids() if batch_id > folded_through]

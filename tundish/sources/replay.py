@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from collections.abc import Collection
 from functools import partial
 from itertools import pairwise
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tundish.functions.clock import moment_of
 from tundish.functions.hashing import uniform_draw
-from tundish.operators.concurrency import on_all_cores, side_by_side
+from tundish.operators.concurrency import side_by_side
 from tundish.sources.csv_files import write_csv
 from tundish.sources.files import Files
 from tundish.sources.inputs import input_path, read_input, stream_input
@@ -25,10 +26,12 @@ DELIVERIES = 3
 DELIVERY_BYTES = 128 << 30
 
 
-def deliver_as_csv(lake: Lake, data_dir: str, *tables: str) -> list[str]:
+def deliver_as_csv(
+    lake: Lake, data_dir: str, *tables: str, without: Collection[str] = ()
+) -> list[str]:
     """Write input tables as the CSV files in which they would be delivered; return their paths."""
     paths = [lake.path(f"deliveries/{table}") for table in tables]
-    inputs = (on_all_cores(read_input(lake.spark, data_dir, table)) for table in tables)
+    inputs = (read_input(lake.spark, data_dir, table).drop(*without) for table in tables)
     side_by_side(lake.spark, *(partial(write_csv, *delivery) for delivery in zip(inputs, paths)))
     return paths
 

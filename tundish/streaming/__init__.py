@@ -4,4 +4,7 @@ Each ``start_*`` function takes streaming DataFrames and a lake and returns the
 works off what has landed and stops, or with ``every`` keeps running at that interval. Progress and
 state are kept in the lake, and every write is either numbered by its micro-batch or idempotent, so
 a job can be stopped or lost at any point and started again without losing or doubling a row.
+
+A micro-batch never rewrites a table that grows with the data. Call ``compact_if_due`` on such a
+table between two runs of its query, as the jobs do.
 """

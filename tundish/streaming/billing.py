@@ -8,8 +8,9 @@ both sides are stored, and each batch looks for nearer payments only around what
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,11 +63,12 @@ def start_payment_matching(
     seen, workspace = lake.batch_log("checkouts_and_payments"), lake.table("near_last_batch")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        extent = Observation()
-        ends = (F.min("slot") - 1).alias("first"), (F.max("slot") + 1).alias("last")
-        seen.append(batch.distinct().observe(extent, *ends), batch_id)
-        # The range lets the scan skip the files of other times.
-        in_range = seen.read().where(F.col("slot").between(extent.get["first"], extent.get["last"]))
+        first, last = batch.agg(F.min("slot") - 1, F.max("slot") + 1).fillna(0).first()
+        # Each batch is labelled with the latest slot so far, so older ones need not be opened.
+        reach = max(last, seen.label(batch_id - 1) if batch_id else 0)
+        seen.append(batch.distinct(), batch_id, label=reach)
+        earlier = takewhile(lambda n: last and seen.label(n) >= first, range(batch_id)[::-1])
+        in_range = seen.read([batch_id, *earlier]).where(F.col("slot").between(first, last))
         size = workspace.replace(_around(in_range, seen.read([batch_id])))
         nearby = workspace.read()
         matches = nearest_join(

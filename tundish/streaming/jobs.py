@@ -7,7 +7,7 @@ checkpoint. Tables and checkpoints go to ``out``, by default a scratch folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tundish.plans.changes import JourneyTable
 from tundish.sources.inputs import read_input
-from tundish.sources.lake import Lake
+from tundish.sources.lake import Lake, MergedTable
 from tundish.sources.replay import Replay
 from tundish.streaming import billing, journeys, monitor, reminders, traffic
 
+Start = Callable[..., StreamingQuery]
 
-def _run(start: Callable[..., StreamingQuery], lake: Lake, *inputs: Replay) -> None:
+
+def _run(start: Start, lake: Lake, *inputs: Replay, kept: Sequence[MergedTable] = ()) -> None:
+    """Work off the deliveries one by one, and in between look after the tables that are kept."""
     while sum(replay.deliver_next() for replay in inputs):
         start(*(replay.stream for replay in inputs), lake=lake).awaitTermination()
+        for table in kept:
+            table.compact_if_due()
 
 
-def _run_with_state(start: Callable[..., StreamingQuery], lake: Lake, replay: Replay) -> None:
+def _run_with_state(start: Start, lake: Lake, replay: Replay, *kept: MergedTable) -> None:
     """Give the state a partition per 128 KB of input until all cores work, then per 128 MB."""
     cores = lake.spark.sparkContext.defaultParallelism
     partitions = max(1, min(replay.size // (128 << 10), cores), replay.size // (128 << 20))
-    _run(partial(start, state_partitions=partitions), lake, replay)
+    _run(partial(start, state_partitions=partitions), lake, replay, kept=kept)
 
 
 def _hits(lake: Lake, data_dir: str) -> Replay:
@@ -56,7 +61,7 @@ def stream_journey_changes(spark: SparkSession, data_dir: str, out: str | None =
     changes = Replay(lake, data_dir, "funnel_changes", arrival="received_at")
     table = JourneyTable(lake)
     table.start(read_input(spark, data_dir, "funnel_events"))
-    _run(journeys.start_journey_changes, lake, changes)
+    _run(journeys.start_journey_changes, lake, changes, kept=[table.versions])
     return table.versions.read().select(
         "event_id", "change_id", "is_deleted", "visitor_id", "channel", "funnel_stage"
     )
@@ -76,15 +81,17 @@ def stream_experiment_monitor(
 def stream_hourly_steps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count hits and steps per hour and channel; hits over two hours late go to a side table."""
     lake = Lake(spark, out)
-    _run(traffic.start_hourly_steps, lake, _hits(lake, data_dir))
-    return traffic.hourly_steps(lake).read()
+    counts = traffic.hourly_steps(lake)
+    _run(traffic.start_hourly_steps, lake, _hits(lake, data_dir), kept=[counts])
+    return counts.read()
 
 
 def stream_visitor_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every visitor's deepest stage and latest channel current."""
     lake = Lake(spark, out)
-    _run_with_state(traffic.start_visitor_stages, lake, _hits(lake, data_dir))
-    return traffic.visitor_stages(lake).read().drop("batch_id")
+    stages = traffic.visitor_stages(lake)
+    _run_with_state(traffic.start_visitor_stages, lake, _hits(lake, data_dir), stages)
+    return stages.read().drop("batch_id")
 
 
 def stream_stalled_signup_alerts(
@@ -92,7 +99,8 @@ def stream_stalled_signup_alerts(
 ) -> DataFrame:
     """Raise a reminder a week after a signup without a trial; late hits correct or withdraw it."""
     lake = Lake(spark, out)
-    _run(reminders.start_signup_reminders, lake, _hits(lake, data_dir))
+    kept = [reminders.signup_activity(lake), reminders.notices(lake)]
+    _run(reminders.start_signup_reminders, lake, _hits(lake, data_dir), kept=kept)
     return reminders.standing_reminders(lake)
 
 
@@ -102,5 +110,6 @@ def stream_payment_matching(
     """Find the payment for every checkout as both arrive, which exposes those never billed."""
     lake = Lake(spark, out)
     payments = Replay(lake, data_dir, "payments", arrival="paid_at")
-    _run(billing.start_payment_matching, lake, _hits(lake, data_dir), payments)
-    return billing.checkout_matches(lake).read().drop("paid_at")
+    matches = billing.checkout_matches(lake)
+    _run(billing.start_payment_matching, lake, _hits(lake, data_dir), payments, kept=[matches])
+    return matches.read().drop("paid_at")

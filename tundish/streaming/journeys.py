@@ -43,6 +43,8 @@ def start_funnel_overview(
 
     def publish(fresh: DataFrame, batch_id: int) -> None:
         totals.merge(step_totals(fresh, OVERVIEW_KEYS), batch_id)
+        # The totals have one row per channel and partner, so this is as cheap as reading them.
+        totals.compact_if_due()
         lake.table(LIVE_OVERVIEW).replace(with_step_rates(totals.read()))
 
     counted = raw.select("event_id", *OVERVIEW_KEYS, *(step.flag for step in FUNNEL.later_steps))
@@ -53,8 +55,10 @@ def start_funnel_overview(
 def start_journey_changes(
     changes: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of changes into the lake's journey table. A repeated merge has no effect."""
+    """Merge each batch of changes into the lake's journey table. A retry stores nothing."""
     table = JourneyTable(lake)
-    return start_query(
-        changes, lake, "journey_changes", lambda batch, _: table.merge(batch), every=every
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, f"micro-batch {batch_id}")
+
+    return start_query(changes, lake, "journey_changes", publish, every=every)

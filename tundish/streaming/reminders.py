@@ -30,9 +30,17 @@ def notices(lake: Lake) -> MergedTable:
     return lake.merged_table("signup_reminders", latest_per_visitor)
 
 
-def standing_reminders(lake: Lake) -> DataFrame:
-    """The reminders that have not been withdrawn."""
-    latest = notices(lake).read()
+def signup_activity(lake: Lake) -> MergedTable:
+    """What is known: each visitor's first signup and first and last trial, per slot."""
+    return lake.merged_table("signup_activity", _condense)
+
+
+def standing_reminders(lake: Lake, visitors: DataFrame | None = None) -> DataFrame:
+    """The reminders that have not been withdrawn, of all or of some ``visitors``."""
+    published = notices(lake).unfolded()
+    if visitors is not None:
+        published = published.join(visitors, "visitor_id", "semi")
+    latest = latest_per_visitor(published)
     return latest.where(F.col("action") != "withdrawn").select("visitor_id", *_DETAILS)
 
 
@@ -44,8 +52,7 @@ def start_signup_reminders(
     Time is the latest ``received_at`` of any hit. Each batch looks at the visitors that it brings
     news of, and at those whose wait ran out while it arrived.
     """
-    activity = lake.merged_table("signup_activity", _condense)
-    published = notices(lake)
+    activity, published = signup_activity(lake), notices(lake)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         arrived = Observation()
@@ -60,7 +67,8 @@ def start_signup_reminders(
             began = (moment_of(time) - interval(wait) for time in (before, now))
             fell_due = known.where(F.col("signup_at").between(*began))
             affected = union_all([activity.batches.read([batch_id]), fell_due])
-            known, standing = known.join(affected, "visitor_id", "semi"), standing_reminders(lake)
+            known = known.join(affected, "visitor_id", "semi")
+            standing = standing_reminders(lake, affected)
         news = _news(_assess(known, wait).where(F.col("due_at") < moment_of(now)), standing)
         published.merge(news.withColumn("batch_id", F.lit(batch_id)), batch_id, label=now)
 
