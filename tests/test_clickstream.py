@@ -53,9 +53,17 @@ def test_markov_attribution_without_payers_gives_no_credit(spark, odd_rows):
     assert set(as_tuples(effects)) == {(0.0, 0.0, 0.0, None)}
 
 
-def test_markov_attribution_refuses_an_oversized_chain(spark, odd_rows):
-    with pytest.raises(ValueError, match="more than 3 channels"):
-        attribution.removal_effects(read_input(spark, odd_rows, "site_hits"), max_channels=3)
+def test_markov_attribution_takes_any_number_of_channels(spark):
+    # Everyone comes through a channel of their own, between two searches. Every other one pays.
+    hits = spark.range(4 * 6_000).selectExpr(
+        "id AS hit_id",
+        "string(id DIV 4) AS visitor_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS hit_at",
+        "if(id % 4 < 3, 'visit', if(id % 8 = 3, 'paid', 'ping')) AS hit_type",
+        "if(id % 4 = 1, concat('own ', id), 'search') AS channel",
+    )
+    effects = attribution.removal_effects(hits).select("p_won", "p_won_without")
+    assert_same_rows(effects, [(0.5, 0.0), *[(0.5, 3_000 / 6_001)] * 6_000])
 
 
 def test_reach_is_close_to_the_distinct_count(spark, data_dir):

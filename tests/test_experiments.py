@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, assert_same_rows, frame, query
 from tundish.experiments import assignment, inference, jobs, participants, proportions
 from tundish.experiments.arms import ARM_COUNTS
+from tundish.journeys import read_journeys
 from tundish.sources.inputs import read_input
 
 
@@ -132,6 +133,25 @@ def test_daily_looks_rarely_stop_a_test_without_an_effect(spark):
     assert (stopped >= 300).sum() == 20
 
 
+def test_stopping_day_owes_nothing_to_later_payments(spark, large_sample):
+    journeys = read_journeys(spark, large_sample)
+    # Payers are treated three times as often as not, which makes the treatment look strong.
+    is_treated = "pmod(hash(visitor_id), 4) < if(converted_paid, 3, 2)"
+    variant = F.expr(f"if({is_treated}, 'treatment', 'control') AS variant")
+    assignments = journeys.select("visitor_id", variant).withColumns(
+        {"test_name": F.lit("strong"), "converted": F.lit(False)}
+    )
+
+    def stop(known):
+        daily = participants.lift_as_known(assignments, known)
+        return participants.stopping_days(daily).select("stop_day", "lift_at_stop_pp").first()
+
+    in_hindsight = stop(journeys)
+    assert in_hindsight.stop_day is not None
+    had_paid = F.col("converted_paid") & (F.col("paid_date") <= in_hindsight.stop_day)
+    assert stop(journeys.withColumn("converted_paid", had_paid)) == in_hindsight
+
+
 def test_nobody_can_be_assigned_without_a_test(spark, sample):
     journeys, tests = (read_input(spark, sample, name) for name in ("funnel_events", "experiments"))
     with pytest.raises(ValueError, match="no test is registered"):

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, assert_same_rows, frame, query
+from tests.support import as_tuples, assert_same_rows, frame, input_frame, query
 from tundish.funnel import DIMENSIONS
 from tundish.journeys import read_journeys
 from tundish.models import behaviour, conversion, forecast, jobs, spend_response
@@ -205,11 +205,31 @@ def test_response_curves_are_recovered_and_the_budget_follows_them(spark):
     assert strong.extra_weekly_payers > -weak.extra_weekly_payers > 0
 
 
-def test_proposed_budget_is_the_same_money_and_no_worse(spark, data_dir):
-    plan = jobs.spend_response_model(spark, data_dir).toArrow().to_pandas()
-    assert len(plan) > 1 and plan.channel.is_unique
-    assert not plan.drop(columns="channel").isna().any(axis=None)
+def test_every_channel_has_a_budget_and_only_proven_curves_move_it(spark, data_dir):
+    plan = jobs.spend_response_model(spark, data_dir).toArrow()
+    spending = query(data_dir, "SELECT DISTINCT channel FROM channel_spend")
+    assert_same_rows(plan.select(["channel"]), spending)
+    plan = plan.to_pandas()
+    fitted = plan.status == "fitted"
+    assert not plan[fitted].isna().any(axis=None)
+    assert (plan.held_out_error < plan.trend_only_error)[fitted].all()
     assert plan.proposed_weekly_cents.sum() == pytest.approx(plan.weekly_cents.sum())
     shifts = (plan.proposed_weekly_cents - plan.weekly_cents).abs()
-    assert (shifts <= plan.weekly_cents / 2 + 1e-6).all()
-    assert plan.extra_weekly_payers.sum() > 0
+    assert (shifts <= fitted * plan.weekly_cents / 2 + 1e-6).all()
+
+
+def test_a_stray_old_line_changes_no_weekly_figure(spark, sample):
+    spend = read_input(spark, sample, "channel_spend")
+    payers = read_journeys(spark, sample).where("converted_paid")
+    stray = dict(spend_id=-1, spend_date=date(2015, 3, 1), channel="referral", cost_cents=1)
+    with_stray = spend.union(input_frame(spark, "channel_spend", [stray]))
+    weekly = (spend_response.weekly_spend_and_payers(rows, payers) for rows in (spend, with_stray))
+    assert_same_rows(*weekly)
+
+
+def test_budgets_varied_by_lot_give_curves_that_beat_the_trend(spark, large_sample):
+    plan = jobs.regional_spend_response(spark, large_sample).toArrow().to_pandas()
+    tried = plan.dropna(subset="held_out_error")
+    assert tried.held_out_error.sum() < 0.9 * tried.trend_only_error.sum()
+    money = plan.groupby("region_id")[["weekly_cents", "proposed_weekly_cents"]].sum()
+    assert list(money.proposed_weekly_cents) == pytest.approx(list(money.weekly_cents))

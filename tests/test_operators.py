@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame
-from tundish.operators import graphs, grouping, nearest, ranking, sequences, skew
+from tundish.operators import graphs, nearest, ranking, sequences, skew
 from tundish.operators.concurrency import side_by_side
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -191,12 +191,6 @@ def test_exact_sample_does_not_depend_on_its_buckets(spark, size, fraction, take
     assert coarse == fine
 
 
-def test_collecting_refuses_more_than_its_bound(spark):
-    assert len(grouping.collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 3 things"):
-        grouping.collect_at_most(spark.range(4), 3, "things")
-
-
 def test_actions_side_by_side_keep_their_order_and_errors(spark):
     assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):

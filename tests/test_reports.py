@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, assert_same_rows, frame, input_frame
 from tundish.experiments.arms import lift_report
 from tundish.funnel import FUNNEL, Funnel
-from tundish.journeys import enrich, read_journeys
+from tundish.journeys import enrich
 from tundish.reports import conversion, findings, mix, quality
 
 COLUMNS = (
@@ -145,7 +145,13 @@ def test_challenger_must_be_strictly_faster(spark, days, verdict):
     assert as_tuples(findings.faster_channel(timing).select("faster_channel", "is_tie")) == verdict
 
 
-def test_raking_with_shuffles_equals_raking_in_tasks(spark, odd_rows):
-    journeys = read_journeys(spark, odd_rows)
-    shuffled = mix.raked_conversion(journeys, sweeps=3, cells_per_task=5)
-    assert_same_rows(shuffled, mix.raked_conversion(journeys, sweeps=3))
+def test_raking_gives_each_partner_the_overall_mix(spark):
+    # Each partner converts on desktop and never on mobile; half of all traffic is desktop.
+    sizes = {("a", "desktop"): 3, ("a", "mobile"): 1, ("b", "desktop"): 1, ("b", "mobile"): 3}
+    rows = [
+        {"partner_id": partner, "device": device, "converted_paid": device == "desktop"}
+        for (partner, device), size in sizes.items()
+        for _ in range(size)
+    ]
+    raked = mix.raked_conversion(input_frame(spark, "funnel_events", rows), sweeps=2)
+    assert_same_rows(raked, [("a", 4, 75.0, 50.0, 3.0), ("b", 4, 25.0, 50.0, 3.0)])

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.clickstream.hits import HIT_ORDER, channel_visits, first_time
-from tundish.clickstream.paths import LOST, START, WON, channel_of, path_moves
+from tundish.clickstream.paths import START, WON, channel_of, path_moves
 from tundish.functions.arrays import absorption_without_each
 from tundish.functions.clock import interval, seconds_between
 from tundish.functions.rates import sums
 from tundish.operators.grouping import per_id, reduce_by_id, without_copies
-from tundish.operators.skew import lookup
-from tundish.sources.scratch import materialized_with_count
+from tundish.operators.skew import lookup_computed
 
-MAX_CHANNELS = 5_000
 NEGLIGIBLE_EFFECT = 1e-9
 
 
@@ -33,7 +30,7 @@ def rule_based_credit(
     time decay a touch's weight halves with every ``half_life`` by which it precedes the payment.
     """
     paid_at = F.col("paid_at")
-    recent = lookup(channel_visits(hits), first_time(hits, "paid"), "visitor_id").where(
+    recent = lookup_computed(channel_visits(hits), first_time(hits, "paid"), "visitor_id").where(
         F.col("hit_at").between(paid_at - interval(lookback), paid_at)
     )
     touches = without_copies(recent, "hit_id", "visitor_id", "hit_at", "channel", "paid_at")
@@ -56,35 +53,24 @@ def rule_based_credit(
     return per_channel.withColumns(credits).groupBy("channel").agg(*sums("n_touches", *credits))
 
 
-def removal_effects(hits: DataFrame, max_channels: int = MAX_CHANNELS) -> DataFrame:
+def removal_effects(hits: DataFrame) -> DataFrame:
     """The share of conversions that would be lost without each channel, in a Markov model of paths.
 
-    Spark counts the moves. What remains is one linear system with a row per channel, which a task
-    solves exactly. More than ``max_channels`` channels are refused before they reach it.
+    Spark reduces the log to one count per pair of channels that ever follow each other. A task
+    solves the chain exactly on that sparse table, for any number of channels.
     """
-    # Every passing state has a move out of it, so counting one move per source counts the states.
-    is_first = F.row_number().over(Window.partitionBy("source").orderBy("target")) == 1
-    moves, n_states = materialized_with_count(
-        path_moves(hits).withColumn("is_first", is_first), F.col("is_first")
-    )
-    if n_states > max_channels + 1:
-        raise ValueError(f"more than {max_channels:,} channels; clean up their names first")
-
-    columns = ["channel", "p_won", "p_won_without"]
 
     def solve(chain: pa.Table) -> pa.Table:
-        sources, targets = chain["source"].to_pylist(), chain["target"].to_pylist()
-        channels = sorted(set(sources) - {START})
-        position = {state: n for n, state in enumerate([START, *channels, WON, LOST])}
-        counts = np.zeros((len(channels) + 1, len(position)))
-        counts[[position[s] for s in sources], [position[t] for t in targets]] = chain["n"]
-        p_won, without = absorption_without_each(counts)
-        return pa.table([channels, [p_won] * len(channels), without], columns)
+        moves = zip(*(chain[name].to_pylist() for name in ("source", "target", "n")))
+        p_won, without = absorption_without_each(moves, START, WON)
+        columns = [list(without), [float(p_won)] * len(without), list(without.values())]
+        return pa.table(columns, ["channel", "p_won", "p_won_without"])
 
     effect = 1 - F.try_divide("p_won_without", "p_won")
     all_effects = F.sum("removal_effect").over(Window.partitionBy("p_won"))
     return (
-        moves.groupBy()
+        path_moves(hits)
+        .groupBy()
         .applyInArrow(solve, "channel string, p_won double, p_won_without double")
         .withColumn("channel", channel_of("channel"))
         .withColumn("removal_effect", F.when(effect >= NEGLIGIBLE_EFFECT, effect).otherwise(0.0))

@@ -6,38 +6,35 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.experiments.arms import CONTROL, TREATMENT, planned_treatment_pct
 from tundish.functions.hashing import uniform_draw
 from tundish.functions.rates import is_true
 from tundish.journeys import paid_outcomes
-from tundish.operators.grouping import collect_at_most
 from tundish.operators.ranking import exact_sample
-from tundish.operators.skew import lookup
+from tundish.operators.skew import lookup_computed
 from tundish.sources.scratch import materialized
 
 ENROLLED_SHARE = 0.3
 SEED = 42
-MAX_TESTS = 10_000
 
 
 def assign_arms(visitors: DataFrame, experiments: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a ``test_name``, chosen uniformly, and a ``variant`` by that test's planned split."""
-    plans = experiments.select("test_name", planned_treatment_pct())
-    tests = sorted(collect_at_most(plans, MAX_TESTS, "registered tests"))
-    if not tests:
+    if not (n_tests := experiments.count()):
         raise ValueError("no test is registered, so nobody can be assigned")
-    names, percentages = (F.lit(list(values)) for values in zip(*tests))
-    chosen = (uniform_draw("visitor_id", seed, "test") * len(tests)).cast("int")
-    is_treated = uniform_draw("visitor_id", seed, "arm") * 100 < F.get(percentages, chosen)
-    return visitors.withColumns(
-        {
-            "test_name": F.get(names, chosen),
-            "variant": F.when(is_treated, TREATMENT).otherwise(CONTROL),
-        }
+    plans = experiments.select(
+        "test_name",
+        planned_treatment_pct().alias("_treatment_pct"),
+        (F.row_number().over(Window.orderBy("test_name")) - 1).alias("_test_no"),
     )
+    chosen = (uniform_draw("visitor_id", seed, "test") * n_tests).cast("int")
+    is_treated = uniform_draw("visitor_id", seed, "arm") * 100 < F.col("_treatment_pct")
+    variant = F.when(is_treated, TREATMENT).otherwise(CONTROL).alias("variant")
+    assigned = visitors.join(plans, chosen == F.col("_test_no"))
+    return assigned.select(*visitors.columns, "test_name", variant)
 
 
 def enrol_exactly(
@@ -68,7 +65,7 @@ def enrol_stickily(
 def attach_outcomes(assignments: DataFrame, journeys: DataFrame) -> DataFrame:
     """Add to each assignment whether its visitor paid, and whether the tool's record disagrees."""
     paid = is_true("converted_paid")
-    return lookup(assignments, paid_outcomes(journeys), "visitor_id", "left").select(
+    return lookup_computed(assignments, paid_outcomes(journeys), "visitor_id", "left").select(
         *assignments.columns,
         F.isnotnull("converted_paid").alias("has_journey"),
         paid.alias("converted_paid"),

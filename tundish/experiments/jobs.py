@@ -97,7 +97,8 @@ def cumulative_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each test could have been stopped, with a p-value that allows for looking every day."""
-    return participants.stopping_days(cumulative_lift(spark, data_dir))
+    tables = _assignments(spark, data_dir), read_journeys(spark, data_dir)
+    return participants.stopping_days(participants.lift_as_known(*tables))
 
 
 def experiment_revenue_lift(spark: SparkSession, data_dir: str) -> DataFrame:

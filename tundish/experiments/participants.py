@@ -7,6 +7,7 @@ here are reduced first, to one row per visitor or per visitor and test, so a sha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tundish.experiments.arms import (
     in_arm,
 )
 from tundish.functions.rates import any_true, sums
-from tundish.funnel import DIMENSIONS, FUNNEL
+from tundish.funnel import DIMENSIONS, EXPORT_DAY, FUNNEL
 from tundish.journeys import first_touch
 from tundish.operators.grouping import by_dimension, reduce_by_id, without_copies
 from tundish.reports.segments import compare_step_rates
@@ -117,9 +118,33 @@ def step_lift(assignments: DataFrame, journeys: DataFrame) -> DataFrame:
 def lift_over_time(assignments: DataFrame, journeys: DataFrame) -> DataFrame:
     """Each test's counts, lift and z among the participants who had landed by each day."""
     entered = with_first_touch(assignments, journeys, "landing_date").dropna(subset="landing_date")
+    return _accumulated(entered.withColumnRenamed("landing_date", "day"))
+
+
+def lift_as_known(
+    assignments: DataFrame, journeys: DataFrame, window_days: int = 30, as_of: date = EXPORT_DAY
+) -> DataFrame:
+    """Each test's counts, lift and z from nothing but what was known on each day.
+
+    A participant converts by paying within ``window_days`` of their first landing, and is counted
+    from the day on which that window closes.
+    """
+    paid = journeys.where("converted_paid").select("visitor_id", "paid_date").dropna().distinct()
+    entered = (
+        with_first_touch(assignments, journeys, "landing_date")
+        .withColumn("day", F.date_add("landing_date", window_days))
+        .where(F.col("day") <= as_of)
+        .join(paid, "visitor_id", "left")
+        .groupBy("visitor_id", "test_name", "variant", "day")
+    )
+    in_time = F.col("paid_date").between(F.col("landing_date"), F.col("day"))
+    return _accumulated(entered.agg(any_true(in_time).alias("converted")))
+
+
+def _accumulated(entered: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("test_name").orderBy("day")
     return (
-        arm_counts(entered.withColumnRenamed("landing_date", "day"), ["test_name", "day"])
+        arm_counts(entered, ["test_name", "day"])
         .withColumns({name: F.sum(name).over(so_far) for name in ARM_COUNTS})
         .withColumns({"lift_pp": proportions.lift() * 100, "z": proportions.pooled_z()})
     )
@@ -128,7 +153,7 @@ def lift_over_time(assignments: DataFrame, journeys: DataFrame) -> DataFrame:
 def stopping_days(
     daily: DataFrame, alpha: float = 0.05, typical_lift: float = 0.02, min_arm: int = 100
 ) -> DataFrame:
-    """The first day on which each test could have been stopped, from its :func:`lift_over_time`.
+    """The first day on which each test could have been stopped, from its :func:`lift_as_known`.
 
     A z-test that is looked at every day turns significant by chance far more often than ``alpha``.
     The mixture sequential probability ratio test (Johari et al., 2017) keeps that promise however

@@ -1,9 +1,10 @@
-"""The few numerical steps that run inside tasks, on arrays of a checked size."""
+"""The few numerical steps that run inside tasks, on rows that Spark has reduced."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -25,29 +26,49 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return root
 
 
-def rake(
-    mass: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]], sweeps: int
-) -> np.ndarray:
-    """Rescale cell masses to each margin in turn (iterative proportional fitting).
+def absorption_without_each(
+    moves: Iterable[tuple[str, str, float]], start: str, goal: str
+) -> tuple[float, dict[str, float]]:
+    """The chance to get from ``start`` to ``goal``, and that chance without each passing state.
 
-    A margin gives every cell the code of its value and the share that this value should hold.
+    ``moves`` counts the steps of a Markov chain. Removing a state loses exactly the wins of the
+    walks that ever reach it, which follow from the expected visits of the state from the start and
+    from itself. States are bypassed one by one, those with few neighbours first, and then put back
+    in reverse (sparse inversion after Takahashi, Fagan and Chen, 1973). Only pairs of neighbours
+    are ever held, so a long tail of rare states costs next to nothing.
     """
-    for _ in range(sweeps):
-        for codes, target in margins:
-            mass = mass * target / np.bincount(codes, mass)[codes]
-    return mass
+    flow: dict[str, Counter] = defaultdict(Counter)
+    for source, target, count in moves:
+        flow[source][target] += count
+    near = {state: {other for other in flow[state] if other in flow} for state in flow}
+    for state, others in near.items():
+        for other in others - {state}:
+            near[other].add(state)
 
+    totals, bypassed = {state: sum(row.values()) for state, row in flow.items()}, []
+    for state in sorted(flow, key=lambda state: (state == start, len(near[state]), state)):
+        row, others = flow.pop(state), near.pop(state) - {state}
+        row.pop(state, None)
+        leaving = sum(row.values())
+        onward = Counter({target: count / leaving for target, count in row.items()})
+        stay, inward = totals[state] / leaving, {}
+        for other in others:
+            entering = flow[other].pop(state, 0)
+            inward[other] = stay * entering / totals[other]
+            flow[other].update({target: entering * share for target, share in onward.items()})
+            near[other] |= others
+            near[other].discard(state)
+        bypassed.append((state, stay, inward, onward))
 
-def absorption_without_each(counts: np.ndarray) -> tuple[float, np.ndarray]:
-    """The chance to win from the start of a Markov chain, and that chance without each other state.
-
-    ``counts`` has a row per passing state, the start first. Its columns are those states, then the
-    win and the loss. Removing a state loses exactly the wins of the walks that ever reach it, and
-    one matrix inverse gives those for all states at once.
-    """
-    size = len(counts)
-    moves = counts / counts.sum(axis=1, keepdims=True)
-    expected_visits = np.linalg.inv(np.eye(size) - moves[:, :size])
-    wins = expected_visits @ moves[:, size]
-    reached = expected_visits[0] / expected_visits.diagonal()
-    return wins[0], np.maximum(wins[0] - reached * wins, 0)[1:]
+    wins, from_start, visits = Counter({goal: 1.0}), {}, {}
+    for state, stay, inward, onward in reversed(bypassed):
+        wins[state] = sum(share * wins[target] for target, share in onward.items())
+        from_start[state] = (state == start) + sum(from_start[i] * inward[i] for i in inward)
+        for other in inward:
+            visits[state, other] = sum(onward[i] * visits[i, other] for i in inward)
+            visits[other, state] = sum(visits[other, i] * inward[i] for i in inward)
+        visits[state, state] = stay + sum(onward[i] * visits[i, state] for i in inward)
+    return wins[start], {
+        state: max(wins[start] - from_start[state] / visits[state, state] * wins[state], 0.0)
+        for state in totals.keys() - {start}
+    }

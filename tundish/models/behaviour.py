@@ -17,7 +17,7 @@ from tundish.functions.rates import any_true, sums
 from tundish.models.fitting import HOLD_OUT_FROM, doubling, fit_chance, is_before, traits
 from tundish.operators.concurrency import side_by_side
 from tundish.operators.grouping import reduce_by_id, without_copies
-from tundish.operators.skew import lookup
+from tundish.operators.skew import lookup_computed
 from tundish.sources.scratch import materialized, materialized_with_count
 
 _ORIGIN = ("partner_id", "channel", "device")
@@ -37,7 +37,7 @@ def trial_histories(hits: DataFrame, horizon: timedelta = timedelta(days=45)) ->
         *_ORIGIN,
         page_of("page_url").endswith("/pricing").alias("is_pricing"),
     )
-    of_trialists = lookup(narrow, first_time(hits, "trial"), "visitor_id")
+    of_trialists = lookup_computed(narrow, first_time(hits, "trial"), "visitor_id")
     return reduce_by_id(
         of_trialists.where(is_prior | pays_in_time).distinct(),
         ["visitor_id", "trial_at"],

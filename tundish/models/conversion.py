@@ -42,9 +42,8 @@ def odds_ratios(journeys: DataFrame, penalty: float = 0.001) -> DataFrame:
     values = values.agg(*sums("n_journeys"))
     if model.weights is None:
         return values.withColumn("odds_ratio", F.lit(1.0)).limit(0)
-    return values.join(model.weights, trait("dimension", "value") == F.col("trait"), "left").select(
-        *values.columns, F.exp(F.coalesce("weight", F.lit(0.0))).alias("odds_ratio")
-    )
+    weighted = values.join(model.weights, trait("dimension", "value") == F.col("trait"))
+    return weighted.select(*values.columns, F.exp("weight").alias("odds_ratio"))
 
 
 def score_journeys(journeys: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
@@ -56,7 +55,7 @@ def score_journeys(journeys: DataFrame, hold_out_from: date = HOLD_OUT_FROM) ->
         is_true("converted_paid").alias("label"),
         *DIMENSIONS,
     )
-    inputs = traits(*DIMENSIONS)
+    unique, inputs = materialized(unique), traits(*DIMENSIONS)
     model = fit_chance(unique.where("is_train"), inputs, "label")
     return model.predict(unique, inputs, "score").drop(*DIMENSIONS)
 
@@ -76,7 +75,7 @@ def predict_days_to_paid(journeys: DataFrame, hold_out_from: date = HOLD_OUT_FRO
         *DIMENSIONS,
         doubling(F.datediff("trial_date", "landing_date")).alias("pace"),
     )
-    inputs = traits(*DIMENSIONS, "pace")
+    payers, inputs = materialized(payers), traits(*DIMENSIONS, "pace")
     model = fit_mean(payers.where("is_train"), inputs, F.log1p("actual_days"), prior_of(5))
     return model.predict(payers, inputs, "log_days").select(
         "event_id",

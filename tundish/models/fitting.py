@@ -21,8 +21,8 @@ from tundish.sources.scratch import materialized
 # Models learn from what happened before this day and are judged on the rest.
 HOLD_OUT_FROM = date(2025, 9, 1)
 
-# Bounds the size of a model. Further traits are too rare for the penalty to leave them any weight.
-MAX_TRAITS = 1 << 20
+# The longest vector that Spark has, so that no trait is left out for being rare.
+_EVERY_TRAIT = 2**31 - 1
 
 Penalty = Callable[[int], float]
 
@@ -71,11 +71,13 @@ class TraitModel:
     def predict(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
         """Add the prediction as the column ``name``. Traits that training never saw count for 0."""
         total, scored = F.lit(self.intercept), rows
-        for n, row_trait in enumerate(inputs if self.weights is not None else []):
-            # A model has MAX_TRAITS rows of two numbers at most.
-            weights = F.broadcast(self.weights.toDF(f"_trait_{n}", f"_weight_{n}"))
-            scored = scored.join(weights, row_trait == F.col(f"_trait_{n}"), "left")
-            total += F.coalesce(f"_weight_{n}", F.lit(0.0))
+        if self.weights is not None:
+            # Rows with the same traits get the same prediction, so each such cell is scored once.
+            scored = rows.withColumn("_cell", F.array(*inputs))
+            cells = scored.select("_cell").distinct().withColumn("trait", F.explode("_cell"))
+            effects = cells.join(self.weights, "trait").groupBy("_cell")
+            scored = scored.join(effects.agg(F.sum("weight").alias("_effect")), "_cell", "left")
+            total += F.coalesce("_effect", F.lit(0.0))
         prediction = 1 / (1 + F.exp(-total)) if self.is_logistic else total
         return scored.select(*rows.columns, prediction.alias(name))
 
@@ -131,7 +133,7 @@ def _fit(cells: DataFrame, regression: Estimator, penalty: Penalty) -> TraitMode
         regParam=penalty(labels["n_rows"]),
         standardization=False,
     )
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT)
     encoder, fitted = Pipeline(stages=[indicators, regression]).fit(cells).stages
     weights = pa.table(
         {"trait": list(map(int, encoder.vocabulary)), "weight": fitted.coefficients.toArray()}

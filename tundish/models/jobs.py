@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tundish.journeys import read_journeys
 from tundish.models import behaviour, conversion, forecast, shrinkage, spend_response
+from tundish.operators.grouping import without_copies
 from tundish.sources.inputs import read_input
 
 
@@ -52,7 +53,17 @@ def signup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's delayed, saturating response to spend, and a better split of the budget."""
-    weekly = spend_response.weekly_spend_and_payers(
-        read_input(spark, data_dir, "channel_spend"), read_journeys(spark, data_dir)
-    )
-    return spend_response.propose_budget(spend_response.fit_response_curves(weekly))
+    paid = read_journeys(spark, data_dir).where("converted_paid")
+    payers = without_copies(paid, "event_id", "channel", "paid_date")
+    return _budget_plan(read_input(spark, data_dir, "channel_spend"), payers)
+
+
+def regional_spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response curves and a better split per sales region, from budgets that were varied by lot."""
+    payers = read_input(spark, data_dir, "regional_payers").distinct()
+    return _budget_plan(read_input(spark, data_dir, "regional_spend"), payers, "region_id")
+
+
+def _budget_plan(spend: DataFrame, payers: DataFrame, *pools: str) -> DataFrame:
+    weekly = spend_response.weekly_spend_and_payers(spend, payers, pools)
+    return spend_response.propose_budget(spend_response.fit_response_curves(weekly, pools), pools)

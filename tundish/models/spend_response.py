@@ -12,12 +12,16 @@ whole grid of shapes for all channels at once.
 Spend that hardly varies says little about its effect. The ceiling therefore starts from the belief
 that spend brings half of a channel's payers, give or take a quarter, and ``evidence_weight`` tells
 how far the weekly figures have replaced that belief. The last weeks are held out, and the model's
-error on them stands beside that of the trend alone. None of this proves cause, so no channel's
-budget is moved by more than half.
+error on them stands beside that of the trend alone. Only channels whose curve does better have
+their budget moved, and by half at most, since none of this proves cause.
+
+Every function takes ``pools``, further columns such as a region. Each pool has curves and a budget
+of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +29,9 @@ from pyspark.sql import functions as F
 
 from tundish.functions.rates import sums
 from tundish.funnel import EXPORT_DAY
-from tundish.operators.grouping import first_by, union_all, without_copies
+from tundish.operators.grouping import first_by, union_all
 from tundish.revenue.costs import spend_by
+from tundish.sources.scratch import materialized
 
 # The shapes to try. Half of the ceiling is reached at ``multiple`` times the mean weekly spend.
 SHAPE_GRID = {
@@ -36,6 +41,8 @@ SHAPE_GRID = {
 }
 MEMORY_WEEKS = 8
 HELD_OUT_WEEKS = 8
+MIN_SPENDING_WEEKS = 12
+DORMANT_WEEKS = 26
 PRIOR_SHARE = 0.5
 PRIOR_SPREAD = 0.25
 MAX_SHIFT = 0.5
@@ -45,33 +52,41 @@ _SHAPE = ("delay_weeks", "carryover", "half_saturation_cents")
 
 
 def weekly_spend_and_payers(
-    spend: DataFrame, journeys: DataFrame, as_of: date = EXPORT_DAY
+    spend: DataFrame, payers: DataFrame, pools: Sequence[str] = (), as_of: date = EXPORT_DAY
 ) -> DataFrame:
-    """Every channel's ``cost_cents`` and ``payers`` in each week since its first spend.
+    """The ``cost_cents`` and ``payers`` of each channel with cost lines, week by week.
 
-    Week 0 ends on ``as_of`` and earlier ones are negative. Weeks in which nothing happened are
-    there too, with zeros.
+    ``payers`` has one row for each, with the ``paid_date``. Week 0 ends on ``as_of`` and earlier
+    ones are negative; weeks in which nothing happened are there too, with zeros. A series begins
+    with the first spend. After ``DORMANT_WEEKS`` without cost or payer it begins anew, so that a
+    line with a mistyped year does not add years of zeros.
     """
 
-    def week(day: str) -> Column:
+    def week_of(day: str) -> Column:
         return F.ceil(F.datediff(day, F.lit(as_of)) / 7).alias("week")
 
-    paid = journeys.where("converted_paid")
-    payers = without_copies(paid, "event_id", "channel", week("paid_date"))
-    costs = spend_by(spend.select("*", week("spend_date")), "channel", "week")
-    channel = Window.partitionBy("channel")
-    until_next = F.sequence("week", F.lead("week", default=1).over(channel.orderBy("week")) - 1)
-    began = F.min(F.when(F.col("cost_cents") > 0, F.col("week"))).over(channel)
+    keys, week = [*pools, "channel"], F.col("week")
+    costs = spend_by(spend.select("*", week_of("spend_date")), *keys, "week")
+    paid = payers.select(*keys, week_of("paid_date"), F.lit(1).alias("payers"))
+    this_week = spend.select(*keys, F.lit(0).alias("week"), F.lit(0).alias("cost_cents"))
+    series = Window.partitionBy(*keys)
+    until_next = F.sequence(week, F.lead(week, default=1).over(series.orderBy(week)) - 1)
+    woke = F.when(week - F.lag(week).over(series.orderBy(week)) > DORMANT_WEEKS, week)
+    is_current = F.coalesce(week >= F.max("woke").over(series), F.lit(True))
+    began = F.min(F.when(F.col("is_current") & (F.col("cost_cents") > 0), week)).over(series)
+    has_costs = F.count("cost_cents").over(series) > 0
     return (
-        union_all([costs, payers.select("channel", "week", F.lit(1).alias("payers"))])
-        .where(F.col("week") <= 0)
-        .groupBy("channel", "week")
+        union_all([costs, paid, this_week])
+        .where(week <= 0)
+        .groupBy(*keys, "week")
         .agg(*sums("cost_cents", "payers"))
-        .withColumns({"weeks": until_next, "began": began})
-        .where(F.col("week") >= F.col("began"))
-        .select("channel", "cost_cents", "payers", F.posexplode("weeks").alias("gap", "week"))
+        .withColumns({"weeks": until_next, "woke": woke})
+        .withColumn("is_current", is_current)
+        .withColumn("began", F.when(has_costs, F.coalesce(began, F.lit(0))))
+        .where(week >= F.col("began"))
+        .select(*keys, "cost_cents", "payers", F.posexplode("weeks").alias("gap", "week"))
         .select(
-            "channel",
+            *keys,
             "week",
             *(
                 F.greatest(F.when(F.col("gap") == 0, F.col(name)), F.lit(0)).alias(name)
@@ -85,32 +100,35 @@ def _saturation(spend: Column) -> Column:
     return F.try_divide(spend, spend + F.col("half_saturation_cents"))
 
 
-def _responses(weekly: DataFrame) -> DataFrame:
+def _responses(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every week under every shape, with the saturated stock of spend as ``response``."""
-    channel = Window.partitionBy("channel")
+    series = Window.partitionBy(*keys)
+    in_order = series.orderBy("week")
     lags = range(MEMORY_WEEKS + 1)
-    past = {f"spent_{lag}": F.lag("cost_cents", lag).over(channel.orderBy("week")) for lag in lags}
-    shaped = weekly.withColumns({**past, "mean_cost": F.avg("cost_cents").over(channel)})
+    past = {f"spent_{lag}": F.lag("cost_cents", lag, 0).over(in_order) for lag in lags}
+    shaped = weekly.withColumns({**past, "mean_cost": F.avg("cost_cents").over(series)})
     for name, values in SHAPE_GRID.items():
         shaped = shaped.withColumn(name, F.explode(F.lit(values)))
     weights = [F.pow("carryover", F.abs(F.col("delay_weeks") - lag)) for lag in lags]
     stock = sum(weight * F.col(spent) for weight, spent in zip(weights, past)) / sum(weights)
     half_saturation = F.col("multiple") * F.col("mean_cost")
     return (
-        shaped.dropna(subset=list(past))
-        .withColumns({"half_saturation_cents": half_saturation, "stock": stock})
+        shaped.withColumns({"half_saturation_cents": half_saturation, "stock": stock})
         .withColumn("response", _saturation(F.col("stock")))
-        .select("channel", *_SHAPE, "week", "cost_cents", "payers", "response")
+        .select(*keys, *_SHAPE, "week", "cost_cents", "payers", "response")
     )
 
 
-def fit_response_curves(weekly: DataFrame) -> DataFrame:
+def fit_response_curves(weekly: DataFrame, pools: Sequence[str] = ()) -> DataFrame:
     """The shape and ceiling that fit each channel best, with the errors on the held-out weeks.
 
-    ``weekly_cents`` is the mean spend of those weeks. Channels too young to fit are left out.
+    ``weekly_cents`` is the mean spend of those weeks. Every channel has a row, and its ``status``
+    is ``fitted`` unless it is ``unnamed``, has ``too_few_weeks`` of spend to learn from, or
+    predicts ``no_better_than_trend``.
     """
+    keys = [*pools, "channel"]
     is_training = F.col("week") <= -HELD_OUT_WEEKS
-    candidate = Window.partitionBy("channel", *_SHAPE)
+    candidate = Window.partitionBy(*keys, *_SHAPE)
 
     def known(value: Column) -> Column:
         return F.when(is_training, value)
@@ -133,48 +151,63 @@ def fit_response_curves(weekly: DataFrame) -> DataFrame:
 
     error = y - F.col("ceiling_payers") * x
     fits = (
-        _responses(weekly)
+        _responses(weekly, keys)
         .withColumns({"x": off_trend(response), "y": off_trend(payers)})
         .withColumns({"ceiling_payers": ceiling, "evidence_weight": weight})
-        .groupBy("channel", *_SHAPE, "ceiling_payers", "evidence_weight")
+        .groupBy(*keys, *_SHAPE, "ceiling_payers", "evidence_weight")
         .agg(
+            F.count_if(is_training & (F.col("cost_cents") > 0)).alias("spending_weeks"),
             F.sum(known(error * error)).alias("squared_error"),
             F.avg(F.when(~is_training, F.abs(error))).alias("held_out_error"),
             F.avg(F.when(~is_training, F.abs(y))).alias("trend_only_error"),
             F.avg(F.when(~is_training, F.col("cost_cents"))).alias("weekly_cents"),
         )
     )
+    closeness = [F.isnull("squared_error"), "squared_error", *_SHAPE]
+    best = first_by(closeness, fits.columns[len(keys) :])
+    is_young = F.col("spending_weeks") < MIN_SPENDING_WEEKS
+    status = (
+        F.when(F.isnull("channel"), "unnamed")
+        .when(is_young, "too_few_weeks")
+        .when(F.col("held_out_error") < F.col("trend_only_error"), "fitted")
+        .otherwise("no_better_than_trend")
+    )
+    curve = (*_SHAPE, "ceiling_payers", "evidence_weight", "held_out_error", "trend_only_error")
     return (
-        fits.where(F.isnotnull("squared_error"))
-        .groupBy("channel")
-        .agg(first_by(["squared_error", *_SHAPE], fits.columns[1:]).alias("best"))
-        .select("channel", "best.*")
+        fits.groupBy(*keys)
+        .agg(best.alias("best"))
+        .select(*keys, "best.*")
+        .withColumns({"status": status, **{name: F.when(~is_young, F.col(name)) for name in curve}})
         .drop("squared_error")
     )
 
 
-def propose_budget(curves: DataFrame) -> DataFrame:
-    """Share the current weekly budget out anew, as ``proposed_weekly_cents``.
+def propose_budget(curves: DataFrame, pools: Sequence[str] = ()) -> DataFrame:
+    """Share the weekly budget of the fitted channels out anew, as ``proposed_weekly_cents``.
 
-    Every channel gives up the most that it may, and the freed money buys back small steps of spend
-    in the order of their payers per cent. The curves are concave, so that is the best split.
+    Each of them gives up the most that it may, and the freed money buys back small steps of spend
+    in the order of their payers per cent. The curves are concave, so that is the best split. All
+    other channels keep their budget.
     """
 
     def payers(cents: Column) -> Column:
         return F.col("ceiling_payers") * _saturation(cents)
 
-    now = F.col("weekly_cents")
+    curves, now = materialized(curves), F.col("weekly_cents")
     lowest, step = now * (1 - MAX_SHIFT), now * (2 * MAX_SHIFT / BUDGET_STEPS)
     start = lowest + step * F.col("step_no")
     worth = F.try_divide(payers(start + step) - payers(start), step)
-    # There are only BUDGET_STEPS rows per channel to put in order.
-    by_worth = Window.orderBy(worth.desc(), "step_no", "channel")
+    # There are only BUDGET_STEPS rows per fitted channel to put in order.
+    by_worth = Window.partitionBy(*pools, "status").orderBy(worth.desc(), "step_no", "channel")
     all_steps = by_worth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spare = F.sum(step).over(all_steps) / 2 - F.sum(step).over(by_worth) + step
-    return (
-        curves.withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(BUDGET_STEPS - 1))))
+    moved = (
+        curves.where("status = 'fitted'")
+        .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(BUDGET_STEPS - 1))))
         .withColumn("bought", F.least(F.greatest(spare, F.lit(0.0)), step))
         .groupBy(*curves.columns)
         .agg((lowest + F.sum("bought")).alias("proposed_weekly_cents"))
         .withColumn("extra_weekly_payers", payers(F.col("proposed_weekly_cents")) - payers(now))
     )
+    unchanged = {"proposed_weekly_cents": now, "extra_weekly_payers": F.lit(0.0)}
+    return moved.unionByName(curves.where("status != 'fitted'").withColumns(unchanged))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tundish.operators import Transform
+from tundish.sources.scratch import materialized
 
 HOT_ROWS_SETTING = "spark.tundish.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
@@ -84,3 +85,9 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, however skewed the rows are."""
     return HotKeys.of(rows, key).lookup(rows, table, how)
+
+
+def lookup_computed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` in a table that takes work to compute, which is then done only once."""
+    hot = HotKeys.of(rows, key)
+    return hot.lookup(rows, materialized(table) if hot.values else table, how)

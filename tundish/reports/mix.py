@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tundish.functions.arrays import rake
 from tundish.functions.clock import month_start
 from tundish.functions.rates import percent, sum_where
 from tundish.reports.segments import paid_counts
-from tundish.sources.scratch import materialized, materialized_with_count
+from tundish.sources.scratch import materialized
 
 MIX = ("channel", "device", "country")
-CELLS_PER_TASK = 1_000_000
+_SWEEPS_PER_PLAN = 3
 
 
 def mix_and_rate_effects(journeys: DataFrame, by: str = "channel") -> DataFrame:
@@ -57,35 +55,26 @@ def mix_and_rate_effects(journeys: DataFrame, by: str = "channel") -> DataFrame:
 
 
 def raked_conversion(
-    journeys: DataFrame,
-    by: str = "partner_id",
-    mix: Sequence[str] = MIX,
-    sweeps: int = 20,
-    cells_per_task: int = CELLS_PER_TASK,
+    journeys: DataFrame, by: str = "partner_id", mix: Sequence[str] = MIX, sweeps: int = 20
 ) -> DataFrame:
     """Each group's paid rate as it would be if its traffic had the overall mix.
 
     A sweep rescales the weights to the overall shares of each ``mix`` column in turn.
-    ``effective_visitors`` tells how much evidence the uneven weights leave.
-
-    Journeys of one cell always share a weight, so only the cells are raked. A group's cells are
-    raked within a task if every group has ``cells_per_task`` at most, and with shuffles otherwise.
+    ``effective_visitors`` tells how much evidence the uneven weights leave. Journeys of one cell
+    always share a weight, so only the cells are raked.
     """
-    targets = {
-        f"target_{name}": F.sum("visitors").over(Window.partitionBy(name)).cast("double")
-        for name in mix
-    }
-    cells, oversized = materialized_with_count(
-        paid_counts(journeys, by, *mix).withColumns(
-            {
-                **targets,
-                "mass": F.col("visitors").cast("double"),
-                "cells": F.count("*").over(Window.partitionBy(by)),
-            }
-        ),
-        F.col("cells") > cells_per_task,
-    )
-    raked = (_rake_with_shuffles if oversized else _rake_in_tasks)(cells, by, mix, sweeps)
+    cells = materialized(paid_counts(journeys, by, *mix))
+    raked = cells.withColumn("mass", F.col("visitors").cast("double"))
+    for name in mix:
+        overall = F.sum("visitors").alias(f"target_{name}")
+        targets = cells.groupBy(F.col(name).alias("value")).agg(overall)
+        raked = raked.join(targets, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+    for sweep in range(sweeps):
+        if sweep % _SWEEPS_PER_PLAN == 0:
+            raked = materialized(raked)
+        for name in mix:
+            held = F.sum("mass").over(Window.partitionBy(by, name))
+            raked = raked.withColumn("mass", F.col("mass") * F.col(f"target_{name}") / held)
     mass = F.col("mass")
     weight = mass / F.col("visitors")
     return raked.groupBy(by).agg(
@@ -94,25 +83,3 @@ def raked_conversion(
         percent(F.sum(weight * F.col("paid")), F.sum(mass)).alias("adjusted_pct"),
         (F.sum(mass) ** 2 / F.sum(weight * mass)).alias("effective_visitors"),
     )
-
-
-def _rake_in_tasks(cells: DataFrame, by: str, mix: Sequence[str], sweeps: int) -> DataFrame:
-    def rake_group(group: pa.Table) -> pa.Table:
-        margins = []
-        for name in mix:
-            codes = group[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
-            margins.append((codes.to_numpy(), group[f"target_{name}"].to_numpy()))
-        mass = pa.array(rake(group["mass"].to_numpy(), margins, sweeps))
-        return group.select([by, "visitors", "paid"]).append_column("mass", mass)
-
-    schema = cells.select(by, "visitors", "paid", "mass").schema
-    return cells.groupBy(by).applyInArrow(rake_group, schema)
-
-
-def _rake_with_shuffles(cells: DataFrame, by: str, mix: Sequence[str], sweeps: int) -> DataFrame:
-    for _ in range(sweeps):
-        for name in mix:
-            held = F.sum("mass").over(Window.partitionBy(by, name))
-            cells = cells.withColumn("mass", F.col("mass") * F.col(f"target_{name}") / held)
-        cells = materialized(cells)
-    return cells
