@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+# Spark hands Python 10,000 rows at a time, which for documents fills buffers on both sides.
+_TRANSFER_SETTING, _TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # A step turns a batch into columns by name, as often as it likes.
 Step = Callable[[pa.RecordBatch], Iterable[dict]]
@@ -26,7 +29,7 @@ def map_texts(
 
     def chunks(batches: Batches) -> Batches:
         for batch in batches:
-            numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // chunk_bytes
+            numbers = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // chunk_bytes
             for start, end in pairwise([*np.flatnonzero(changes(numbers)), len(numbers)]):
                 yield batch.slice(start, end - start)
 
@@ -57,12 +60,14 @@ def map_groups(rows: DataFrame, key: str, step: Step, schema: str) -> DataFrame:
 
 
 def _map(rows: DataFrame, cut: Callable[[Batches], Batches], step: Step, schema: str) -> DataFrame:
-    types = to_arrow_schema(StructType.fromDDL(schema))
+    types, settings = to_arrow_schema(StructType.fromDDL(schema)), rows.sparkSession.conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, _TRANSFER_SIZE))
 
     def apply(batches: Batches) -> Batches:
         for batch in cut(batches):
             for columns in step(batch):
                 yield pa.RecordBatch.from_pydict(columns, types)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

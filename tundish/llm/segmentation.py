@@ -25,7 +25,7 @@ from tundish.llm.corpus import documents
 from tundish.llm.lattice import Lattice, Vocabulary
 
 MODEL_NAME = "piece_bpe_32k.model"
-LATTICE_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 20
 
 _SAMPLES = (
     "doc_id long, rank int, piece_ids array<int>, log_prob double, log_inclusion double, "
