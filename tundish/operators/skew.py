@@ -50,8 +50,8 @@ class HotKeys:
             return cls(key)
         share = min(1.0, _PROBE_HITS / limit)
         sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        hot = sizes.where(F.col("count") >= limit * share)
-        return cls(key, tuple(row[0] for row in hot.collect()))
+        hot = sizes.where(F.col("count") >= limit * share).collect()
+        return cls(key, tuple(value for value, _ in sorted(hot, key=lambda row: -row[1])))
 
     def apart(
         self, rows: DataFrame, hot: Transform, ordinary: Transform = lambda unchanged: unchanged
