@@ -29,7 +29,7 @@ def scan_licenses(
     rules: Sequence[Rule] = RULES,
     legal_words: str = LEGAL_WORDS,
 ) -> DataFrame:
-    """The licences that each document states anywhere in its text. Nothing is shuffled.
+    """The licences that each document states anywhere in its text. No text is shuffled.
 
     Per document: the sorted ``licenses``, the most restrictive ``category`` among them, the
     ``sentence_ids`` in the order of the text, and ``n_unknown``, the legal sentences that are not

@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
     """Each document's ``matches`` and its ``score``, the chance that at least one is abuse.
 
     A match starts from its term's weight, which falls if it stands in quotation marks or beside a
-    reporting word, and rises beside a word of address. Nothing is shuffled. A text without a match,
+    reporting word, and rises beside a word of address. No text is shuffled. A text without a match,
     such as a null or empty one, scores 0; the package's other rules for odd rows apply too.
     """
     trie = lexicon.trie()
