@@ -46,7 +46,11 @@ def test_payback(spark, subscribers):
 def test_retention(subscribers):
     assert_same_rows(
         cohorts.retention(*reversed(subscribers)).drop("channel", "cohort_month"),
-        [(0, 2, 2, 100.0, 1500, 750.0), (1, 2, 1, 50.0, 800, 1150.0), (2, 2, 1, 50.0, 1000, 1650.0)],
+        [
+            (0, 2, 2, 100.0, 1_500, 750.0),
+            (1, 2, 1, 50.0, 800, 1_150.0),
+            (2, 2, 1, 50.0, 1_000, 1_650.0),
+        ],
     )
 
 
