@@ -18,7 +18,7 @@ from tests.llm.support import (
 )
 from tests.support import as_tuples, frame
 from tundish.llm import jobs, simhash
-from tundish.llm.pigeonhole import block_masks
+from tundish.llm.pigeonhole import block_masks, cheapest_key_blocks
 
 
 def fingerprint(text: str | None) -> int:
@@ -70,3 +70,21 @@ def test_a_dense_cloud_is_connected_without_listing_its_pairs(spark, tile_side):
 def test_some_mask_avoids_any_four_bits(bits, key_blocks):
     difference = sum(1 << bit for bit in bits)
     assert any(mask & difference == 0 for mask in block_masks(4, key_blocks))
+
+
+def test_keys_widen_with_the_corpus_so_that_chance_meetings_stay_few():
+    sizes = [0, *(10**power for power in range(3, 13))]
+    chosen = [cheapest_key_blocks(size, 4) for size in sizes]
+    assert chosen == sorted(chosen) and chosen[0] == 2 < chosen[-1]
+    for size, key_blocks in zip(sizes, chosen):
+        buckets = [size / 2 ** (mask % 2**64).bit_count() for mask in block_masks(4, key_blocks)]
+        assert sum(buckets) / len(buckets) < 500
+
+
+def test_groups_do_not_depend_on_the_width_of_the_keys(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, 400) for _ in range(6)]
+    texts = [" ".join(words[cut:]) for words in originals for cut in range(0, 30, 5)]
+    found = by_id(simhash.near_duplicates(corpus(spark, texts), key_blocks=4))
+    assert found == by_id(simhash.near_duplicates(corpus(spark, texts)))
+    assert len(originals) <= len({row["component_id"] for row in found}) < len(texts)

@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Roughly how many pairs a task verifies in the time that it takes to shuffle and sort one key.
+COMPARISONS_PER_KEY = 100
+
+
+def cheapest_key_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """The blocks to a key that best balance shuffling keys against comparing chance meetings.
+
+    With keys of a fixed width those meetings would grow with the square of the corpus. One block is
+    never chosen: fingerprints of texts are not evenly spread, and would crowd so short a key.
+    """
+
+    def cost(key_blocks: int) -> float:
+        n_blocks = max_distance + key_blocks
+        bucket_size = n_fingerprints / 2 ** (64 * key_blocks / n_blocks)
+        return math.comb(n_blocks, key_blocks) * (COMPARISONS_PER_KEY + bucket_size / 2)
+
+    return min(range(2, 65 - max_distance), key=cost, default=2)
+
 
 def block_masks(max_distance: int, key_blocks: int) -> list[int]:
     """Signed 64-bit masks, under one of which fingerprints within ``max_distance`` bits agree.

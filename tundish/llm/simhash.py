@@ -15,27 +15,31 @@ from pyspark.sql import functions as F
 from tundish.functions.arrays import smallest_connected
 from tundish.llm.batches import changes, map_groups, map_texts, ranges
 from tundish.llm.corpus import documents
-from tundish.llm.pigeonhole import bucket_of, each_mask
+from tundish.llm.pigeonhole import bucket_of, cheapest_key_blocks, each_mask
 from tundish.llm.words import Words
 from tundish.operators.graphs import connected_components
 from tundish.operators.skew import lookup
-from tundish.sources.scratch import materialized
+from tundish.sources.scratch import materialized, materialized_with_count
 
 SHINGLE_SEED = 42
 TILE_SIDE = 1_024
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_blocks: int = 2
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key_blocks: int | None = None
 ) -> DataFrame:
     """Each document's ``fingerprint`` and ``component_id``, the smallest id that it is linked to.
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, directly or
-    through others. No link is missed, whatever ``key_blocks`` is. Texts without words, null ones
-    too, have fingerprint 0 and link like any other; the package's other rules for odd rows apply.
+    through others. No link is missed, whatever ``key_blocks`` is; by default it grows with the
+    corpus, which keeps the buckets small. Texts without words, null ones too, have fingerprint 0
+    and link like any other; the package's other rules for odd rows apply.
     """
     prints = materialized(fingerprints(docs, shingle_words))
-    classes = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    classes, n_classes = materialized_with_count(classes)
+    if key_blocks is None:
+        key_blocks = cheapest_key_blocks(n_classes, max_distance)
     links = materialized(spanning_links(classes.select("fingerprint"), max_distance, key_blocks))
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialized(classes.join(components, "fingerprint"))
