@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame
+from tundish.functions.hashing import uniform_draw
 from tundish.operators import graphs, nearest, ranking, sequences, skew
 from tundish.operators.concurrency import side_by_side
 
@@ -195,3 +196,11 @@ def test_actions_side_by_side_keep_their_order_and_errors(spark):
     assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("fraction, size", [(0.001, 1), (0.3, 300), (1, 1_000)])
+def test_splitting_the_last_bucket_leaves_the_sample_as_a_full_sort_gives_it(spark, fraction, size):
+    rows = spark.range(1_000)
+    expected = rows.orderBy(uniform_draw("id", 7, "sample"), "id").limit(size)
+    sample = ranking.exact_sample(rows, "id", fraction, seed=7, buckets=7, ranked_rows=3)
+    assert sorted(sample.collect()) == sorted(expected.collect())

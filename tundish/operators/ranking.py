@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tundish.functions.hashing import uniform_draw
 
 SAMPLE_BUCKETS = 1 << 14
+RANKED_ROWS = 10_000
 
 
 def rank_by_count(counts: DataFrame, group: str, count: str) -> DataFrame:
@@ -35,32 +37,47 @@ def rank_by_count(counts: DataFrame, group: str, count: str) -> DataFrame:
 
 
 def exact_sample(
-    rows: DataFrame, key: str, fraction: float, seed: int, buckets: int = SAMPLE_BUCKETS
+    rows: DataFrame,
+    key: str,
+    fraction: float,
+    seed: int,
+    buckets: int = SAMPLE_BUCKETS,
+    ranked_rows: int = RANKED_ROWS,
 ) -> DataFrame:
     """Exactly ``fraction`` of the rows, rounded down, each being equally likely.
 
     ``key`` must be unique. The rows with the smallest hash draws are taken. A histogram of the
-    draws, with a fixed number of buckets, shows in which bucket the sample ends, and only that
-    bucket is ranked. ``rows`` is evaluated three times and should be a plain scan.
+    draws, with a fixed number of buckets, shows in which bucket the sample ends. That bucket is
+    split in the same way until at most ``ranked_rows`` are left, and only those are ranked. Neither
+    number affects the result. ``rows`` is evaluated several times and should be a plain scan.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie between 0 and 1")
-    share = Fraction(str(fraction))
     draw = uniform_draw(key, seed, "sample")
-    bucket = F.floor(draw * buckets)
+    sizes, lows, highs = _histogram(rows, draw, 0.0, 1.0, buckets)
+    lacking = int(Fraction(str(fraction)) * int(sizes.sum()))
+    if lacking == 0:
+        return rows.limit(0)
+    while True:
+        end = np.searchsorted(sizes.cumsum(), lacking)
+        lacking -= int(sizes[:end].sum())
+        low, high = float(lows[end]), float(highs[end])
+        if sizes[end] <= ranked_rows or low == high:
+            break
+        sizes, lows, highs = _histogram(rows, draw, low, high, buckets)
+    remainder = rows.where(draw.between(low, high)).orderBy(draw, key).limit(lacking)
+    return rows.where(draw < low).unionByName(remainder)
+
 
-    whole = Window.partitionBy()
-    total = F.sum("count").over(whole).cast("decimal(20,0)")
-    wanted = F.call_function("div", total * share.numerator, F.lit(share.denominator))
-    earlier = F.sum("count").over(whole.orderBy("bucket")) - F.col("count")
-    end = (
-        rows.groupBy(bucket.alias("bucket"))
-        .count()
-        .withColumn("lacking", wanted - earlier)
-        .where(F.col("lacking").between(1, F.col("count")))
-        .first()
+def _histogram(
+    rows: DataFrame, value: Column, low: float, high: float, buckets: int
+) -> list[np.ndarray]:
+    """The size, least and greatest value of each bucket from ``low`` to ``high`` that has rows."""
+    filled = (
+        rows.where(value.between(low, high))
+        .groupBy(F.floor((value - low) / (high - low) * buckets))
+        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .toArrow()
+        .sort_by("low")
     )
-    if end is None:
-        return rows.limit(0)
-    remainder = rows.where(bucket == end.bucket).orderBy(draw, key).limit(end.lacking)
-    return rows.where(bucket < end.bucket).unionByName(remainder)
+    return [filled[name].to_numpy() for name in ("size", "low", "high")]
