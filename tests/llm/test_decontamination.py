@@ -48,7 +48,9 @@ def test_the_index_locates_every_occurrence(text, phrase, sample_every):
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 90}])
-def test_hits_do_not_depend_on_shards_or_blocks(spark, sizes):
+def test_hits_do_not_depend_on_shards_or_blocks(spark, sizes, monkeypatch):
+    if sizes:
+        monkeypatch.setattr("tundish.llm.decontamination.PORTION_PAIRS", 3)
     rng = random.Random(7)
 
     def tangle(most: int) -> str:
@@ -76,6 +78,12 @@ def test_a_twentieth_contaminates_and_hits_can_be_cut_out(spark):
     assert by_id(remove_hits(docs, report))[3]["text"] == "Q: Yes."
 
 
+def test_a_phrase_repeated_on_both_sides_is_not_paired_occurrence_by_occurrence(spark):
+    benchmark = items(spark, [(number, "0 " * 50_000) for number in range(3)])
+    [row] = by_id(contamination(corpus(spark, ["0, " * 400_000]), benchmark))
+    assert (row["n_hit"], row["item_ids"]) == (400_000, ["0", "1", "2"])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     [row] = by_id(contamination(corpus(spark, ["two words"]), items(spark, [])))
     assert (row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) == (2, 0, [], False)

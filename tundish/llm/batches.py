@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,8 @@ def map_texts(
 
     def chunks(batches: Batches) -> Batches:
         for batch in batches:
-            numbers = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // chunk_bytes
-            for start, end in pairwise([*np.flatnonzero(changes(numbers)), len(numbers)]):
-                yield batch.slice(start, end - start)
+            for chunk in portions(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
+                yield batch[chunk]
 
     return _map(rows, chunks, step, schema)
 
@@ -84,6 +83,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def portions(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of consecutive pieces whose sizes, but for the last, add up to less than ``total``."""
+    starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // total)).tolist()
+    return starmap(slice, pairwise([*starts, len(sizes)]))
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after the other."""
     offsets = offsets_of(sizes)

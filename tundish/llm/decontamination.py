@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tundish.llm.batches import map_texts, nested, offsets_of, ranges, unnested
+from tundish.llm.batches import map_texts, nested, portions, ranges, unnested
 from tundish.llm.corpus import documents
 from tundish.llm.fm_index import FmIndex
 from tundish.llm.passages import SPANS, TRIMMED, spans_by_text, trimmed
@@ -25,6 +25,7 @@ from tundish.sources.scratch import materialized
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 16
+PORTION_PAIRS = 1 << 20
 
 # Symbol 0 ends a shard and symbol 1 a document, so that no phrase is found across two of them.
 _BOUNDARY, _FIRST_WORD = 1, 2
@@ -125,19 +126,35 @@ class _Phrases:
         positions = index.locate(first, end)
         rows = np.searchsorted(words.bounds + np.arange(len(shard) + 1), positions, "right") - 1
         starts, sizes = positions - rows, end - first
-        occurrences = ranges(offsets_of(sizes)[range_of], sizes[range_of])
-        items = np.repeat(self.items[found], sizes[range_of])
+        occurring = _distinct_pairs(rows, np.repeat(np.arange(len(sizes)), sizes))
+        sought = _distinct_pairs(range_of, self.items[found])
         yield {
             "doc_id": shard["doc_id"],
             "n_words": words.counts,
             "spans": spans_by_text(words, starts, starts + np.repeat(lengths, sizes)),
-            "item_ids": self._named(rows[occurrences], items, len(shard)),
+            "item_ids": self._named(occurring, sought, len(shard)),
         }
 
-    def _named(self, rows: np.ndarray, items: np.ndarray, n_rows: int) -> pa.ListArray:
-        has_id = self.item_ids.is_valid().to_numpy(zero_copy_only=False)[items]
-        pairs = np.unique(rows[has_id] << 32 | items[has_id])
-        return nested(self.item_ids.take(pairs & 0xFFFFFFFF), pairs >> 32, n_rows)
+    def _named(self, occurring: np.ndarray, sought: np.ndarray, n_rows: int) -> pa.ListArray:
+        """Each row's item ids, from the pairs of row and phrase and those of phrase and item.
+
+        Wording that many items share joins every one of them to a row once for each of its phrases,
+        so the pairs are formed and made distinct a portion at a time.
+        """
+        has_id = self.item_ids.is_valid().to_numpy(zero_copy_only=False)
+        (rows, phrases), (item_phrases, items) = occurring, sought[:, has_id[sought[1]]]
+        first, end = np.searchsorted(item_phrases, [phrases, phrases + 1])
+        sizes, named = end - first, [np.empty((2, 0), np.int64)]
+        for part in portions(sizes, PORTION_PAIRS):
+            owners = items[ranges(first[part], sizes[part])]
+            named.append(_distinct_pairs(np.repeat(rows[part], sizes[part]), owners))
+        rows, items = _distinct_pairs(*np.hstack(named))
+        return nested(self.item_ids.take(items), rows, n_rows)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two columns of 32-bit numbers without repeated rows, sorted."""
+    return np.stack(np.divmod(np.unique(left << 32 | right), 1 << 32))
 
 
 def _union(spans: Column) -> Column:
