@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -28,6 +29,26 @@ def test_the_trie_finds_the_nearest_term_within_its_allowance(terms, words):
         assert (edits, term) == min(allowed, default=(-1, -1))
 
 
+@cache
+def distance_with_swaps(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a + b)
+    ways = [(a[1:], b, 1), (a, b[1:], 1), (a[1:], b[1:], a[0] != b[0])]
+    ways += [(a[2:], b[2:], 1)] * (len(a) > 1 and a[:2] == b[1::-1])
+    return min(distance_with_swaps(rest, other) + cost for rest, other, cost in ways)
+
+
+@settings(deadline=None, max_examples=200)
+@given(TERMS, st.lists(st.text("abéx", max_size=9), max_size=12))
+def test_the_trie_can_count_a_swap_as_one_edit(terms, words):
+    words = words + [term[0] + term[2] + term[1] + term[3:] for term in terms]
+    trie = FuzzyTrie(list(terms), list(terms.values()), swaps=True)
+    for word, term, edits in zip(words, *trie.nearest(pa.array(words, pa.string()))):
+        distances = [(distance_with_swaps(word, one), number) for number, one in enumerate(terms)]
+        allowed = [pair for pair, most in zip(distances, terms.values()) if pair[0] <= most]
+        assert (edits, term) == min(allowed, default=(-1, -1))
+
+
 def test_misspelt_abuse_counts_and_quotation_does_not(spark):
     verdicts = {
         "What an IDIOT.": True,
@@ -40,6 +61,10 @@ def test_misspelt_abuse_counts_and_quotation_does_not(spark):
         "Er schrieb „Idiot“ an die Wand.": False,
         'The sign read "you idiot".': False,
         "The word idiot comes from Greek.": False,
+        "what an idoit": True,
+        "such scuuuum": True,
+        "wooorthlesssss": True,
+        "soooo goood": False,
         "a scam, not scrum": False,
         "idiomatic " + "x" * 500: False,
     }

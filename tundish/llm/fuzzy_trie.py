@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ class _Node:
 class FuzzyTrie:
     """Terms, each of which may be misspelt by its own number of ``edits``.
 
+    An edit adds, drops or changes a letter; with ``swaps`` it may also exchange two neighbours.
     A node knows the most edits of any term below it and, as bits, the lengths of the words that
     could match one, so that a walk gives up early.
     """
 
-    def __init__(self, terms: Sequence[str], edits: Sequence[int]) -> None:
-        self.root, self.edits = _Node(), list(edits)
+    def __init__(self, terms: Sequence[str], edits: Sequence[int], swaps: bool = False) -> None:
+        self.root, self.edits, self.swaps = _Node(), list(edits), swaps
         for number, (term, allowed) in enumerate(zip(terms, edits)):
             if not allowed < len(term) <= MAX_TERM_LETTERS - allowed:
                 raise ValueError(f"{term!r} is too short or too long for {allowed} edits")
@@ -54,28 +56,34 @@ class FuzzyTrie:
         best = np.full(len(words), none)
 
         # Bit i of states[e]: the path spells the word's first i letters with at most e edits.
+        # Bit i of halfway[e]: with one more edit it would spell i + 1, if letter i came next.
         start = [np.full(len(fitting), (2 << e) - 1, np.uint64) for e in range(self.root.edits + 1)]
-        walks = [(self.root, np.arange(len(fitting)), start)]
+        walks = [(self.root, np.arange(len(fitting)), start, [])]
         while walks:
-            node, alive, states = walks.pop()
+            node, alive, states, halfway = walks.pop()
             last = last_states[alive]
             if node.term is not None:
                 for edits in range(self.edits[node.term] + 1):
                     accepted = fitting[alive[states[edits] & last != 0]]
                     best[accepted] = np.minimum(best[accepted], edits << 32 | node.term)
             for letter, child in node.children.items():
-                moved = _advance(states[: child.edits + 1], places(letter)[alive])
+                at = places(letter)[alive]
+                moved = _advance(states[: child.edits + 1], halfway, at)
                 going = np.flatnonzero((moved[-1] != 0) & (last & np.uint64(child.lengths) != 0))
                 if len(going):
-                    walks.append((child, alive[going], [state[going] for state in moved]))
+                    swapping = states[: child.edits] if self.swaps else []
+                    begun = [(state[going] << 2 & at[going]) >> 1 for state in swapping]
+                    walks.append((child, alive[going], [state[going] for state in moved], begun))
         return np.where(best < none, best & 0xFFFFFFFF, -1), np.where(best < none, best >> 32, -1)
 
 
-def _advance(states: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
-    """Read one letter: as a match, or for one more edit as an insertion, change or deletion."""
+def _advance(
+    states: list[np.ndarray], halfway: list[np.ndarray], places: np.ndarray
+) -> list[np.ndarray]:
+    """Read one letter: as a match, or for an edit as an insertion, change, deletion or swap."""
     moved = [states[0] << 1 & places]
-    for fewer, state in zip(states, states[1:]):
-        moved.append(state << 1 & places | fewer | (fewer | moved[-1]) << 1)
+    for fewer, state, begun in zip(states, states[1:], chain(halfway, repeat(0))):
+        moved.append(state << 1 & places | fewer | (fewer | moved[-1] | begun & places) << 1)
     return moved
 
 

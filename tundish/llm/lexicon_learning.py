@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from tundish.llm.batches import map_texts, scrambled
 from tundish.llm.corpus import documents
 from tundish.llm.fuzzy_trie import MAX_TERM_LETTERS
-from tundish.llm.toxicity import Lexicon, Term, folded_words, log_length, readable, score_toxicity
+from tundish.llm.toxicity import (
+    Lexicon,
+    Term,
+    folded_words,
+    log_length,
+    nearest_terms,
+    readable,
+    score_toxicity,
+)
 from tundish.llm.words import hashes_of
 from tundish.sources.scratch import materialized
 
@@ -132,7 +140,7 @@ def _weighed(lexicon: Lexicon, counts: DataFrame, base: float) -> Lexicon:
     trie = lexicon.trie()
 
     def match(batch: pa.RecordBatch) -> Iterator[dict]:
-        terms, edits = trie.nearest(batch["text"])
+        terms, edits = nearest_terms(trie, batch["text"])
         found = np.flatnonzero(terms >= 0)
         columns = {name: batch[name].take(found) for name in ("text", "toxic", "clean")}
         yield {"term": terms[found], "edits": edits[found], **columns}

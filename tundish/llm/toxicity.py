@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from tundish.llm.words import Words, alphabet
 # Signs that stand in for letters in disguised words belong to the word.
 _LETTERS = alphabet(string.ascii_letters + string.digits + "@$*")
 
+_DRAWN_OUT = "|".join(f"{letter}{{3,}}" for letter in string.ascii_lowercase)
+
 # Words that show a term being talked about, and words that aim it at the reader.
 REPORTING_WORDS = ("called", "insult", "quote", "quoted", "said", "says", "slur", "term", "word")
 ADDRESSING_WORDS = ("you", "your", "youre", "yourself")
@@ -55,7 +58,8 @@ class Lexicon:
     length_slope: float = 0.0
 
     def trie(self) -> FuzzyTrie:
-        return FuzzyTrie([term.word for term in self.terms], [term.edits for term in self.terms])
+        words, edits = [term.word for term in self.terms], [term.edits for term in self.terms]
+        return FuzzyTrie(words, edits, swaps=True)
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,7 @@ class Context:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
     """Each document's ``matches`` and its ``score``, the chance that at least one is abuse.
 
+    Words match a term within its edits, counting swapped letters and letters that are drawn out.
     A match starts from its term's weight, which falls if it stands in quotation marks or beside a
     reporting word, and rises beside a word of address. No text is shuffled. A text without a match,
     such as a null or empty one, scores 0; the package's other rules for odd rows apply too.
@@ -83,7 +88,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
         words = folded_words(batch["text"])
         codes, vocabulary = words.coded()
         vocabulary = vocabulary.view(pa.large_string())
-        terms, edits = trie.nearest(vocabulary)
+        terms, edits = nearest_terms(trie, vocabulary)
         weights = np.zeros(len(vocabulary))
         for code in np.flatnonzero(terms >= 0):
             term = lexicon.terms[terms[code]]
@@ -128,6 +133,22 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
     return map_texts(readable(documents(docs)), score, schema)
 
 
+def nearest_terms(trie: FuzzyTrie, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :meth:`FuzzyTrie.nearest`, but letters may also be drawn out, as in "stuuuupid".
+
+    That counts as one further edit, which even a short term allows.
+    """
+    terms, edits = trie.nearest(words)
+    is_drawn_out = pc.match_substring_regex(words, _DRAWN_OUT).to_numpy(zero_copy_only=False)
+    for n_kept in (2, 1):
+        at = np.flatnonzero(is_drawn_out & (terms < 0))
+        spelt = words.take(at).to_pylist()
+        shortened = [re.sub(_DRAWN_OUT, lambda run: run[0][:n_kept], word) for word in spelt]
+        terms[at], others = trie.nearest(pa.array(shortened, pa.string()))
+        edits[at] = others + (others >= 0)
+    return terms, edits
+
+
 def log_length(n_words: np.ndarray) -> np.ndarray:
     """A length on a log scale that is 0 for a paragraph of a hundred words."""
     return np.log(np.maximum(n_words, 1) / 100)
