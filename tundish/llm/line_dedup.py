@@ -25,6 +25,9 @@ _LETTERS = r"\p{L}\p{M}\p{N}"
 # A line's ``place`` is its doc_id times this, plus its number in the document.
 _LINES_PER_DOCUMENT = 1 << 31
 
+# The most votes that the top four bits of a signed number can count.
+_BUNDLE_BALLOTS = 7
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -78,25 +81,22 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """The ``fingerprint``, ``length`` and first ``place`` of each distinct normalised line.
 
-    The hashes of a line's distinct words vote on each bit. One sum counts four bits, in lanes of
-    sixteen. A line with too many words for those holds its vote beforehand and sends the outcome.
+    The hashes of a line's distinct words vote on each bit. A line with too many words for
+    :func:`_voted` holds its vote beforehand and sends the outcome.
     """
-    worded = _lines(docs).where(_has_words(F.col("line"))).withColumn("words", _words())
     hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    worded = _lines(docs).withColumn("words", _words())
     described = worded.select(
         "doc_id",
         "number",
         F.xxhash64("words").alias("digest"),
         F.length(F.concat_ws(" ", "words")).alias("length"),
-        hashes.alias("hashes"),
+        hashes.alias("ballots"),
     )
-    hashes = F.col("hashes")
-    ballots = F.when(F.size(hashes) < 1 << 15, hashes).otherwise(F.array(_outcome(hashes)))
-    lanes = [F.sum(_in_lanes(F.col("ballot"), bit, 16)) for bit in range(16)]
+    ballots = F.col("ballots")
+    ballots = F.when(F.size(ballots) < 1 << 15, ballots).otherwise(F.array(_outcome(ballots)))
     return (
-        described.withColumn("ballot", F.explode_outer(ballots))
-        .groupBy("doc_id", "number", "digest", "length")
-        .agg(_majority(lanes, F.count("*")).alias("fingerprint"))
+        _voted(described.withColumn("ballots", ballots))
         .withColumn("place", _place())
         .groupBy("digest", "fingerprint", "length")
         .agg(*_first_place())
@@ -104,6 +104,38 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _voted(lines: DataFrame) -> DataFrame:
+    """Replace each row's ``ballots`` by their majority, the ``fingerprint``. Rows without any go.
+
+    Functions on arrays are interpreted, so votes are counted by an aggregation, which is compiled.
+    A bundle of ballots is added up in lanes of four bits, and a line's bundles in lanes of sixteen.
+    """
+    line, n_votes = lines.drop("ballots").columns, F.col("n_votes")
+    starts = F.when(n_votes > 0, F.sequence(F.lit(0), n_votes - 1, F.lit(_BUNDLE_BALLOTS)))
+    bundle = {
+        f"ballot_{n}": F.coalesce(F.get("ballots", F.col("start").cast("int") + n), F.lit(0))
+        for n in range(_BUNDLE_BALLOTS)
+    }
+    tallies = {
+        f"tally_{bit}": sum(_in_lanes(F.col(ballot), bit, 4) for ballot in bundle)
+        for bit in range(4)
+    }
+    lanes = [
+        F.sum(F.shiftright(tally, shift).bitwiseAND(0xF * _ones(16)))
+        for shift in range(0, 16, 4)
+        for tally in tallies
+    ]
+    return (
+        lines.withColumn("n_votes", F.size("ballots").cast("long"))
+        .withColumn("start", F.explode(starts))
+        .withColumns(bundle)
+        .withColumns(tallies)
+        .groupBy(*line, "n_votes")
+        .agg(_majority(lanes, n_votes).alias("fingerprint"))
+        .drop("n_votes")
+    )
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     lines = F.posexplode_outer(F.split("text", "\n"))
     return docs.select("doc_id", lines.alias("number", "line"))
