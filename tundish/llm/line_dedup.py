@@ -201,12 +201,11 @@ def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
 
     def accompanied(rows: DataFrame) -> DataFrame:
         """The bucket is left out of the shuffle and worked out again, which saves a third."""
-        rows = rows.drop("bucket")
-        own, other = F.col("fingerprint"), F.col("other")
-        is_close = differing_bits(own, other).between(1, match.max_bits)
-        together = (bucket == bucket_of(other, F.col("other_mask"))) & is_close
-        found = rows.join(rows.toDF("other", "other_mask"), together, "left_semi")
-        return found.withColumn("bucket", bucket)
+        own, other = (rows.drop("bucket").alias(side) for side in ("own", "other"))
+        a, b = F.col("own.fingerprint"), F.col("other.fingerprint")
+        together = bucket_of(a, F.col("own.mask")) == bucket_of(b, F.col("other.mask"))
+        is_close = differing_bits(a, b).between(1, match.max_bits)
+        return own.join(other, together & is_close, "left_semi").withColumn("bucket", bucket)
 
     near = HotKeys.of(keys, "bucket").apart(
         keys.drop("is_shared"), hot=lambda crowded: crowded, ordinary=accompanied
