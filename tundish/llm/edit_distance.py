@@ -7,53 +7,82 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_CHARACTERS = 1_024
+PIECE_CHARACTERS = 512
+
+# The different characters that the SQL function ``char`` can make.
+_SYMBOLS = 256
 
 
 def within_edits(pairs: DataFrame, left: str, right: str, allowed: Column) -> DataFrame:
     """Add ``is_within``: whether the ``allowed`` number of edits turns one text into the other.
 
-    The full comparison is quadratic, so it comes last. Any way of editing that is short enough
-    settles the matter, and two are tried first: word by word, and piece by piece of what is left
-    once the words that both texts begin and end with are set aside.
+    The words that both texts begin and end with are set aside. The full comparison of the rest is
+    quadratic, so it comes last. Any way of editing that is short enough settles the matter, and
+    three are tried first: word for word, along an alignment of the words, and piece by piece.
     """
-    a, b = F.col("_a"), F.col("_b")
-    most = F.least(F.size(a), F.size(b))
+    a, b, head, vocabulary = map(F.col, ("_a", "_b", "_head", "_vocabulary"))
+    n_shared = F.least(head + _n_agreeing(F.reverse(a), F.reverse(b)), F.size(a), F.size(b))
+    middles = {
+        name: F.slice(name, head + 1, F.size(name) - F.col("_shared")) for name in ("_a", "_b")
+    }
+    rests = {f"{name}_rest": F.concat_ws(" ", name, F.lit("")) for name in middles}
+    is_long = F.greatest(*map(F.length, rests)) >= PIECE_CHARACTERS
+    is_within = (
+        (_word_for_word(a, b) <= allowed)
+        | (F.size(vocabulary) <= _SYMBOLS) & (_along_alignment(a, b, vocabulary) <= allowed)
+        | is_long & (_piece_by_piece(*map(F.col, rests)) <= allowed)
+        | (F.call_function("levenshtein", *rests, allowed) >= 0)
+    )
+    return (
+        pairs.withColumns({"_a": F.split(left, " "), "_b": F.split(right, " ")})
+        .withColumn("_head", _n_agreeing(a, b))
+        .withColumn("_shared", n_shared)
+        .withColumns(middles)
+        .withColumns({**rests, "_vocabulary": F.array_union(a, b)})
+        .select(*pairs.columns, is_within.alias("is_within"))
+    )
+
+
+def _n_agreeing(a: Column, b: Column) -> Column:
+    """The number of words that two lists begin with alike."""
+    agreement = F.zip_with(a, b, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
+
+
+def _word_for_word(a: Column, b: Column) -> Column:
+    """Edits enough to overwrite each word that differs from the one in the same place."""
 
-    def total(costs: Column) -> Column:
-        return F.aggregate(costs, F.lit(0), operator.add)
+    def cost(one: Column, other: Column) -> Column:
+        longer = F.greatest(F.length(one), F.length(other))
+        return F.when(one.eqNullSafe(other), 0).otherwise(longer + 1)
 
-    def word_cost(one: Column, other: Column) -> Column:
-        is_same = one.eqNullSafe(other)
-        return F.when(is_same, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+    return _total(F.zip_with(a, b, cost))
 
-    def n_agreeing(one: Column, other: Column) -> Column:
-        agreement = F.zip_with(one, other, lambda x, y: x.eqNullSafe(y))
-        return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
 
-    def middle(words: Column) -> Column:
-        inner = F.slice(words, F.col("_head") + 1, F.size(words) - F.col("_shared"))
-        return F.concat_ws(" ", inner, F.lit(""))
+def _along_alignment(a: Column, b: Column, vocabulary: Column) -> Column:
+    """Edits enough for the fewest changes of whole words, even if those are the longest words."""
 
+    def symbols(words: Column) -> Column:
+        spelt = F.transform(words, lambda word: F.char(F.array_position(vocabulary, word)))
+        return F.concat_ws("", spelt)
+
+    costs = F.sort_array(F.transform(F.concat(a, b), lambda word: F.length(word) + 1), asc=False)
+    return _total(F.slice(costs, 1, F.levenshtein(symbols(a), symbols(b))))
+
+
+def _piece_by_piece(a: Column, b: Column) -> Column:
+    """The edits between two texts if both are cut into equally many pieces, which stay apart."""
     n_pieces = (F.greatest(F.length(a), F.length(b)) / PIECE_CHARACTERS).cast("int") + 1
 
     def piece(text: Column, number: Column) -> Column:
         size = F.ceil(F.length(text) / n_pieces).cast("int")
         return text.substr(number * size + 1, size)
 
-    def piece_cost(number: Column) -> Column:
+    def cost(number: Column) -> Column:
         return F.levenshtein(piece(a, number), piece(b, number))
 
-    piecewise = total(F.transform(F.sequence(F.lit(0), n_pieces - 1), piece_cost))
-    is_within = (
-        (F.col("_wordwise") <= allowed)
-        | (n_pieces > 1) & (piecewise <= allowed)
-        | (F.call_function("levenshtein", a, b, allowed) >= 0)
-    )
-    return (
-        pairs.withColumns({"_a": F.split(left, " "), "_b": F.split(right, " ")})
-        .withColumns({"_wordwise": total(F.zip_with(a, b, word_cost)), "_head": n_agreeing(a, b)})
-        .withColumn("_shared", F.least(F.col("_head") + n_agreeing(*map(F.reverse, (a, b))), most))
-        .withColumns({"_a": middle(a), "_b": middle(b)})
-        .select(*pairs.columns, is_within.alias("is_within"))
-    )
+    return _total(F.transform(F.sequence(F.lit(0), n_pieces - 1), cost))
+
+
+def _total(costs: Column) -> Column:
+    return F.aggregate(costs, F.lit(0), operator.add)
