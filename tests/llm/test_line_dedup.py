@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import xxhash
 from pyspark.sql import functions as F
@@ -74,6 +75,23 @@ def test_groups_are_those_of_all_candidate_pairs(spark):
     assert found == brute_force(texts, match)
 
 
+def test_a_large_group_behind_an_unlike_first_line_is_not_paired_with_itself(spark, monkeypatch):
+    n_compared = []
+
+    def counting(pairs, *arguments):
+        n_compared.append(pairs.count())
+        return within_edits(pairs, *arguments)
+
+    monkeypatch.setattr("tundish.llm.line_dedup.within_edits", counting)
+    words = prose(random.Random(16), 40)
+    # The same words throughout, so that all lines share every bucket with the reversed one.
+    variants = [" ".join([*words, *ending]) for ending in product(words, repeat=2)]
+    texts = [" ".join(reversed(words)), *variants]
+    found = by_id(remove_repeated_lines(corpus(spark, texts), LineMatch(part_lines=64)))
+    assert [row["text"] for row in found] == texts[:2] + [""] * (len(variants) - 1)
+    assert sum(n_compared) <= 3 * len(texts)
+
+
 def test_fingerprints_are_right_for_lines_of_every_size(spark):
     sizes = (1, 2, 3, 254, 255, 256, 32_767, 32_768, 65_535, 65_536)
     lines = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
@@ -90,3 +108,14 @@ def test_shortcuts_never_change_the_verdict_on_edit_distance(spark, monkeypatch)
     pairs = frame(spark, "a string, b string, allowed int", rows)
     for row in within_edits(pairs, "a", "b", F.col("allowed")).collect():
         assert row.is_within == (edit_distance(row.a, row.b) <= row.allowed), row
+
+
+def test_words_stay_distinct_in_vocabularies_of_any_size(spark):
+    rows = []
+    for size in (255, 256, 257, 258):
+        words = [f"w{number}" for number in range(size - 2)]
+        a, b = " ".join(["aaaa", *words, "zzzz"]), " ".join(["zzzz", *words, "aaaa"])
+        rows += [(a, b, 7), (a, b, 8)]
+    pairs = frame(spark, "a string, b string, allowed int", rows)
+    for row in within_edits(pairs, "a", "b", F.col("allowed")).collect():
+        assert row.is_within == (row.allowed == 8)

@@ -2,12 +2,14 @@
 
 Lines that are equal after normalising collapse first. The distinct ones meet in the buckets of
 their SimHash blocks, where each is verified against the bucket's first line. That connects a group
-of variants with as many comparisons as it has lines. Whatever those links leave apart within a
-bucket is compared afterwards, so the groups are those that comparing all candidates would give.
+of variants with as many comparisons as it has lines. Where many lines of a bucket stay outside its
+largest group, one of those leads next. Whatever these links leave apart within a bucket is compared
+afterwards, so the groups are those that comparing all candidates would give.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,11 @@ _LINES_PER_DOCUMENT = 1 << 31
 # The most votes that the top four bits of a signed number can count.
 _BUNDLE_BALLOTS = 7
 
+# Lines from which a leader saves many pairs, and the share of them that a pass must get below to
+# be followed by another. Both decide when a pair is compared, and never whether it is linked.
+_CROWD_LINES = 32
+_CROWD_SHRINKAGE = 0.95
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -71,7 +78,8 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
 
     near_leaders = _verified(_with_leaders(members, match), texts, match)
     labelled = _merged(members.withColumn("label", F.col("place")), near_leaders)
-    labelled = _merged(labelled, _verified(_across_labels(labelled, match), texts, match))
+    labelled, mixed = _without_crowds(labelled, texts, match)
+    labelled = _merged(labelled, _verified(_across_labels(mixed, match), texts, match))
 
     alone = lines.join(key_list(texts.select("place")), "place", "left_anti")
     firsts = labelled.groupBy("label").agg(*_first_place()).drop("label")
@@ -231,25 +239,61 @@ def _with_leaders(members: DataFrame, match: LineMatch) -> DataFrame:
     return pairs.toDF("place_a", "place_b", "a", "b").distinct()
 
 
-def _across_labels(labelled: DataFrame, match: LineMatch) -> DataFrame:
+def _mixed(labelled: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines behind the first in buckets of several groups, the largest of which is ``main``."""
+    groups = labelled.groupBy("bucket", "label").agg(
+        F.min("place").alias("first"), F.count("*").alias("size")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.min("first").alias("first"),
+        F.max(F.struct("size", "label"))["label"].alias("main"),
+        F.ceil(F.sum("size") / match.part_lines).alias("n_parts"),
+        (F.sum("size") - F.max("size")).alias("n_outside"),
+    )
+    return lookup(labelled, buckets.where("n_outside > 0"), "bucket").where("place > first")
+
+
+def _without_crowds(
+    labelled: DataFrame, texts: DataFrame, match: LineMatch
+) -> tuple[DataFrame, DataFrame]:
+    """Link crowds to leaders of their own; returns the new labels and what is still :func:`_mixed`.
+
+    A crowd is many lines outside a bucket's largest group. Its leader is drawn by a hash, and so is
+    likely to belong to its commonest kind of line. Passes go on while they shrink the crowds.
+    """
+    in_crowd = (F.col("label") != F.col("main")) & (F.col("n_outside") > _CROWD_LINES)
+    n_before = math.inf
+    while True:
+        mixed, n_crowded = materialized_with_count(_mixed(labelled, match), in_crowd)
+        if not 0 < n_crowded < n_before * _CROWD_SHRINKAGE:
+            return labelled, mixed
+        crowds = mixed.where(in_crowd).select("bucket", _labelled_line().alias("other"))
+        draw = F.xxhash64(F.lit(n_crowded), "other.place")
+        leaders = crowds.groupBy("bucket").agg(F.min_by("other", draw).alias("one"))
+        pairs = _possible_links(lookup(crowds, leaders, "bucket"), match)
+        labelled, n_before = _merged(labelled, _verified(pairs, texts, match)), n_crowded
+
+
+def _across_labels(mixed: DataFrame, match: LineMatch) -> DataFrame:
     """The other candidate pairs that could still join two groups, with the groups' labels.
 
-    One line of such a pair lies outside the group of the bucket's leader. These few are paired with
-    the bucket part by part, so that a large bucket is spread over tasks.
+    One line of such a pair lies outside the bucket's largest group. These few are paired with the
+    bucket part by part, so that a large bucket is spread over tasks.
     """
-    buckets = labelled.groupBy("bucket").agg(
-        F.min("place").alias("leader"),
-        F.min_by("label", "place").alias("main"),
-        F.ceil(F.count("*") / match.part_lines).alias("n_parts"),
-        (F.min("label") < F.max("label")).alias("is_mixed"),
-    )
-    mixed = lookup(labelled, buckets.where("is_mixed"), "bucket").where("place > leader")
-    mixed = materialized(mixed)
-    line = F.struct("place", "fingerprint", "length", "label")
+    line = _labelled_line()
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     own_part = F.pmod(F.xxhash64("place"), "n_parts").alias("part")
     outsiders = mixed.where("label != main").select("bucket", every_part, line.alias("one"))
     met = outsiders.join(mixed.select("bucket", own_part, line.alias("other")), ["bucket", "part"])
+    return _possible_links(met, match)
+
+
+def _labelled_line() -> Column:
+    return F.struct("place", "fingerprint", "length", "label")
+
+
+def _possible_links(met: DataFrame, match: LineMatch) -> DataFrame:
+    """The places and labels of the lines ``one`` and ``other`` that may match across two groups."""
     one, other = F.col("one"), F.col("other")
     a, b = F.least(one, other), F.greatest(one, other)
     pairs = met.where((one["label"] != other["label"]) & match.is_possible(one, other))
