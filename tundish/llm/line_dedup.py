@@ -10,7 +10,10 @@ afterwards, so the groups are those that comparing all candidates would give.
 from __future__ import annotations
 
 import math
+import string
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +30,8 @@ _LETTERS = r"\p{L}\p{M}\p{N}"
 # A line's ``place`` is its doc_id times this, plus its number in the document.
 _LINES_PER_DOCUMENT = 1 << 31
 
-# The most votes that the top four bits of a signed number can count.
-_BUNDLE_BALLOTS = 7
+# The most votes that four bits can count.
+_BUNDLE_BALLOTS = 15
 
 # Lines from which a leader saves many pairs, and the share of them that a pass must get below to
 # be followed by another. Both decide when a pair is compared, and never whether it is linked.
@@ -116,16 +119,22 @@ def _voted(lines: DataFrame) -> DataFrame:
     """Replace each row's ``ballots`` by their majority, the ``fingerprint``. Rows without any go.
 
     Functions on arrays are interpreted, so votes are counted by an aggregation, which is compiled.
-    A bundle of ballots is added up in lanes of four bits, and a line's bundles in lanes of sixteen.
+    A bundle of ballots is tallied in lanes of four bits, and a line's bundles in lanes of sixteen.
     """
     line, n_votes = lines.drop("ballots").columns, F.col("n_votes")
-    starts = F.when(n_votes > 0, F.sequence(F.lit(0), n_votes - 1, F.lit(_BUNDLE_BALLOTS)))
-    bundle = {
-        f"ballot_{n}": F.coalesce(F.get("ballots", F.col("start").cast("int") + n), F.lit(0))
-        for n in range(_BUNDLE_BALLOTS)
+    starts = F.when(n_votes > 0, F.sequence(F.lit(1), n_votes, F.lit(_BUNDLE_BALLOTS)))
+    ballots = {
+        f"ballot_{n}": F.coalesce(F.get("bundle", n), F.lit(0)) for n in range(_BUNDLE_BALLOTS)
     }
+    bundles, digits = _bitwise_totals(
+        lines.withColumn("n_votes", F.size("ballots"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("bundle", F.slice("ballots", F.col("start"), _BUNDLE_BALLOTS))
+        .withColumns(ballots),
+        list(ballots),
+    )
     tallies = {
-        f"tally_{bit}": sum(_in_lanes(F.col(ballot), bit, 4) for ballot in bundle)
+        f"tally_{bit}": _stacked(_in_lanes(F.col(digit), bit, 4) for digit in digits)
         for bit in range(4)
     }
     lanes = [
@@ -133,15 +142,25 @@ def _voted(lines: DataFrame) -> DataFrame:
         for shift in range(0, 16, 4)
         for tally in tallies
     ]
-    return (
-        lines.withColumn("n_votes", F.size("ballots").cast("long"))
-        .withColumn("start", F.explode(starts))
-        .withColumns(bundle)
-        .withColumns(tallies)
-        .groupBy(*line, "n_votes")
-        .agg(_majority(lanes, n_votes).alias("fingerprint"))
-        .drop("n_votes")
-    )
+    fingerprint = _majority(lanes, n_votes.cast("long")).alias("fingerprint")
+    return bundles.withColumns(tallies).groupBy(*line, "n_votes").agg(fingerprint).drop("n_votes")
+
+
+def _bitwise_totals(rows: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """Count at each of the 64 bits how many of 2**k - 1 columns have it, by carry-save adders.
+
+    Returns the rows and the names of the counts' k binary digits, lowest first. Unlike sums, these
+    steps need no check for overflow.
+    """
+    digits = []
+    while names:
+        total, *rest = names
+        for second, third in zip(rest[::2], rest[1::2]):
+            a, b, c = map(F.col, (total, second, third))
+            carry = a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))
+            rows = rows.withColumns({total: a.bitwiseXOR(b).bitwiseXOR(c), second: carry})
+        digits, names = [*digits, total], rest[::2]
+    return rows, digits
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -162,11 +181,15 @@ def _first_place() -> list[Column]:
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(f"[{_LETTERS}]")
+    """Most lines open with a capital letter, which spares decoding them for the pattern."""
+    return F.ascii(line).between(ord("A"), ord("Z")) | line.rlike(f"[{_LETTERS}]")
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower("line"), f"[^{_LETTERS}]+"), "")
+    """The pattern takes whole clauses and tries plain letters first; only spaces split words."""
+    clause = F.lit(f"(?:[ {string.ascii_lowercase}]+|[{_LETTERS}]+)++")
+    spaced = F.concat_ws(" ", F.regexp_extract_all(F.lower("line"), clause, 0))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _ones(width: int) -> int:
@@ -178,6 +201,12 @@ def _in_lanes(value: Column, bit: int, width: int) -> Column:
     return F.shiftright(value, bit).bitwiseAND(_ones(width))
 
 
+def _stacked(bottoms: Iterable[Column]) -> Column:
+    """Lanes whose n-th bits are the bottom bits of the lanes of the n-th value."""
+    raised = (F.shiftleft(value, bit) for bit, value in enumerate(bottoms))
+    return reduce(lambda lanes, more: lanes.bitwiseOR(more), raised)
+
+
 def _majority(lanes: list[Column], n_votes: Column) -> Column:
     """The bits with over half of the votes. A head start makes them reach the top of their lane."""
     width = len(lanes)
@@ -185,7 +214,7 @@ def _majority(lanes: list[Column], n_votes: Column) -> Column:
     # Counting from the smallest long keeps the last lane from overflowing.
     smallest = F.lit(-(1 << 63))
     tops = ((head_start.bitwiseOR(smallest) + votes).bitwiseXOR(smallest) for votes in lanes)
-    return sum(F.shiftleft(_in_lanes(top, width - 1, width), bit) for bit, top in enumerate(tops))
+    return _stacked(_in_lanes(top, width - 1, width) for top in tops)
 
 
 def _outcome(hashes: Column) -> Column:
