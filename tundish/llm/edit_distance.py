@@ -27,9 +27,12 @@ def within_edits(pairs: DataFrame, left: str, right: str, allowed: Column) -> Da
     }
     rests = {f"{name}_rest": F.concat_ws(" ", name, F.lit("")) for name in middles}
     is_long = F.greatest(*map(F.length, rests)) >= PIECE_CHARACTERS
+    # Words are looked up by their hashes, which is exact where no two of them share one.
+    n_symbols = F.size(vocabulary)
+    has_symbols = (n_symbols <= _SYMBOLS) & (n_symbols == F.size(F.array_union(a, b)))
     is_within = (
         (_word_for_word(a, b) <= allowed)
-        | (F.size(vocabulary) <= _SYMBOLS) & (_along_alignment(a, b, vocabulary) <= allowed)
+        | has_symbols & (_along_alignment(a, b, vocabulary) <= allowed)
         | is_long & (_piece_by_piece(*map(F.col, rests)) <= allowed)
         | (F.call_function("levenshtein", *rests, allowed) >= 0)
     )
@@ -38,7 +41,7 @@ def within_edits(pairs: DataFrame, left: str, right: str, allowed: Column) -> Da
         .withColumn("_head", _n_agreeing(a, b))
         .withColumn("_shared", n_shared)
         .withColumns(middles)
-        .withColumns({**rests, "_vocabulary": F.array_union(a, b)})
+        .withColumns({**rests, "_vocabulary": F.array_distinct(_hashes(F.concat(a, b)))})
         .select(*pairs.columns, is_within.alias("is_within"))
     )
 
@@ -63,7 +66,7 @@ def _along_alignment(a: Column, b: Column, vocabulary: Column) -> Column:
     """Edits enough for the fewest changes of whole words, even if those are the longest words."""
 
     def symbols(words: Column) -> Column:
-        spelt = F.transform(words, lambda word: F.char(F.array_position(vocabulary, word)))
+        spelt = F.transform(_hashes(words), lambda one: F.char(F.array_position(vocabulary, one)))
         return F.concat_ws("", spelt)
 
     costs = F.sort_array(F.transform(F.concat(a, b), lambda word: F.length(word) + 1), asc=False)
@@ -84,5 +87,9 @@ def _piece_by_piece(a: Column, b: Column) -> Column:
     return _total(F.transform(F.sequence(F.lit(0), n_pieces - 1), cost))
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _total(costs: Column) -> Column:
     return F.aggregate(costs, F.lit(0), operator.add)
