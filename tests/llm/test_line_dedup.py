@@ -99,6 +99,16 @@ def test_fingerprints_are_right_for_lines_of_every_size(spark):
     assert [row.fingerprint % 2**64 for row in found] == list(map(fingerprint, lines))
 
 
+def test_any_mix_of_letters_spaces_and_signs_is_normalised(spark):
+    rng = random.Random(17)
+    lines = ["".join(rng.choices("aB é7𝒜 ,\t—", k=rng.randrange(12))) for _ in range(500)]
+    lines.append("aé" * 200_000)
+    distinct = [line for line in dict.fromkeys(map(normalised, lines)) if line]
+    found = distinct_lines(corpus(spark, lines)).orderBy("place").collect()
+    expected = [(fingerprint(line), len(line)) for line in distinct]
+    assert [(row.fingerprint % 2**64, row.length) for row in found] == expected
+
+
 def test_shortcuts_never_change_the_verdict_on_edit_distance(spark, monkeypatch):
     monkeypatch.setattr("tundish.llm.edit_distance.PIECE_CHARACTERS", 4)
     rng, rows = random.Random(15), []

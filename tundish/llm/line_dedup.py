@@ -95,17 +95,17 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     The hashes of a line's distinct words vote on each bit. A line with too many words for
     :func:`_voted` holds its vote beforehand and sends the outcome.
     """
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    worded = _lines(docs).withColumn("words", _words())
-    described = worded.select(
+    words = F.when(F.col("text") != "", F.split("text", " "))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    described = _normalised(_lines(docs)).select(
         "doc_id",
         "number",
-        F.xxhash64("words").alias("digest"),
-        F.length(F.concat_ws(" ", "words")).alias("length"),
+        F.xxhash64("text").alias("digest"),
+        F.length("text").alias("length"),
         hashes.alias("ballots"),
     )
     ballots = F.col("ballots")
-    ballots = F.when(F.size(ballots) < 1 << 15, ballots).otherwise(F.array(_outcome(ballots)))
+    ballots = F.when(F.size(ballots) >= 1 << 15, F.array(_outcome(ballots))).otherwise(ballots)
     return (
         _voted(described.withColumn("ballots", ballots))
         .withColumn("place", _place())
@@ -185,11 +185,15 @@ def _has_words(line: Column) -> Column:
     return F.ascii(line).between(ord("A"), ord("Z")) | line.rlike(f"[{_LETTERS}]")
 
 
-def _words() -> Column:
-    """The pattern takes whole clauses and tries plain letters first; only spaces split words."""
-    clause = F.lit(f"(?:[ {string.ascii_lowercase}]+|[{_LETTERS}]+)++")
-    spaced = F.concat_ws(" ", F.regexp_extract_all(F.lower("line"), clause, 0))
-    return F.array_remove(F.split(spaced, " "), "")
+def _normalised(lines: DataFrame) -> DataFrame:
+    """Add each line's ``text``: its words in lower case, with single spaces between them.
+
+    The pattern takes a whole clause at a time and tries plain letters first, which is fastest.
+    """
+    clause, text = f"(?! )(?:[ {string.ascii_lowercase}]+|[{_LETTERS}]+)++", F.col("text")
+    clauses = F.regexp_extract_all(F.lower("line"), F.lit(clause), 0)
+    single = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+    return lines.withColumn("text", F.rtrim(F.concat_ws(" ", clauses))).withColumn("text", single)
 
 
 def _ones(width: int) -> int:
@@ -256,7 +260,7 @@ def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     holders = key_list(places.select("doc_id").distinct())
     lines = _lines(docs.join(holders, "doc_id", "left_semi")).withColumn("place", _place())
     wanted = lines.join(key_list(places.select("place")), "place", "left_semi")
-    return wanted.select("place", F.concat_ws(" ", _words()).alias("text"))
+    return _normalised(wanted).select("place", "text")
 
 
 def _with_leaders(members: DataFrame, match: LineMatch) -> DataFrame:
