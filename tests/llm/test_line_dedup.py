@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import product
+from itertools import combinations, product
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.llm.support import by_id, corpus, edit_distance, prose, smallest_link
 from tests.support import frame
 from tundish.llm.edit_distance import within_edits
 from tundish.llm.line_dedup import LineMatch, distinct_lines, remove_repeated_lines
-from tundish.llm.pigeonhole import block_masks
+from tundish.llm.pigeonhole import covering_masks
 
 
 def normalised(line: str) -> str:
@@ -27,13 +28,11 @@ def fingerprint(line: str) -> int:
 def brute_force(texts: list[str], match: LineMatch) -> list[str]:
     lines = {normalised(line) for text in texts for line in text.split("\n")} - {""}
     prints = {line: fingerprint(line) for line in lines}
-    masks = block_masks(match.sure_bits, match.key_blocks)
 
     def is_linked(a: str, b: str) -> bool:
         difference = prints[a] ^ prints[b]
         return (
             difference.bit_count() <= match.max_bits
-            and any(difference & mask == 0 for mask in masks)
             and 1 - edit_distance(a, b) / max(len(a), len(b)) >= match.min_similarity - 1e-12
         )
 
@@ -75,6 +74,32 @@ def test_groups_are_those_of_all_candidate_pairs(spark):
     assert found == brute_force(texts, match)
 
 
+def test_variants_are_found_at_every_accepted_distance(spark):
+    rng, match, texts = random.Random(18), LineMatch(), []
+    for distance in [*range(match.max_bits + 1)] * 6:
+        while True:
+            words = prose(rng, 30)
+            pair = " ".join(words), " ".join([*words[:-1], rng.choice([words[0], "typo"])])
+            pair = pair if distance else (pair[0], f"{pair[0]} {words[0]}")
+            if (fingerprint(pair[0]) ^ fingerprint(pair[1])).bit_count() == distance:
+                texts += pair
+                break
+    found = by_id(remove_repeated_lines(corpus(spark, texts)))
+    assert [row["n_removed"] for row in found] == [0, 1] * (len(texts) // 2)
+    assert [row["text"] for row in found] == brute_force(texts, match)
+
+
+def test_some_mask_avoids_the_differences_however_the_bits_are_cut():
+    rng = random.Random(19)
+    for distance in (0, 3, 8):
+        places = [rng.sample(range(64), distance) for _ in range(20_000)]
+        places += combinations(range(24, 40), distance)
+        differences = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64)
+        for n_sections in range(1, distance + 2):
+            masks = np.array(covering_masks(distance, n_sections), np.int64).view(np.uint64)
+            assert (differences[:, None] & masks == 0).any(axis=1).all()
+
+
 def test_a_large_group_behind_an_unlike_first_line_is_not_paired_with_itself(spark, monkeypatch):
     n_compared = []
 

@@ -1,7 +1,7 @@
 """Removing lines that recur with small changes, in DataFrame operations only.
 
 Lines that are equal after normalising collapse first. The distinct ones meet in the buckets of
-their SimHash blocks, where each is verified against the bucket's first line. That connects a group
+their SimHash keys, where each is verified against the bucket's first line. That connects a group
 of variants with as many comparisons as it has lines. Where many lines of a bucket stay outside its
 largest group, one of those leads next. Whatever these links leave apart within a bucket is compared
 afterwards, so the groups are those that comparing all candidates would give.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tundish.llm.corpus import documents, key_list
 from tundish.llm.edit_distance import within_edits
-from tundish.llm.pigeonhole import bucket_of, differing_bits, each_mask
+from tundish.llm.pigeonhole import bucket_of, cheapest_sections, covering_masks, differing_bits
 from tundish.operators.graphs import connected_components, first_neighbour
 from tundish.operators.skew import HotKeys, lookup
 from tundish.sources.scratch import materialized, materialized_with_count
@@ -43,16 +43,13 @@ _CROWD_SHRINKAGE = 0.95
 class LineMatch:
     """When two lines are variants of each other.
 
-    They are candidates if their fingerprints share ``key_blocks`` blocks, as all within
-    ``sure_bits`` do, and differ in at most ``max_bits``. They match if their edit similarity, one
-    minus the edits per character of the longer, is ``min_similarity`` or more. A bucket is compared
-    in parts of ``part_lines``, which has no effect on the result.
+    All lines whose fingerprints differ in at most ``max_bits`` are candidates. They match if their
+    edit similarity, one minus the edits per character of the longer, is ``min_similarity`` or more.
+    A bucket is compared in parts of ``part_lines``, which has no effect on the result.
     """
 
     min_similarity: float = 0.8
-    sure_bits: int = 3
     max_bits: int = 8
-    key_blocks: int = 2
     part_lines: int = 1_024
 
     def allowed_edits(self, length: Column, other_length: Column) -> Column:
@@ -217,11 +214,13 @@ def _outcome(hashes: Column) -> Column:
 
 def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The lines in each ``bucket`` where they have a candidate. Most lines have none anywhere."""
-    prints = materialized(lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared")))
+    prints = lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared"))
+    prints, n_prints = materialized_with_count(prints)
+    masks = covering_masks(match.max_bits, cheapest_sections(n_prints, match.max_bits))
     bucket = bucket_of(F.col("fingerprint"), F.col("mask"))
     # With nulls ruled out here, both sides of the join below are alike and share one shuffle.
-    keys = prints.where(F.isnotnull("fingerprint"))
-    keys = keys.withColumn("mask", each_mask(match.sure_bits, match.key_blocks))
+    keys = prints.select("fingerprint").where(F.isnotnull("fingerprint"))
+    keys = keys.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
     keys = keys.withColumn("bucket", bucket)
 
     def accompanied(rows: DataFrame) -> DataFrame:
@@ -230,13 +229,16 @@ def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
         a, b = F.col("own.fingerprint"), F.col("other.fingerprint")
         together = bucket_of(a, F.col("own.mask")) == bucket_of(b, F.col("other.mask"))
         is_close = differing_bits(a, b).between(1, match.max_bits)
-        return own.join(other, together & is_close, "left_semi").withColumn("bucket", bucket)
+        # The planner sizes the keys as one row per fingerprint, and would broadcast far too many.
+        met = own.join(other.hint("merge"), together & is_close, "left_semi")
+        return met.withColumn("bucket", bucket)
 
-    near = HotKeys.of(keys, "bucket").apart(
-        keys.drop("is_shared"), hot=lambda crowded: crowded, ordinary=accompanied
+    near = HotKeys.of(keys, "bucket", n_prints * len(masks)).apart(
+        keys, hot=lambda crowded: crowded, ordinary=accompanied
     )
-    near = near.unionByName(keys.where("is_shared").drop("is_shared")).drop("mask")
-    return lines.join(near.distinct(), "fingerprint")
+    # Lines of one fingerprint need only one bucket to meet in.
+    shared = prints.where("is_shared").select("fingerprint", F.col("fingerprint").alias("bucket"))
+    return lines.join(near.drop("mask").unionByName(shared).distinct(), "fingerprint")
 
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -43,6 +43,46 @@ def block_masks(max_distance: int, key_blocks: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
+def cheapest_sections(n_fingerprints: int, max_distance: int) -> int:
+    """As :func:`cheapest_key_blocks`, for the sections of :func:`covering_masks`."""
+
+    def cost(n_sections: int) -> float:
+        total = 0.0
+        for bits, rank in _sections(max_distance, n_sections):
+            n_masks = 2**rank - 1
+            bucket_size = n_fingerprints / 2 ** (len(bits) * 2 ** (rank - 1) / n_masks)
+            total += n_masks * (COMPARISONS_PER_KEY + bucket_size)
+        return total
+
+    return min(range(1, max_distance + 2), key=cost, default=1)
+
+
+def covering_masks(max_distance: int, n_sections: int) -> list[int]:
+    """As :func:`block_masks`, with far wider keys for as many masks at large distances.
+
+    The bits are cut into sections whose ranks add up to ``max_distance + 1``, so one section has
+    fewer differences than its rank. Each of its bits stands for a binary vector of that rank, and
+    each non-zero vector masks the bits that it is not orthogonal to. The differences are too few to
+    span the space, so one vector is orthogonal to them all (Pagh, 2016). Fewer sections give more
+    keys per fingerprint, and fewer meetings by chance.
+    """
+    masks = [
+        sum(1 << bit for bit in bits if (vector & (bit % (2**rank - 1) + 1)).bit_count() % 2)
+        for bits, rank in _sections(max_distance, n_sections)
+        for vector in range(1, 2**rank)
+    ]
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
+def _sections(max_distance: int, n_sections: int) -> list[tuple[range, int]]:
+    """The bits and the rank of each section."""
+    if not 1 <= n_sections <= max_distance + 1 <= 64:
+        raise ValueError("the distance must be 0 to 63 bits, with at most one section more")
+    cuts = [64 * number // n_sections for number in range(n_sections + 1)]
+    ranks = [(max_distance + 1 + number) // n_sections for number in range(n_sections)]
+    return [(range(*ends), rank) for ends, rank in zip(pairwise(cuts), ranks)]
+
+
 def differing_bits(left: Column, right: Column) -> Column:
     """The Hamming distance of two fingerprints."""
     return F.bit_count(left.bitwiseXOR(right))
