@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import as_tuples, assert_same_rows, frame, input_frame, query
 from tundish.funnel import DIMENSIONS
 from tundish.journeys import read_journeys
@@ -233,3 +234,37 @@ def test_budgets_varied_by_lot_give_curves_that_beat_the_trend(spark, large_samp
     assert tried.held_out_error.sum() < 0.9 * tried.trend_only_error.sum()
     money = plan.groupby("region_id")[["weekly_cents", "proposed_weekly_cents"]].sum()
     assert list(money.proposed_weekly_cents) == pytest.approx(list(money.weekly_cents))
+
+
+def test_regional_budgets_follow_the_newest_weeks(spark, tmp_path):
+    days = [date(2026, 1, 31) - timedelta(weeks=week) for week in range(30)]
+    series = {"region_id": 1, "channel": "paid_social"}
+    spend = [
+        {**series, "spend_id": n, "spend_date": day, "cost_cents": 900 if day.year > 2025 else 100}
+        for n, day in enumerate(days)
+    ]
+    payers = [{**series, "payer_id": n, "paid_date": day} for n, day in enumerate(days)]
+    folder = awkward.write_tables(tmp_path, {"regional_spend": spend, "regional_payers": payers})
+    [plan] = jobs.regional_spend_response(spark, folder).collect()
+    assert plan.weekly_cents == (5 * 900 + 3 * 100) / 8
+    assert plan.spending_weeks == len(days) - spend_response.HELD_OUT_WEEKS
+
+
+@pytest.mark.parametrize(
+    ("spent", "paid", "last"),
+    [
+        (["2026-01-31", None], ["2026-01-20"], "2026-01-31"),
+        (["2015-01-05", "2026-01-20"], ["2026-03-02"], "2026-03-02"),
+        (["2026-01-31", "2062-01-05"], ["2026-01-20"], "2026-01-31"),
+        (["2026-01-31", "2027-06-01"], ["2026-01-20", "2027-06-09"], "2027-06-09"),
+        (["2026-01-31"], [], "2026-01-31"),
+    ],
+)
+def test_the_last_day_comes_from_either_table_but_not_from_a_stray_year(spark, spent, paid, last):
+    def dated(table: str, column: str, days: list):
+        rows = [{column: day and date.fromisoformat(day)} for day in days]
+        return input_frame(spark, table, rows)
+
+    spend = dated("regional_spend", "spend_date", spent)
+    payers = dated("regional_payers", "paid_date", paid)
+    assert spend_response.last_day_covered(spend, payers) == date.fromisoformat(last)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tundish.funnel import EXPORT_DAY
 from tundish.journeys import read_journeys
 from tundish.models import behaviour, conversion, forecast, shrinkage, spend_response
 from tundish.operators.grouping import without_copies
@@ -55,15 +58,17 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's delayed, saturating response to spend, and a better split of the budget."""
     paid = read_journeys(spark, data_dir).where("converted_paid")
     payers = without_copies(paid, "event_id", "channel", "paid_date")
-    return _budget_plan(read_input(spark, data_dir, "channel_spend"), payers)
+    return _budget_plan(read_input(spark, data_dir, "channel_spend"), payers, EXPORT_DAY)
 
 
 def regional_spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response curves and a better split per sales region, from budgets that were varied by lot."""
-    payers = read_input(spark, data_dir, "regional_payers").distinct()
-    return _budget_plan(read_input(spark, data_dir, "regional_spend"), payers, "region_id")
+    spend = read_input(spark, data_dir, "regional_spend")
+    payers = read_input(spark, data_dir, "regional_payers")
+    as_of = spend_response.last_day_covered(spend, payers)
+    return _budget_plan(spend, payers.distinct(), as_of, "region_id")
 
 
-def _budget_plan(spend: DataFrame, payers: DataFrame, *pools: str) -> DataFrame:
-    weekly = spend_response.weekly_spend_and_payers(spend, payers, pools)
+def _budget_plan(spend: DataFrame, payers: DataFrame, as_of: date, *pools: str) -> DataFrame:
+    weekly = spend_response.weekly_spend_and_payers(spend, payers, pools, as_of)
     return spend_response.propose_budget(spend_response.fit_response_curves(weekly, pools), pools)

@@ -51,6 +51,23 @@ BUDGET_STEPS = 100
 _SHAPE = ("delay_weeks", "carryover", "half_saturation_cents")
 
 
+def last_day_covered(spend: DataFrame, payers: DataFrame) -> date:
+    """The last day with a cost line or a payer. Tables without any date get an arbitrary one.
+
+    After a silence of over ``DORMANT_WEEKS`` both tables must resume. Otherwise one line with a
+    year mistyped into the future would make every series begin anew, with nothing in it.
+    """
+    costs = spend.select(F.col("spend_date").alias("day"), F.lit("spend").alias("table"))
+    days = costs.union(payers.select("paid_date", F.lit("payers"))).dropna().distinct()
+    latest, covered, active = None, None, set()
+    for day, table in sorted(days.collect()):
+        if latest and (day - latest).days > 7 * DORMANT_WEEKS:
+            active.clear()
+        active.add(table)
+        latest, covered = day, day if len(active) == 2 else covered
+    return covered or latest or EXPORT_DAY
+
+
 def weekly_spend_and_payers(
     spend: DataFrame, payers: DataFrame, pools: Sequence[str] = (), as_of: date = EXPORT_DAY
 ) -> DataFrame:
