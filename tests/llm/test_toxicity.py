@@ -75,6 +75,16 @@ def test_misspelt_abuse_counts_and_quotation_does_not(spark):
     assert (match["position"], match["term"], match["edits"]) == (1, "worthless", 2)
 
 
+def test_a_short_term_is_found_in_disguise_but_not_in_other_words(spark):
+    # Made-up misspellings.
+    disguised = ["sc*m", "$cum", "5CUM", "scumm", "sc*um", "$cuuuum"]
+    innocent = ["scam", "scrum", "sum", "scud", "5c*m", "1234"]
+    lexicon = Lexicon([Term("idiot"), Term("scum")])
+    rows = by_id(score_toxicity(corpus(spark, disguised + innocent, partitions=1), lexicon))
+    found = [[(match["term"], match["edits"]) for match in row["matches"]] for row in rows]
+    assert found == [[("scum", 1)]] * 5 + [[("scum", 2)]] + [[]] * len(innocent)
+
+
 def test_learning_spares_innocent_neighbours_and_the_words_of_a_copied_text(spark):
     rng = random.Random(9)
     toxic = [" ".join([*prose(rng, 4), "grumbo", *prose(rng, 4)]) for _ in range(15)]

@@ -31,7 +31,7 @@ class FuzzyTrie:
     """
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int], swaps: bool = False) -> None:
-        self.root, self.edits, self.swaps = _Node(), list(edits), swaps
+        self.root, self.terms, self.edits, self.swaps = _Node(), list(terms), list(edits), swaps
         for number, (term, allowed) in enumerate(zip(terms, edits)):
             if not allowed < len(term) <= MAX_TERM_LETTERS - allowed:
                 raise ValueError(f"{term!r} is too short or too long for {allowed} edits")

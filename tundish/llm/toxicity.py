@@ -19,7 +19,8 @@ from tundish.llm.fuzzy_trie import FuzzyTrie
 from tundish.llm.words import Words, alphabet
 
 # Signs that stand in for letters in disguised words belong to the word.
-_LETTERS = alphabet(string.ascii_letters + string.digits + "@$*")
+_SIGNS = string.digits + "@$*"
+_LETTERS = alphabet(string.ascii_letters + _SIGNS)
 
 _DRAWN_OUT = "|".join(f"{letter}{{3,}}" for letter in string.ascii_lowercase)
 
@@ -40,7 +41,7 @@ class Term:
 
     @property
     def edits(self) -> int:
-        """Short words are too close to innocent ones to allow any edit."""
+        """Short words are too close to innocent ones to allow more than :func:`_disguises`."""
         return 0 if len(self.word) < 5 else 1 if len(self.word) < 9 else 2
 
 
@@ -136,19 +137,40 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context
 def nearest_terms(trie: FuzzyTrie, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :meth:`FuzzyTrie.nearest`, but letters may also be drawn out, as in "stuuuupid".
 
-    That counts as one further edit, which even a short term allows.
+    That counts as one further edit, which even a short term allows. So does a disguise.
     """
-    terms, edits = trie.nearest(words)
+    terms, edits = _nearest_or_disguised(trie, words)
     is_drawn_out = pc.match_substring_regex(words, _DRAWN_OUT).to_numpy(zero_copy_only=False)
     for n_kept in (2, 1):
         at = np.flatnonzero(is_drawn_out & (terms < 0))
         spelt = words.take(at).to_pylist()
         shortened = [re.sub(_DRAWN_OUT, lambda run: run[0][:n_kept], word) for word in spelt]
-        terms[at], others = trie.nearest(pa.array(shortened, pa.string()))
+        terms[at], others = _nearest_or_disguised(trie, pa.array(shortened, pa.string()))
         edits[at] = others + (others >= 0)
     return terms, edits
 
 
+def _nearest_or_disguised(trie: FuzzyTrie, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    terms, edits = trie.nearest(words)
+    known = [(word, number) for number, term in enumerate(trie.terms) for word in _disguises(term)]
+    places = pc.index_in(words, pa.array([word for word, _ in known], words.type))
+    meant = np.array([*(number for _, number in known), -1])[places.fill_null(-1).to_numpy()]
+    is_disguised = (terms < 0) & (meant >= 0)
+    return np.where(is_disguised, meant, terms), np.where(is_disguised, 1, edits)
+
+
+def _disguises(term: str) -> Iterator[str]:
+    """The edits of a four-letter term that hardly ever spell an innocent word.
+
+    A sign stands for a letter or is added, or a letter is doubled.
+    """
+    if len(term) == 4:
+        for at in range(len(term) + 1):
+            head, letter, tail = term[:at], term[at : at + 1], term[at + 1 :]
+            yield from (head + sign + tail for sign in _SIGNS)
+            yield from (head + extra + letter + tail for extra in _SIGNS + letter)
+
+
 def log_length(n_words: np.ndarray) -> np.ndarray:
     """A length on a log scale that is 0 for a paragraph of a hundred words."""
     return np.log(np.maximum(n_words, 1) / 100)
