@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
+from datetime import datetime
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import as_tuples, assert_same_rows, query
 from tundish.clickstream import attribution, jobs, sketches
 from tundish.sources.inputs import read_input
@@ -66,6 +69,29 @@ def test_markov_attribution_takes_any_number_of_channels(spark):
     assert_same_rows(effects, [(0.5, 0.0), *[(0.5, 3_000 / 6_001)] * 6_000])
 
 
+def test_markov_attribution_gives_one_task_only_a_bounded_core(spark, tmp_path, monkeypatch):
+    rng, hits, core_sizes = random.Random(3), [], []
+    for visitor in range(30):
+        path = [rng.choice(["search", f"rare {visitor % 10}", None]) for _ in range(4)]
+        path += [f"rare {visitor % 10}", f"after {visitor % 10}"] * (visitor % 3)
+        steps = [("visit", channel) for channel in path] + [("paid", None)] * rng.randrange(2)
+        for kind, channel in steps:
+            hit = {"visitor_id": str(visitor), "hit_type": kind, "channel": channel}
+            hits.append({**hit, "hit_id": len(hits), "hit_at": datetime(2025, 1, 1)})
+    grouped = type(spark.range(0).groupBy())
+    apply_in_arrow = grouped.applyInArrow
+
+    def counting(groups, *arguments):
+        core_sizes.append(groups.agg(F.count_distinct("source")).first()[0])
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(grouped, "applyInArrow", counting)
+    monkeypatch.setattr("tundish.operators.chains.CORE_STATES", 3)
+    folder = awkward.write_tables(tmp_path, {"site_hits": hits})
+    assert_same_rows(jobs.markov_attribution(spark, folder), brute_force_removal_effects(folder))
+    assert max(core_sizes) <= 1 + 3
+
+
 def test_reach_is_close_to_the_distinct_count(spark, data_dir):
     sql = """
         SELECT DISTINCT partner_id, day, count(*) OVER today, count(DISTINCT visitor_id) OVER today,

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tundish.clickstream.hits import HIT_ORDER, channel_visits, first_time
 from tundish.clickstream.paths import START, WON, channel_of, path_moves
-from tundish.functions.arrays import absorption_without_each
 from tundish.functions.clock import interval, seconds_between
 from tundish.functions.rates import sums
+from tundish.operators.chains import absorption_without_each
 from tundish.operators.grouping import per_id, reduce_by_id, without_copies
 from tundish.operators.skew import lookup_computed
 
@@ -56,23 +55,15 @@ def rule_based_credit(
 def removal_effects(hits: DataFrame) -> DataFrame:
     """The share of conversions that would be lost without each channel, in a Markov model of paths.
 
-    Spark reduces the log to one count per pair of channels that ever follow each other. A task
-    solves the chain exactly on that sparse table, for any number of channels.
+    Spark reduces the log to one count per pair of channels that ever follow each other, and solves
+    the chain exactly on that sparse table, for any number of channels.
     """
-
-    def solve(chain: pa.Table) -> pa.Table:
-        moves = zip(*(chain[name].to_pylist() for name in ("source", "target", "n")))
-        p_won, without = absorption_without_each(moves, START, WON)
-        columns = [list(without), [float(p_won)] * len(without), list(without.values())]
-        return pa.table(columns, ["channel", "p_won", "p_won_without"])
-
-    effect = 1 - F.try_divide("p_won_without", "p_won")
-    all_effects = F.sum("removal_effect").over(Window.partitionBy("p_won"))
-    return (
-        path_moves(hits)
-        .groupBy()
-        .applyInArrow(solve, "channel string, p_won double, p_won_without double")
-        .withColumn("channel", channel_of("channel"))
-        .withColumn("removal_effect", F.when(effect >= NEGLIGIBLE_EFFECT, effect).otherwise(0.0))
-        .withColumn("credit_share", F.try_divide("removal_effect", all_effects))
+    effect = 1 - F.try_divide("without", "chance")
+    effects = absorption_without_each(path_moves(hits), START, WON).select(
+        channel_of("state").alias("channel"),
+        F.col("chance").alias("p_won"),
+        F.col("without").alias("p_won_without"),
+        F.when(effect >= NEGLIGIBLE_EFFECT, effect).otherwise(0.0).alias("removal_effect"),
     )
+    all_effects = effects.agg(F.sum("removal_effect")).first()[0] or 0.0
+    return effects.withColumn("credit_share", F.try_divide("removal_effect", F.lit(all_effects)))

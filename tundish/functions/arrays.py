@@ -26,14 +26,14 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return root
 
 
-def absorption_without_each(
+def expected_visits(
     moves: Iterable[tuple[str, str, float]], start: str, goal: str
-) -> tuple[float, dict[str, float]]:
-    """The chance to get from ``start`` to ``goal``, and that chance without each passing state.
+) -> dict[tuple[str, str], float]:
+    """How often a walk from one state visits another, divided by the moves out of that other.
 
-    ``moves`` counts the steps of a Markov chain. Removing a state loses exactly the wins of the
-    walks that ever reach it, which follow from the expected visits of the state from the start and
-    from itself. States are bypassed one by one, those with few neighbours first, and then put back
+    ``moves`` counts the steps of a Markov chain. The result pairs each state with itself and its
+    neighbours, and ``start`` with every state. Paired with ``goal``, a state has its chance to
+    end there. States are bypassed one by one, those with few neighbours first, and then put back
     in reverse (sparse inversion after Takahashi, Fagan and Chen, 1973). Only pairs of neighbours
     are ever held, so a long tail of rare states costs next to nothing.
     """
@@ -68,7 +68,6 @@ def absorption_without_each(
             visits[state, other] = sum(onward[i] * visits[i, other] for i in inward)
             visits[other, state] = sum(visits[other, i] * inward[i] for i in inward)
         visits[state, state] = stay + sum(onward[i] * visits[i, state] for i in inward)
-    return wins[start], {
-        state: max(wins[start] - from_start[state] / visits[state, state] * wins[state], 0.0)
-        for state in totals.keys() - {start}
-    }
+    visits |= {(start, state): n for state, n in from_start.items()}
+    per_move = {(origin, state): n / totals[state] for (origin, state), n in visits.items()}
+    return per_move | {(state, goal): chance for state, chance in wins.items()}
