@@ -7,10 +7,11 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, query
 from tundish.catalog import all_jobs
 from tundish.journeys import read_journeys
 from tundish.reports import conversion
+from tundish.sources.replay import Replay
 
 FITTED = ("tundish.models.jobs", "tundish.people.jobs")
 READ_ONLY = [
@@ -45,6 +46,18 @@ def test_long_addresses_are_not_read_without_need(spark, sample, job):
     assert "page_url" not in physical_plan(all_jobs()[job](spark, sample))
 
 
+@pytest.mark.parametrize("arrival", ["received_at", None])
+def test_deliveries_are_written_without_sorting(spark, odd_rows, lake, arrival):
+    Replay(lake, odd_rows, "site_hits", arrival)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    delivered = spark.read.parquet(lake.path("waiting/site_hits"))
+    assert delivered.select("delivery").distinct().count() == 3
+    assert_same_rows(delivered.drop("delivery"), query(odd_rows, "FROM site_hits"))
+
+
 @pytest.mark.parametrize("job", READ_ONLY)
 def test_no_cross_join_and_no_row_wise_python(spark, odd_rows, job):
     plan = physical_plan(all_jobs()[job](spark, odd_rows))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tundish.functions.clock import moment_of
 from tundish.functions.hashing import uniform_draw
 from tundish.operators.concurrency import side_by_side
+from tundish.session import applied
 from tundish.sources.csv_files import write_csv
 from tundish.sources.files import Files
 from tundish.sources.inputs import input_path, read_input, stream_input
@@ -25,6 +26,10 @@ from tundish.sources.lake import Lake
 DELIVERIES = 3
 DELIVERY_BYTES = 128 << 30
 
+# With one open file, a task must hold all its rows to sort them by delivery. With several it
+# writes them as they come, and sorts only what is left once it has opened this many.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def deliver_as_csv(
     lake: Lake, data_dir: str, *tables: str, without: Collection[str] = ()
@@ -81,7 +86,8 @@ class Replay:
         else:
             delivery = _cuts_passed(F.col(arrival), _cuts(rows, F.col(arrival), count))
         waiting = lake.path(f"waiting/{table}")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        with applied(lake.spark, _OPEN_FILES):
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
         folders = self._files.glob(f"{waiting}/delivery=*")
         if not folders:
             # An empty table still arrives, as one file without rows.

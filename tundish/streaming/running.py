@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tundish.operators.grouping import last_per_id
+from tundish.session import applied
 from tundish.sources.lake import Lake
 
 # They apply unless the session has a value of its own.
@@ -53,26 +53,10 @@ def start_query(
         .foreachBatch(publish)
         .trigger(**trigger)
     )
-    with _STARTING, _applied(spark, settings):
+    with _STARTING, applied(spark, settings):
         return writer.start()
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A query takes a copy of them when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it. Needs update mode.
 
