@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -156,6 +156,19 @@ def test_clusters_explain_most_of_the_spread(spark, data_dir):
     assert within.sum().sum() <= 0.3 * ((points - points.mean()) ** 2).sum().sum()
 
 
+def test_more_hits_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "HITS_PER_TASK", 50, raising=False)
+    n_visitors = 200 * spark.sparkContext.defaultParallelism
+    visit = {"hit_type": "visit", "hit_at": datetime(2025, 3, 1)}
+    visitors = [f"v{n}" for n in range(n_visitors)] + ["busy"] * 300
+    hits = [visit | {"hit_id": n, "visitor_id": name} for n, name in enumerate(visitors)]
+    activity = behaviour.visitor_activity(input_frame(spark, "site_hits", hits * 2))
+    found = activity.withColumn("task", F.spark_partition_id()).toArrow()
+    expected = [(name, visitors.count(name), 0, 1, False) for name in set(visitors)]
+    assert_same_rows(found.drop_columns("task"), expected)
+    assert found.to_pandas().task.value_counts().max() <= 50
+
+
 def test_a_single_visitor_is_a_cluster(spark, odd_rows):
     hits = read_input(spark, odd_rows, "site_hits").where("visitor_id = 'shared'")
     assert as_tuples(behaviour.cluster_visitors(hits).select("cluster")) == [(0,)]

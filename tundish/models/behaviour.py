@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -17,13 +18,15 @@ from tundish.functions.rates import any_true, sums
 from tundish.models.fitting import HOLD_OUT_FROM, doubling, fit_chance, is_before, traits
 from tundish.operators.concurrency import side_by_side
 from tundish.operators.grouping import reduce_by_id, without_copies
-from tundish.operators.skew import lookup_computed
+from tundish.operators.skew import HotKeys, lookup_computed
 from tundish.sources.scratch import materialized, materialized_with_count
 
 _ORIGIN = ("partner_id", "channel", "device")
 _ACTIVITY = ("n_visits", "n_page_views", "active_days")
 _PIECES = 10_000
 
+HITS_PER_TASK = 500_000
+
 
 def trial_histories(hits: DataFrame, horizon: timedelta = timedelta(days=45)) -> DataFrame:
     """What each visitor did up to their first trial, and as ``label`` whether they then paid."""
@@ -66,10 +69,25 @@ def score_trials(hits: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> DataFr
 
 
 def visitor_activity(hits: DataFrame) -> DataFrame:
-    """Each visitor's visits, page views and active days, and whether they paid."""
+    """Each visitor's visits, page views and active days, and whether they paid.
+
+    A task keeps an entry for nearly every hit and day that it sees, so visitors are dealt out to as
+    many tasks as the hits call for. Those with too many hits for one task are counted in stages.
+    """
     day = F.col("hit_at").cast("date").alias("day")
+    narrow, n_hits = usable_hits(hits).select("hit_id", "visitor_id", "hit_type", day), hits.count()
+    cores = hits.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_hits / HITS_PER_TASK))
+    return HotKeys.of(narrow, "visitor_id", n_hits).apart(
+        narrow,
+        hot=_activity,
+        ordinary=lambda rows: _activity(rows.repartition(n_tasks, "visitor_id")),
+    )
+
+
+def _activity(hits: DataFrame) -> DataFrame:
     return (
-        without_copies(usable_hits(hits), "hit_id", "visitor_id", "hit_type", day)
+        without_copies(hits, "hit_id", "visitor_id", "hit_type", "day")
         .groupBy("visitor_id", "day")
         .agg(
             F.count_if(is_hit("visit")).alias("n_visits"),
