@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, corpus, edit_distance, prose, smallest_linked
-from tests.support import frame
+from tests.support import frame, physical_plan
+from tundish.llm import line_dedup
 from tundish.llm.edit_distance import within_edits
 from tundish.llm.line_dedup import LineMatch, distinct_lines, remove_repeated_lines
 from tundish.llm.pigeonhole import covering_masks
@@ -117,6 +118,42 @@ def test_a_large_group_behind_an_unlike_first_line_is_not_paired_with_itself(spa
     assert sum(n_compared) <= 3 * len(texts)
 
 
+def test_lines_that_agree_under_many_masks_meet_in_one_bucket(spark):
+    lines = frame(spark, "place int, fingerprint bigint", enumerate([0, 1, -1, -2, 0xFFFF_FFFF]))
+    members = line_dedup._bucket_members(lines, LineMatch())
+    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list("place"))).collect()
+    assert sorted(places for _, places in buckets) == [[0, 1], [2, 3]]
+
+
+def test_keys_are_shuffled_in_passes_that_free_their_files(spark, monkeypatch):
+    store, n_masks = line_dedup.materialized, []
+    freeing = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def noting(rows):
+        assert spark.conf.get(freeing) == "true"
+        if masks := re.search(r"explode\(\[([-\d,]+)", physical_plan(rows)):
+            n_masks.append(len(masks[1].split(",")))
+        return store(rows)
+
+    monkeypatch.setattr(line_dedup, "materialized", noting)
+    monkeypatch.setattr(line_dedup, "cheapest_sections", lambda *_: 2)
+    rng, texts = random.Random(20), []
+    for words in (prose(rng, 30) for _ in range(60)):
+        texts += " ".join(words), " ".join([*words[:-1], "typo"])
+    found = [row["text"] for row in by_id(remove_repeated_lines(corpus(spark, texts)))]
+    assert found == brute_force(texts, LineMatch())
+    assert n_masks == [16, 15, 15]
+    assert spark.conf.get(freeing) == "false"
+
+
+def test_documents_that_lose_nothing_are_not_shuffled(spark, like_a_cluster):
+    texts = ["one\n\ntwo\n", "three\nONE", "two", "---", ""]
+    rewritten = remove_repeated_lines(corpus(spark, texts))
+    found = [(row["text"], row["n_lines"], row["n_removed"]) for row in by_id(rewritten)]
+    assert found == [(texts[0], 4, 0), ("three", 2, 1), ("", 1, 1), ("---", 1, 0), ("", 1, 0)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(rewritten))
+
+
 def test_fingerprints_are_right_for_lines_of_every_size(spark):
     sizes = (1, 2, 3, 254, 255, 256, 32_767, 32_768, 65_535, 65_536)
     lines = [" ".join(f"w{number}" for number in range(size)) for size in sizes]

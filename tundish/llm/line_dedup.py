@@ -22,7 +22,9 @@ from tundish.llm.corpus import documents, key_list
 from tundish.llm.edit_distance import within_edits
 from tundish.llm.pigeonhole import bucket_of, cheapest_sections, covering_masks, differing_bits
 from tundish.operators.graphs import connected_components, first_neighbour
-from tundish.operators.skew import HotKeys, lookup
+from tundish.operators.grouping import union_all
+from tundish.operators.skew import HotKeys, lookup, lookup_computed
+from tundish.session import applied
 from tundish.sources.scratch import materialized, materialized_with_count
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
@@ -38,6 +40,13 @@ _BUNDLE_BALLOTS = 7
 _CROWD_LINES = 32
 _CROWD_SHRINKAGE = 0.95
 
+# A larger corpus has more keys per fingerprint. Only this many of them are on disk at a time.
+MASKS_PER_PASS = 16
+
+# Once a step is stored, nothing reads its shuffles again. Spark would keep their files until the
+# next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -72,6 +81,12 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     other rules for odd rows apply too.
     """
     docs = documents(docs)
+    with applied(docs.sparkSession, _FREE_SHUFFLES):
+        return _rewritten(docs, _first_of_each_group(docs, match))
+
+
+def _first_of_each_group(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``doc_id`` and ``place`` of the lines with words that stay."""
     lines = materialized(distinct_lines(docs))
     members = materialized(_bucket_members(lines, match))
     texts = materialized(_texts_at(docs, members.select("doc_id", "place").distinct()))
@@ -83,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
 
     alone = lines.join(key_list(texts.select("place")), "place", "left_anti")
     firsts = labelled.groupBy("label").agg(*_first_place()).drop("label")
-    return _rewritten(docs, firsts.union(alone.select(*firsts.columns)))
+    return firsts.union(alone.select(*firsts.columns))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -218,10 +233,12 @@ def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
     prints, n_prints = materialized_with_count(prints)
     masks = covering_masks(match.max_bits, cheapest_sections(n_prints, match.max_bits))
     bucket = bucket_of(F.col("fingerprint"), F.col("mask"))
-    # With nulls ruled out here, both sides of the join below are alike and share one shuffle.
-    keys = prints.select("fingerprint").where(F.isnotnull("fingerprint"))
-    keys = keys.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    keys = keys.withColumn("bucket", bucket)
+
+    def keys(chosen: list[int]) -> DataFrame:
+        # With nulls ruled out here, both sides of the join below are alike and share one shuffle.
+        rows = prints.select("fingerprint").where(F.isnotnull("fingerprint"))
+        rows = rows.withColumn("mask", F.explode(F.lit(chosen).cast("array<long>")))
+        return rows.withColumn("bucket", bucket)
 
     def accompanied(rows: DataFrame) -> DataFrame:
         """The bucket is left out of the shuffle and worked out again, which saves a third."""
@@ -233,12 +250,30 @@ def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
         met = own.join(other.hint("merge"), together & is_close, "left_semi")
         return met.withColumn("bucket", bucket)
 
-    near = HotKeys.of(keys, "bucket", n_prints * len(masks)).apart(
-        keys, hot=lambda crowded: crowded, ordinary=accompanied
+    hot = HotKeys.of(keys(masks), "bucket", n_prints * len(masks))
+    n_passes = math.ceil(len(masks) / MASKS_PER_PASS)
+    passes = (
+        hot.apart(keys(masks[n::n_passes]), hot=lambda crowded: crowded, ordinary=accompanied)
+        for n in range(n_passes)
     )
+    near = _distinct_buckets(union_all(materialized(met.drop("mask")) for met in passes))
     # Lines of one fingerprint need only one bucket to meet in.
     shared = prints.where("is_shared").select("fingerprint", F.col("fingerprint").alias("bucket"))
-    return lines.join(near.drop("mask").unionByName(shared).distinct(), "fingerprint")
+    return lines.join(near.unionByName(shared).distinct(), "fingerprint")
+
+
+def _distinct_buckets(near: DataFrame) -> DataFrame:
+    """Keep one of the buckets that hold the same fingerprints, known by a sum of their hashes.
+
+    Close lines agree under many masks, and would be paired and labelled again under each of them.
+    """
+    content = {
+        "lowest": F.min("fingerprint"),
+        "digest": F.sum(F.xxhash64("fingerprint").cast("decimal(20, 0)")),
+    }
+    buckets = near.groupBy("bucket").agg(*(value.alias(name) for name, value in content.items()))
+    chosen = buckets.groupBy(*content).agg(F.min("bucket").alias("bucket"))
+    return lookup_computed(near, chosen.select("bucket"), "bucket")
 
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -341,16 +376,27 @@ def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with the lines at the ``kept`` places, and those without words."""
+    """The documents with the lines at the ``kept`` places, and those without words.
+
+    Documents that lose nothing are picked by their ids, which can spare their texts the shuffle.
+    """
     number, lines = (F.col("place") - _document_start()).cast("int"), F.col("lines")
     numbers = kept.select("doc_id", number.alias("number")).repartition("doc_id")
-    numbers = numbers.groupBy("doc_id").agg(F.collect_list("number").alias("kept"))
-    split = docs.join(numbers, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    numbers = materialized(numbers.groupBy("doc_id").agg(F.collect_list("number").alias("kept")))
+    split = F.split("text", "\n")
+    sizes = docs.select("doc_id", F.size(F.filter(split, _has_words)).alias("n_with_words"))
+    complete = sizes.join(numbers, "doc_id").where(F.size("kept") >= F.col("n_with_words"))
+    intact = key_list(complete.select("doc_id"))
+
+    changed = docs.join(intact, "doc_id", "left_anti").join(numbers, "doc_id", "left")
     wordless = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~_has_words(lines[i]))
     staying = F.sort_array(F.coalesce(F.concat("kept", wordless), wordless))
-    return split.withColumn("kept", staying).select(
+    changed = changed.withColumn("lines", split).withColumn("kept", staying)
+    shortened = changed.select(
         "doc_id",
         F.concat_ws("\n", F.transform("kept", lambda i: lines[i])).alias("text"),
         F.size(lines).alias("n_lines"),
         (F.size(lines) - F.size("kept")).alias("n_removed"),
     )
+    unchanged = docs.join(intact, "doc_id", "left_semi")
+    return shortened.union(unchanged.select("doc_id", "text", F.size(split), F.lit(0)))
