@@ -13,6 +13,7 @@ from tests.support import frame, physical_plan
 from tundish.llm import line_dedup
 from tundish.llm.edit_distance import within_edits
 from tundish.llm.line_dedup import LineMatch, distinct_lines, remove_repeated_lines
+from tundish.llm.neighbours import with_neighbours
 from tundish.llm.pigeonhole import covering_masks
 
 
@@ -146,6 +147,38 @@ def test_keys_are_shuffled_in_passes_that_free_their_files(spark, monkeypatch):
     assert spark.conf.get(freeing) == "false"
 
 
+def test_only_lines_with_a_close_fingerprint_get_keys(spark, monkeypatch):
+    bucket_members, n_keyed = line_dedup._bucket_members, []
+
+    def counting(lines, *arguments):
+        n_keyed.append(lines.count())
+        return bucket_members(lines, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_bucket_members", counting)
+    monkeypatch.setattr(line_dedup, "cheapest_sections", lambda *_: 3)
+    texts = [" ".join(f"w{line}x{word}" for word in range(99)) for line in range(200)]
+    repeats = [f"{texts[0]} typo", f"{texts[1]} w1x0", texts[2].upper()]
+    found = by_id(remove_repeated_lines(corpus(spark, texts + repeats)))
+    assert [row["text"] for row in found] == texts + [""] * 3
+    assert n_keyed == [4]
+
+
+def test_neighbours_are_those_of_all_pairs(spark):
+    rng = random.Random(21)
+    for distance in (5, 8):
+        # Small numbers agree on the upper blocks, where they fill several packs.
+        values = [rng.getrandbits(rng.choice([36, 64])) for _ in range(400)]
+        flips = (rng.sample(range(64), distance + rng.randrange(2)) for _ in values)
+        values += [value ^ sum(1 << bit for bit in bits) for value, bits in zip(values, flips)]
+        lengths = {value: rng.choice([79, 80, 100]) for value in values}
+        rows = [(value - (value >> 63 << 64), n - 20, n) for value, n in lengths.items()]
+        prints = frame(spark, "fingerprint bigint, shortest int, longest int", rows)
+        found = {row.fingerprint % 2**64 for row in with_neighbours(prints, distance).collect()}
+        close = [(a, b) for a, b in combinations(lengths, 2) if (a ^ b).bit_count() <= distance]
+        fitting = [(a, b) for a, b in close if abs(lengths[a] - lengths[b]) <= 20]
+        assert set().union(*fitting) <= found <= set().union(*close)
+
+
 def test_documents_that_lose_nothing_are_not_shuffled(spark, like_a_cluster):
     texts = ["one\n\ntwo\n", "three\nONE", "two", "---", ""]
     rewritten = remove_repeated_lines(corpus(spark, texts))
@@ -191,3 +224,20 @@ def test_words_stay_distinct_in_vocabularies_of_any_size(spark):
     pairs = frame(spark, "a string, b string, allowed int", rows)
     for row in within_edits(pairs, "a", "b", F.col("allowed")).collect():
         assert row.is_within == (row.allowed == 8)
+
+
+def test_shifted_words_are_judged_exactly_at_the_limit(spark):
+    rng, rows = random.Random(22), []
+    for _ in range(150):
+        words = prose(rng, 20)
+        changed = list(words)
+        for at in rng.sample(range(20), rng.randrange(8)):
+            changed[at : at + rng.randrange(4)] = rng.choices([*words, "é𝒜"], k=rng.randrange(4))
+        a, b = " ".join(words), " ".join(changed)
+        distance = edit_distance(a, b)
+        rows += [(a, b, n, n == distance) for n in (distance - 1, distance) if n >= 0]
+    long = " ".join(prose(rng, 100_000))
+    rows.append((f"{long} end", f"start {long}", 10, True))
+    pairs = frame(spark, "a string, b string, allowed int, expected boolean", rows)
+    judged = within_edits(pairs, "a", "b", F.col("allowed")).select("is_within", "expected")
+    assert all(row.is_within == row.expected for row in judged.collect())

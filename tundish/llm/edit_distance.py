@@ -3,50 +3,48 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_CHARACTERS = 512
+# Pieces that are long enough to align two texts by, and short enough to show that they are unlike.
+PIECE_CHARACTERS = 12
+_SCRAP_CHARACTERS = 4
 
-# The different characters that the SQL function ``char`` can make.
-_SYMBOLS = 256
+# Each piece that is found copies the rest of a text, so very long texts get longer pieces.
+_MOST_PIECES = 16_384
 
 
 def within_edits(pairs: DataFrame, left: str, right: str, allowed: Column) -> DataFrame:
     """Add ``is_within``: whether the ``allowed`` number of edits turns one text into the other.
 
-    The words that both texts begin and end with are set aside. The full comparison of the rest is
-    quadratic, so it comes last. Any way of editing that is short enough settles the matter, and
-    three are tried first: word for word, along an alignment of the words, and piece by piece.
+    The full comparison is quadratic, so it comes last. Any way of editing that is short enough
+    settles the matter: word for word, or else in the gaps between pieces that the texts share. They
+    are too far apart if more scraps of one are missing from the other than edits are allowed.
     """
-    a, b, head, vocabulary = map(F.col, ("_a", "_b", "_head", "_vocabulary"))
-    n_shared = F.least(head + _n_agreeing(F.reverse(a), F.reverse(b)), F.size(a), F.size(b))
-    middles = {
-        name: F.slice(name, head + 1, F.size(name) - F.col("_shared")) for name in ("_a", "_b")
-    }
-    rests = {f"{name}_rest": F.concat_ws(" ", name, F.lit("")) for name in middles}
-    is_long = F.greatest(*map(F.length, rests)) >= PIECE_CHARACTERS
-    is_within = (
-        (_word_for_word(a, b) <= allowed)
-        | (F.size(vocabulary) <= _SYMBOLS) & (_along_alignment(a, b, vocabulary) <= allowed)
-        | is_long & (_piece_by_piece(*map(F.col, rests)) <= allowed)
-        | (F.call_function("levenshtein", *rests, allowed) >= 0)
-    )
-    return (
-        pairs.withColumns({"_a": F.split(left, " "), "_b": F.split(right, " ")})
-        .withColumn("_head", _n_agreeing(a, b))
-        .withColumn("_shared", n_shared)
-        .withColumns(middles)
-        .withColumns({**rests, "_vocabulary": F.array_union(a, b)})
-        .select(*pairs.columns, is_within.alias("is_within"))
-    )
+    a, b, gaps = F.col(left), F.col(right), F.col("_gaps")
+
+    def total(cost: Callable[[Column], Column]) -> Column:
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda edits, gap: edits + cost(gap))
 
+    def overwriting(gap: Column) -> Column:
+        return F.greatest(gap["n_a"], gap["n_b"])
 
-def _n_agreeing(a: Column, b: Column) -> Column:
-    """The number of words that two lists begin with alike."""
-    agreement = F.zip_with(a, b, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
+    def editing(gap: Column) -> Column:
+        return _edits(a.substr(gap["a"], gap["n_a"]), b.substr(gap["b"], gap["n_b"]), allowed)
+
+    is_unlike = (total(overwriting) > _SCRAP_CHARACTERS * allowed) & (_n_missing(a, b) > allowed)
+    is_within = (
+        F.when(gaps.isNull() | (total(overwriting) <= allowed), True)
+        .when((F.size(gaps) > 1) & (total(editing) <= allowed), True)
+        .when(is_unlike, False)
+        # A shared beginning and end never change the distance, so a single gap settles it.
+        .when(F.size(gaps) == 1, total(editing) <= allowed)
+        .otherwise(_edits(a, b, allowed) <= allowed)
+    )
+    aligned = pairs.withColumn("_gaps", F.when(_word_for_word(a, b) > allowed, _gaps(a, b)))
+    return aligned.select(*pairs.columns, is_within.alias("is_within"))
 
 
 def _word_for_word(a: Column, b: Column) -> Column:
@@ -56,33 +54,62 @@ def _word_for_word(a: Column, b: Column) -> Column:
         longer = F.greatest(F.length(one), F.length(other))
         return F.when(one.eqNullSafe(other), 0).otherwise(longer + 1)
 
-    return _total(F.zip_with(a, b, cost))
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), cost), F.lit(0), operator.add)
+
 
+def _edits(a: Column, b: Column, allowed: Column) -> Column:
+    """The distance, or one more than ``allowed`` if it is greater than that."""
+    return F.pmod(F.call_function("levenshtein", a, b, allowed), allowed.cast("long") + 2)
 
-def _along_alignment(a: Column, b: Column, vocabulary: Column) -> Column:
-    """Edits enough for the fewest changes of whole words, even if those are the longest words."""
 
-    def symbols(words: Column) -> Column:
-        spelt = F.transform(words, lambda word: F.char(F.array_position(vocabulary, word)))
-        return F.concat_ws("", spelt)
+def _pieces(text: Column, size: Column) -> Column:
+    pattern = F.concat(F.lit("(?s).{"), size.cast("string"), F.lit("}"))
+    return F.regexp_extract_all(text, pattern, 0)
+
+
+def _n_missing(a: Column, b: Column) -> Column:
+    """The scraps of ``a`` that are nowhere in ``b``. Each of them needs an edit of its own."""
+    scraps = _pieces(a, F.lit(_SCRAP_CHARACTERS))
+    return F.size(F.filter(scraps, lambda scrap: ~b.contains(scrap)))
+
+
+def _gaps(a: Column, b: Column) -> Column:
+    """Where both texts have stretches between shared pieces: starts ``a``, ``b`` and their sizes.
+
+    Each piece of ``a`` is sought behind the last one found. The longer none was found, the further
+    ahead it may lie, which gets past insertions without following a far match by chance.
+    """
+
+    def state(*values: Column) -> Column:
+        """The places behind the last piece found, how far ``a`` is past it, and ``b``'s rest."""
+        return _named(("a", "b", "n_passed", "rest", "gaps"), values)
 
-    costs = F.sort_array(F.transform(F.concat(a, b), lambda word: F.length(word) + 1), asc=False)
-    return _total(F.slice(costs, 1, F.levenshtein(symbols(a), symbols(b))))
+    def with_gap(done: Column, n_a: Column, n_b: Column) -> Column:
+        gap = _named(("a", "b", "n_a", "n_b"), (done["a"], done["b"], n_a, n_b))
+        return F.when(n_a + n_b > 0, F.array_append(done["gaps"], gap)).otherwise(done["gaps"])
 
+    def step(done: Column, piece: Column) -> Column:
+        size, n_passed, rest = F.length(piece), done["n_passed"], done["rest"]
+        reach = F.left(rest, 2 * n_passed + 3 * size)
+        ahead = F.position(piece, rest) - 1
 
-def _piece_by_piece(a: Column, b: Column) -> Column:
-    """The edits between two texts if both are cut into equally many pieces, which stay apart."""
-    n_pieces = (F.greatest(F.length(a), F.length(b)) / PIECE_CHARACTERS).cast("int") + 1
+        def moved(n_a: Column, n_b: Column, gaps: Column) -> Column:
+            return state(done["a"] + n_a, done["b"] + n_b, F.lit(0), F.substr(rest, n_b + 1), gaps)
 
-    def piece(text: Column, number: Column) -> Column:
-        size = F.ceil(F.length(text) / n_pieces).cast("int")
-        return text.substr(number * size + 1, size)
+        later = moved(n_passed + size, ahead + size, with_gap(done, n_passed, ahead))
+        return (
+            F.when((n_passed == 0) & rest.startswith(piece), moved(size, size, done["gaps"]))
+            .when(reach.contains(piece), later)
+            .otherwise(state(done["a"], done["b"], n_passed + size, rest, done["gaps"]))
+        )
 
-    def cost(number: Column) -> Column:
-        return F.levenshtein(piece(a, number), piece(b, number))
+    def finish(done: Column) -> Column:
+        return with_gap(done, F.length(a) + 1 - done["a"], F.length(done["rest"]))
 
-    return _total(F.transform(F.sequence(F.lit(0), n_pieces - 1), cost))
+    size = F.greatest(F.lit(PIECE_CHARACTERS), F.ceil(F.octet_length(a) / _MOST_PIECES))
+    none = F.array().cast("array<struct<a: int, b: int, n_a: int, n_b: int>>")
+    return F.aggregate(_pieces(a, size), state(F.lit(1), F.lit(1), F.lit(0), b, none), step, finish)
 
 
-def _total(costs: Column) -> Column:
-    return F.aggregate(costs, F.lit(0), operator.add)
+def _named(names: Iterable[str], values: Iterable[Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(names, values)))

@@ -1,16 +1,16 @@
 """Removing lines that recur with small changes, in DataFrame operations only.
 
-Lines that are equal after normalising collapse first. The distinct ones meet in the buckets of
-their SimHash keys, where each is verified against the bucket's first line. That connects a group
-of variants with as many comparisons as it has lines. Where many lines of a bucket stay outside its
-largest group, one of those leads next. Whatever these links leave apart within a bucket is compared
-afterwards, so the groups are those that comparing all candidates would give.
+Lines whose SimHash fingerprint is neither repeated nor close to another are set aside, and those
+that are equal after normalising collapse. The others meet in the buckets of their keys, where each
+is verified against the bucket's first line. That connects a group of variants with as many
+comparisons as it has lines. Where many lines of a bucket stay outside its largest group, one of
+those leads next. Whatever these links leave apart within a bucket is compared afterwards, so the
+groups are those that comparing all candidates would give.
 """
 
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tundish.llm.corpus import documents, key_list
 from tundish.llm.edit_distance import within_edits
+from tundish.llm.neighbours import with_neighbours
 from tundish.llm.pigeonhole import bucket_of, cheapest_sections, covering_masks, differing_bits
 from tundish.operators.graphs import connected_components, first_neighbour
 from tundish.operators.grouping import union_all
@@ -29,7 +30,12 @@ from tundish.sources.scratch import materialized, materialized_with_count
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 
-# A line's ``place`` is its doc_id times this, plus its number in the document.
+# Listed one by one, characters of Latin-1 are looked up in a table, which is faster than classes.
+_PLAIN_LETTERS = "".join(filter(str.isalnum, map(chr, range(256))))
+
+_POSITION = ["doc_id", "number"]
+
+# A line's ``place`` starts out as its doc_id times this, plus its number in the document.
 _LINES_PER_DOCUMENT = 1 << 31
 
 # The most votes that the top four bits of a signed number can count.
@@ -65,6 +71,9 @@ class LineMatch:
         edits = F.greatest(length, other_length) * (1 - self.min_similarity)
         return F.floor(edits + 1e-9).cast("int")
 
+    def shortest_match(self, length: Column) -> Column:
+        return length - self.allowed_edits(length, length)
+
     def is_possible(self, line: Column, other: Column) -> Column:
         """What can be told from the fingerprints and lengths of two lines, without their texts."""
         lengths = line["length"], other["length"]
@@ -82,27 +91,89 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
     """
     docs = documents(docs)
     with applied(docs.sparkSession, _FREE_SHUFFLES):
-        return _rewritten(docs, _first_of_each_group(docs, match))
+        return _rewritten(docs, _repeats(docs, match))
+
+
+def _repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``doc_id`` and ``number`` of the lines that go."""
+    lines = materialized(_fingerprinted(docs))
+    prints, n_prints = materialized_with_count(_fingerprints(lines, match))
+    paired = _with_candidates(prints, n_prints, match)
+    suspect = key_list(paired.union(prints.where("is_repeated").select("fingerprint")).distinct())
+    lines = materialized(lines.join(suspect, "fingerprint", "left_semi"))
 
+    distinct = materialized(_first_copies(lines))
+    copies = lines.join(distinct, _POSITION, "left_anti").select(*_POSITION)
+    candidates = _renumbered(distinct.join(paired, "fingerprint", "left_semi"))
+    return copies.union(_variants(docs, candidates, n_prints, match))
+
+
+def _fingerprints(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each fingerprint, and whether it is on several lines or even shared by different texts.
+
+    The lines of two fingerprints can match only if the spans ``shortest`` to ``longest`` overlap.
+    """
+    digests_differ, lengths_differ = (F.min(name) < F.max(name) for name in ("digest", "length"))
+    return lines.groupBy("fingerprint").agg(
+        (F.count("*") > 1).alias("is_repeated"),
+        (digests_differ | lengths_differ).alias("is_shared"),
+        match.shortest_match(F.min("length")).alias("shortest"),
+        F.max("length").alias("longest"),
+    )
 
-def _first_of_each_group(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """The ``doc_id`` and ``place`` of the lines with words that stay."""
-    lines = materialized(distinct_lines(docs))
-    members = materialized(_bucket_members(lines, match))
-    texts = materialized(_texts_at(docs, members.select("doc_id", "place").distinct()))
+
+def _with_candidates(prints: DataFrame, n_prints: int, match: LineMatch) -> DataFrame:
+    """At least those fingerprints whose lines have a candidate, so that only they need keys.
+
+    Picking them does not pay in a corpus so small that its keys fit one pass, nor in one so large
+    that it takes the widest keys, where far fewer lines meet by chance than in any block.
+    """
+    n_sections = cheapest_sections(n_prints, match.max_bits)
+    if n_sections == 1 or len(covering_masks(match.max_bits, n_sections)) <= MASKS_PER_PASS:
+        return prints.select("fingerprint")
+    shared = prints.where("is_shared").select("fingerprint")
+    return with_neighbours(prints, match.max_bits).union(shared)
+
+
+def _renumbered(lines: DataFrame) -> DataFrame:
+    """Make each ``place`` a long, in the same order. Those join and sort faster than decimals."""
+    ordered = materialized(lines.drop("place")).orderBy(*_POSITION)
+    return materialized(ordered.withColumn("place", F.monotonically_increasing_id()))
+
+
+def _variants(docs: DataFrame, lines: DataFrame, n_corpus: int, match: LineMatch) -> DataFrame:
+    """The ``doc_id`` and ``number`` of the distinct lines that are not the first of their group."""
+    members = materialized(_bucket_members(lines.drop(*_POSITION), match, n_corpus))
+    met = materialized(lines.join(members.select("place").distinct(), "place", "left_semi"))
+    texts = materialized(_texts_of(docs, met))
 
     near_leaders = _verified(_with_leaders(members, match), texts, match)
     labelled = _merged(members.withColumn("label", F.col("place")), near_leaders)
     labelled, mixed = _without_crowds(labelled, texts, match)
-    labelled = _merged(labelled, _verified(_across_labels(mixed, match), texts, match))
+    links = _verified(_across_labels(mixed, match), texts, match)
+    labels = _merged(labelled.select("place", "label").distinct(), links)
 
-    alone = lines.join(key_list(texts.select("place")), "place", "left_anti")
-    firsts = labelled.groupBy("label").agg(*_first_place()).drop("label")
-    return firsts.union(alone.select(*firsts.columns))
+    firsts = labels.groupBy("label").agg(F.min("place").alias("place"))
+    return met.join(firsts, "place", "left_anti").select(*_POSITION)
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """The ``fingerprint``, ``length`` and first ``place`` of each distinct normalised line.
+    """The ``fingerprint``, ``length`` and first ``place`` of each distinct normalised line."""
+    return _first_copies(_fingerprinted(docs)).drop("number")
+
+
+def _first_copies(lines: DataFrame) -> DataFrame:
+    start = F.col("doc_id").cast("decimal(20, 0)") * _LINES_PER_DOCUMENT
+    return (
+        lines.groupBy("digest", "fingerprint", "length")
+        .agg(F.min("doc_id").alias("doc_id"), F.min(start + F.col("number")).alias("place"))
+        .withColumn("number", (F.col("place") - start).cast("int"))
+        .drop("digest")
+    )
+
+
+def _fingerprinted(docs: DataFrame) -> DataFrame:
+    """The ``digest``, ``length`` and ``fingerprint`` of every line with words, once normalised.
 
     The hashes of a line's distinct words vote on each bit. A line with too many words for
     :func:`_voted` holds its vote beforehand and sends the outcome.
@@ -118,13 +189,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     )
     ballots = F.col("ballots")
     ballots = F.when(F.size(ballots) >= 1 << 15, F.array(_outcome(ballots))).otherwise(ballots)
-    return (
-        _voted(described.withColumn("ballots", ballots))
-        .withColumn("place", _place())
-        .groupBy("digest", "fingerprint", "length")
-        .agg(*_first_place())
-        .drop("digest")
-    )
+    return _voted(described.withColumn("ballots", ballots))
 
 
 def _voted(lines: DataFrame) -> DataFrame:
@@ -164,29 +229,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", lines.alias("number", "line"))
 
 
-def _document_start() -> Column:
-    return F.col("doc_id").cast("decimal(20, 0)") * _LINES_PER_DOCUMENT
-
-
-def _place() -> Column:
-    return _document_start() + F.col("number")
-
-
-def _first_place() -> list[Column]:
-    return [F.min(name).alias(name) for name in ("doc_id", "place")]
-
-
-def _has_words(line: Column) -> Column:
-    """Most lines open with a capital letter, which spares decoding them for the pattern."""
-    return F.ascii(line).between(ord("A"), ord("Z")) | line.rlike(f"[{_LETTERS}]")
-
-
 def _normalised(lines: DataFrame) -> DataFrame:
     """Add each line's ``text``: its words in lower case, with single spaces between them.
 
     The pattern takes a whole clause at a time and tries plain letters first, which is fastest.
     """
-    clause, text = f"(?! )(?:[ {string.ascii_lowercase}]+|[{_LETTERS}]+)++", F.col("text")
+    clause, text = f"(?! )(?:[ {_PLAIN_LETTERS}]+|[{_LETTERS}]+)++", F.col("text")
     clauses = F.regexp_extract_all(F.lower("line"), F.lit(clause), 0)
     single = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
     return lines.withColumn("text", F.rtrim(F.concat_ws(" ", clauses))).withColumn("text", single)
@@ -227,11 +275,16 @@ def _outcome(hashes: Column) -> Column:
     return _majority([votes(bit) for bit in range(32)], F.size(hashes))
 
 
-def _bucket_members(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines in each ``bucket`` where they have a candidate. Most lines have none anywhere."""
+def _bucket_members(lines: DataFrame, match: LineMatch, n_corpus: int = 0) -> DataFrame:
+    """The lines in each ``bucket`` where they have a candidate.
+
+    Lines picked from ``n_corpus`` fingerprints get keys as wide as all of those would. Narrower
+    ones would put many groups into one bucket.
+    """
     prints = lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared"))
     prints, n_prints = materialized_with_count(prints)
-    masks = covering_masks(match.max_bits, cheapest_sections(n_prints, match.max_bits))
+    n_sections = cheapest_sections(max(n_prints, n_corpus), match.max_bits)
+    masks = covering_masks(match.max_bits, n_sections)
     bucket = bucket_of(F.col("fingerprint"), F.col("mask"))
 
     def keys(chosen: list[int]) -> DataFrame:
@@ -276,12 +329,13 @@ def _distinct_buckets(near: DataFrame) -> DataFrame:
     return lookup_computed(near, chosen.select("bucket"), "bucket")
 
 
-def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The normalised ``text`` of the lines at these places."""
-    holders = key_list(places.select("doc_id").distinct())
-    lines = _lines(docs.join(holders, "doc_id", "left_semi")).withColumn("place", _place())
-    wanted = lines.join(key_list(places.select("place")), "place", "left_semi")
-    return _normalised(wanted).select("place", "text")
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``place`` and normalised ``text`` of these lines."""
+    holders = key_list(wanted.select("doc_id").distinct())
+    key = F.xxhash64(*_POSITION)
+    lines = _lines(docs.join(holders, "doc_id", "left_semi")).withColumn("key", key)
+    lines = lines.join(key_list(wanted.select(key.alias("key"))), "key", "left_semi")
+    return _normalised(lines.join(wanted, _POSITION)).select("place", "text")
 
 
 def _with_leaders(members: DataFrame, match: LineMatch) -> DataFrame:
@@ -375,28 +429,23 @@ def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
     return materialized(merged.drop("component"))
 
 
-def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with the lines at the ``kept`` places, and those without words.
+def _rewritten(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The documents without these lines.
 
     Documents that lose nothing are picked by their ids, which can spare their texts the shuffle.
     """
-    number, lines = (F.col("place") - _document_start()).cast("int"), F.col("lines")
-    numbers = kept.select("doc_id", number.alias("number")).repartition("doc_id")
-    numbers = materialized(numbers.groupBy("doc_id").agg(F.collect_list("number").alias("kept")))
-    split = F.split("text", "\n")
-    sizes = docs.select("doc_id", F.size(F.filter(split, _has_words)).alias("n_with_words"))
-    complete = sizes.join(numbers, "doc_id").where(F.size("kept") >= F.col("n_with_words"))
-    intact = key_list(complete.select("doc_id"))
-
-    changed = docs.join(intact, "doc_id", "left_anti").join(numbers, "doc_id", "left")
-    wordless = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: ~_has_words(lines[i]))
-    staying = F.sort_array(F.coalesce(F.concat("kept", wordless), wordless))
-    changed = changed.withColumn("lines", split).withColumn("kept", staying)
-    shortened = changed.select(
+    numbers = repeats.repartition("doc_id").groupBy("doc_id")
+    numbers = materialized(numbers.agg(F.collect_list("number").alias("removed")))
+    losing = key_list(numbers.select("doc_id"))
+    split, lines = F.split("text", "\n"), F.col("lines")
+
+    changed = docs.join(losing, "doc_id", "left_semi").join(numbers, "doc_id")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    shortened = changed.withColumn("lines", split).select(
         "doc_id",
-        F.concat_ws("\n", F.transform("kept", lambda i: lines[i])).alias("text"),
+        F.concat_ws("\n", F.transform(staying, lambda i: lines[i])).alias("text"),
         F.size(lines).alias("n_lines"),
-        (F.size(lines) - F.size("kept")).alias("n_removed"),
+        F.size("removed").alias("n_removed"),
     )
-    unchanged = docs.join(intact, "doc_id", "left_semi")
+    unchanged = docs.join(losing, "doc_id", "left_anti")
     return shortened.union(unchanged.select("doc_id", "text", F.size(split), F.lit(0)))
