@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, corpus, edit_distance, prose, smallest_linked
 from tests.support import frame, physical_plan
-from tundish.llm import line_dedup
-from tundish.llm.edit_distance import within_edits
+from tundish.llm import line_dedup, neighbours
+from tundish.llm.edit_distance import _edits, within_edits
 from tundish.llm.line_dedup import LineMatch, distinct_lines, remove_repeated_lines
 from tundish.llm.neighbours import with_neighbours
 from tundish.llm.pigeonhole import covering_masks
@@ -102,6 +102,10 @@ def test_some_mask_avoids_the_differences_however_the_bits_are_cut():
             assert (differences[:, None] & masks == 0).any(axis=1).all()
 
 
+def test_no_mask_for_the_largest_corpora_puts_all_lines_together():
+    assert min((mask % 2**64).bit_count() for mask in covering_masks(8, 1)) >= 15
+
+
 def test_a_large_group_behind_an_unlike_first_line_is_not_paired_with_itself(spark, monkeypatch):
     n_compared = []
 
@@ -179,6 +183,73 @@ def test_neighbours_are_those_of_all_pairs(spark):
         assert set().union(*fitting) <= found <= set().union(*close)
 
 
+def test_a_dense_cloud_yields_its_fringe_without_listing_its_pairs(spark):
+    centre = 0x0123_4567_89AB_CDEF
+    cloud = [centre ^ (1 << a | 1 << b) for a, b in combinations(range(12, 50), 2)] + [centre]
+    # Each differs from the centre in every block, and shares its first block with no other.
+    fringe = [centre ^ sum(1 << at + n for at in (0, 12, 25, 38, 51)) for n in range(12)]
+    rows = [(value, 80, 100) for value in (*cloud, *fringe, ~centre)]
+    prints = frame(spark, "fingerprint bigint, shortest int, longest int", rows)
+    found = [row.fingerprint for row in with_neighbours(prints, 8).collect()]
+    assert set(found) == {*cloud, *fringe}
+    assert len(found) <= len(cloud) + 4 * len(fringe)
+
+
+def test_each_later_block_shuffles_its_fingerprints_once(spark, monkeypatch, like_a_cluster):
+    store, plans = neighbours.materialized, []
+
+    def noting(rows):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(neighbours, "materialized", noting)
+    rows = [(value, 80, 100) for value in (0, 1, 3, 1 << 40)]
+    with_neighbours(frame(spark, "fingerprint bigint, shortest int, longest int", rows), 8)
+    assert ["ReusedExchange" in plan for plan in plans[1:]] == [True] * 4
+
+
+def test_leaders_are_found_without_sorting_the_members(spark):
+    rows = [(7, 2, 0, 50), (7, 1, 1, 50), (7, 3, -1, 50), (8, 3, -1, 50), (8, 4, -2, 45)]
+    members = frame(spark, "bucket bigint, place bigint, fingerprint bigint, length int", rows)
+    pairs = line_dedup._with_leaders(members, LineMatch())
+    assert sorted((row.a, row.b) for row in pairs.collect()) == [(1, 2), (3, 4)]
+    assert "SortAggregate" not in physical_plan(pairs)
+
+
+def test_only_buckets_with_a_crowd_take_further_passes(spark, monkeypatch):
+    mixed, n_lines = line_dedup._mixed, []
+
+    def counting(labelled, *arguments, **options):
+        n_lines.append(labelled.count())
+        return mixed(labelled, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "_mixed", counting)
+    rng, texts, kept = random.Random(23), [], []
+    for n_variants in (40, 3, 3):
+        words = [f"{word}{number}" for number, word in enumerate(prose(rng, 40))]
+        lines = [" ".join(reversed(words)), *(" ".join([*words, last]) for last in words)]
+        texts += lines[: n_variants + 1]
+        kept += lines[:2] + [""] * (n_variants - 1)
+    assert [row["text"] for row in by_id(remove_repeated_lines(corpus(spark, texts)))] == kept
+    assert n_lines == [49, 40]
+
+
+def test_a_shared_beginning_and_end_are_left_out_of_the_full_comparison(spark, monkeypatch):
+    def only_short(a, b, allowed):
+        return F.when(F.length(a) < 500, _edits(a, b, allowed)).otherwise(F.raise_error("too long"))
+
+    monkeypatch.setattr("tundish.llm.edit_distance._edits", only_short)
+    rng, rows = random.Random(24), []
+    head, middle, tail = (" ".join(prose(rng, n)) for n in (400, 12, 400))
+    for first, last in ((5, 20), (20, 5)):
+        a, b = (f"{head}{sign * first}{middle}{sign * last}{tail}" for sign in "é𝒜")
+        rows += [(a, b, 24), (a, b, 25)]
+    pairs = frame(spark, "a string, b string, allowed int", rows)
+    for row in within_edits(pairs, "a", "b", F.col("allowed")).collect():
+        assert row.is_within == (row.allowed == 25)
+
+
 def test_documents_that_lose_nothing_are_not_shuffled(spark, like_a_cluster):
     texts = ["one\n\ntwo\n", "three\nONE", "two", "---", ""]
     rewritten = remove_repeated_lines(corpus(spark, texts))

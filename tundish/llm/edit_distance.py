@@ -39,14 +39,28 @@ def within_edits(pairs: DataFrame, left: str, right: str, allowed: Column) -> Da
         F.when(gaps.isNull() | (total(overwriting) <= allowed), True)
         .when((F.size(gaps) > 1) & (total(editing) <= allowed), True)
         .when(is_unlike, False)
-        # A shared beginning and end never change the distance, so a single gap settles it.
-        .when(F.size(gaps) == 1, total(editing) <= allowed)
-        .otherwise(_edits(a, b, allowed) <= allowed)
+        .otherwise(_edits(*_unsettled(a, b, gaps), allowed) <= allowed)
     )
     aligned = pairs.withColumn("_gaps", F.when(_word_for_word(a, b) > allowed, _gaps(a, b)))
     return aligned.select(*pairs.columns, is_within.alias("is_within"))
 
 
+def _unsettled(a: Column, b: Column, gaps: Column) -> tuple[Column, Column]:
+    """Both texts from their first gap to their last, turned so that the wider of these leads.
+
+    Neither a shared beginning and end nor the direction changes the distance, and a comparison
+    stops as soon as it has used up its edits.
+    """
+    first, last = F.element_at(gaps, 1), F.element_at(gaps, -1)
+    is_turned = last["n_a"] + last["n_b"] > first["n_a"] + first["n_b"]
+
+    def stretch(text: Column, side: str) -> Column:
+        middle = text.substr(first[side], last[side] + last[f"n_{side}"] - first[side])
+        return F.when(is_turned, F.reverse(middle)).otherwise(middle)
+
+    return stretch(a, "a"), stretch(b, "b")
+
+
 def _word_for_word(a: Column, b: Column) -> Column:
     """Edits enough to overwrite each word that differs from the one in the same place."""
 
@@ -104,7 +118,9 @@ def _gaps(a: Column, b: Column) -> Column:
         )
 
     def finish(done: Column) -> Column:
-        return with_gap(done, F.length(a) + 1 - done["a"], F.length(done["rest"]))
+        tail, rest = F.substr(a, done["a"]), done["rest"]
+        open_ended = with_gap(done, F.length(tail), F.length(rest))
+        return F.when(tail == rest, done["gaps"]).otherwise(open_ended)
 
     size = F.greatest(F.lit(PIECE_CHARACTERS), F.ceil(F.octet_length(a) / _MOST_PIECES))
     none = F.array().cast("array<struct<a: int, b: int, n_a: int, n_b: int>>")

@@ -148,12 +148,16 @@ def _variants(docs: DataFrame, lines: DataFrame, n_corpus: int, match: LineMatch
     texts = materialized(_texts_of(docs, met))
 
     near_leaders = _verified(_with_leaders(members, match), texts, match)
-    labelled = _merged(members.withColumn("label", F.col("place")), near_leaders)
-    labelled, mixed = _without_crowds(labelled, texts, match)
-    links = _verified(_across_labels(mixed, match), texts, match)
-    labels = _merged(labelled.select("place", "label").distinct(), links)
-
-    firsts = labels.groupBy("label").agg(F.min("place").alias("place"))
+    groups = _groups(near_leaders)
+    labelled = materialized(_relabelled(members.withColumn("label", F.col("place")), groups))
+    mixed, links = _without_crowds(labelled, texts, match)
+    links.append(_verified(_across_labels(mixed, match), texts, match))
+
+    firsts = met.select("place", F.col("place").alias("label"))
+    for merge in (groups, _groups(union_all(links))):
+        merged = firsts.join(merge, "label", "left")
+        label = F.coalesce("component", "label").alias("label")
+        firsts = merged.groupBy(label).agg(F.min("place").alias("place"))
     return met.join(firsts, "place", "left_anti").select(*_POSITION)
 
 
@@ -284,7 +288,7 @@ def _bucket_members(lines: DataFrame, match: LineMatch, n_corpus: int = 0) -> Da
     prints = lines.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared"))
     prints, n_prints = materialized_with_count(prints)
     n_sections = cheapest_sections(max(n_prints, n_corpus), match.max_bits)
-    masks = covering_masks(match.max_bits, n_sections)
+    masks = list(dict.fromkeys(covering_masks(match.max_bits, n_sections)))
     bucket = bucket_of(F.col("fingerprint"), F.col("mask"))
 
     def keys(chosen: list[int]) -> DataFrame:
@@ -312,7 +316,7 @@ def _bucket_members(lines: DataFrame, match: LineMatch, n_corpus: int = 0) -> Da
     near = _distinct_buckets(union_all(materialized(met.drop("mask")) for met in passes))
     # Lines of one fingerprint need only one bucket to meet in.
     shared = prints.where("is_shared").select("fingerprint", F.col("fingerprint").alias("bucket"))
-    return lines.join(near.unionByName(shared).distinct(), "fingerprint")
+    return lines.join(near.unionByName(shared), "fingerprint")
 
 
 def _distinct_buckets(near: DataFrame) -> DataFrame:
@@ -320,9 +324,12 @@ def _distinct_buckets(near: DataFrame) -> DataFrame:
 
     Close lines agree under many masks, and would be paired and labelled again under each of them.
     """
+    # Summed by halves, the hashes fit into longs, which add up much faster than decimals.
+    hashed = F.xxhash64("fingerprint")
     content = {
         "lowest": F.min("fingerprint"),
-        "digest": F.sum(F.xxhash64("fingerprint").cast("decimal(20, 0)")),
+        "upper": F.sum(F.shiftright(hashed, 32)),
+        "lower": F.sum(F.shiftright(F.shiftleft(hashed, 32), 32)),
     }
     buckets = near.groupBy("bucket").agg(*(value.alias(name) for name, value in content.items()))
     chosen = buckets.groupBy(*content).agg(F.min("bucket").alias("bucket"))
@@ -341,45 +348,63 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _with_leaders(members: DataFrame, match: LineMatch) -> DataFrame:
     """The candidate pairs of each line with the first line of each of its buckets."""
     line = F.struct("place", "fingerprint", "length")
-    led = lookup(members, members.groupBy("bucket").agg(F.min(line).alias("leader")), "bucket")
+    # Taken field by field, since the minimum of a struct would have all members sorted.
+    fields = (F.min_by(name, "place").alias(name) for name in ("place", "fingerprint", "length"))
+    leaders = members.groupBy("bucket").agg(F.struct(*fields).alias("leader"))
+    led = lookup(members, leaders, "bucket")
     a, b = F.col("leader.place"), F.col("place")
     pairs = led.where((a < b) & match.is_possible(line, F.col("leader"))).select(a, b, a, b)
     return pairs.toDF("place_a", "place_b", "a", "b").distinct()
 
 
-def _mixed(labelled: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines behind the first in buckets of several groups, the largest of which is ``main``."""
+def _mixed(labelled: DataFrame, match: LineMatch, has_leaders: bool) -> DataFrame:
+    """The lines of buckets with several groups, the largest of which is ``main``.
+
+    A bucket's first line has been compared with all others, so it goes if it is still there.
+    """
     groups = labelled.groupBy("bucket", "label").agg(
         F.min("place").alias("first"), F.count("*").alias("size")
     )
+    is_leader_alone = F.lit(has_leaders) & (F.min_by("size", "first") == 1)
     buckets = groups.groupBy("bucket").agg(
         F.min("first").alias("first"),
-        F.max(F.struct("size", "label"))["label"].alias("main"),
+        F.max_by("label", "size").alias("main"),
         F.ceil(F.sum("size") / match.part_lines).alias("n_parts"),
         (F.sum("size") - F.max("size")).alias("n_outside"),
+        (F.count("*") - is_leader_alone.cast("int")).alias("n_groups"),
     )
-    return lookup(labelled, buckets.where("n_outside > 0"), "bucket").where("place > first")
+    mixed = lookup(labelled, buckets.where("n_groups > 1").drop("n_groups"), "bucket")
+    return (mixed.where("place > first") if has_leaders else mixed).drop("first")
 
 
 def _without_crowds(
     labelled: DataFrame, texts: DataFrame, match: LineMatch
-) -> tuple[DataFrame, DataFrame]:
-    """Link crowds to leaders of their own; returns the new labels and what is still :func:`_mixed`.
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Link crowds to leaders of their own; returns what is still :func:`_mixed`, and the links.
 
     A crowd is many lines outside a bucket's largest group. Its leader is drawn by a hash, and so is
     likely to belong to its commonest kind of line. Passes go on while they shrink the crowds.
+
+    A bucket without a crowd takes no part in further passes. Its labels stay valid, since a label
+    is always the place of a line in the same group.
     """
-    in_crowd = (F.col("label") != F.col("main")) & (F.col("n_outside") > _CROWD_LINES)
-    n_before = math.inf
+    has_crowd = F.col("n_outside") > _CROWD_LINES
+    in_crowd = has_crowd & (F.col("label") != F.col("main"))
+    n_before, calm, links = math.inf, [], []
     while True:
-        mixed, n_crowded = materialized_with_count(_mixed(labelled, match), in_crowd)
+        mixed = _mixed(labelled, match, has_leaders=not links)
+        mixed, n_crowded = materialized_with_count(mixed, in_crowd)
         if not 0 < n_crowded < n_before * _CROWD_SHRINKAGE:
-            return labelled, mixed
-        crowds = mixed.where(in_crowd).select("bucket", _labelled_line().alias("other"))
+            return union_all([*calm, mixed]), links
+        calm.append(mixed.where(~has_crowd))
+        crowded = materialized(mixed.where(has_crowd))
+        crowds = crowded.where(in_crowd).select("bucket", _labelled_line().alias("other"))
         draw = F.xxhash64(F.lit(n_crowded), "other.place")
         leaders = crowds.groupBy("bucket").agg(F.min_by("other", draw).alias("one"))
         pairs = _possible_links(lookup(crowds, leaders, "bucket"), match)
-        labelled, n_before = _merged(labelled, _verified(pairs, texts, match)), n_crowded
+        links.append(_verified(pairs, texts, match))
+        labelled = materialized(_relabelled(crowded.select(*labelled.columns), _groups(links[-1])))
+        n_before = n_crowded
 
 
 def _across_labels(mixed: DataFrame, match: LineMatch) -> DataFrame:
@@ -392,7 +417,10 @@ def _across_labels(mixed: DataFrame, match: LineMatch) -> DataFrame:
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     own_part = F.pmod(F.xxhash64("place"), "n_parts").alias("part")
     outsiders = mixed.where("label != main").select("bucket", every_part, line.alias("one"))
-    met = outsiders.join(mixed.select("bucket", own_part, line.alias("other")), ["bucket", "part"])
+    others = mixed.select("bucket", own_part, line.alias("other"))
+    # One number sorts faster than two.
+    key = F.xxhash64("bucket", F.col("part").cast("long")).alias("key")
+    met = outsiders.select(key, "one").join(others.select(key, "other"), "key")
     return _possible_links(met, match)
 
 
@@ -421,12 +449,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame
     return materialized(judged).where("is_within").drop("is_within")
 
 
-def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one ``label`` to all lines whose labels are linked."""
-    components = connected_components(links, first_neighbour).toDF("label", "component")
-    merged = lookup(labelled, components, "label", "left")
-    merged = merged.withColumn("label", F.coalesce("component", "label"))
-    return materialized(merged.drop("component"))
+def _groups(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``label`` that has a link."""
+    return connected_components(links, first_neighbour).toDF("label", "component")
+
+
+def _relabelled(labelled: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give one ``label`` to all lines whose labels are in one of these :func:`_groups`."""
+    merged = lookup(labelled, groups, "label", "left")
+    return merged.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
 def _rewritten(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -4,22 +4,24 @@ The bits are cut into so many blocks that two close fingerprints differ by at mo
 them (multi-index hashing; Norouzi, Punjani and Fleet, 2012). Fingerprints that agree on a block are
 packed into rows of many, in the order of their texts' lengths. Only these packs are sent to the
 keys one bit away, and a pack of texts that are too long or too short is passed over as a whole.
+A comparison finds both ends of a pair, so most packs travel in only one of the two directions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tundish.llm.corpus import key_list
 from tundish.llm.pigeonhole import differing_bits
 from tundish.operators.grouping import union_all
 from tundish.sources.scratch import materialized
 
 # The comparisons with a pack are written out, and the JVM does not compile very long methods.
 PACK_SIZE = 32
+_SLOTS = [f"slot_{slot}" for slot in range(PACK_SIZE)]
 
 
 def with_neighbours(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -27,9 +29,18 @@ def with_neighbours(prints: DataFrame, max_distance: int) -> DataFrame:
 
     ``prints`` has one row per fingerprint, with a span of lengths from ``shortest`` to ``longest``.
     None is missed. A fingerprint may come several times, or for a close one outside its span.
+
+    Those with a neighbour that shares their first block are found first, by a search that stops at
+    one match. That settles nearly all of a dense cloud, whose pairs would be too many to list.
     """
-    found = (_met_in_block(prints, *block, max_distance) for block in _blocks(max_distance))
-    return union_all(map(materialized, found))
+    blocks = _blocks(max_distance)
+    # There are no nulls to fill, but columns that cannot hold any are compared faster.
+    spans = prints.select("fingerprint", "shortest", "longest").fillna(0)
+    settled = materialized(_met_at_own_key(spans, blocks[0][0], max_distance))
+    marks = key_list(settled).withColumn("is_settled", F.lit(True))
+    spans = spans.join(marks, "fingerprint", "left").fillna(False)
+    found = (_met_nearby(spans, bits, max_distance) for bits, may_differ in blocks if may_differ)
+    return union_all([settled, *map(materialized, found)])
 
 
 def _blocks(max_distance: int) -> list[tuple[range, bool]]:
@@ -45,38 +56,69 @@ def _blocks(max_distance: int) -> list[tuple[range, bool]]:
     ]
 
 
-def _met_in_block(prints: DataFrame, bits: range, may_differ: bool, max_distance: int) -> DataFrame:
+def _keyed(spans: DataFrame, bits: range) -> DataFrame:
     key = F.shiftright("fingerprint", bits.start).bitwiseAND((1 << len(bits)) - 1)
-    keyed = prints.select("fingerprint", "shortest", "longest", key.alias("key"))
-    flips = [0, *(1 << bit for bit in range(len(bits)) if may_differ)]
-    packs = _packs(keyed).withColumn("flip", F.explode(F.lit(flips)))
-    packs = packs.withColumn("near", F.col("key").bitwiseXOR(F.col("flip"))).drop("key", "flip")
-    others = (F.col("pack")[f"slot_{slot}"] for slot in range(PACK_SIZE))
-    distances = (differing_bits(F.col("fingerprint"), other) for other in others)
+    return spans.withColumn("key", key)
+
+
+def _met_at_own_key(spans: DataFrame, bits: range, max_distance: int) -> DataFrame:
+    """The fingerprints with a neighbour that agrees on all these bits."""
+    keyed = _keyed(spans, bits)
+    packs = _packs(keyed.withColumn("is_settled", F.lit(False))).withColumnRenamed("key", "near")
+    return keyed.join(packs.hint("merge"), _meets(max_distance), "left_semi").select("fingerprint")
+
+
+def _met_nearby(spans: DataFrame, bits: range, max_distance: int) -> DataFrame:
+    """The unsettled fingerprints with a neighbour that differs in at most one of these bits."""
+    keyed = _keyed(spans, bits)
+    # Dealt out as for packing, the single fingerprints need no shuffle of their own.
+    singles = keyed.repartition("key").withColumnRenamed("is_settled", "is_known").hint("merge")
+    # On the left of the join, a pack is read once for all the fingerprints of a key.
+    met = _sent(_packs(keyed), len(bits)).join(singles, _meets(max_distance, ~F.col("is_known")))
+    own, end = F.col("fingerprint"), F.col("end")
+    unsettled = F.when(F.col("is_settled"), F.array(own)).otherwise(F.array(own, *_SLOTS))
+    ends = met.select(own, F.explode(unsettled).alias("end"))
+    ends = ends.where(differing_bits(own, end) <= max_distance)
+    return ends.select(end.alias("fingerprint")).distinct()
+
+
+def _sent(packs: DataFrame, n_bits: int) -> DataFrame:
+    """Each pack at the keys ``near`` it: its own and the smaller ones that are one bit away.
+
+    Settled fingerprints do not look at the packs that come to them, so theirs go both ways.
+    """
+    flips = F.explode(F.lit([0, *(1 << bit for bit in range(n_bits))]))
+    near = F.col("key").bitwiseXOR(F.col("flip"))
+    sent = packs.withColumn("flip", flips).withColumn("near", near)
+    return sent.where("is_settled or near <= key").drop("key", "flip")
+
+
+def _meets(max_distance: int, is_wanted: Column | bool = True) -> Column:
+    """Whether a pack at the key of a wanted fingerprint holds another one that is close to it."""
     # Each distance sets the bit of that number, which takes no branches and little code.
-    marks = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in distances)
-    seen = reduce(lambda some, more: some.bitwiseOR(more), marks)
+    seen = F.expr(" | ".join(f"shiftleft(1L, bit_count(fingerprint ^ {slot}))" for slot in _SLOTS))
     any_close = F.shiftright(seen, 1).bitwiseAND((1 << max_distance) - 1) != 0
     overlap = (F.col("shortest") <= F.col("last")) & (F.col("longest") >= F.col("first"))
     # As one condition, the lengths are sure to be looked at before the fingerprints.
-    meet = (F.col("key") == F.col("near")) & F.when(overlap, any_close).otherwise(False)
-    return keyed.join(packs.hint("merge"), meet, "left_semi").select("fingerprint")
+    is_met = F.when(overlap & is_wanted, any_close).otherwise(False)
+    return (F.col("key") == F.col("near")) & is_met
 
 
 def _packs(keyed: DataFrame) -> DataFrame:
-    """The fingerprints of each ``key`` by the ``pack``, with its lengths ``first`` to ``last``.
+    """The fingerprints of each ``key`` by the pack, with its lengths ``first`` to ``last``.
 
-    A pack that is not full repeats one of its fingerprints.
+    Settled ones have packs of their own. A pack that is not full repeats one of its fingerprints.
     """
-    # One number sorts faster than two.
-    order = F.shiftleft("key", 32) + F.col("longest")
-    rows = keyed.repartition("key").sortWithinPartitions(order)
+    # One number sorts faster than three.
+    kind = F.shiftleft("key", 1) + F.col("is_settled").cast("long")
+    rows = keyed.repartition("key").sortWithinPartitions(F.shiftleft(kind, 31) + F.col("longest"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     own = F.col("row") % PACK_SIZE
     rows = rows.withColumns({"slot": own, "start": F.col("row") - own})
-    slots = (F.max(F.when(F.col("slot") == n, F.col("fingerprint"))) for n in range(PACK_SIZE))
     # The final zero is never used, but spares the comparisons their tests for null.
-    filled = (F.coalesce(slot, F.max("fingerprint"), F.lit(0)) for slot in slots)
-    pack = F.struct(*(value.alias(f"slot_{slot}") for slot, value in enumerate(filled)))
+    slots = (
+        F.expr(f"coalesce(max(if(slot = {n}, fingerprint, null)), max(fingerprint), 0) as {name}")
+        for n, name in enumerate(_SLOTS)
+    )
     lengths = F.min("shortest").alias("first"), F.max("longest").alias("last")
-    return rows.groupBy("key", "start").agg(*lengths, pack.alias("pack")).drop("start")
+    return rows.groupBy("key", "is_settled", "start").agg(*lengths, *slots).drop("start")

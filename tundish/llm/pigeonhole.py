@@ -66,11 +66,16 @@ def covering_masks(max_distance: int, n_sections: int) -> list[int]:
     span the space, so one vector is orthogonal to them all (Pagh, 2016). Fewer sections give more
     keys per fingerprint, and fewer meetings by chance.
     """
-    masks = [
-        sum(1 << bit for bit in bits if (vector & (bit % (2**rank - 1) + 1)).bit_count() % 2)
-        for bits, rank in _sections(max_distance, n_sections)
-        for vector in range(1, 2**rank)
-    ]
+    masks = []
+    for bits, rank in _sections(max_distance, n_sections):
+        n_vectors = 2**rank - 1
+        # Few bits are spread over all vectors. The first ones alone would leave some masks empty.
+        stride = max(1, n_vectors // len(bits))
+        stands_for = {bit: bit * stride % n_vectors + 1 for bit in bits}
+        masks += (
+            sum(1 << bit for bit in bits if (vector & stands_for[bit]).bit_count() % 2)
+            for vector in range(1, n_vectors + 1)
+        )
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
